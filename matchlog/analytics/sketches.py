@@ -69,7 +69,7 @@ def stat_quantiles(
     fractions = [percent / 100 for percent in percents]
 
     def summary(metric: str) -> Column:
-        value = F.when(is_finite(f"double({metric})"), F.col(metric).cast("double"))
+        value = F.when(is_finite(metric), F.col(metric).cast("double"))
         return F.struct(
             F.lit(metric).alias("metric"),
             F.count(value).alias("samples"),

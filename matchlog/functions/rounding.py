@@ -38,8 +38,8 @@ def round_half_even(value: str, places: int = 2) -> Column:
 
 
 def is_finite(value: str) -> Column:
-    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.expr(f"abs({value}) < double('inf')")
+    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.expr(f"abs(double({value})) < double('inf')")
 
 
 def hundredths(value: str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from matchlog.analytics.lineups import side_heroes
 from matchlog.analytics.matches import PERFORMANCE_FIGURES
 from matchlog.functions.game import is_radiant, spelled
+from matchlog.functions.rounding import is_finite
 from matchlog.session import run_together
 from matchlog.sources.scratch import materialize_measured
 
@@ -152,7 +153,7 @@ def match_duration_model(events: DataFrame, path: str | None = None) -> Trained:
 
 
 def _log_size(figure: str) -> Column:
-    return F.expr(f"log1p(if({figure} < 0, 0, {figure}))")
+    return F.when(is_finite(figure), F.expr(f"log1p(greatest({figure}, 0))"))
 
 
 def infer_unknown_winners(events: DataFrame, path: str | None = None) -> Trained:

@@ -68,14 +68,14 @@ def _apply(entries: DataFrame, heroes: DataFrame, stores: Stores, last_run: int)
 
     def store_hero_stats() -> DataFrame:
         stats = materialize(hero_run_stats(events, order=_WRITE_ORDER[1:]), "hero-stats")
-        upsert_hero_stats(stats, stores.hero_stats, first="run_id")
+        upsert_hero_stats(stats, stores.hero_stats)
         export_hero_stats(stats, last_run, stores.snapshots)
         return stats
 
     stats, served, *_ = run_together(
         spark,
         store_hero_stats,
-        lambda: upsert_events(events, stores.events, _WRITE_ORDER, first="run_id"),
+        lambda: upsert_events(events, stores.events, _WRITE_ORDER),
         lambda: append_events_after(events, stores.log, _WRITE_ORDER, last_run),
         lambda: Archive(spark, stores.archive).file(documents),
     )

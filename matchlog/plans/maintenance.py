@@ -48,11 +48,7 @@ def restore_hero_stats(snapshots: DataFrame, root: str) -> tuple[KeyedTable, dic
     of the rows now stored.
     """
     elements, counts = _judged(snapshot_elements(snapshots), ACCEPTED, REJECTED, "unreadable")
-    table = upsert_hero_stats(
-        elements.where(F.col("verdict") == ACCEPTED),
-        Stores(root).hero_stats,
-        order=["saved_at", "snapshot_id", "position"],
-    )
+    table = upsert_hero_stats(elements.where(F.col("verdict") == ACCEPTED), Stores(root).hero_stats)
     counts["stored"] = table.read().count()
     logger.info("restored hero statistics: %s", counts)
     return table, counts
@@ -105,9 +101,8 @@ def backfill_events(table: KeyedTable, documents: DataFrame, heroes: DataFrame)
     newest = latest(events, EVENT_KEY, ["timestamp", *FETCH_ORDER.names]).select(*EVENT_COLUMNS)
     partitions = table.partition_counts(not_null(documents, "match_id"))
     stored = table.read(partitions)
-    held = stored.select(
-        *EVENT_KEY, *table.layout.order, "doc_id", F.col("timestamp").alias("stored_at")
-    )
+    bookkeeping = [name for name in stored.columns if name not in EVENT_COLUMNS]
+    held = stored.select(*EVENT_KEY, *bookkeeping, F.col("timestamp").alias("stored_at"))
     action = (
         F.when(F.col("doc_id").isNull(), "inserted")
         .when(F.col("stored_at") > F.col("timestamp"), "stale")

@@ -29,6 +29,11 @@ class Stores:
         """The keyed table of each hero's figures in the last run that saw it."""
         return f"{self.root}/serving/hero_stats"
 
+    @property
+    def serving(self) -> dict[str, str]:
+        """Both keyed serving tables by name."""
+        return {"events": self.events, "hero_stats": self.hero_stats}
+
     @property
     def published(self) -> str:
         """The parent of the keyed copies of batch statistics."""

@@ -114,7 +114,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: serving.upsert_events(history, stores.events),
         lambda: serving.upsert_hero_stats(stats.hero_run_stats(history), stores.hero_stats),
     )
-    return serving.table_counts(spark, {"events": stores.events, "hero_stats": stores.hero_stats})
+    return serving.table_counts(spark, stores.serving)
 
 
 def publish_keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The landed input tables: a folder with one ``NAME.parquet`` file or directory for each."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,7 +69,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    files = [unquote(address) for address in rows.inputFiles()]
     if len(files) >= cores or sum(Folder(spark, file).size() for file in files) > _SPLIT_BYTES:
         return rows
     return rows.repartition(cores)

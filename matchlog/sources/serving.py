@@ -11,12 +11,32 @@ from pyspark.sql.types import StructType
 from matchlog.functions.game import spelled
 from matchlog.operators.conform import conform_to_schema
 from matchlog.operators.latest import not_null
-from matchlog.schemas import EVENT, EVENT_KEY, HERO_RUN_STATS, TEXT, struct, subset
+from matchlog.schemas import (
+    EVENT,
+    EVENT_KEY,
+    HERO_RUN_STATS,
+    INSTANT,
+    INT,
+    LONG,
+    TEXT,
+    struct,
+    subset,
+)
 from matchlog.session import run_together
 from matchlog.sources.tables import KeyedTable, Layout, Table, id_ranges, open_table, write_table
 
 logger = logging.getLogger(__name__)
 
+_FIRST_RUN = {"first_run_id": "min(first_run_id)"}
+# Restored rows have no run, so figures that a collector run wrote always outrank them.
+_HERO_VERSION = struct(run_id=LONG, place=INT, saved_at=INSTANT, snapshot_id=LONG, position=INT)
+_HERO_STATS = Layout(
+    struct(struct(doc_id=TEXT), _HERO_VERSION, HERO_RUN_STATS, first_run_id=LONG),
+    keys=["doc_id"],
+    order=_HERO_VERSION.names,
+    totals=_FIRST_RUN,
+)
+
 
 def document_ids(rows: DataFrame) -> DataFrame:
     """Add ``doc_id``: ``MATCH_SLOT`` for events and ``hero_ID`` for hero statistics.
@@ -33,26 +53,21 @@ def document_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", doc_id)
 
 
-def _layout(
-    content: StructType, version: StructType, first: str | None, partition_by: str | None = None
-) -> Layout:
-    totals = {f"first_{first}": f"min(first_{first})"} if first else {}
-    firsts = {name: version[first].dataType for name in totals}
-    schema = struct(struct(doc_id=TEXT), version, content, **firsts)
-    return Layout(schema, partition_by, keys=["doc_id"], order=version.names, totals=totals)
-
+def event_layout(version: StructType) -> Layout:
+    """Events by ``doc_id``; ``version`` holds the columns that tell which write is later.
 
-def event_layout(version: StructType, first: str | None = None) -> Layout:
-    """Events by ``doc_id``; ``version`` holds the columns that tell which write is later."""
-    return _layout(EVENT, version, first, id_ranges("match_id"))
+    If these include ``run_id``, the first run that wrote each key is kept as ``first_run_id``.
+    """
+    totals = _FIRST_RUN if "run_id" in version.names else {}
+    schema = struct(struct(doc_id=TEXT), version, EVENT, **dict.fromkeys(totals, LONG))
+    return Layout(schema, id_ranges("match_id"), ["doc_id"], version.names, totals)
 
 
-def _upsert(
-    rows: DataFrame, path: str, layout: Layout, first: str | None, **progress: int
-) -> KeyedTable:
+def _upsert(rows: DataFrame, path: str, layout: Layout, **progress: int) -> KeyedTable:
     table = KeyedTable(rows.sparkSession, path, layout)
-    keyed = document_ids(rows.withColumn(f"first_{first}", F.col(first)) if first else rows)
-    fitting, misfits = conform_to_schema(keyed, layout.schema)
+    if "first_run_id" in layout.totals:
+        rows = rows.withColumn("first_run_id", F.col("run_id"))
+    fitting, misfits = conform_to_schema(document_ids(rows), layout.schema)
     rejected = 0 if misfits is None else misfits.count()
     if rejected:
         logger.warning("%d rows do not fit the types of %s", rejected, path)
@@ -61,33 +76,24 @@ def _upsert(
 
 
 def upsert_events(
-    events: DataFrame,
-    path: str,
-    order: Sequence[str] = ("event_id",),
-    first: str | None = None,
-    **progress: int,
+    events: DataFrame, path: str, order: Sequence[str] = ("event_id",), **progress: int
 ) -> KeyedTable:
     """Insert or replace whole events in the table at ``path``, which is created if missing.
 
     The version greatest in the ``order`` columns wins, so replays and late batches do no harm.
-    If ``first`` names one of them, its least value for each key is kept as ``first_NAME``.
     Rows that do not fit the table's types are counted in its progress as ``rejected_rows``.
     """
-    layout = event_layout(subset(events.schema, *order), first)
-    return _upsert(events, path, layout, first, **progress)
+    return _upsert(events, path, event_layout(subset(events.schema, *order)), **progress)
 
 
-def upsert_hero_stats(
-    stats: DataFrame,
-    path: str,
-    order: Sequence[str] = ("run_id", "place"),
-    first: str | None = None,
-) -> KeyedTable:
-    """Replace heroes' figures in the table at ``path``, as ``upsert_events`` does for events.
+def upsert_hero_stats(stats: DataFrame, path: str) -> KeyedTable:
+    """Replace heroes' figures in the table at ``path`` with those of later runs or snapshots.
 
-    Nothing adds up across runs, and heroes that are not in ``stats`` keep their rows.
+    Nothing adds up, and heroes that are not in ``stats`` keep their rows.
     """
-    return _upsert(stats, path, _layout(HERO_RUN_STATS, subset(stats.schema, *order), first), first)
+    given = set(stats.columns)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in _HERO_VERSION if f.name not in given}
+    return _upsert(stats.withColumns(absent), path, _HERO_STATS)
 
 
 def publish_stats(stats: DataFrame, root: str, name: str) -> tuple[Table, int]:
