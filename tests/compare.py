@@ -7,23 +7,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-LANDED_TABLES = (
-    "player_events",
-    "event_log",
-    "match_documents",
-    "match_listings",
-    "match_responses",
-    "hero_snapshots",
-    "hero_catalog",
-    "hero_fallback",
-)
+from matchlog.queries import defining_sql
+from tests.unruly import SCHEMAS
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in LANDED_TABLES:
+        for name in SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 
@@ -33,9 +25,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -50,3 +41,8 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs:\n  got    {got}\n  wanted {wanted}")
+
+
+def assert_as_defined(result: DataFrame, query: str, folder: str) -> None:
+    """``result`` is what the SQL of ``query`` gives on the folder's tables."""
+    assert_same_table(result.toArrow(), run_sql(defining_sql()[query], folder))
