@@ -93,19 +93,30 @@ def hero_weekly_movers(events: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def _per_cube_cell(rows: DataFrame, member: str, *aggregates: Column) -> DataFrame:
-    """One row per cell of the cube and value of ``member``, which must have few rows each.
+def _count_members(rows: DataFrame, member: str, name: str, *more: Column) -> DataFrame:
+    """Per finest cell and grouping, the values of ``member`` whose first row in the group is there.
 
-    A member's rows are brought together before they are repeated for the eight groupings, so
-    the repeats are combined where they arise and are never shuffled.
+    These counts add up to exact distinct counts, so rows need not be repeated for the eight
+    groupings. Every grouping is a prefix of one of three sort orders of a member's few rows.
     """
-    groupings = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values()))))
-    masked = {
-        name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)")
-        for name, bit in CUBE_DIMENSIONS.items()
-    }
-    cells = rows.repartition(member).withColumn("rolled_up", groupings).withColumns(masked)
-    return cells.groupBy(member, "rolled_up", *CUBE_DIMENSIONS).agg(*aggregates)
+    dimensions, everything = list(CUBE_DIMENSIONS), sum(CUBE_DIMENSIONS.values())
+    is_first = {}
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        window = Window.partitionBy(member).orderBy(*order)
+        rolled_up, differs = everything, F.row_number().over(window) == 1
+        is_first.setdefault(rolled_up, differs)
+        for dimension in order:
+            rolled_up -= CUBE_DIMENSIONS[dimension]
+            differs |= ~F.lag(dimension).over(window).eqNullSafe(F.col(dimension))
+            is_first.setdefault(rolled_up, differs)
+    firsts = F.array(*[F.count_if(f"first_{rolled_up}") for rolled_up in range(everything + 1)])
+    return (
+        rows.withColumns({f"first_{rolled_up}": flag for rolled_up, flag in is_first.items()})
+        .groupBy(*dimensions)
+        .agg(firsts.alias("firsts"), *more)
+        .select("*", F.posexplode("firsts").alias("rolled_up", name))
+    )
 
 
 def hero_mode_cube(events: DataFrame) -> DataFrame:
@@ -113,28 +124,29 @@ def hero_mode_cube(events: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension left out, which tells totals from real nulls.
     """
-    rows = events.select("match_id", "account_id", *CUBE_DIMENSIONS, "result", "gpm")
+    rows = events.select("match_id", "account_id", *CUBE_DIMENSIONS, "gpm", is_win().alias("won"))
     rows = materialize(rows, "cube")
-    by_match = _per_cube_cell(
+    by_match = _count_members(
         rows,
         "match_id",
+        "matches",
         F.count("*").alias("picks"),
-        count_wins().alias("wins"),
+        F.count_if("won").alias("wins"),
         F.sum("gpm").alias("gpm"),
         F.count("gpm").alias("gpm_rows"),
     )
     played = not_null(rows, "account_id").select("account_id", *CUBE_DIMENSIONS).distinct()
-    by_account = _per_cube_cell(played, "account_id", F.lit(0).alias("picks"))
+    by_account = _count_members(played, "account_id", "accounts")
+    totals = [F.zeroifnull(F.sum(x)).alias(x) for x in ("picks", "wins", "matches", "accounts")]
+    masked = {
+        name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)")
+        for name, bit in CUBE_DIMENSIONS.items()
+    }
     return (
         by_match.unionByName(by_account, allowMissingColumns=True)
+        .withColumns(masked)
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(
-            F.sum("picks").alias("picks"),
-            F.sum("wins").alias("wins"),
-            F.count("match_id").alias("matches"),
-            F.count("account_id").alias("accounts"),
-            F.try_divide(F.sum("gpm"), F.sum("gpm_rows")).alias("avg_gpm"),
-        )
+        .agg(*totals, F.try_divide(F.sum("gpm"), F.sum("gpm_rows")).alias("avg_gpm"))
     )
 
 

@@ -126,7 +126,8 @@ def ingestion_lag_daily(documents: DataFrame, target: int = FRESHNESS_TARGET_SEC
 
     The lag of a match without a usable start time or duration is unknown.
     """
-    firsts = top_per_key(not_null(documents, "match_id"), ["match_id"], ["fetched_at", "fetch_id"], 1)
+    fetches = not_null(documents, "match_id")
+    firsts = top_per_key(fetches, ["match_id"], ["fetched_at", "fetch_id"], 1)
     lag = "if(start_time > 0, try_subtract(unix_seconds(fetched_at) - duration, start_time), NULL)"
     lags = firsts.select(utc_date("fetched_at").alias("fetch_date"), F.expr(lag).alias("lag"))
     return (

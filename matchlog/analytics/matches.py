@@ -60,8 +60,8 @@ def player_match_contribution(events: DataFrame) -> DataFrame:
     def share(part: str, whole: str) -> Column:
         return F.try_divide(F.zeroifnull(part), F.sum(whole).over(side))
 
-    ranked_by = {"side": assign_team(), "involvement": involvement, "deaths": F.zeroifnull("deaths")}
-    return events.withColumns(ranked_by).select(
+    sided = events.withColumns({"side": assign_team(), "involvement": involvement})
+    return sided.fillna(0, ["deaths"]).select(
         *EVENT_KEY,
         "account_id",
         share("involvement", "kills").alias("kill_participation"),

@@ -112,8 +112,8 @@ def peer_scores(games: DataFrame, figures: list[str], min_peers: int = 10) -> Da
 
 def outlier_accounts(events: DataFrame, min_games: int = 5, min_mean_z: float = 0.75) -> DataFrame:
     """Accounts that consistently earn far more gold than others on the same heroes and modes."""
-    games = not_null(events, "gpm").where(has_hero())
-    games = materialize(games.select("account_id", "hero_id", "game_mode", "gpm", "result"), "games")
+    games = events.select("account_id", "hero_id", "game_mode", "gpm", "result")
+    games = materialize(not_null(games, "gpm").where(has_hero()), "games")
     return (
         not_null(peer_scores(games, ["gpm"]), "account_id", "z_gpm")
         .groupBy("account_id")

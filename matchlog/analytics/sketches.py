@@ -9,11 +9,14 @@ from matchlog.functions.clock import utc_date, utc_week
 from matchlog.functions.game import has_hero
 from matchlog.functions.rounding import is_finite
 from matchlog.operators.latest import not_null
+from matchlog.operators.stats import row_count
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 QUANTILE_METRICS = ("kda", "gpm", "xpm", "hero_damage")
 
+_SKETCH_MERGERS = 256
+
 
 def _audience() -> list[Column]:
     return [
@@ -89,14 +92,20 @@ def stat_quantiles(
 def busiest_accounts(history: DataFrame, one_in: int = 1000) -> DataFrame:
     """Accounts that hold at least one in ``one_in`` events, with estimated counts.
 
-    A frequent-items sketch of ``16 * one_in`` accounts errs by less than a quarter of that
-    share. Reporting from three quarters of it therefore misses no such account and includes none
-    below half of it.
+    Frequent-items sketches of ``16 * one_in`` accounts together err by less than a quarter of
+    that share. Reporting from three quarters of it therefore misses no such account and includes
+    none below half of it. The tasks' sketches are merged in many groups, not by one reducer.
     """
-    sketched = not_null(history, "account_id").agg(
-        F.expr(f"approx_top_k(account_id, {2 * one_in}, {16 * one_in})").alias("top"),
-        F.count("*").alias("total_events"),
+    events, capacity = not_null(history, "account_id"), 16 * one_in
+    sketches = (
+        events.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k(account_id, {capacity}, {capacity})").alias("top"))
     )
-    return sketched.select(F.inline("top").alias("account_id", "events"), "total_events").where(
-        F.col("events") * one_in >= 0.75 * F.col("total_events")
+    return (
+        sketches.select(F.inline("top").alias("account_id", "events"))
+        .groupBy("account_id")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("total_events", row_count(events))
+        .where(F.col("events") * one_in >= 0.75 * F.col("total_events"))
     )

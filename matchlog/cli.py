@@ -13,6 +13,7 @@ from matchlog import schemas
 from matchlog.operators.dashboard import dashboard
 from matchlog.operators.listings import BATCH_SIZE
 from matchlog.plans import batch, collector, incremental, layers, maintenance, warehouse
+from matchlog.plans.daily import DailyEvents
 from matchlog.plans.stores import Stores
 from matchlog.queries import all_queries
 from matchlog.session import build_session
@@ -44,7 +45,10 @@ def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn new listings and responses into the archive, the log and the serving tables."""
     landing = Landing(spark, args.data)
     listings, responses = landing.match_listings(), landing.match_responses()
-    return collector.run_ingest(listings, responses, landing.heroes(), args.root, args.batch_size)
+    forward = args.topic.send if args.topic else None
+    return collector.run_ingest(
+        listings, responses, landing.heroes(), args.root, args.batch_size, forward
+    )
 
 
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,7 +99,8 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _relabel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Correct outdated hero names in the keyed event table."""
-    changed = maintenance.relabel_hero_names(_events(spark, args), Landing(spark, args.data).heroes())
+    heroes = Landing(spark, args.data).heroes()
+    changed = maintenance.relabel_hero_names(_events(spark, args), heroes)
     return changed.groupBy("hero_id", "old_name", "new_name").count()
 
 
@@ -106,6 +111,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return actions.groupBy("action").count()
 
 
+def _conform(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the event log's acceptable events into the keyed event table."""
+    verdicts, _ = maintenance.load_conformed(_log(spark, args), args.root)
+    return verdicts.groupBy("verdict", "bad_fields").count()
+
+
+def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge landed player events into the table with daily partitions."""
+    daily = DailyEvents(spark, args.root)
+    daily.apply(Landing(spark, args.data).player_events())
+    return daily.summary()
+
+
 def _compact_log(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a copy of the event log without retries and superseded fetches."""
     kept = maintenance.compact_event_log(_log(spark, args), args.root)
@@ -166,6 +184,7 @@ _ARGUMENTS = {
     "--root": {"required": True, "help": "folder under which the jobs keep their stores"},
     "--log": {"help": "log folder or kafka://SERVERS/TOPIC; by default the log under --root"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "matches requested per run"},
+    "--topic": {"type": KafkaTopic.from_address, "help": "also send events to kafka://..."},
     "--dedupe": {"action": "store_true", "help": "count only the last version of each event"},
     "--database": {"default": warehouse.DEFAULT_DATABASE, "help": "database to register in"},
     "--statement": {"help": "Spark SQL to run instead of the standard reports"},
@@ -175,12 +194,12 @@ _ARGUMENTS = {
     "--snapshots": {"help": "folder of snapshot files; by default the one under --root"},
     "--input": {"nargs": "+", "required": True, "help": "folders or kafka:// addresses to read"},
     "--heroes": {"help": "folder with the landed hero lists, for jobs that read documents"},
-    "--interval": {"help": "keep running, with a micro-batch every such as '30 seconds'"},
+    "--interval": {"help": "keep running, with micro-batches this far apart: '30 seconds'"},
     "--save": {"help": "new Parquet folder for the result; by default its first rows are shown"},
 }
 
 _COMMANDS = {
-    "collect": (_collect, "--data", "--root", "--batch-size"),
+    "collect": (_collect, "--data", "--root", "--batch-size", "--topic"),
     "batch": (_batch, "--root", "--log", "--dedupe"),
     "layers": (_layers, "--data", "--root", "--database"),
     "sql": (_sql, "--root", "--database", "--statement"),
@@ -190,6 +209,8 @@ _COMMANDS = {
     "purge": (_purge, "--root"),
     "relabel": (_relabel, "--data", "--root"),
     "backfill": (_backfill, "--data", "--root"),
+    "conform": (_conform, "--root", "--log"),
+    "daily": (_daily, "--data", "--root"),
     "compact-log": (_compact_log, "--root", "--log"),
     "player-totals": (_player_totals, "--root", "--log"),
     "stream": (_stream, "job", "--input", "--root", "--heroes", "--interval"),

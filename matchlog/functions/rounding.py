@@ -1,7 +1,7 @@
 """Rounding that gives the same figures however the rows are partitioned.
 
-The speed layer rounds the exact binary value of a double, ties to even, so 1/8 gives 0.12 and
-1/40 gives 0.03. The batch layer rounds exact quotients of integers, halves away from zero.
+Speed-layer figures follow the exact binary value of a double, ties to even, so 1/8 gives 0.12 and
+1/40 gives 0.03. Batch-layer figures follow exact quotients of integers, halves away from zero.
 Spark's ``round`` and ``bround`` do neither: they round a double's shortest decimal spelling.
 
 Arguments are column names or SQL expressions.

@@ -74,5 +74,5 @@ def player_skill_ratings(events: DataFrame) -> DataFrame:
     weeks = Table(spark, scratch_path(spark, "weeks"), Layout(games.schema, partition_by="week"))
     ratings = spark.read.schema(_RATINGS).parquet()
     for week in sorted(weeks.append(games), key=int):
-        ratings = materialize(_after_week(ratings, weeks.read([week])), "ratings")
+        ratings = materialize(_after_week(ratings, weeks.read([week])), "ratings", ratings)
     return ratings

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlog.functions.game import has_hero
 from matchlog.functions.matrices import symmetric_inverse
 from matchlog.graph.dominance import defeats
-from matchlog.sources.scratch import materialize, materialize_measured
+from matchlog.sources.scratch import materialize
 
 # Up to this many heroes, the table of pairs is small enough to be solved as one matrix.
 MAX_MATRIX_HEROES = 1024
@@ -66,8 +66,8 @@ def _strengths_by_iteration(sides: DataFrame) -> DataFrame:
             .agg(F.expr(f"sqrt(strength * ({earned}) / ({conceded}))").alias("updated"))
             .selectExpr("hero_id", "updated AS strength", "abs(updated / strength - 1) AS change")
         )
-        strengths, measured = materialize_measured(updated, "strengths", change=F.max("change"))
-        change = measured["change"]
+        strengths = materialize(updated, "strengths", strengths)
+        change = strengths.agg(F.max("change")).first()[0]
     return strengths.drop("change")
 
 

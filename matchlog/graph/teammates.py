@@ -2,14 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import is_radiant
 from matchlog.graph.network import message_passing
 from matchlog.operators.encounters import repeated_encounters
 from matchlog.operators.latest import not_null
-from matchlog.sources.scratch import materialize, materialize_measured
+from matchlog.sources.scratch import materialize
 
 
 def teammate_links(events: DataFrame, min_matches: int = 3) -> DataFrame:
@@ -35,10 +35,20 @@ def teammate_links(events: DataFrame, min_matches: int = 3) -> DataFrame:
     return materialize(links, "links")
 
 
-def _luckiest_neighbour(seed: int) -> Column:
-    """Aggregate over a node's edges: whichever of it and its neighbours hashes lowest."""
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's leader: the lowest in a random order that its lowest neighbour can see.
+
+    Looking through a neighbour gives all the leaves of a hub one leader in a single pass.
+    """
     own, other = (f"struct(xxhash64({end}, {seed}), {end} AS node)" for end in ("source", "target"))
-    return F.expr(f"min(least({own}, {other})).node")
+    choices = edges.groupBy("source").agg(
+        F.expr(f"min({other}).node").alias("neighbour"),
+        F.expr(f"min(least({own}, {other})).node").alias("lowest"),
+    )
+    choices = materialize(choices, "choices")
+    seen = choices.selectExpr("source AS neighbour", "lowest AS leader")
+    leaders = choices.join(seen, "neighbour").selectExpr("source AS node", "leader")
+    return materialize(leaders, "leaders", choices)
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -51,16 +61,15 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a symmetric edge table with a ``leader`` that its whole component shares.
 
-    Every pass merges each node into a randomly chosen neighbour, which shrinks any graph by a
+    Every pass merges each node into a randomly chosen one nearby, which shrinks any graph by a
     constant factor. Even long chains therefore take logarithmically many, ever smaller passes
     (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     edges, levels = edges.select("source", "target"), []
     for seed in count():
-        choices = edges.groupBy(F.col("source").alias("node"))
-        levels.append(materialize(choices.agg(_luckiest_neighbour(seed).alias("leader")), "leaders"))
-        edges, left = materialize_measured(_contracted(edges, levels[-1]), "edges", n=F.count("*"))
-        if not left["n"]:
+        levels.append(_leaders(edges, seed))
+        edges = materialize(_contracted(edges, levels[-1]), "edges", edges)
+        if edges.isEmpty():
             break
     components = levels.pop()
     for level in reversed(levels):
@@ -96,18 +105,14 @@ def teammate_communities(links: DataFrame, passes: int = 10) -> DataFrame:
     with message_passing(links.unionByName(loops)) as send:
         for _ in range(passes):
             votes = (
-                send(labels)
+                send(labels.select("account_id", "community_id"))
                 .groupBy(F.col("target").alias("account_id"), "community_id")
                 .agg(F.sum("weight").alias("votes"), F.expr("max(source = target)").alias("own"))
             )
             winner = F.expr("min(struct(-votes, community_id, own))").alias("winner")
             elected = votes.groupBy("account_id").agg(winner)
-            labels, measured = materialize_measured(
-                elected.select("account_id", "winner.community_id", "winner.own"),
-                "labels",
-                changed=F.count_if(~F.col("own")),
-            )
-            if not measured["changed"]:
+            labels = materialize(elected.select("account_id", "winner.*"), "labels", labels)
+            if labels.where("NOT own").isEmpty():
                 break
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return labels.join(sizes, "community_id").select("account_id", "community_id", "community_size")

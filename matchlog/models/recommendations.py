@@ -32,7 +32,8 @@ def _fit(pools: DataFrame, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     pairs = plays.withColumn("other_id", F.explode("pool")).groupBy("hero_id", "other_id").count()
     counts = pairs.toArrow().to_pandas()
     gram = penalty * np.eye(len(heroes))
-    gram[heroes.searchsorted(counts.hero_id), heroes.searchsorted(counts.other_id)] += counts["count"]
+    cells = heroes.searchsorted(counts.hero_id), heroes.searchsorted(counts.other_id)
+    gram[cells] += counts["count"]
     precision = symmetric_inverse(gram)
     return heroes, -precision / np.diag(precision)
 

@@ -21,7 +21,7 @@ from matchlog.sources.scratch import materialize_measured
 
 BLOCK_SIZE = 512
 SIGNATURE_LENGTH = 8
-MIN_ORDERINGS = 8
+MIN_ORDERINGS = 6
 
 _MATCHES = "account_id BIGINT, pool_size INT, similar_id BIGINT, similarity DOUBLE"
 
@@ -68,8 +68,8 @@ def _block_search(n: int, reserves: pd.DataFrame, block_size: int) -> Callable[[
 
 
 def _orderings_for(accounts: int, block_size: int) -> int:
-    """More accounts hide the best matches better; four more orderings offset each doubling."""
-    return max(MIN_ORDERINGS, math.ceil(4 * math.log2(accounts / block_size)))
+    """More accounts hide the best matches better; two more orderings offset each doubling."""
+    return max(MIN_ORDERINGS, math.ceil(2 * math.log2(accounts / block_size)))
 
 
 def similar_players(

@@ -10,9 +10,9 @@ from matchlog.operators.latest import not_null
 
 # Session setting: a key with no more rows than this is never split.
 HOT_KEY_SETTING = "spark.matchlog.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 # No table is thought of as more pieces than this, which bounds the number of hot keys.
-MAX_PIECES = 1 << 16
+MAX_PIECES = 1 << 14
 
 
 class KeySizes(NamedTuple):

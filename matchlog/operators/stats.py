@@ -101,16 +101,16 @@ def hero_run_stats(events: DataFrame, order: Sequence[str] = ("event_id",)) -> D
     )
     ranking = Window.partitionBy("run_id").orderBy(F.desc("games"), "first_seen")
     whole_run = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {
-        "place": F.row_number().over(ranking),
-        "timestamp": F.max("last_at").over(whole_run),
-        "total_picks": F.col("games"),
-        "total_wins": F.col("wins"),
-        "win_rate": round_half_even("wins / games * 100"),
+    unrounded = {"win_rate": F.expr("wins / games * 100")} | {
+        f"avg_{x}": F.expr(f"coalesce(sum_{x}, 0) / (games * {_units(x)})") for x in RUN_FIGURES
     }
-    for x in RUN_FIGURES:
-        columns[f"avg_{x}"] = round_half_even(f"coalesce(sum_{x}, 0) / (games * {_units(x)})")
-    return totals.withColumns(columns).select("run_id", "place", *HERO_RUN_STATS.names)
+    in_run = {"place": F.row_number().over(ranking), "timestamp": F.max("last_at").over(whole_run)}
+    return (
+        totals.withColumns(in_run | unrounded)
+        .withColumns({name: round_half_even(name) for name in unrounded})
+        .withColumnsRenamed({"games": "total_picks", "wins": "total_wins"})
+        .select("run_id", "place", *HERO_RUN_STATS.names)
+    )
 
 
 def distinct_matches(events: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running totals and look-backs along the rows of a key, safe when one key is huge.
 
 A window sends all rows of a key to one task. Where a key is too large for that, such as a shared
-account or a log partition, its rows are cut into consecutive slices at randomly drawn rows.
+account or a log partition, its rows are cut into consecutive slices at sampled rows.
 Windows then run per slice, and each slice is told what it needs of the slices before it. The
 results are exact wherever the cuts fall. Without a large key, plain windows are used.
 """
@@ -14,31 +14,39 @@ from pyspark.sql import functions as F
 
 from matchlog.operators.latest import not_null, top_per_key
 from matchlog.operators.skew import MAX_PIECES, KeySizes, hot_key_limit, key_sizes
-from matchlog.sources.scratch import materialize
+from matchlog.sources.scratch import materialize, materialize_measured
 
-# Bounds the cut points, which are broadcast. It is twice the most that a draw should yield.
-MAX_CUTS = 4 * MAX_PIECES
+# A hot key's slices are this many times smaller than the limit, so that they spread evenly.
+_SLICES_PER_LIMIT = 4
+# Cutting at only one in so many sampled rows makes slices similar in size.
+_SAMPLES_PER_SLICE = 8
+# Twice what a draw should yield at most. It bounds the cut points, which are broadcast.
+_MAX_SAMPLES = 2 * MAX_PIECES * _SLICES_PER_LIMIT * _SAMPLES_PER_SLICE
 
 _SLICE = "_slice"
 
 
 def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: float
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
 ) -> DataFrame:
-    """Number the slices of every key that a cut falls in; other keys get a null slice."""
+    """Number the slices of every key that is large enough to be cut; others get a null slice."""
     position = F.struct(*order)
-    drawn = rows.select(*keys, position.alias("cut")).sample(fraction, seed=1).limit(MAX_CUTS)
-    cuts = materialize(
-        drawn.groupBy(*keys).agg(F.sort_array(F.collect_set("cut")).alias("_cuts")), "cuts"
+    fraction = min(1.0, _SLICES_PER_LIMIT * _SAMPLES_PER_SLICE / limit)
+    drawn = rows.select(*keys, position.alias("at")).sample(fraction, seed=1).limit(_MAX_SAMPLES)
+    spaced = f"filter(sort_array(collect_set(at)), (at, n) -> (n + 1) % {_SAMPLES_PER_SLICE} = 0)"
+    cuts, measured = materialize_measured(
+        drawn.groupBy(*keys).agg(F.expr(spaced).alias("_cuts")).where("size(_cuts) > 0"),
+        "cuts",
+        most=F.zeroifnull(F.max(F.size("_cuts"))),
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    sliced = rows.join(F.broadcast(cuts.withColumn(_SLICE, F.lit(0))), list(keys), "left")
+    sliced = rows.join(F.broadcast(cuts.withColumn("_passed", F.lit(0))), list(keys), "left")
     # A binary search for the number of cuts at or before the row, one projection per bit.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
+    for bit in reversed(range(measured["most"].bit_length())):
+        further = F.col("_passed") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= position
-        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts")
+        sliced = sliced.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
+    # A generator stops later filters, which would inline the search at exponential size.
+    return sliced.withColumn(_SLICE, F.explode(F.array("_passed"))).drop("_cuts", "_passed")
 
 
 @dataclass(frozen=True)
@@ -70,7 +78,7 @@ class Timeline:
         if largest <= limit:
             return cls(rows, keys, order, sliced=False)
         stable = rows if stored else materialize(rows, "timeline")
-        return cls(_with_slices(stable, keys, order, min(1.0, 2 / limit)), keys, order, sliced=True)
+        return cls(_with_slices(stable, keys, order, limit), keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:

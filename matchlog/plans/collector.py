@@ -5,6 +5,7 @@ because every write is ordered by run and by position in the run.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,14 @@ def run_ingest(
     heroes: DataFrame,
     root: str,
     batch_size: int = BATCH_SIZE,
+    forward: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Apply the runs that the stores under ``root`` have not seen, and report on every run.
 
     A run is recorded as done only after all its writes, each of which can safely be repeated, so
     calling this again after a stop neither loses nor doubles a run. The report gives each run's
     listed, collected and failed matches, its events and heroes, and the size of both serving
-    tables after it.
+    tables after it. ``forward``, such as ``KafkaTopic.send``, gets every event at least once.
     """
     runs = Table(listings.sparkSession, f"{root}/runs", _RUNS)
     if "run_id" in runs.progress:
@@ -53,18 +55,20 @@ def run_ingest(
     last_run = listings.agg(F.max("run_id")).first()[0]
     if last_run is not None:
         entries = resolve_match_details(select_match_batch(listings, batch_size), responses)
-        counts = _apply(materialize(entries, "entries"), heroes, Stores(root), last_run)
-        runs.append(counts, Batch("run_id", last_run))
+        entries = materialize(entries, "entries")
+        documents = entries.where("document IS NOT NULL").selectExpr("*", "document.*")
+        events = flatten_matches(documents, heroes, F.col("fetched_at"), keep=_WRITE_ORDER)
+        events = materialize(events, "events")
+        stats = _store(documents, events, Stores(root), last_run)
+        if forward:
+            forward(events)
+        runs.append(_run_counts(entries, stats), Batch("run_id", last_run))
     return _report(runs, Stores(root))
 
 
-def _apply(entries: DataFrame, heroes: DataFrame, stores: Stores, last_run: int) -> DataFrame:
-    """Write the collected entries to every store and return the counts of their runs."""
-    spark = entries.sparkSession
-    documents = entries.where("document IS NOT NULL").selectExpr("*", "document.*")
-    events = materialize(
-        flatten_matches(documents, heroes, F.col("fetched_at"), keep=_WRITE_ORDER), "events"
-    )
+def _store(documents: DataFrame, events: DataFrame, stores: Stores, last_run: int) -> DataFrame:
+    """Write to every store at once, and return the hero statistics of the runs."""
+    spark = events.sparkSession
 
     def store_hero_stats() -> DataFrame:
         stats = materialize(hero_run_stats(events, order=_WRITE_ORDER[1:]), "hero-stats")
@@ -80,6 +84,10 @@ def _apply(entries: DataFrame, heroes: DataFrame, stores: Stores, last_run: int)
         lambda: Archive(spark, stores.archive).file(documents),
     )
     logger.info("runs up to %d: %d events rejected", last_run, served.progress["rejected_rows"])
+    return stats
+
+
+def _run_counts(entries: DataFrame, stats: DataFrame) -> DataFrame:
     matches = entries.groupBy("run_id").agg(
         F.count("*").alias("listed"),
         F.count("document").alias("collected"),

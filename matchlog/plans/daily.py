@@ -36,17 +36,16 @@ class DailyEvents:
         """
         rows = not_null(batch, *EVENT_KEY).withColumn("event_date", utc_date("timestamp"))
         indexed = self._index.read(self._index.upsert(rows))
-        seen_on = self.table.partition_counts(indexed.join(rows, list(EVENT_KEY), "semi"))
-        stored = self.table.read(seen_on).select(
-            *EVENT_KEY, F.struct("event_id", "event_date").alias("stored")
-        )
-        winners = rows.join(stored, list(EVENT_KEY), "left").where(
-            "stored IS NULL OR event_id > stored.event_id"
-        )
-        old_and_new = "explode(array(event_date, nvl2(stored, stored.event_date, event_date)))"
+        if not self.table.version:
+            return self.table.append(keyed_events(rows))
+        key = list(EVENT_KEY)
+        seen_on = self.table.partition_counts(indexed.join(rows, key, "semi"))
+        stored = self.table.read(seen_on).selectExpr(*key, "struct(event_id, event_date) AS old")
+        winners = rows.join(stored, key, "left").where("old IS NULL OR event_id > old.event_id")
+        old_and_new = "explode(array(event_date, nvl2(old, old.event_date, event_date)))"
         days = set(self.table.partition_counts(winners.selectExpr(f"{old_and_new} AS event_date")))
         if days:
-            merged = keyed_events(self.table.read(days).unionByName(winners.drop("stored")))
+            merged = keyed_events(self.table.read(days).unionByName(winners.drop("old")))
             self.table.overwrite(merged, days)
         return days
 

@@ -120,10 +120,11 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hero and player statistics by id; the rows of both copies."""
     root, history = _fresh_stores(spark).published, Landing(spark, data_dir).player_events()
+    by_hero, by_player = stats.hero_stats(history), stats.player_performance(history)
     (heroes, _), (players, _) = run_together(
         spark,
-        lambda: serving.publish_stats(stats.hero_stats(history), root, "hero_stats"),
-        lambda: serving.publish_stats(stats.player_performance(history), root, "player_performance"),
+        lambda: serving.publish_stats(by_hero, root, "hero_stats"),
+        lambda: serving.publish_stats(by_player, root, "player_performance"),
     )
     hero_rows = heroes.read().select(
         F.lit("hero_stats"), *stats.HERO_KEY, "total_picks", "total_wins", "superseded"

@@ -4,7 +4,8 @@ WITH spans AS (
 ), pieces AS (SELECT *, unnest(range(begins // 3600 * 3600, ends, 3600)) AS hour FROM spans),
 crowds AS (
   SELECT hour, count(*) AS running
-  FROM (SELECT DISTINCT hour, greatest(begins, hour) AS instant FROM pieces) JOIN pieces USING (hour)
+  FROM (SELECT DISTINCT hour, greatest(begins, hour) AS instant FROM pieces)
+  JOIN pieces USING (hour)
   WHERE begins <= instant AND instant < ends GROUP BY hour, instant
 )
 SELECT to_timestamp(hour) AS hour_start, count(*) FILTER (begins >= hour) AS started,

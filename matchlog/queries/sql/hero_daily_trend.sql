@@ -1,7 +1,7 @@
 WITH picked AS (FROM ${shared/current_events} WHERE hero_id <> 0 AND event_date IS NOT NULL),
 daily AS (
   SELECT hero_id, event_date, count(event_id) AS picks, count(*) FILTER (won) AS wins
-  FROM (SELECT DISTINCT hero_id, unnest((SELECT list(DISTINCT event_date) FROM picked)) AS event_date
+  FROM (SELECT hero_id, unnest((SELECT list(DISTINCT event_date) FROM picked)) AS event_date
         FROM (SELECT DISTINCT hero_id FROM picked))
   LEFT JOIN picked USING (hero_id, event_date) GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 WITH versions AS (
   SELECT DISTINCT match_id, player_slot, event_id,
          COLUMNS(['duration', 'radiant_win', 'account_id', 'player_name', 'result', 'hero_id',
-                  'hero_name', 'kills', 'deaths', 'assists', 'hero_damage', 'tower_damage'])::VARCHAR
+                  'hero_name', 'kills', 'deaths', 'assists',
+                  'hero_damage', 'tower_damage'])::VARCHAR
   FROM player_events WHERE match_id IS NOT NULL AND player_slot IS NOT NULL
 )
 SELECT match_id, player_slot, event_id, lag(event_id) OVER in_order AS previous_event_id,

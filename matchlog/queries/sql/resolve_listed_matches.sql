@@ -1,6 +1,7 @@
 WITH responses AS ${shared/response_objects},
 entries AS (
-  SELECT b.run_id, pos, match_id, count(r.response_id) AS attempts, max(r.response_id) AS response_id
+  SELECT b.run_id, pos, match_id,
+         count(r.response_id) AS attempts, max(r.response_id) AS response_id
   FROM ${select_match_batch} b
   LEFT JOIN responses r ON r.run_id = b.run_id AND r.requested_id = b.match_id
   GROUP BY ALL

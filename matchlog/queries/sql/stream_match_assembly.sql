@@ -11,7 +11,7 @@ WITH slots AS (
 )
 SELECT match_id, "timestamp", records, len(present)::INT AS slots,
        coalesce(array_to_string(
-         [slot FOR slot IN range(5) || range(128, 133) IF NOT list_contains(present, slot)], ','), '')
-         AS missing_slots,
+         [slot FOR slot IN range(5) || range(128, 133) IF NOT list_contains(present, slot)],
+         ','), '') AS missing_slots,
        first_at, if(len(present) = 10, last_at, NULL) AS completed_at
 FROM fetches

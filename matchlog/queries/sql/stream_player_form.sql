@@ -4,7 +4,8 @@ WITH games AS (
   QUALIFY row_number() OVER (PARTITION BY account_id, match_id
                              ORDER BY "timestamp" DESC, event_id DESC) = 1
 ), recent AS (
-  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY "timestamp" DESC, event_id DESC) AS age
+  SELECT *,
+         row_number() OVER (PARTITION BY account_id ORDER BY "timestamp" DESC, event_id DESC) AS age
   FROM games QUALIFY age <= 10
 )
 SELECT account_id, count(*)::INT AS games,

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
-    def size(self) -> int:
-        """The number of bytes in and below the folder."""
-        return self._fs.getContentSummary(self._at("")).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -46,9 +43,34 @@ class Folder:
         if self._fs.exists(self._at(name)) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def new_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that lasts until the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent`` that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/matchlog-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+        self._fs.deleteOnExit(self._at(""))
+        self._issued: set[str] = set()
+
+    def new_path(self, label: str) -> str:
+        """An unused path in the folder."""
+        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
+        self._issued.add(path)
+        return path
+
+    def release(self, path: str) -> None:
+        """Remove what was written to a path from ``new_path``. Any other path is left alone."""
+        if path in self._issued:
+            self._fs.delete(self._hadoop_path(path), True)
+
+
+def row_groups(spark: SparkSession, address: str) -> int:
+    """The number of row groups in the Parquet file at a URI, as its footer states."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(address))
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(spark._jsc.hadoopConfiguration(), path)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()

@@ -1,18 +1,16 @@
 """The landed input tables: a folder with one ``NAME.parquet`` file or directory for each."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlog import schemas
 from matchlog.operators.latest import current_events
-from matchlog.sources.files import Folder
+from matchlog.sources.files import row_groups
 from matchlog.sources.heroes import load_hero_dimension
 
-# Spark's default size of an input split.
-_SPLIT_BYTES = 128 << 20
+_MAX_SPREAD_ROW_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -62,14 +60,14 @@ class Landing:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small file input out to all cores before costly per-row work such as parsing.
+    """Deal a small Parquet input out to all cores before costly per-row work such as parsing.
 
-    Compressed JSON is dense, so a file that makes a single split can keep one core busy for long.
-    Inputs with enough files or bytes to split by themselves are returned unchanged.
+    A row group is read by a single task, and compressed JSON is so dense that one can keep a core
+    busy for long. An input with enough row groups for the cores is returned unchanged.
     """
-    spark = rows.sparkSession
+    spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    files = [unquote(address) for address in rows.inputFiles()]
-    if len(files) >= cores or sum(Folder(spark, file).size() for file in files) > _SPLIT_BYTES:
+    enough = min(cores // 2, _MAX_SPREAD_ROW_GROUPS)
+    if len(files) > enough or sum(row_groups(spark, file) for file in files) > enough:
         return rows
     return rows.repartition(cores)

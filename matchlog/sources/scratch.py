@@ -2,15 +2,16 @@
 
 import re
 import tempfile
-import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from matchlog.sources.files import Folder
+from matchlog.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, TemporaryFolder] = {}
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,33 +24,43 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = TemporaryFolder(spark, shared)
+    return _own_folders[shared]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own folder under ``spark.checkpoint.dir``.
 
     That folder is removed when the application ends. Only a local session may leave the
     setting unset; it then works in the system's temporary folder.
     """
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).new_temporary("matchlog")
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return _own_folder(spark).new_path(label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, replaces: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size of the
-    result, from which it chooses between a broadcast and a shuffle.
+    result, from which it chooses between a broadcast and a shuffle. A loop passes its previous
+    state as ``replaces``; if this function wrote that table, its files are then removed.
     """
-    path = scratch_path(rows.sparkSession, label)
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if replaces in _own_tables:
+        _own_folder(spark).release(_own_tables.pop(replaces))
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, **aggregates: Column
+    rows: DataFrame, label: str, replaces: DataFrame | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return the named aggregates of the table."""
-    table = materialize(rows, label)
+    table = materialize(rows, label, replaces)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return table, table.agg(*named).first().asDict()

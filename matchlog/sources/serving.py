@@ -54,13 +54,13 @@ def document_ids(rows: DataFrame) -> DataFrame:
 
 
 def event_layout(version: StructType) -> Layout:
-    """Events by ``doc_id``; ``version`` holds the columns that tell which write is later.
+    """Events by match and slot; ``version`` holds the columns that tell which write is later.
 
     If these include ``run_id``, the first run that wrote each key is kept as ``first_run_id``.
     """
     totals = _FIRST_RUN if "run_id" in version.names else {}
     schema = struct(struct(doc_id=TEXT), version, EVENT, **dict.fromkeys(totals, LONG))
-    return Layout(schema, id_ranges("match_id"), ["doc_id"], version.names, totals)
+    return Layout(schema, id_ranges("match_id"), EVENT_KEY, version.names, totals)
 
 
 def _upsert(rows: DataFrame, path: str, layout: Layout, **progress: int) -> KeyedTable:
@@ -106,11 +106,11 @@ def publish_stats(stats: DataFrame, root: str, name: str) -> tuple[Table, int]:
         key, label, games = "hero_id", "hero_name", "total_picks"
     else:
         key, label, games = "account_id", "player_name", "games_played"
-    preference = F.struct(-F.col(games), F.col(label).isNull(), label)
+    ranking = F.struct(-F.col(games), F.col(label).isNull(), label)
     published = (
         not_null(stats, key)
         .groupBy(key)
-        .agg(F.min_by(F.struct(*stats.columns), preference).alias("best"), F.count("*").alias("n"))
+        .agg(F.min_by(F.struct(*stats.columns), ranking).alias("best"), F.count("*").alias("n"))
         .selectExpr("best.*", "n - 1 AS superseded")
     )
     table, rejected = run_together(

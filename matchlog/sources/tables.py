@@ -88,9 +88,10 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for a retention policy to clear."""
-        used = {layer.split("/")[1] for layers in self._layers.values() for layer in layers}
-        unused = [name for name in self._folder.names("data") if name not in used]
-        return [f"{self.path}/data/{name}" for name in unused]
+        written = [f"data/{name}" for name in self._folder.names("data")]
+        if self.layout.partition_by:
+            written = [f"{each}/{part}" for each in written for part in self._partitions_in(each)]
+        return sorted({f"{self.path}/{layer}" for layer in written} - set(self.folders()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions. Later writes do not alter them."""
@@ -151,10 +152,12 @@ class Table:
         placed.write.partitionBy(_PART).parquet(f"{self.path}/{layer}")
         return {
             unquote(name.removeprefix(f"{_PART}=")): [f"{layer}/{name}"]
-            for name in self._folder.names(layer)
-            if name.startswith(f"{_PART}=")
+            for name in self._partitions_in(layer)
         }
 
+    def _partitions_in(self, layer: str) -> list[str]:
+        return [name for name in self._folder.names(layer) if name.startswith(f"{_PART}=")]
+
     def _commit(self, layers: dict[str, list[str]], progress: Mapping[str, Any]) -> None:
         state = {
             "version": self.version + 1,

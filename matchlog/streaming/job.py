@@ -79,8 +79,9 @@ class Ledger:
         Null equals null. Repeating the batch returns the same rows again.
         """
         partitions = self._table.partition_counts(rows)
-        known = self._table.read(partitions).select(*self._columns)
-        new = rows.select(*self._columns).distinct().subtract(known)
-        self._table.append(new.withColumn("batch", F.lit(batch.number)), batch)
+        identity = F.struct(*self._columns).alias("identity")
+        known = self._table.read(partitions).select(identity)
+        new = rows.select(identity).distinct().join(known, "identity", "anti")
+        self._table.append(new.select("identity.*", F.lit(batch.number).alias("batch")), batch)
         self._table.compact(MAX_LAYERS)
         return self._table.read(partitions).where(F.col("batch") == batch.number).drop("batch")

@@ -109,12 +109,15 @@ class FetchDeadlines(StreamJob):
         attempts = not_null(known, "fetched_at").select(*_REQUEST, "fetched_at", "http_status")
         wait = F.unix_micros("fetched_at") - F.unix_micros("listed_at")
         timely = wait.between(0, FETCH_DEADLINE // timedelta(microseconds=1))
+        # Unlike an outer join, an inner one can be split where a request has very many attempts.
         answers = (
-            entries.join(attempts, _REQUEST, "left")
+            entries.join(attempts, _REQUEST)
+            .where(timely)
+            .unionByName(entries, allowMissingColumns=True)
             .groupBy(*_ENTRY.names)
             .agg(
-                F.count_if(timely).alias("attempts"),
-                F.min(F.when(timely & is_answered(), F.col("fetched_at"))).alias("answered_at"),
+                F.count("fetched_at").alias("attempts"),
+                F.min(F.when(is_answered(), F.col("fetched_at"))).alias("answered_at"),
             )
         )
         self._answers.upsert(answers, batch)

@@ -28,7 +28,7 @@ def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
 
 
 def history(spark: SparkSession, *events: dict) -> DataFrame:
-    """Player events, numbered in the order given, each in its own match unless it says otherwise."""
+    """Player events numbered in order, each in a match of its own unless it names one."""
     rows = [
         {"event_id": number, "run_id": 1, "match_id": number, "player_slot": 0} | event
         for number, event in enumerate(events, start=1)

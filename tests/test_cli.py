@@ -6,7 +6,9 @@ import uuid
 import pytest
 
 from matchlog.cli import main
+from matchlog.plans.stores import Stores
 from matchlog.sources.landing import Landing
+from matchlog.sources.tables import KeyedTable
 from tests.rows import records
 
 
@@ -35,7 +37,8 @@ def test_from_collection_to_reports(spark, run, tiny_tables, root):
     statement = "SELECT sum(total_picks) AS picks FROM matchlog.hero_stats"
     assert run("sql", *stores, "--statement", statement) == [{"picks": logged}]
     assert sum(row["games_played"] for row in run("player-totals", *stores)) == logged
-    assert run("compact-log", *stores)[0]["kept"] == stored
+    matchless = KeyedTable(spark, Stores(root).events).read().where("match_id IS NULL").count()
+    assert run("compact-log", *stores)[0]["kept"] == stored - matchless
 
     teams = ("--term", "team=Dire", "--term", "team=Radiant")
     panels = run("dashboard", *stores, "--start", "2025-01-01", *teams)
@@ -53,5 +56,6 @@ def test_a_stream_handles_what_has_arrived(run, tiny_tables, root, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     shutil.copy(f"{tiny_tables}/match_documents.parquet", inbox)
-    streamed = run("stream", "flatten", "--input", str(inbox), "--root", root, "--heroes", tiny_tables)
+    settings = ("--input", str(inbox), "--root", root, "--heroes", tiny_tables)
+    streamed = run("stream", "flatten", *settings)
     assert len(streamed) == len(run("query", "flatten_matches", "--data", tiny_tables))

@@ -67,7 +67,7 @@ def test_a_bad_field_leaves_the_others_intact(spark):
         '{"kda": "NaN", "radiant_win": 1, "timestamp": 1741000000}': {},
         '{"kills": 1, "kills": 2}': {"kills": 2},
         '{"kills": 1, "kills": "x", "deaths": [], "deaths": 4}': {"deaths": 4},
-        '{"team": [1, {"a": null}], "result": false}': {"team": '[1,{"a":null}]', "result": "false"},
+        '{"team": [1, {"a": null}], "result": true}': {"team": '[1,{"a":null}]', "result": "true"},
         '{"team": " \\u00e9\\"\\ud83d\\ude00", "level": ""}': {"team": ' é"\U0001f600'},
     }
     decoded = records(decode_events(log(spark, *expected)).orderBy("log_offset"))
@@ -103,7 +103,8 @@ def test_typed_rows_that_do_not_fit_are_split_off(spark):
 
 
 def test_encoded_records_give_back_their_events(spark, unruly_tables):
-    events = {row["event_id"]: row for row in records(Landing(spark, unruly_tables).player_events())}
+    landed = Landing(spark, unruly_tables).player_events()
+    events = {row["event_id"]: row for row in records(landed)}
     encoded = encode_event_log(spark, unruly_tables).collect()
     assert sorted(record.event_id for record in encoded) == sorted(events)
     for record in encoded:

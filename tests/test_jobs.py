@@ -18,11 +18,13 @@ from tests.rows import at, frame, heroes, history, log, values
 
 
 def test_the_collector_resumes_without_losing_or_doubling_a_run(spark, unruly_tables, root):
-    landing = Landing(spark, unruly_tables)
+    landing, forwarded = Landing(spark, unruly_tables), []
 
     def collect(runs):
         listings = landing.match_listings().where(runs)
-        return collector.run_ingest(listings, landing.match_responses(), landing.heroes(), root)
+        return collector.run_ingest(
+            listings, landing.match_responses(), landing.heroes(), root, forward=forwarded.append
+        )
 
     collect("run_id < 2")
     with stopped_at_commit("serving/events"):
@@ -31,7 +33,8 @@ def test_the_collector_resumes_without_losing_or_doubling_a_run(spark, unruly_ta
     report = collect("true")
     assert_as_defined(report, "collector_job", unruly_tables)
     runs = report.orderBy("run_id").collect()
-    assert read_event_log(spark, Stores(root).log).count() == sum(run.events for run in runs)
+    logged = read_event_log(spark, Stores(root).log).count()
+    assert logged == sum(run.events for run in runs) == sum(each.count() for each in forwarded)
     snapshot = Path(Stores(root).snapshots, f"hero_stats-{runs[-1].run_id}.json")
     picks = [hero["total_picks"] for hero in json.loads(snapshot.read_text())]
     assert (sum(picks), picks) == (runs[-1].events, sorted(picks, reverse=True))

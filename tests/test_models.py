@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, or on effects planted in made-up games."""
+"""Models are judged on held-out data, or on effects planted in games made up for the test."""
 
 import random
 from collections import Counter, defaultdict
@@ -128,7 +128,8 @@ def test_only_unplayed_heroes_of_the_history_are_recommended(spark):
 
 
 def test_similar_players_are_nearly_the_best_even_from_tiny_blocks(events):
-    pools = {a: set(picks) for a, picks in picks_by_account(events).items() if len(set(picks)) >= 10}
+    pools = {account: set(picks) for account, picks in picks_by_account(events).items()}
+    pools = {account: pool for account, pool in pools.items() if len(pool) >= 10}
 
     def similarity(a, b):
         return len(pools[a] & pools[b]) / len(pools[a] | pools[b])
@@ -144,17 +145,19 @@ def test_similar_players_are_nearly_the_best_even_from_tiny_blocks(events):
 
 
 def test_pick_advice_finds_a_planted_partner_and_counter(spark):
+    def edge(ours, theirs):
+        return (1 in ours and 2 in ours) + (3 in ours and 4 in theirs)
+
     draw, rows = random.Random(1), []
     for match in range(3000):
         picked = draw.sample(range(1, 15), 10)
-        sides = [set(picked[:5]), set(picked[5:])]
-        edges = [({1, 2} <= ours) + (3 in ours and 4 in theirs) for ours, theirs in (sides, sides[::-1])]
-        radiant_wins = draw.random() < 0.5 + 0.4 * (edges[0] - edges[1])
+        radiant, dire = picked[:5], picked[5:]
+        radiant_wins = draw.random() < 0.5 + 0.4 * (edge(radiant, dire) - edge(dire, radiant))
         for slot, hero in zip([*range(5), *range(128, 133)], picked):
             result = "WIN" if (slot < 128) == radiant_wins else "LOSS"
             rows.append({"match_id": match, "player_slot": slot, "hero_id": hero, "result": result})
-    drafts = [(-1, 0, 1), (-1, 128, 9), (-2, 0, 9), (-2, 128, 4)]
-    rows += [{"match_id": match, "player_slot": slot, "hero_id": hero} for match, slot, hero in drafts]
+    for match, slot, hero in [(-1, 0, 1), (-1, 128, 9), (-2, 0, 9), (-2, 128, 4)]:
+        rows.append({"match_id": match, "player_slot": slot, "hero_id": hero})
     advice = draft_pick_advice(lineups(history(spark, *rows)), n=1).where("side = 'Radiant'")
     assert values(advice, "match_id", "hero_id") == [(-2, 3), (-1, 2)]
 
@@ -169,8 +172,9 @@ def test_planted_alternate_accounts_are_spotted(spark):
             for day in days
         ]
 
-    rows = [row for a in range(100) for row in games(a, range(15), draw.uniform(450, 550), a % 2 + 1)]
-    rows += games(101, range(5), 700, 1)
+    rows = games(101, range(5), 700, 1)
+    for account in range(100):
+        rows += games(account, range(15), draw.uniform(450, 550), account % 2 + 1)
     rows += games(102, range(10), 450, 1) + games(102, range(10, 15), 700, 2)
     rows += games(103, range(15), 700, 1) + games(104, range(5), 510, 1)
     judged = alternates.alternate_account_detection(history(spark, *rows))

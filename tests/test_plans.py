@@ -1,6 +1,8 @@
 """The physical plans that the design relies on."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 from matchlog.operators.dashboard import filter_events
 from matchlog.queries import heroes, ingestion, statistics
@@ -10,7 +12,9 @@ from tests.rows import at
 
 
 def plan_of(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def operators(rows):

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlog.analytics import sketches
 from matchlog.sources.landing import Landing
@@ -14,8 +13,8 @@ from tests.rows import records
 
 @pytest.fixture(scope="module")
 def events(spark, sample_tables, unruly_tables):
-    usual, unruly = (Landing(spark, each).player_events() for each in (sample_tables, unruly_tables))
-    return usual.unionByName(unruly)
+    usual, unruly = Landing(spark, sample_tables), Landing(spark, unruly_tables)
+    return usual.player_events().unionByName(unruly.player_events())
 
 
 @pytest.fixture(scope="module")
@@ -72,8 +71,8 @@ def test_stat_quantiles(events, rows):
 
 
 def test_busiest_accounts_among_far_more_than_the_sketch_holds(spark):
-    skewed = F.floor(F.pow(1e12, F.rand(seed=1)))
-    events = spark.range(400_000, numPartitions=7).select(F.nullif(skewed, F.lit(2)).alias("account_id"))
+    skewed = "nullif(floor(pow(1e12, pmod(xxhash64(id), 1000000) / 1000000)), 2) AS account_id"
+    events = spark.range(400_000, numPartitions=7).selectExpr(skewed)
     truth = Counter(events.toArrow()["account_id"].drop_null().to_pylist())
     total, found = truth.total(), sketches.busiest_accounts(events).collect()
     assert {row.account_id for row in found} >= {a for a, n in truth.items() if n >= total / 1000}

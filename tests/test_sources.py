@@ -1,7 +1,9 @@
 """Hero lists, raw documents, snapshots, the archive and scratch space, on made-up files."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -91,6 +93,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_replaced_state_is_removed_only_if_it_was_a_scratch_table(spark, root):
+    spark.range(3).write.parquet(root)
+    given = spark.read.parquet(root)
+    first = scratch.materialize(given, "state", replaces=given)
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    second = scratch.materialize(first, "state", replaces=first)
+    assert (given.count(), first_file.exists(), second.count()) == (3, False, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -56,7 +56,9 @@ def run_with_a_stop(open_job, inputs, last_table, folder):
         ),
     ],
 )
-def test_a_stopped_job_resumes(spark, unruly_tables, root, tmp_path, query, job, sources, last_table):
+def test_a_stopped_job_resumes(
+    spark, unruly_tables, root, tmp_path, query, job, sources, last_table
+):
     inputs = [getattr(Landing(spark, unruly_tables), source)() for source in sources]
     result = run_with_a_stop(partial(job, spark, root), inputs, last_table, tmp_path)
     assert_as_defined(result, query, unruly_tables)
@@ -86,6 +88,7 @@ def test_the_live_dashboard_is_exact_within_its_lateness(spark, unruly_tables, r
 
 def test_the_live_dashboard_ignores_what_comes_later(spark, root):
     times = [at(hours=5), at(hours=5), at(hours=4.5), at(hours=1)]
-    feed = Feed(history(spark, *[{"timestamp": t, "hero_name": "Alpha"} for t in times]), "event_id")
+    events = history(spark, *[{"timestamp": time, "hero_name": "Alpha"} for time in times])
+    feed = Feed(events, "event_id")
     counts = replay(partial(dashboards.LiveDashboard, spark, root, "1 hour"), feed, deliveries=2)
     assert values(counts, "window_start", "events") == [(at(hours=4.5), 1), (at(hours=5), 2)]

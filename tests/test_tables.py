@@ -48,11 +48,12 @@ def test_deep_partitions_are_merged_and_others_left_alone(table, rows, monkeypat
     monkeypatch.setattr(tables, "MAX_LAYERS", 2)
     untouched = table.folders(["1", "null"])
     table.upsert(rows((2, 1, "new")))
-    assert len(table.folders(["0"])) == 2
+    superseded = table.folders(["0"])
+    assert (len(superseded), table.unused_folders()) == (2, [])
     table.upsert(rows((1, 3, "third")))
     assert len(table.folders(["0"])) == 1
     assert table.folders(["1", "null"]) == untouched
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders()) == 3 and set(superseded) < set(table.unused_folders())
     assert values(table.read(["0"])) == [(1, 3, "third"), (2, 1, "new")]
 
 

@@ -28,7 +28,7 @@ SCHEMAS = {
 NAMES = ["ann", "Ann", " ann", "", "Anonymous", 'a|"b"\\', "é", "é", "～", "\U0001f600"]
 EXTREMES = [0, -1, -7, 2**31 - 1, -(2**31)]
 MISTYPED = ["12", "-3.7", "n/a", "", "true", 4.5, True, [1], {"v": 3}, 2**31, None]
-BROKEN = ["", "null", "[]", "17", "ping", '{"match_id": 1', '{"match_id": 1} x', "{}", " { } ", None]
+BROKEN = ["", "null", "[]", "17", "ping", '{"kills": 1', '{"match_id": 1} x', "{}", " { } ", None]
 CROWDED_MATCH = 7
 
 
@@ -127,10 +127,11 @@ class _Tables:
         for player in filter(None, players):
             player["personaname"] = self.random.choice(NAMES)
         start = self.either(int(self.instant().timestamp()), [0, -5, 1, 2**40], 0.1)
-        return self.gappy(self.header() | {"start_time": start, "players": self.either(players, [[]])})
+        content = {"start_time": start, "players": self.either(players, [[]])}
+        return self.gappy(self.header() | content)
 
     def match_documents(self) -> list[dict]:
-        landed = [{"fetch_id": n, "run_id": n // 9, "fetched_at": self.instant()} for n in range(90)]
+        landed = [{"fetch_id": n, "run_id": 1, "fetched_at": self.instant()} for n in range(90)]
         return self.with_copies([fetch | self.document() for fetch in landed])
 
     def listings_and_responses(self) -> tuple[list[dict], list[dict]]:
