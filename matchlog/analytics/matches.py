@@ -32,16 +32,11 @@ _HOUR = 3600
 def match_team_summary(events: DataFrame) -> DataFrame:
     """One scoreboard row per side of each match in the current events: lineup, totals, outcome."""
     picks = F.sort_array(F.collect_list(F.when(has_hero(), F.struct("player_slot", "hero_id"))))
-    # One shuffle by match serves both the grouping and the comparison of its two sides.
-    sides = (
-        events.repartition("match_id")
-        .groupBy("match_id", assign_team().alias("side"))
-        .agg(
-            F.count("*").alias("players"),
-            F.array_join(picks["hero_id"].cast("array<string>"), ",").alias("lineup"),
-            *[F.zeroifnull(F.sum(figure)).alias(figure) for figure in SIDE_TOTALS],
-            F.max(F.struct("event_id", "radiant_win")).alias("last"),
-        )
+    sides = events.groupBy("match_id", assign_team().alias("side")).agg(
+        F.count("*").alias("players"),
+        F.array_join(picks["hero_id"].cast("array<string>"), ",").alias("lineup"),
+        *[F.zeroifnull(F.sum(figure)).alias(figure) for figure in SIDE_TOTALS],
+        F.max(F.struct("event_id", "radiant_win")).alias("last"),
     )
     match = Window.partitionBy("match_id")
     lead = F.when(F.count("*").over(match) == 2, 2 * F.col("gpm") - F.sum("gpm").over(match))

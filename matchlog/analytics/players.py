@@ -63,11 +63,7 @@ def frequent_teammates(events: DataFrame, n: int = 5, min_together: int = 2) ->
     An account that holds several slots of a match plays it on the side of the lowest.
     """
     side = Window.partitionBy("match_id", "radiant")
-    sided = (
-        events.repartition("match_id")
-        .withColumn("radiant", is_radiant())
-        .withColumn("won", F.max(is_win()).over(side))
-    )
+    sided = events.withColumn("radiant", is_radiant()).withColumn("won", F.max(is_win()).over(side))
     members = (
         not_null(sided, "account_id")
         .groupBy("match_id", "account_id")

@@ -9,14 +9,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlog import schemas
 from matchlog.operators.dashboard import dashboard
 from matchlog.operators.listings import BATCH_SIZE
 from matchlog.plans import batch, collector, incremental, layers, maintenance, warehouse
 from matchlog.plans.daily import DailyEvents
 from matchlog.plans.stores import Stores
 from matchlog.queries import all_queries
+from matchlog.schemas import MATCH_DOCUMENTS
 from matchlog.session import build_session
+from matchlog.sources.documents import read_raw_matches
 from matchlog.sources.event_log import KAFKA_SCHEME, KafkaTopic, read_event_log
 from matchlog.sources.landing import Landing
 from matchlog.sources.serving import table_counts
@@ -25,20 +26,21 @@ from matchlog.sources.tables import KeyedTable
 from matchlog.streaming import dashboards, ingest, monitors, players
 from matchlog.streaming.job import file_stream
 
-# Each streaming job with the schemas of its inputs.
-STREAM_INPUTS = {
-    ingest.Flatten: [schemas.MATCH_DOCUMENTS],
-    ingest.DocumentIngest: [schemas.MATCH_DOCUMENTS],
-    ingest.EventUpsert: [schemas.EVENT_LOG],
-    dashboards.HeroStats: [schemas.EVENT_LOG],
-    dashboards.DashboardWindows: [schemas.PLAYER_EVENTS],
-    dashboards.LiveDashboard: [schemas.PLAYER_EVENTS],
-    monitors.MatchAssembly: [schemas.EVENT_LOG],
-    monitors.FetchDeadlines: [schemas.MATCH_LISTINGS, schemas.MATCH_RESPONSES],
-    players.PlayerForm: [schemas.PLAYER_EVENTS],
-    players.ActivitySessions: [schemas.PLAYER_EVENTS],
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        ingest.Flatten,
+        ingest.DocumentIngest,
+        ingest.EventUpsert,
+        dashboards.HeroStats,
+        dashboards.DashboardWindows,
+        dashboards.LiveDashboard,
+        monitors.MatchAssembly,
+        monitors.FetchDeadlines,
+        players.PlayerForm,
+        players.ActivitySessions,
+    )
 }
-STREAM_JOBS = {job.name: job for job in STREAM_INPUTS}
 
 
 def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -105,9 +107,10 @@ def _relabel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge landed documents into the keyed event table, sparing newer events."""
-    landing, table = Landing(spark, args.data), _events(spark, args)
-    actions = maintenance.backfill_events(table, landing.match_documents(), landing.heroes())
+    """Merge landed or raw documents into the keyed event table, sparing newer events."""
+    landing = Landing(spark, args.data)
+    documents = read_raw_matches(spark, args.raw) if args.raw else landing.match_documents()
+    actions = maintenance.backfill_events(_events(spark, args), documents, landing.heroes())
     return actions.groupBy("action").count()
 
 
@@ -137,9 +140,8 @@ def _player_totals(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job, resuming from its saved progress."""
-    kind = STREAM_JOBS[args.job]
-    inputs, settings = STREAM_INPUTS[kind], {}
-    if inputs == [schemas.MATCH_DOCUMENTS]:
+    kind, settings = STREAM_JOBS[args.job], {}
+    if MATCH_DOCUMENTS in kind.inputs:
         if not args.heroes:
             raise ValueError(f"the {args.job} job needs --heroes")
         settings["heroes"] = Landing(spark, args.heroes).heroes()
@@ -147,7 +149,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         KafkaTopic.from_address(source).read(spark, streaming=True)
         if source.startswith(KAFKA_SCHEME)
         else file_stream(spark, source, schema)
-        for source, schema in zip(args.input, inputs, strict=True)
+        for source, schema in zip(args.input, kind.inputs, strict=True)
     ]
     job = kind(spark, args.root, **settings)
     job.start(*streams, interval=args.interval).awaitTermination()
@@ -191,6 +193,7 @@ _ARGUMENTS = {
     "--start": {"type": _instant, "help": "first instant included, ISO-8601"},
     "--end": {"type": _instant, "help": "first instant left out, ISO-8601"},
     "--term": {"type": _term, "action": "append", "default": [], "metavar": "COLUMN=VALUE"},
+    "--raw": {"help": "folder with one JSON file per match, read instead of landed documents"},
     "--snapshots": {"help": "folder of snapshot files; by default the one under --root"},
     "--input": {"nargs": "+", "required": True, "help": "folders or kafka:// addresses to read"},
     "--heroes": {"help": "folder with the landed hero lists, for jobs that read documents"},
@@ -208,7 +211,7 @@ _COMMANDS = {
     "restore": (_restore, "--root", "--snapshots"),
     "purge": (_purge, "--root"),
     "relabel": (_relabel, "--data", "--root"),
-    "backfill": (_backfill, "--data", "--root"),
+    "backfill": (_backfill, "--data", "--root", "--raw"),
     "conform": (_conform, "--root", "--log"),
     "daily": (_daily, "--data", "--root"),
     "compact-log": (_compact_log, "--root", "--log"),

@@ -20,7 +20,6 @@ def teammate_links(events: DataFrame, min_matches: int = 3) -> DataFrame:
     """
     members = (
         not_null(events, "account_id")
-        .repartition("match_id")
         .groupBy("match_id", "account_id")
         .agg(F.bit_or(F.when(is_radiant(), 1).otherwise(2)).alias("sides"))
     )

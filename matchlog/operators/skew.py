@@ -34,7 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def even_share(spark: SparkSession, total: int) -> int:
+    """The most rows, out of ``total``, that a key can hold unnoticed: a quarter of a task's."""
+    return total // min(4 * shuffle_partitions(spark), MAX_PIECES)
+
+
 def hot_key_limit(spark: SparkSession, total: int) -> int:
-    """The most rows, out of ``total``, that a key may keep together: a quarter of a task's."""
-    pieces = min(4 * shuffle_partitions(spark), MAX_PIECES)
-    return max(int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))), total // pieces, 1)
+    """The number of rows, out of ``total``, above which splitting a key is worth its cost."""
+    least = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return max(least, even_share(spark, total), 1)

@@ -7,6 +7,7 @@ from matchlog.functions.clock import utc_date
 from matchlog.functions.game import count_wins
 from matchlog.operators.latest import keyed_events, not_null
 from matchlog.schemas import DATE, EVENT_KEY, PLAYER_EVENTS, struct, subset
+from matchlog.sources.scratch import materialize
 from matchlog.sources.tables import KeyedTable, Layout, Table, id_ranges
 
 _EVENTS = Layout(struct(PLAYER_EVENTS, event_date=DATE), partition_by="event_date")
@@ -41,12 +42,13 @@ class DailyEvents:
         key = list(EVENT_KEY)
         seen_on = self.table.partition_counts(indexed.join(rows, key, "semi"))
         stored = self.table.read(seen_on).selectExpr(*key, "struct(event_id, event_date) AS old")
-        winners = rows.join(stored, key, "left").where("old IS NULL OR event_id > old.event_id")
+        newer = rows.join(stored, key, "left").where("old IS NULL OR event_id > old.event_id")
+        winners = materialize(keyed_events(newer), "winners")
         old_and_new = "explode(array(event_date, nvl2(old, old.event_date, event_date)))"
         days = set(self.table.partition_counts(winners.selectExpr(f"{old_and_new} AS event_date")))
         if days:
-            merged = keyed_events(self.table.read(days).unionByName(winners.drop("old")))
-            self.table.overwrite(merged, days)
+            kept = self.table.read(days).join(not_null(winners, "old"), key, "anti")
+            self.table.overwrite(kept.unionByName(winners.drop("old")), days)
         return days
 
     def summary(self) -> DataFrame:

@@ -11,6 +11,7 @@ from matchlog.plans.stores import Stores
 from matchlog.plans.warehouse import DEFAULT_DATABASE, register_tables
 from matchlog.session import run_together
 from matchlog.sources.event_log import append_events_after, decode_events, open_log
+from matchlog.sources.landing import spread
 from matchlog.sources.scratch import materialize
 from matchlog.sources.serving import event_layout, upsert_events
 from matchlog.sources.tables import KeyedTable
@@ -49,7 +50,7 @@ def run_both_layers(
     spark, stores = documents.sparkSession, Stores(root)
     ingest_documents(documents, heroes, root)
     log = open_log(spark, stores.log, FETCH_ORDER).read().drop(*FETCH_ORDER.names)
-    build_warehouse(decode_events(log), root)
+    build_warehouse(decode_events(spread(log)), root)
     register_tables(spark, root, database)
 
     batch = spark.table(f"{database}.hero_stats").select(

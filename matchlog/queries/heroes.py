@@ -11,17 +11,17 @@ from matchlog.sources.tables import write_table
 
 def hero_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each hero fares against each enemy hero."""
-    return lineups.hero_matchups(Landing(spark, data_dir).current_events())
+    return lineups.hero_matchups(Landing(spark, data_dir).current_rosters())
 
 
 def hero_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hero pairs are picked and win together more than expected."""
-    return lineups.hero_synergy(Landing(spark, data_dir).current_events())
+    return lineups.hero_synergy(Landing(spark, data_dir).current_rosters())
 
 
 def frequent_hero_combos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of three to five heroes that teams field often."""
-    return lineups.frequent_hero_combos(Landing(spark, data_dir).current_events())
+    return lineups.frequent_hero_combos(Landing(spark, data_dir).current_rosters())
 
 
 def hero_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def top_players_per_hero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's strength, allowing for that of the heroes it met."""
-    return strength.hero_strength_ratings(Landing(spark, data_dir).current_events())
+    return strength.hero_strength_ratings(Landing(spark, data_dir).current_rosters())
 
 
 def approx_hero_audience(spark: SparkSession, data_dir: str) -> DataFrame:

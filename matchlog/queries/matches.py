@@ -9,12 +9,12 @@ from matchlog.sources.landing import Landing, spread
 
 def match_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scoreboard row per side of each match."""
-    return matches.match_team_summary(Landing(spark, data_dir).current_events())
+    return matches.match_team_summary(Landing(spark, data_dir).current_rosters())
 
 
 def player_match_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's share of their side's kills, damage and gold."""
-    return matches.player_match_contribution(Landing(spark, data_dir).current_events())
+    return matches.player_match_contribution(Landing(spark, data_dir).current_rosters())
 
 
 def daily_match_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing, impossible or contradictory in each stored match."""
-    return quality.match_integrity_audit(Landing(spark, data_dir).current_events())
+    return quality.match_integrity_audit(Landing(spark, data_dir).current_rosters())
 
 
 def reconcile_log_and_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's most frequent teammates."""
-    return players.frequent_teammates(Landing(spark, data_dir).current_events())
+    return players.frequent_teammates(Landing(spark, data_dir).current_rosters())
 
 
 def outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,24 +52,24 @@ def outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected networks of regular teammates."""
-    links = teammates.teammate_links(Landing(spark, data_dir).current_events())
+    links = teammates.teammate_links(Landing(spark, data_dir).current_rosters())
     return teammates.teammate_components(links)
 
 
 def teammate_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of friends within the teammate network."""
-    links = teammates.teammate_links(Landing(spark, data_dir).current_events())
+    links = teammates.teammate_links(Landing(spark, data_dir).current_rosters())
     return teammates.teammate_communities(links)
 
 
 def player_dominance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts ranked by whom they beat."""
-    return dominance.player_dominance_rank(Landing(spark, data_dir).current_events())
+    return dominance.player_dominance_rank(Landing(spark, data_dir).current_rosters())
 
 
 def player_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's rating after the last week."""
-    return skill.player_skill_ratings(Landing(spark, data_dir).current_events())
+    return skill.player_skill_ratings(Landing(spark, data_dir).current_rosters())
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,19 @@ HISTORY_END = datetime(2025, 4, 14, tzinfo=UTC)
 
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's predicted winner from the heroes drafted."""
-    events = Landing(spark, data_dir).current_events()
+    events = Landing(spark, data_dir).current_rosters()
     return matches.draft_win_model(events, scratch_path(spark, "model")).predictions
 
 
 def match_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's predicted length from its game mode and heroes."""
-    events = Landing(spark, data_dir).current_events()
+    events = Landing(spark, data_dir).current_rosters()
     return matches.match_duration_model(events, scratch_path(spark, "model")).predictions
 
 
 def infer_unknown_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's winner, inferred from the final figures where it is unknown."""
-    return matches.infer_unknown_winners(Landing(spark, data_dir).current_events()).predictions
+    return matches.infer_unknown_winners(Landing(spark, data_dir).current_rosters()).predictions
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draft_pick_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best next heroes for every incomplete lineup."""
-    return drafting.draft_pick_advice(lineups(Landing(spark, data_dir).current_events()))
+    return drafting.draft_pick_advice(lineups(Landing(spark, data_dir).current_rosters()))
 
 
 def alternate_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:

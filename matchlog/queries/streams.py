@@ -86,5 +86,5 @@ def stream_fetch_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed match was answered within five minutes."""
     landing = Landing(spark, data_dir)
     listings = Feed(landing.match_listings(), "listed_at")
-    responses = Feed(landing.match_responses().drop("body"), "fetched_at")
+    responses = Feed(landing.match_responses(), "fetched_at")
     return _replay(monitors.FetchDeadlines, listings, responses)

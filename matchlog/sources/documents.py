@@ -36,11 +36,15 @@ def parse_match_documents(texts: DataFrame) -> DataFrame:
 
 
 def read_raw_matches(spark: SparkSession, path: str, one_per_file: bool = True) -> DataFrame:
-    """Match documents from JSON files, each with the ``source_file`` it came from.
+    """Match documents from JSON files, in the shape of landed ones.
 
     A file holds one document, which may be pretty-printed, or else one document per line.
+    ``fetched_at`` is the file's time, and ``fetch_id`` a hash of the text that only breaks ties.
     """
-    texts = spark.read.text(path, wholetext=one_per_file)
-    return parse_match_documents(
-        texts.selectExpr("_metadata.file_path AS source_file", "value AS body")
+    texts = spark.read.text(path, wholetext=one_per_file).selectExpr(
+        "_metadata.file_path AS source_file",
+        "xxhash64(value) AS fetch_id",
+        "_metadata.file_modification_time AS fetched_at",
+        "value AS body",
     )
+    return parse_match_documents(texts)

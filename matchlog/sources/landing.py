@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from matchlog import schemas
 from matchlog.operators.latest import current_events
+from matchlog.operators.rosters import current_rosters
 from matchlog.sources.files import row_groups
 from matchlog.sources.heroes import load_hero_dimension
 
@@ -28,6 +29,10 @@ class Landing:
         """The last version of every event in the history whose match and slot are known."""
         return current_events(self.player_events())
 
+    def current_rosters(self) -> DataFrame:
+        """The current events partitioned by match, which saves work on whole matches a shuffle."""
+        return current_rosters(self.player_events())
+
     def event_log(self) -> DataFrame:
         """The message log: one keyed JSON record per event sent."""
         return self._read("event_log", schemas.EVENT_LOG)

@@ -10,7 +10,7 @@ from matchlog.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, TemporaryFolder] = {}
+_own_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -25,10 +25,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = TemporaryFolder(spark, shared)
-    return _own_folders[shared]
+    application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
+    if (application, shared) not in _own_folders:
+        _own_folders[application, shared] = TemporaryFolder(spark, shared)
+    return _own_folders[application, shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -7,7 +7,7 @@ from matchlog.functions.clock import epoch_day_sql, period_start
 from matchlog.operators.dashboard import HEROES_SHOWN, panel_buckets
 from matchlog.operators.latest import not_null, top_per_key
 from matchlog.operators.stats import HERO_FIGURES, HERO_KEY, hero_stats
-from matchlog.schemas import DOUBLE, EVENT, INSTANT, LONG, TEXT, struct, subset
+from matchlog.schemas import DOUBLE, EVENT, EVENT_LOG, INSTANT, LONG, TEXT, struct, subset
 from matchlog.sources.event_log import decode_events
 from matchlog.sources.tables import Batch, KeyedTable, Layout, id_ranges
 from matchlog.streaming.job import Ledger, StreamJob
@@ -37,6 +37,7 @@ class HeroStats(StreamJob):
     """Cumulative hero statistics over the log. Spark's state holds one row per hero."""
 
     name = "hero-stats"
+    inputs = (EVENT_LOG,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,6 +68,7 @@ class DashboardWindows(StreamJob):
     """Hero picks and team results per quarter hour. Each event counts once, however late."""
 
     name = "windows"
+    inputs = (_SENT_EVENT,)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -93,6 +95,7 @@ class LiveDashboard(StreamJob):
     """
 
     name = "live-dashboard"
+    inputs = (_SENT_EVENT,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, lateness: str = "1 hour"):

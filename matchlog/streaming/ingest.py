@@ -24,6 +24,7 @@ class Flatten(StreamJob):
     """Turns arriving match documents into an event history with one row per fetch and player."""
 
     name = "flatten"
+    inputs = (MATCH_DOCUMENTS,)
 
     def __init__(self, spark: SparkSession, root: str, heroes: DataFrame):
         super().__init__(spark, root)
@@ -44,6 +45,7 @@ class DocumentIngest(StreamJob):
     """Fans each arriving fetch out, once, to the archive, the log and the keyed event table."""
 
     name = "ingest"
+    inputs = (MATCH_DOCUMENTS,)
 
     def __init__(self, spark: SparkSession, root: str, heroes: DataFrame):
         super().__init__(spark, root)
@@ -98,6 +100,7 @@ class EventUpsert(StreamJob):
     """Keeps the keyed event table current from the log and quarantines unreadable records."""
 
     name = "upsert"
+    inputs = (EVENT_LOG,)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         stores = Stores(self.root)

@@ -30,10 +30,12 @@ def file_stream(
 class StreamJob(ABC):
     """A stream that updates tables under ``root`` and resumes from the progress saved there.
 
-    After a failure Spark repeats the last micro-batch, so ``apply`` must be safe to repeat.
+    ``inputs`` holds the columns that the job reads from each of its streams. After a failure Spark
+    repeats the last micro-batch, so ``apply`` must be safe to repeat.
     """
 
     name: ClassVar[str]
+    inputs: ClassVar[Sequence[StructType]]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str):

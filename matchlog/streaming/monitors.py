@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from matchlog.functions.game import SLOTS
 from matchlog.operators.latest import not_null
 from matchlog.operators.listings import BATCH_SIZE
-from matchlog.schemas import EVENT_KEY, INSTANT, INT, LONG, MATCH_LISTINGS, struct, subset
+from matchlog.schemas import (
+    EVENT_KEY,
+    EVENT_LOG,
+    INSTANT,
+    INT,
+    LONG,
+    MATCH_LISTINGS,
+    MATCH_RESPONSES,
+    struct,
+    subset,
+)
 from matchlog.sources.documents import is_answered
 from matchlog.sources.event_log import decode_events
 from matchlog.sources.tables import MAX_LAYERS, Batch, KeyedTable, Layout, Table, id_ranges
@@ -31,6 +41,7 @@ _FETCHES = Layout(
 
 _REQUEST = ["run_id", "match_id"]
 _ENTRY = subset(MATCH_LISTINGS, "run_id", "pos", "match_id")
+_ATTEMPT = subset(MATCH_RESPONSES, "run_id", "requested_id", "fetched_at", "http_status")
 _ARRIVALS = Layout(struct(MATCH_LISTINGS, fetched_at=INSTANT, http_status=INT), id_ranges("run_id"))
 _ANSWERS = Layout(
     struct(_ENTRY, attempts=LONG, answered_at=INSTANT),
@@ -44,6 +55,7 @@ class MatchAssembly(StreamJob):
     """Reassembles each fetch of a match from its single player messages on the log."""
 
     name = "assembly"
+    inputs = (EVENT_LOG,)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -88,6 +100,7 @@ class FetchDeadlines(StreamJob):
     """
 
     name = "deadlines"
+    inputs = (MATCH_LISTINGS, _ATTEMPT)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

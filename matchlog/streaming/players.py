@@ -18,7 +18,18 @@ SESSION_GAP = timedelta(minutes=90)
 
 _GAME_ORDER = ["timestamp", "event_id"]
 _GAME = subset(PLAYER_EVENTS, *_GAME_ORDER, "match_id", "result", "kills", "player_name")
-_RECENT_GAMES = Layout(struct(account_id=LONG, recent=ArrayType(_GAME)), keys=["account_id"])
+# Merges an account's stored lists, newest game first, keeping each match's latest version. A
+# correction only ever makes a game newer, so one that has dropped out need not be remembered.
+_MERGED_GAMES = f"""transform(
+    array(sort_array(flatten(collect_list(recent)), false)),
+    games -> slice(
+        filter(games, (game, n) -> array_position(games.match_id, game.match_id) = n + 1),
+        1, {FORM_GAMES}))[0]"""
+_RECENT_GAMES = Layout(
+    struct(account_id=LONG, recent=ArrayType(_GAME)),
+    keys=["account_id"],
+    totals={"recent": _MERGED_GAMES},
+)
 
 _SIGHTING = subset(PLAYER_EVENTS, "account_id", "timestamp", "match_id")
 _ACTIVITY = Layout(
@@ -33,46 +44,35 @@ _ACTIVITY = Layout(
 )
 
 
-class _RecentGames(KeyedTable):
-    """Each account's last games, oldest first.
-
-    A correction only ever makes a game newer, so one that has dropped out need not be remembered.
-    """
-
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        versions = rows.select("account_id", F.inline("recent"))
-        games = latest(versions, ["account_id", "match_id"], _GAME_ORDER)
-        last = top_per_key(games, ["account_id"], list(map(F.desc, _GAME_ORDER)), FORM_GAMES)
-        recent = F.sort_array(F.collect_list(F.struct(*_GAME.names)))
-        return last.groupBy("account_id").agg(recent.alias("recent"))
-
-
 class PlayerForm(StreamJob):
     """Each account's last ten games and current name, through corrections and late rows."""
 
     name = "form"
+    inputs = (struct(_GAME, account_id=LONG),)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._games = _RecentGames(spark, f"{root}/recent_games", _RECENT_GAMES)
+        self._games = KeyedTable(spark, f"{root}/recent_games", _RECENT_GAMES)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         played = not_null(events, "account_id", "match_id", "timestamp")
-        return played.select("account_id", F.array(F.struct(*_GAME.names)).alias("recent"))
+        return played.select("account_id", *_GAME.names)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._games.upsert(rows, batch)
+        games = latest(rows, ["account_id", "match_id"], _GAME_ORDER)
+        last = top_per_key(games, ["account_id"], list(map(F.desc, _GAME_ORDER)), FORM_GAMES)
+        self._games.upsert(last.withColumn("recent", F.array(F.struct(*_GAME.names))), batch)
 
     def read(self) -> DataFrame:
         """``form`` has a letter for each game, oldest first: ``W``, ``L`` or ``?``."""
         letters = F.transform(
-            "recent.result",
+            F.reverse("recent.result"),
             lambda result: F.when(result == WIN, "W").when(result == LOSS, "L").otherwise("?"),
         )
         kills = F.aggregate(
             "recent.kills", F.lit(0).cast("long"), lambda total, kills: total + F.zeroifnull(kills)
         )
-        newest = F.element_at("recent", -1)
+        newest = F.col("recent")[0]
         return self._games.read().select(
             "account_id",
             F.size("recent").alias("games"),
@@ -93,6 +93,7 @@ class ActivitySessions(StreamJob):
     """
 
     name = "sessions"
+    inputs = (_SIGHTING,)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

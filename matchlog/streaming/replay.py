@@ -26,13 +26,14 @@ def replay(
     The job is opened anew for each delivery and stops after it, as a scheduled job would, so
     all that it knows of earlier deliveries is what it saved.
     """
-    spark = feeds[0].rows.sparkSession
-    inboxes = [scratch_path(spark, "inbox") for _ in feeds]
+    job = open_job()
+    inboxes = [(scratch_path(job.spark, "inbox"), schema) for schema in job.inputs]
     instalments = [batches_in_order(feed.rows, feed.arrival, deliveries) for feed in feeds]
     for delivery in zip_longest(*instalments):
-        for rows, inbox in zip(delivery, inboxes):
+        for rows, (inbox, schema) in zip(delivery, inboxes, strict=True):
             if rows is not None:
-                rows.write.mode("append").parquet(inbox)
-        streams = [file_stream(spark, box, feed.rows.schema) for feed, box in zip(feeds, inboxes)]
-        open_job().start(*streams).awaitTermination()
-    return open_job().read()
+                rows.select(*schema.names).write.mode("append").parquet(inbox)
+        streams = [file_stream(job.spark, inbox, schema) for inbox, schema in inboxes]
+        job.start(*streams).awaitTermination()
+        job = open_job()
+    return job.read()

@@ -5,7 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 from matchlog.operators.dashboard import filter_events
-from matchlog.queries import heroes, ingestion, statistics
+from matchlog.queries import heroes, ingestion, matches, statistics
 from matchlog.sources.event_log import decode_events
 from matchlog.sources.landing import Landing
 from tests.rows import at
@@ -33,6 +33,12 @@ def test_replays_are_dropped_before_the_shuffle(spark, tiny_tables):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_whole_matches_take_one_shuffle_unless_one_is_hot(spark, sample_tables, unruly_tables):
+    assert operators(matches.match_team_summary(spark, sample_tables)).count("Exchange") == 1
+    steps = operators(matches.match_team_summary(spark, unruly_tables))
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
 def test_reports_of_several_parts_scan_once(spark, tiny_tables):
     for query in (statistics.dashboard_job, heroes.hero_matchups, heroes.hero_weekly_movers):
         assert operators(query(spark, tiny_tables)).count("Scan") == 1

@@ -103,6 +103,6 @@ def test_a_replaced_state_is_removed_only_if_it_was_a_scratch_table(spark, root)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(applicationId="app-1", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
