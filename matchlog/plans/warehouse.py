@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.plans.batch import WAREHOUSE_TABLES
 from matchlog.plans.stores import Stores
+from matchlog.sources.files import Folder
 from matchlog.sources.tables import Table
 
 DEFAULT_DATABASE = "matchlog"
@@ -54,7 +55,7 @@ def register_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATA
     The declared types are those of the files. Registering again changes nothing, unless the
     warehouse was rebuilt, in which case the tables move on to its new files.
     """
-    warehouse, database = Stores(root).warehouse, _identifier(database)
+    warehouse, database = Folder(spark, Stores(root).warehouse).path, _identifier(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(warehouse + '.db')}")
     for name in WAREHOUSE_TABLES:
         table, qualified = Table(spark, f"{warehouse}/{name}"), f"{database}.{name}"

@@ -10,9 +10,11 @@ class Folder:
     """A folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(path)
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # In full, because the SQL catalog would resolve a relative path against its own folder.
+        self.path: str = self._fs.makeQualified(location).toString().rstrip("/")
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

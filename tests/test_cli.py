@@ -52,6 +52,16 @@ def test_from_collection_to_reports(spark, run, tiny_tables, root):
     assert counts == {"events": stored + actions["inserted"], "hero_stats": heroes}
 
 
+def test_raw_files_are_backfilled_into_a_conformed_table(run, tiny_tables, root, tmp_path):
+    verdicts = run("conform", "--root", root, "--log", f"{tiny_tables}/event_log.parquet")
+    assert "accepted" in {row["verdict"] for row in verdicts}
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "match_5.json").write_text('{"match_id": 5,\n "players": [{"hero_id": 1}]}')
+    actions = run("backfill", "--data", tiny_tables, "--root", root, "--raw", str(raw))
+    assert actions == [{"action": "inserted", "count": 1}]
+
+
 def test_a_stream_handles_what_has_arrived(run, tiny_tables, root, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,6 +1,7 @@
 """Batch jobs stopped midway, run again and fed input that has grown."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -68,6 +69,14 @@ def test_a_failed_batch_raises_and_a_rerun_replaces_the_tables(spark, root):
     assert values(spark.table("rerun.hero_stats"), "hero_id", "total_picks") == [(None, 1), (1, 1)]
 
 
+def test_tables_under_a_relative_root_are_registered_where_they_lie(spark, root):
+    relative = os.path.relpath(f"{root}/it's here")
+    batch.build_warehouse(history(spark, {"duration": 60}), relative)
+    for _ in range(2):
+        warehouse.register_tables(spark, relative, "relative")
+        assert values(spark.table("relative.match_events"), "duration") == [(60,)]
+
+
 def test_player_totals_survive_a_stop_and_a_growing_log(spark, unruly_tables, root):
     records = Landing(spark, unruly_tables).event_log()
     with stopped_at_commit("player_totals", after=2):
