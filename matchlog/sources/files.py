@@ -26,6 +26,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
+    def size(self, subfolder: str) -> int:
+        """The number of bytes in and below a subfolder."""
+        return self._fs.getContentSummary(self._at(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

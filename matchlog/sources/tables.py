@@ -95,12 +95,22 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions. Later writes do not alter them."""
-        return self.spark.read.schema(self.layout.schema).parquet(*self.folders(partitions))
+        return self._scan(self.folders(partitions))
 
     def partition_counts(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong to, each with its number of those rows."""
         return dict(rows.groupBy(self._partition()).count().collect())
 
+    def locate(self, rows: DataFrame, column: str) -> tuple[list[str], Column]:
+        """Where stored rows can share an id with ``rows``: the partitions, and a filter on it.
+
+        The filter reaches the scan and skips the older ids that wrapped into those partitions.
+        """
+        partitions, low, high = rows.agg(
+            F.collect_set(self._partition()), F.min(column), F.max(column)
+        ).first()
+        return partitions, F.col(column).isNull() | F.col(column).between(low, high)
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether this batch, or a later one of the same writer, was committed."""
         return batch.writer in self.progress and self.progress[batch.writer] >= batch.number
@@ -129,9 +139,32 @@ class Table:
         self._commit(written, {})
 
     def compact(self, max_layers: int = 1) -> None:
-        """Rewrite as one layer every partition that has more than ``max_layers``."""
-        if partitions := self._deeper_than(max_layers):
-            self.overwrite(self.read(partitions), partitions)
+        """Merge the newest layers of every partition that has more than ``max_layers``."""
+        spared = {part: self._spared(part, max_layers) for part in self._deeper_than(max_layers)}
+        if not spared:
+            return
+        folders = [folder for part, n in spared.items() for folder in self.folders([part])[n:]]
+        written = self._write(self.resolve(self._scan(folders)))
+        merged = {part: self._layers[part][:n] + written[part] for part, n in spared.items()}
+        self._commit(self._layers | merged, {})
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several layers amount to; without keys, all of them."""
+        return rows
+
+    def _spared(self, partition: str, max_layers: int) -> int:
+        """How many of the oldest layers to leave: each that outweighs all the newer ones.
+
+        A large table is thus rewritten only when it has doubled, not after every few batches.
+        """
+        sizes = [self._folder.size(layer) for layer in self._layers[partition]]
+        spared = 0
+        while spared < max_layers - 1 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return spared
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
     def _deeper_than(self, layers: int) -> set[str]:
         return {partition for partition, own in self._layers.items() if len(own) > layers}
@@ -174,8 +207,8 @@ class KeyedTable(Table):
     """A table with one row per key.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Reading
-    resolves the keys of partitions that have several layers, and a partition is merged back into
-    one layer when it has more than ``MAX_LAYERS`` or when ``compact`` is called.
+    resolves the keys of partitions that have several layers, and a partition's layers are merged
+    when it has more than ``MAX_LAYERS`` or when ``compact`` is called.
     """
 
     def resolve(self, rows: DataFrame) -> DataFrame:

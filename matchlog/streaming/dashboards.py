@@ -72,7 +72,7 @@ class DashboardWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._sent = Ledger(spark, f"{root}/window_events", _SENT_EVENT, id_ranges("match_id"))
+        self._sent = Ledger(spark, f"{root}/window_events", _SENT_EVENT)
         layout = Layout(_COUNTS, _BY_WEEK, keys=_BUCKET.names, totals={"events": "sum(events)"})
         self._counts = KeyedTable(spark, f"{root}/window_counts", layout)
 

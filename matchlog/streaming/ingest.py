@@ -53,7 +53,7 @@ class DocumentIngest(StreamJob):
         self._stores = Stores(root)
         self._archive = KeyedTable(spark, f"{self._stores.archive}/landed", _ARCHIVE)
         fetch = subset(MATCH_DOCUMENTS, "fetch_id", "match_id")
-        self._fetches = Ledger(spark, f"{root}/fetches", fetch, id_ranges("match_id"))
+        self._fetches = Ledger(spark, f"{root}/fetches", fetch)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         run_together(

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchlog.schemas import LONG, struct
-from matchlog.sources.tables import MAX_LAYERS, Batch, Layout, Table
+from matchlog.sources.tables import MAX_LAYERS, Batch, Layout, Table, id_ranges
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -69,21 +69,24 @@ class StreamJob(ABC):
 
 
 class Ledger:
-    """Everything a stream has seen, so that a repeat is recognised however late it comes."""
+    """Everything a stream has seen, so that a repeat is recognised however late it comes.
 
-    def __init__(self, spark: SparkSession, path: str, identity: StructType, partition_by: str):
-        self._columns: Sequence[str] = identity.names
-        self._table = Table(spark, path, Layout(struct(identity, batch=LONG), partition_by))
+    An identity includes ``match_id``, and a batch is checked only against nearby matches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, identity: StructType):
+        self._identity = F.struct(*identity.names).alias("identity")
+        layout = Layout(struct(identity, batch=LONG), id_ranges("match_id"))
+        self._table = Table(spark, path, layout)
 
     def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record the rows' identities and return the distinct ones that are new with this batch.
 
         Null equals null. Repeating the batch returns the same rows again.
         """
-        partitions = self._table.partition_counts(rows)
-        identity = F.struct(*self._columns).alias("identity")
-        known = self._table.read(partitions).select(identity)
-        new = rows.select(identity).distinct().join(known, "identity", "anti")
+        partitions, nearby = self._table.locate(rows, "match_id")
+        known = self._table.read(partitions).where(nearby).select(self._identity)
+        new = rows.select(self._identity).distinct().join(known, "identity", "anti")
         self._table.append(new.select("identity.*", F.lit(batch.number).alias("batch")), batch)
         self._table.compact(MAX_LAYERS)
         return self._table.read(partitions).where(F.col("batch") == batch.number).drop("batch")

@@ -115,9 +115,10 @@ class FetchDeadlines(StreamJob):
         return entries.unionByName(attempts, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        partitions = self._arrivals.append(rows, batch) or self._arrivals.partition_counts(rows)
+        self._arrivals.append(rows, batch)
         self._arrivals.compact(MAX_LAYERS)
-        known = self._arrivals.read(partitions)
+        partitions, nearby = self._arrivals.locate(rows, "run_id")
+        known = self._arrivals.read(partitions).where(nearby)
         entries = not_null(known, "pos").select(*MATCH_LISTINGS.names).join(rows, _REQUEST, "semi")
         attempts = not_null(known, "fetched_at").select(*_REQUEST, "fetched_at", "http_status")
         wait = F.unix_micros("fetched_at") - F.unix_micros("listed_at")

@@ -97,7 +97,7 @@ class ActivitySessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._sightings = Ledger(spark, f"{root}/sightings", _SIGHTING, id_ranges("match_id"))
+        self._sightings = Ledger(spark, f"{root}/sightings", _SIGHTING)
         self._activity = KeyedTable(spark, f"{root}/activity", _ACTIVITY)
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -57,6 +57,20 @@ def test_deep_partitions_are_merged_and_others_left_alone(table, rows, monkeypat
     assert values(table.read(["0"])) == [(1, 3, "third"), (2, 1, "new")]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, root, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    layout = Layout(struct(id=LONG, version=LONG), keys=["id"], totals={"version": "sum(version)"})
+    table = KeyedTable(spark, root, layout)
+    table.upsert(spark.range(5000).withColumn("version", F.lit(1)))
+    bulk = table.folders()
+    for _ in range(3):
+        table.upsert(rows((7, 1)))
+    assert table.folders()[:-1] == bulk
+    assert values(table.read().where("version > 1")) == [(7, 4)]
+    table.compact()
+    assert (len(table.folders()), table.read().count()) == (1, 5000)
+
+
 def test_a_repeated_batch_is_not_added_twice(spark, root, rows):
     layout = Layout(struct(id=LONG, version=LONG), keys=["id"], totals={"version": "sum(version)"})
     for number in (0, 0, 1, 0):
