@@ -1,4 +1,4 @@
-"""How single heroes are picked and how they fare. Each function takes current events."""
+"""How single heroes are picked and how they fare. Events passed in are current events."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.clock import utc_date, utc_week
 from matchlog.functions.game import count_wins, has_hero, is_decided, is_win, kda_sql
-from matchlog.operators.latest import not_null, top_per_key
+from matchlog.operators.latest import latest, not_null, top_per_key
 from matchlog.operators.quantiles import by_metric, cumulative_counts, nearest_rank
 from matchlog.operators.stats import SCORELINE
 from matchlog.schemas import EVENT_KEY
 from matchlog.sources.scratch import materialize
+from matchlog.sources.snapshots import snapshot_elements
 
 BENCHMARK_METRICS = ("gpm", "xpm", "kills", "last_hits", "hero_damage", "tower_damage")
 GRADED_METRICS = {"gpm": "gpm_pct", "xpm": "xpm_pct", "hero_damage": "damage_pct"}
@@ -94,10 +95,11 @@ def hero_weekly_movers(events: DataFrame, n: int = 5) -> DataFrame:
 
 
 def _count_members(rows: DataFrame, member: str, name: str, *more: Column) -> DataFrame:
-    """Per finest cell and grouping, the values of ``member`` whose first row in the group is there.
+    """Partial counts of distinct ``member`` values that add up exactly in each grouping.
 
-    These counts add up to exact distinct counts, so rows need not be repeated for the eight
-    groupings. Every grouping is a prefix of one of three sort orders of a member's few rows.
+    Only a member's first row in a group counts, so rows need not be repeated for the eight
+    groupings. To find those rows, the member's few rows are sorted three ways: every subset of the
+    dimensions is a prefix of one of their rotations.
     """
     dimensions, everything = list(CUBE_DIMENSIONS), sum(CUBE_DIMENSIONS.values())
     is_first = {}
@@ -209,3 +211,21 @@ def top_players_per_hero(events: DataFrame, n: int = 5, min_games: int = 3) -> D
     return top_per_key(regulars, ["hero_id"], order, n).select(
         "hero_id", "place", "account_id", "player_name", "games", "wins", "kda_ratio"
     )
+
+
+def snapshot_hero_history(snapshots: DataFrame) -> DataFrame:
+    """Each hero's weekly picks and wins from saved snapshots, for weeks whose events are gone.
+
+    A snapshot covers one run, so snapshots add up. A hero listed twice in one counts by its last.
+    """
+    elements = snapshot_elements(snapshots).where("verdict = 'accepted'").where(has_hero())
+    return (
+        latest(elements, ["snapshot_id", "hero_id"], ["position"])
+        .groupBy("hero_id", utc_week("saved_at").alias("week_start"))
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.sum("total_picks").alias("picks"),
+            F.sum("total_wins").alias("wins"),
+        )
+        .withColumn("win_rate", F.try_divide(100 * F.col("wins"), "picks"))
+    )

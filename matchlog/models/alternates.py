@@ -2,9 +2,11 @@
 
 Nobody labels such accounts, so the model learns from established ones how a few recent games
 reveal long-run skill. An account stands out if its recent games point to far more skill than is
-expected of it: its own earlier level if it has a record, and the average player's if it is new.
+expected of it: the average player's if it is new, and otherwise its own earlier level.
 """
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -18,58 +20,88 @@ from matchlog.sources.scratch import materialize, materialize_measured
 
 SKILL_FIGURES = ["gpm", "xpm", "last_hits", "kills"]
 NEW, BORROWED, ORDINARY = "strong_newcomer", "borrowed", "ordinary"
+# An account that first shows up this long after the history begins was probably created then.
+SETTLING_IN = timedelta(days=14)
 
 _SCORES = [f"z_{figure}" for figure in SKILL_FIGURES]
 _FEATURES = [*_SCORES, "win_share", "hero_variety", "teammate_experience"]
 
 
-def _account_profiles(events: DataFrame, recent: int) -> DataFrame:
-    """Per account, the features of its last games and its mean skill in all games before them."""
+def _scored_games(events: DataFrame) -> DataFrame:
+    """The games of known accounts with their standard scores, whose mean is the game's skill."""
     columns = ["match_id", "account_id", "timestamp", "event_id", "hero_id", "game_mode"]
     games = events.where(has_hero()).select(
         *columns, *SKILL_FIGURES, is_radiant().alias("radiant"), is_win().cast("int").alias("won")
     )
     scored = peer_scores(materialize(games, "games"), SKILL_FIGURES).fillna(0, _SCORES)
-    scored = not_null(scored, "account_id", "timestamp").withColumn(
-        "skill", F.expr(f"({' + '.join(_SCORES)}) / {len(_SCORES)}")
+    skill = sum(map(F.col, _SCORES)) / len(_SCORES)
+    return not_null(scored, "account_id", "timestamp").withColumn("skill", skill)
+
+
+def _careers(games: DataFrame) -> DataFrame:
+    """Per account: its games, their summed skill, its first second, and its picks by hero."""
+    per_hero = games.groupBy("account_id", "hero_id").agg(
+        F.count("*").alias("picks"),
+        F.sum("skill").alias("skill"),
+        F.min(F.unix_seconds("timestamp")).alias("since"),
     )
-    careers = (
-        scored.groupBy("account_id", "hero_id")
-        .agg(F.count("*").alias("picks"), F.sum("skill").alias("skill"))
-        .groupBy("account_id")
-        .agg(
-            F.sum("picks").alias("games"),
-            F.sum("skill").alias("career_skill"),
-            F.expr("map_from_entries(collect_list(struct(hero_id, picks)))").alias("picks"),
-        )
+    return per_hero.groupBy("account_id").agg(
+        F.sum("picks").alias("games"),
+        F.sum("skill").alias("career_skill"),
+        F.min("since").alias("since"),
+        F.map_from_entries(F.collect_list(F.struct("hero_id", "picks"))).alias("picks"),
     )
-    careers = materialize(careers, "careers")
+
+
+def _recent_form(games: DataFrame, careers: DataFrame, recent: int) -> DataFrame:
+    """Per account, the means over its last games, with the log of its teammates' game counts."""
     side, experience = Window.partitionBy("match_id", "radiant"), F.log("games")
-    with_teammates = scored.join(careers.select("account_id", "games"), "account_id").withColumn(
-        "teammates",
-        F.try_divide(F.sum(experience).over(side) - experience, F.count("*").over(side) - 1),
+    teammates = F.try_divide(F.sum(experience).over(side) - experience, F.count("*").over(side) - 1)
+    in_company = games.join(careers.select("account_id", "games"), "account_id").withColumn(
+        "teammates", teammates
     )
-    newest_first = [F.desc("timestamp"), F.desc("event_id")]
-    lately = (
-        top_per_key(with_teammates, ["account_id"], newest_first, recent)
+    return (
+        top_per_key(in_company, ["account_id"], [F.desc("timestamp"), F.desc("event_id")], recent)
         .groupBy("account_id")
         .agg(
             *[F.avg(score).alias(score) for score in _SCORES],
             F.avg("won").alias("win_share"),
             F.zeroifnull(F.avg("teammates")).alias("teammate_experience"),
-            F.sum("skill").alias("recent_skill"),
+            F.avg("skill").alias("recent_skill"),
             F.collect_list("hero_id").alias("heroes"),
         )
     )
+
+
+def _profiles(events: DataFrame, recent: int) -> DataFrame:
+    """Per account, the features of its last games and, given as many before, its skill in those."""
+    games = _scored_games(events)
+    careers = materialize(_careers(games), "careers")
     only_lately = "filter(heroes, hero -> picks[hero] = size(filter(heroes, pick -> pick = hero)))"
-    earlier_skill = f"(career_skill - recent_skill) / (games - {recent})"
-    return lately.join(careers.where(F.col("games") >= recent), "account_id").withColumns(
-        {
-            "hero_variety": F.size(F.array_distinct("heroes")) / recent,
-            "new_hero_share": F.expr(f"size({only_lately}) / {recent}"),
-            "earlier_skill": F.expr(f"if(games >= {2 * recent}, {earlier_skill}, NULL)"),
-        }
+    earlier_skill = f"(career_skill - {recent} * recent_skill) / (games - {recent})"
+    derived = {
+        "hero_variety": F.size(F.array_distinct("heroes")) / recent,
+        "new_hero_share": F.size(F.expr(only_lately)) / recent,
+        "earlier_skill": F.when(F.col("games") >= 2 * recent, F.expr(earlier_skill)),
+    }
+    regulars = careers.where(F.col("games") >= recent)
+    profiles = _recent_form(games, careers, recent).join(regulars, "account_id")
+    return profiles.withColumns(derived).drop("picks", "heroes")
+
+
+def _with_apparent_skill(profiles: DataFrame, established: int) -> tuple[DataFrame, float]:
+    """Add the skill that recent games point to, and return its typical error.
+
+    With too few established accounts to learn from, recent skill is taken at face value.
+    """
+    if established <= 2 * len(_FEATURES):
+        return profiles.withColumn("apparent_skill", F.col("recent_skill")), 1.0
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    learner = LinearRegression(
+        labelCol="earlier_skill", predictionCol="apparent_skill", regParam=0.01
     )
+    model = Pipeline(stages=[assembler, learner]).fit(not_null(profiles, "earlier_skill"))
+    return model.transform(profiles), model.stages[-1].summary.rootMeanSquaredError or 1.0
 
 
 def alternate_account_detection(
@@ -80,33 +112,30 @@ def alternate_account_detection(
     Skill is the mean standard score of a game's figures among games on the same hero and mode.
     ``apparent_skill`` is what the model reads from the recent games' figures, results, heroes
     and teammates, and ``suspicion`` its excess over the expected skill in units of the model's
-    error. Above ``threshold``, the ``verdict`` is ``strong_newcomer`` for an account without a
-    record, and ``borrowed`` for one that also took up heroes it had never played.
+    error. Above ``threshold``, the ``verdict`` is ``strong_newcomer`` for an account that appeared
+    late or has no record yet, and ``borrowed`` for an old one that also took up new heroes.
     """
     profiles, measured = materialize_measured(
-        _account_profiles(events, recent).drop("picks", "heroes"),
+        _profiles(events, recent),
         "profiles",
         established=F.count("earlier_skill"),
+        beginning=F.zeroifnull(F.min("since")),
     )
-    judged, error = profiles.withColumn("apparent_skill", F.col("recent_skill") / recent), 1.0
-    if measured["established"] > 2 * len(_FEATURES):
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        learner = LinearRegression(
-            labelCol="earlier_skill", predictionCol="apparent_skill", regParam=0.01
-        )
-        model = Pipeline(stages=[assembler, learner]).fit(not_null(profiles, "earlier_skill"))
-        judged = model.transform(profiles)
-        error = model.stages[-1].summary.rootMeanSquaredError or error
-    suspicion = (F.col("apparent_skill") - F.zeroifnull("earlier_skill")) / error
+    judged, error = _with_apparent_skill(profiles, measured["established"])
+    appeared_late = F.col("since") > measured["beginning"] + SETTLING_IN.total_seconds()
+    is_new = appeared_late | F.col("earlier_skill").isNull()
+    expected = F.when(is_new, 0.0).otherwise(F.col("earlier_skill"))
+    suspicion = (F.col("apparent_skill") - expected) / error
     verdict = (
         F.when(suspicion <= threshold, ORDINARY)
-        .when(F.col("earlier_skill").isNull(), NEW)
+        .when(is_new, NEW)
         .when(F.col("new_hero_share") > 0.5, BORROWED)
         .otherwise(ORDINARY)
     )
     return judged.select(
         "account_id",
         "games",
+        is_new.alias("is_new"),
         "apparent_skill",
         "earlier_skill",
         "new_hero_share",

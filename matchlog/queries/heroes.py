@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.analytics import heroes, lineups, sketches
 from matchlog.graph import strength
-from matchlog.sources.landing import Landing
+from matchlog.sources.landing import Landing, spread
 from matchlog.sources.scratch import scratch_path
 from matchlog.sources.tables import write_table
 
@@ -69,3 +69,8 @@ def approx_hero_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = sketches.hero_audience_sketches(Landing(spark, data_dir).player_events())
     stored = write_table(weekly, scratch_path(spark, "stores"), "hero_audience")
     return sketches.hero_audience(stored.read())
+
+
+def snapshot_hero_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hero's weekly record from the saved snapshots."""
+    return heroes.snapshot_hero_history(spread(Landing(spark, data_dir).hero_snapshots()))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlog.analytics import intake
+from matchlog.analytics import collection, intake
 from matchlog.operators import flatten, listings, log_lines, stats
 from matchlog.operators.latest import drop_copies
 from matchlog.schemas import EVENT_COLUMNS
@@ -87,3 +87,19 @@ def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their end each day's matches were first fetched."""
     return intake.ingestion_lag_daily(Landing(spark, data_dir).match_documents())
+
+
+def request_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's requests for matches failed, and whether retries saved them."""
+    return collection.request_reliability_daily(Landing(spark, data_dir).match_responses())
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed matches that are still missing or incomplete."""
+    landing = Landing(spark, data_dir)
+    return collection.refetch_queue(landing.match_listings(), spread(landing.match_responses()))
+
+
+def log_delivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log partition's daily load, with its broken, misfiled and late records."""
+    return collection.log_delivery_daily(spread(Landing(spark, data_dir).event_log()))

@@ -35,6 +35,11 @@ def tiny_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def unruly_tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("unruly")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlog.analytics.lineups import lineups
 from matchlog.models import alternates, matches
-from matchlog.models.drafting import draft_pick_advice
+from matchlog.models.drafting import advise_picks, draft_pick_advice, pick_effects
 from matchlog.models.playstyles import STYLE_FIGURES, playstyle_clusters
 from matchlog.models.recommendations import hero_recommendations
 from matchlog.models.similarity import similar_players
@@ -162,6 +162,18 @@ def test_pick_advice_finds_a_planted_partner_and_counter(spark):
     assert values(advice, "match_id", "hero_id") == [(-2, 3), (-1, 2)]
 
 
+def test_teams_that_followed_the_advice_won_more_held_out_matches(spark, large_tables):
+    # One pick moves the odds by a few points, which takes thousands of picks to measure.
+    events = Landing(spark, large_tables).current_rosters()
+    sides = materialize(lineups(events).where("size(heroes) = 5"), "lineups")
+    picks = sides.where(HELD_OUT).withColumn("picked", F.explode("heroes"))
+    drafts = picks.withColumn("heroes", F.array_remove("heroes", F.col("picked")))
+    advice = advise_picks(drafts, pick_effects(sides.where(f"NOT {HELD_OUT}")), n=20)
+    followed = [won for (won,) in values(advice.where("hero_id = picked"), "won")]
+    assert len(followed) > 3000
+    assert np.mean(followed) > 0.55
+
+
 def test_planted_alternate_accounts_are_spotted(spark):
     draw = random.Random(1)
 
@@ -177,9 +189,11 @@ def test_planted_alternate_accounts_are_spotted(spark):
         rows += games(account, range(15), draw.uniform(450, 550), account % 2 + 1)
     rows += games(102, range(10), 450, 1) + games(102, range(10, 15), 700, 2)
     rows += games(103, range(15), 700, 1) + games(104, range(5), 510, 1)
+    rows += games(105, range(20, 32), 700, 1)
     judged = alternates.alternate_account_detection(history(spark, *rows))
     flagged = judged.where(F.col("verdict") != alternates.ORDINARY)
     assert values(flagged, "account_id", "verdict") == [
         (101, alternates.NEW),
         (102, alternates.BORROWED),
+        (105, alternates.NEW),
     ]
