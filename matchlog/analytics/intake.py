@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.clock import utc_date
 from matchlog.functions.game import has_hero, hero_display_name
-from matchlog.functions.strict_json import json_type_sql, json_value, with_parsed
+from matchlog.functions.strict_json import json_type_sql, with_value
 from matchlog.operators.latest import drop_copies, not_null, top_per_key
 from matchlog.operators.quantiles import cumulative_counts, nearest_rank
 from matchlog.sources.documents import is_answered
@@ -99,8 +99,8 @@ def response_field_census(responses: DataFrame) -> DataFrame:
     ``documents`` counts responses; both are worked out inside each response's row, so only the
     totals are shuffled.
     """
-    document = json_value(F.col("body")).try_cast(_OBJECT)
-    documents = with_parsed(responses.where(is_answered()), "document", document)
+    parsed = with_value(responses.where(is_answered()), "parsed", F.col("body"))
+    documents = parsed.withColumn("document", F.col("parsed").try_cast(_OBJECT))
     kinds = documents.select("fetched_at", _field_kinds("document").alias("kinds"))
     tallies = kinds.selectExpr(
         "fetched_at", "stack(2, false, kinds, true, array_distinct(kinds)) AS (once, kinds)"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlog.functions.costly import computed_once
 from matchlog.schemas import FLAG, TEXT, struct
 
 _OPTIONS = {
@@ -43,19 +44,15 @@ def fitting_object(text: Column, schema: T.StructType) -> Column:
     return _content(F.from_json(_enveloped(text), _envelope_of(schema), _OPTIONS))
 
 
-def json_value(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON value, else null."""
-    return _content(F.try_parse_json(_enveloped(text)).try_cast(_envelope_of(T.VariantType())))
+def with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the variant column ``name``, which is null unless ``text`` is exactly one JSON value.
 
-
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column built from the functions of this module.
-
-    A field repeated in an object keeps its last value. The column is produced by a generator,
-    below which Spark moves no filter, so filtering on it does not parse the text again.
+    This tells the session to keep the last value of a repeated field instead of refusing the
+    text. Spark reads that setting when the column is added, so it has to come first.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    envelope = F.try_parse_json(_enveloped(text)).try_cast(_envelope_of(T.VariantType()))
+    return rows.withColumn(name, _content(envelope))
 
 
 def field_sql(value: str, name: str) -> str:
@@ -101,7 +98,7 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: T.StructType)
     """
     # Inside a lambda the rarely needed second pass is interpreted and costs no generated code.
     field_by_field = F.expr(f"transform(array(_misfit), item -> {typed_sql('item', schema)})[0]")
-    passes = rows.withColumn("_fit", fitting_object(text, schema)).withColumn(
-        "_misfit", F.when(F.col("_fit").isNull(), json_value(text))
-    )
-    return with_parsed(passes, name, F.coalesce("_fit", field_by_field)).drop("_fit", "_misfit")
+    first_pass = rows.withColumn("_fit", fitting_object(text, schema))
+    passes = with_value(first_pass, "_misfit", F.when(F.col("_fit").isNull(), text))
+    parsed = computed_once(F.coalesce("_fit", field_by_field))
+    return passes.withColumn(name, parsed).drop("_fit", "_misfit")

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from matchlog.functions.clock import parse_iso
-from matchlog.functions.strict_json import (
-    field_sql,
-    fitting_object,
-    json_type_sql,
-    json_value,
-    with_parsed,
-)
+from matchlog.functions.costly import computed_once
+from matchlog.functions.strict_json import field_sql, fitting_object, json_type_sql, with_value
 from matchlog.schemas import DOUBLE, FLAG, TEXT
 from matchlog.sources.event_log import WIRE_EVENT, message_text
 
@@ -64,11 +59,11 @@ def conform_events(log: DataFrame) -> DataFrame:
     texts = ", ".join(f"_fit.{field.name}" for field in WIRE_EVENT if field.dataType == TEXT)
     looks_nested = f"exists(array({texts}), text -> substr(text, 1, 1) IN ('[', '{{'))"
     plain = F.expr(f"_fit IS NOT NULL AND {looks_nested} IS NOT TRUE")
-    passes = log.withColumn("_fit", fitting_object(message_text(), WIRE_EVENT)).withColumn(
-        "_misfit", F.when(~plain, json_value(message_text()))
-    )
+    first_pass = log.withColumn("_fit", fitting_object(message_text(), WIRE_EVENT))
+    passes = with_value(first_pass, "_misfit", F.when(~plain, message_text()))
     as_parsed = F.expr("named_struct('event', _fit, 'failed', cast(array() AS ARRAY<STRING>))")
-    checked = with_parsed(passes, "_checked", F.coalesce(_convert_fields("_misfit"), as_parsed))
+    either_pass = F.coalesce(_convert_fields("_misfit"), as_parsed)
+    checked = passes.withColumn("_checked", computed_once(either_pass))
 
     event, instant = F.col("_checked.event"), F.col("_instant")
     bad_time = F.when(event["timestamp"].isNotNull() & instant.isNull(), "timestamp")

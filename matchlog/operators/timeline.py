@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchlog.functions.costly import computed_once
 from matchlog.operators.latest import not_null, top_per_key
 from matchlog.operators.skew import MAX_PIECES, KeySizes, hot_key_limit, key_sizes
 from matchlog.sources.scratch import materialize, materialize_measured
@@ -45,8 +46,8 @@ def _with_slices(
         further = F.col("_passed") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= position
         sliced = sliced.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
-    # A generator stops later filters, which would inline the search at exponential size.
-    return sliced.withColumn(_SLICE, F.explode(F.array("_passed"))).drop("_cuts", "_passed")
+    # Copied into a later filter, the search would grow threefold with every bit.
+    return sliced.withColumn(_SLICE, computed_once("_passed")).drop("_cuts", "_passed")
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlog.functions.clock import iso_text, parse_iso
-from matchlog.functions.strict_json import (
-    field_sql,
-    json_type_sql,
-    json_value,
-    typed_sql,
-    with_parsed,
-)
+from matchlog.functions.strict_json import field_sql, json_type_sql, typed_sql, with_value
 from matchlog.schemas import HERO_RUN_STATS, INT, TEXT, struct
 from matchlog.sources.files import Folder
 
@@ -65,7 +59,8 @@ def snapshot_elements(snapshots: DataFrame) -> DataFrame:
     and whose fields all fit their columns; otherwise it is ``rejected``. A body that is not a
     complete array gives a single row with the verdict ``unreadable``.
     """
-    arrays = with_parsed(snapshots, "array", json_value(F.col("body")).try_cast("array<variant>"))
+    parsed = with_value(snapshots, "parsed", F.col("body"))
+    arrays = parsed.withColumn("array", F.col("parsed").try_cast("array<variant>"))
     elements = arrays.select(
         "snapshot_id",
         "saved_at",
