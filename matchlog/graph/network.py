@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.operators.skew import hot_key_limit, key_sizes, shuffle_partitions
+from matchlog.operators.skew import hot_key_limit, key_sizes, partitions_for
 from matchlog.session import cached
 from matchlog.sources.scratch import materialize
 
 Send = Callable[[DataFrame], DataFrame]
 
+_LEAST_EDGES_PER_TASK = 50_000
+
 
 @contextmanager
 def message_passing(edges: DataFrame) -> Iterator[Send]:
@@ -32,8 +34,8 @@ def message_passing(edges: DataFrame) -> Iterator[Send]:
         edges = edges.join(hubs, "source", "left").withColumn("lane", lane).drop("lanes")
         keys.append("lane")
 
-    by_source = edges.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
-    with cached(by_source) as laid_out:
+    partitions = partitions_for(spark, sizes.total, _LEAST_EDGES_PER_TASK)
+    with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
 
         def send(values: DataFrame) -> DataFrame:
             senders = values.withColumnRenamed("account_id", "source")

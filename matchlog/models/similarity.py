@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
 from matchlog.operators.latest import not_null, top_per_key
-from matchlog.operators.skew import shuffle_partitions
+from matchlog.operators.skew import partitions_for
 from matchlog.sources.scratch import materialize_measured
 
 BLOCK_SIZE = 512
@@ -93,13 +93,14 @@ def similar_players(
     if n > 0:
         reserves = pools.orderBy("account_id").limit(n + 1).toArrow().to_pandas()
         orderings = _orderings_for(measured["accounts"], block_size)
+        partitions = partitions_for(spark, orderings * measured["accounts"], 4 * block_size)
         hashes = F.sort_array(F.transform("pool", lambda hero: F.hash(hero, "ordering")))
         position = ["ordering", "signature", "tie"]
         found = (
             pools.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
             .withColumn("signature", F.slice(hashes, 1, SIGNATURE_LENGTH))
             .withColumn("tie", F.xxhash64("account_id", "ordering"))
-            .repartitionByRange(shuffle_partitions(spark), *position)
+            .repartitionByRange(partitions, *position)
             .sortWithinPartitions(*position)
             .select("account_id", "pool")
             .mapInPandas(_block_search(n, reserves, block_size), _MATCHES)

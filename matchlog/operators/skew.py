@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, least_rows: int) -> int:
+    """As many partitions as the session shuffles to, or fewer if each would lack ``least_rows``."""
+    return max(1, min(shuffle_partitions(spark), rows // least_rows))
+
+
 def even_share(spark: SparkSession, total: int) -> int:
     """The most rows, out of ``total``, that a key can hold unnoticed: a quarter of a task's."""
     return total // min(4 * shuffle_partitions(spark), MAX_PIECES)

@@ -39,6 +39,7 @@ class HeroStats(StreamJob):
     name = "hero-stats"
     inputs = (EVENT_LOG,)
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -98,8 +99,15 @@ class LiveDashboard(StreamJob):
     inputs = (_SENT_EVENT,)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str = "1 hour"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        lateness: str = "1 hour",
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, root)
+        self.state_partitions = state_partitions
         self._lateness = lateness
         layout = Layout(_COUNTS, _BY_WEEK, keys=_BUCKET.names, order=["events"])
         self._counts = KeyedTable(spark, f"{root}/live_window_counts", layout)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchlog.schemas import LONG, struct
+from matchlog.session import overridden
 from matchlog.sources.tables import MAX_LAYERS, Batch, Layout, Table, id_ranges
 
 MAX_FILES_PER_BATCH = 10_000
@@ -30,13 +31,18 @@ def file_stream(
 class StreamJob(ABC):
     """A stream that updates tables under ``root`` and resumes from the progress saved there.
 
-    ``inputs`` holds the columns that the job reads from each of its streams. After a failure Spark
-    repeats the last micro-batch, so ``apply`` must be safe to repeat.
+    After a failure Spark repeats the last micro-batch, so ``apply`` must be safe to repeat.
+
+    Attributes:
+        inputs: The columns that the job reads from each of its streams.
+        state_partitions: How many parts Spark's own state has, if not one per shuffle partition.
+            Each is committed in every micro-batch, however little it holds.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[Sequence[StructType]]
     output_mode: ClassVar[str] = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -58,14 +64,18 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, or else handle what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))
             .option("checkpointLocation", f"{self.root}/checkpoints/{self.name}")
             .trigger(**trigger)
-            .start()
         )
+        if not self.state_partitions:
+            return writer.start()
+        # A query keeps a copy of the settings that it starts with.
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": self.state_partitions}):
+            return writer.start()
 
 
 class Ledger:

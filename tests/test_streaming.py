@@ -14,7 +14,7 @@ from matchlog.streaming.job import file_stream
 from matchlog.streaming.replay import Feed, replay
 from tests.compare import assert_as_defined
 from tests.faults import stopped_at_commit
-from tests.rows import at, history, values
+from tests.rows import at, history, log, values
 
 
 def run_with_a_stop(open_job, inputs, last_table, folder):
@@ -73,11 +73,28 @@ def test_ingest_handles_each_fetch_once(spark, unruly_tables, root, tmp_path, fa
 
 
 def test_unreadable_records_are_quarantined_once(spark, unruly_tables, root, tmp_path):
-    log = Landing(spark, unruly_tables).event_log()
-    run_with_a_stop(partial(ingest.EventUpsert, spark, root), [log], "serving/events", tmp_path)
+    records = Landing(spark, unruly_tables).event_log()
+    run_with_a_stop(partial(ingest.EventUpsert, spark, root), [records], "serving/events", tmp_path)
     position = ("log_partition", "log_offset")
     quarantined = values(Table(spark, Stores(root).quarantine).read(), *position)
-    assert quarantined == values(decode_events(log).where("malformed"), *position)
+    assert quarantined == values(decode_events(records).where("malformed"), *position)
+
+
+def test_a_running_job_keeps_small_state_in_few_partitions(spark, root, tmp_path):
+    inbox, usual = str(tmp_path / "inbox"), spark.conf.get("spark.sql.shuffle.partitions")
+    log(spark, {"hero_id": 1}).write.parquet(inbox)
+    job = dashboards.HeroStats(spark, root)
+    query = job.start(file_stream(spark, inbox, *job.inputs), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        log(spark, {"hero_id": 1}, {"hero_id": 2}).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+        (state,) = query.lastProgress["stateOperators"]
+    finally:
+        query.stop()
+    assert values(job.read(), "hero_id", "total_picks") == [(1, 2), (2, 1)]
+    assert state["numShufflePartitions"] == job.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
 def test_the_live_dashboard_is_exact_within_its_lateness(spark, unruly_tables, root):
