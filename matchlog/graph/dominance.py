@@ -1,22 +1,11 @@
 """Ranking accounts by whom they beat."""
 
-from collections import deque
-from collections.abc import Sequence
-from itertools import count
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import LOSS, WIN
-from matchlog.functions.matrices import symmetric_inverse
-from matchlog.graph.network import Send, message_passing
-from matchlog.sources.scratch import materialize, materialize_measured
-
-# The number of steps whose results are blended.
-_MEMORY = 6
-# Blending is fast but not sure to converge, so after this many steps plain ones finish the job.
-_MAX_BLENDS = 60
+from matchlog.graph.pagerank import pagerank
+from matchlog.sources.scratch import materialize
 
 
 def defeats(events: DataFrame, entity: str) -> DataFrame:
@@ -40,88 +29,17 @@ def defeats(events: DataFrame, entity: str) -> DataFrame:
     )
 
 
-class _Blend:
-    """Chooses the mix of the last few steps' results whose changes cancel best (Anderson, 1965).
-
-    Starting the next step from that mix removes the slow drift into small closed circles of
-    accounts, which would otherwise take over a hundred steps to settle.
-    """
-
-    def __init__(self):
-        self._products = np.zeros((0, 0))
-
-    def weights(self, products: Sequence[float]) -> np.ndarray:
-        """The mix, newest first, given the inner products of the newest change with the last."""
-        size = min(len(self._products) + 1, _MEMORY)
-        self._products = np.pad(self._products, (1, 0))[:size, :size]
-        self._products[0] = self._products[:, 0] = products[:size]
-        scale = np.diag(self._products) ** -0.5
-        angles = self._products * np.outer(scale, scale) + 1e-12 * np.eye(size)
-        mix = scale * (symmetric_inverse(angles) @ scale)
-        return np.pad(mix / mix.sum(), (0, _MEMORY - size))
-
-
-def _step(state: DataFrame, send: Send, mix: np.ndarray, base: float, damping: float) -> DataFrame:
-    """One PageRank step from a mix of ``scores``; its result and change go first in the arrays."""
-    # Numbers inside an array stay out of the generated code, which later steps can then reuse.
-    numbers = ", ".join(f"{float(number)!r}D" for number in (*mix, base))
-    mixed = " + ".join(f"scores[{age}] * given[{age}]" for age in range(_MEMORY))
-    start = state.selectExpr("*", f"explode(array(array({numbers}))) AS given").selectExpr(
-        "account_id", "lost", "scores", "changes", f"{mixed} AS start", f"given[{_MEMORY}] AS base"
-    )
-    inflows = (
-        send(start.selectExpr("account_id", "start / lost AS per_defeat"))
-        .groupBy(F.col("target").alias("account_id"))
-        .agg(F.expr("sum(per_defeat * weight) AS inflow"))
-    )
-    score = f"base + {damping}D * coalesce(inflow, 0)"
-    return start.join(inflows, "account_id", "left").selectExpr(
-        "account_id",
-        "lost",
-        f"slice(array_prepend(scores, {score}), 1, {_MEMORY}) AS scores",
-        f"slice(array_prepend(changes, {score} - start), 1, {_MEMORY}) AS changes",
-    )
-
-
-def player_dominance_rank(
-    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
-    """Weighted PageRank on defeats, so that wins over strong players count for more.
+def player_dominance_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank on the defeats in the current events, so wins over strong players count for more.
 
-    ``beaten`` and ``beaten_by`` count different opponents, and scores average 1. Iteration stops
-    once a step changes no score by more than ``tolerance`` of itself.
+    ``beaten`` and ``beaten_by`` count different opponents, and scores average 1.
     """
     edges = materialize(defeats(events, "account_id"), "defeats")
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (account_id, lost)")
-    accounts, counts = materialize_measured(
-        ends.groupBy("account_id").agg(
-            F.count_if(F.col("lost").isNull()).alias("beaten"),
-            F.count("lost").alias("beaten_by"),
-            F.sum("lost").alias("lost"),
-        ),
-        "accounts",
-        accounts=F.count("*"),
-        unbeaten=F.count_if(F.col("lost").isNull()),
-    )
-    state = accounts.selectExpr(
-        "*", f"array_repeat(1D, {_MEMORY}) AS scores", f"array_repeat(0D, {_MEMORY}) AS changes"
+    accounts = ends.groupBy("account_id").agg(
+        F.count_if(F.col("lost").isNull()).alias("beaten"),
+        F.count("lost").alias("beaten_by"),
+        F.sum("lost").alias("outgoing"),
     )
-    measures = {
-        "unbeaten": F.expr("sum(if(lost IS NULL, scores[0], 0))"),
-        "settled": F.expr(f"bool_and(abs(changes[0]) <= {tolerance}D * scores[0])"),
-        "products": F.array(*[F.expr(f"sum(changes[0] * changes[{n}])") for n in range(_MEMORY)]),
-    }
-    blend, unbeaten = _Blend(), deque([counts["unbeaten"]] * _MEMORY, _MEMORY)
-    mix = newest_only = np.eye(_MEMORY)[0]
-    with message_passing(edges) as send:
-        for steps in count(1) if counts["accounts"] else ():
-            # Accounts that never lost pass their score on to everyone alike.
-            base = 1 - damping + damping * (mix @ unbeaten) / counts["accounts"]
-            stepped = _step(state, send, mix, base, damping)
-            state, measured = materialize_measured(stepped, "scores", state, **measures)
-            if measured["settled"]:
-                break
-            unbeaten.appendleft(measured["unbeaten"])
-            mix = blend.weights(measured["products"]) if steps < _MAX_BLENDS else newest_only
-    scores = state.selectExpr("account_id", "scores[0] AS score")
-    return accounts.drop("lost").join(scores, "account_id")
+    accounts = materialize(accounts, "accounts")
+    return accounts.drop("outgoing").join(pagerank(edges, accounts, damping), "account_id")

@@ -69,8 +69,9 @@ def test_a_shared_account_does_not_join_two_circles(spark):
 
 
 def test_dominance_is_the_fixed_point_of_pagerank(spark, unruly_tables, hot_keys):
-    never_lost_or_won = duels(spark, "account_id", [(71, 9), (9, 72)])
-    events = Landing(spark, unruly_tables).current_events().unionByName(never_lost_or_won)
+    # 71 never lost, 72 never won, and 73 and 74 lost only to each other.
+    special = duels(spark, "account_id", [(71, 9), (9, 72), (73, 9), (73, 74), (74, 73)])
+    events = Landing(spark, unruly_tables).current_events().unionByName(special)
     edges = count_defeats(events, "account_id", {None})
     lost = Counter(loser for loser, _ in edges.elements())
     scores = {account: 1.0 for edge in edges for account in edge}
