@@ -1,45 +1,35 @@
 """Ranking accounts by whom they beat."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.functions.game import LOSS, WIN
+from matchlog.graph.defeats import Crowds, account_records, defeat_edges, match_outcomes
+from matchlog.graph.network import message_passing
 from matchlog.graph.pagerank import pagerank
+from matchlog.operators.encounters import CROWD
 from matchlog.sources.scratch import materialize
 
 
-def defeats(events: DataFrame, entity: str) -> DataFrame:
-    """In how many matches (``weight``) each loser (``source``) lost to each winner (``target``).
+def player_dominance_rank(
+    events: DataFrame, damping: float = 0.85, crowd: int = CROWD
+) -> DataFrame:
+    """PageRank on the defeats in the current events, so wins over strong players count for more.
 
-    ``entity`` names the column of the current events that identifies them. A match's five losers
-    and five winners are paired inside its own row and counted before the shuffle.
+    ``beaten`` and ``beaten_by`` count different opponents, and scores average 1. Matches with more
+    than ``crowd`` accounts count in full, but are not paired up.
     """
+    outcomes = materialize(match_outcomes(events, "account_id"), "outcomes")
+    is_crowded = F.size("losers") + F.size("winners") > crowd
+    edges = materialize(defeat_edges(outcomes.where(~is_crowded)), "defeats")
+    crowds = None if outcomes.where(is_crowded).isEmpty() else Crowds(outcomes.where(is_crowded))
+    records = crowds.account_records(edges) if crowds else account_records(edges)
+    records = materialize(records, "records")
 
-    def with_result(result: str) -> Column:
-        return F.collect_set(F.when(F.col("result") == result, F.col(entity)))
-
-    return (
-        events.groupBy("match_id")
-        .agg(with_result(LOSS).alias("losers"), with_result(WIN).alias("winners"))
-        .withColumn("source", F.explode("losers"))
-        .withColumn("target", F.explode("winners"))
-        .where("source != target")
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
+    with message_passing(edges) as send:
 
+        def inflows(shares: DataFrame) -> DataFrame:
+            sent = send(shares).selectExpr("target AS account_id", "per_weight * weight AS inflow")
+            return sent.unionByName(crowds.inflows(shares)) if crowds else sent
 
-def player_dominance_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank on the defeats in the current events, so wins over strong players count for more.
-
-    ``beaten`` and ``beaten_by`` count different opponents, and scores average 1.
-    """
-    edges = materialize(defeats(events, "account_id"), "defeats")
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (account_id, lost)")
-    accounts = ends.groupBy("account_id").agg(
-        F.count_if(F.col("lost").isNull()).alias("beaten"),
-        F.count("lost").alias("beaten_by"),
-        F.sum("lost").alias("outgoing"),
-    )
-    accounts = materialize(accounts, "accounts")
-    return accounts.drop("outgoing").join(pagerank(edges, accounts, damping), "account_id")
+        scores = pagerank(records.withColumnRenamed("defeats", "outgoing"), inflows, damping)
+    return records.drop("defeats").join(scores, "account_id")

@@ -9,7 +9,7 @@ that led to them in ``changes``, both newest first.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.costly import computed_once
 from matchlog.functions.matrices import symmetric_inverse
-from matchlog.graph.network import Send, message_passing
 from matchlog.sources.scratch import materialize_measured
 
 # The number of results that are mixed.
@@ -25,6 +24,8 @@ _MEMORY = 6
 # Mixing is fast but not sure to converge, so after this many steps plain ones finish the job.
 _MAX_MIXED_STEPS = 60
 
+Flow = Callable[[DataFrame], DataFrame]
+
 
 class _Mixer:
     """Chooses the ``weights`` of the remembered results from a few sums over the state."""
@@ -55,18 +56,15 @@ class _Mixer:
 
 
 def _step(
-    state: DataFrame, send: Send, weights: np.ndarray, base: float, damping: float
+    state: DataFrame, flow: Flow, weights: np.ndarray, base: float, damping: float
 ) -> DataFrame:
     """The state after one step from the given mix of its scores."""
     # Numbers inside an array stay out of the generated code, which later steps can then reuse.
     given = state.withColumn("given", computed_once(F.lit([*weights.tolist(), base])))
     mixed = " + ".join(f"scores[{age}] * given[{age}]" for age in range(_MEMORY))
     start = given.withColumn("start", F.expr(mixed))
-    inflows = (
-        send(start.selectExpr("account_id", "start / outgoing AS per_weight"))
-        .groupBy(F.col("target").alias("account_id"))
-        .agg(F.expr("sum(per_weight * weight) AS inflow"))
-    )
+    flows = flow(start.selectExpr("account_id", "start / outgoing AS per_weight"))
+    inflows = flows.groupBy("account_id").agg(F.sum("inflow").alias("inflow"))
     score = f"given[{_MEMORY}] + {damping}D * coalesce(inflow, 0)"
     return start.join(inflows, "account_id", "left").selectExpr(
         "account_id",
@@ -77,14 +75,15 @@ def _step(
 
 
 def pagerank(
-    edges: DataFrame, accounts: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    accounts: DataFrame, flow: Flow, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each account's ``score``; scores average 1.
 
     Args:
-        edges: A stored table of ``source``, ``target`` and ``weight``.
         accounts: A stored table of every ``account_id`` on an edge, with its summed ``outgoing``
             weight. Where that is null, the account's score is shared among everyone.
+        flow: Takes what each account passes on ``per_weight`` of its edges, and returns the parts
+            of each account's ``inflow``.
         tolerance: Iteration stops once a step changes no score by more than this part of itself.
     """
     total, with_edges = accounts.agg(F.count("*"), F.count("outgoing")).first()
@@ -97,12 +96,11 @@ def pagerank(
         "settled": F.expr(f"bool_and(abs(changes[0]) <= {tolerance}D * scores[0])"),
     }
     mixer = _Mixer(stranded=total - with_edges)
-    with message_passing(edges) as send:
-        while total:
-            base = 1 - damping + damping * mixer.stranded / total
-            stepped = _step(state, send, mixer.weights, base, damping)
-            state, measured = materialize_measured(stepped, "scores", state, **sums)
-            if measured["settled"]:
-                break
-            mixer.record(measured["stranded"], measured["products"])
+    while total:
+        base = 1 - damping + damping * mixer.stranded / total
+        stepped = _step(state, flow, mixer.weights, base, damping)
+        state, measured = materialize_measured(stepped, "scores", state, **sums)
+        if measured["settled"]:
+            break
+        mixer.record(measured["stranded"], measured["products"])
     return state.selectExpr("account_id", "scores[0] AS score")

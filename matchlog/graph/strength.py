@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
 from matchlog.functions.matrices import symmetric_inverse
-from matchlog.graph.dominance import defeats
+from matchlog.graph.defeats import defeat_edges, match_outcomes
 from matchlog.sources.scratch import materialize
 
 # Up to this many heroes, the table of pairs is small enough to be solved as one matrix.
@@ -73,7 +73,8 @@ def _strengths_by_iteration(sides: DataFrame) -> DataFrame:
 
 def hero_strength_ratings(events: DataFrame, max_matrix: int = MAX_MATRIX_HEROES) -> DataFrame:
     """Each hero's head-to-head ``wins`` and ``losses`` in the current events, and its strength."""
-    pairs = materialize(defeats(events.where(has_hero()), "hero_id"), "hero-pairs")
+    outcomes = match_outcomes(events.where(has_hero()), "hero_id")
+    pairs = materialize(defeat_edges(outcomes), "hero-pairs")
     sides = pairs.selectExpr(
         "stack(2, target, source, weight, 0L, source, target, 0L, weight)"
         " AS (hero_id, rival_id, wins, losses)"

@@ -68,7 +68,8 @@ def test_a_shared_account_does_not_join_two_circles(spark):
     assert communities == {1: 1, 2: 1, 3: 1, 99: 1, 11: 11, 12: 11, 13: 11}
 
 
-def test_dominance_is_the_fixed_point_of_pagerank(spark, unruly_tables, hot_keys):
+@pytest.mark.parametrize("crowd", [1000, 7])
+def test_dominance_is_the_fixed_point_of_pagerank(spark, unruly_tables, hot_keys, crowd):
     # 71 never lost, 72 never won, and 73 and 74 lost only to each other.
     special = duels(spark, "account_id", [(71, 9), (9, 72), (73, 9), (73, 74), (74, 73)])
     events = Landing(spark, unruly_tables).current_events().unionByName(special)
@@ -82,7 +83,7 @@ def test_dominance_is_the_fixed_point_of_pagerank(spark, unruly_tables, hot_keys
             inflow[winner] += scores[loser] * weight / lost[loser]
         scores = {account: 0.15 + 0.85 * (inflow[account] + shared) for account in scores}
 
-    ranked = player_dominance_rank(events).collect()
+    ranked = player_dominance_rank(events, crowd=crowd).collect()
     assert {row.account_id: row.score for row in ranked} == pytest.approx(scores, rel=1e-8)
     for row in ranked:
         assert row.beaten == sum(winner == row.account_id for _, winner in edges)
