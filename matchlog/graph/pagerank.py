@@ -1,14 +1,13 @@
 """Weighted PageRank, iterated until it settles.
 
 Plain iteration takes over a hundred steps when score drifts slowly into a small closed circle of
-accounts. Each step therefore starts from the mix of the last few results whose changes cancel
-best (Anderson, 1965), which reaches the same scores in far fewer.
+accounts. Each pass therefore starts from the mix of the last few results whose changes cancel
+best (Anderson, 1965), which reaches the same scores far sooner.
 
 The state has one row per account, with its last results in the array ``scores`` and the changes
 that led to them in ``changes``, both newest first.
 """
 
-from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -19,33 +18,28 @@ from matchlog.functions.costly import computed_once
 from matchlog.functions.matrices import symmetric_inverse
 from matchlog.sources.scratch import materialize_measured
 
+# The state is written once per pass of this many steps.
+_STEPS_PER_PASS = 2
 # The number of results that are mixed.
 _MEMORY = 6
-# Mixing is fast but not sure to converge, so after this many steps plain ones finish the job.
-_MAX_MIXED_STEPS = 60
+# Mixing is fast but not sure to converge, so after this many passes plain ones finish the job.
+_MAX_MIXED_PASSES = 40
 
 Flow = Callable[[DataFrame], DataFrame]
 
 
 class _Mixer:
-    """Chooses the ``weights`` of the remembered results from a few sums over the state."""
+    """Chooses the ``weights`` of the remembered results from their changes' inner products."""
 
-    def __init__(self, stranded: float):
+    def __init__(self):
         self.weights = np.eye(_MEMORY)[0]
-        self._stranded = deque([stranded] * _MEMORY, _MEMORY)
         self._products = np.zeros((0, 0))
-        self._steps = 0
-
-    @property
-    def stranded(self) -> float:
-        """The mixed score of all accounts that have no edge to pass it on along."""
-        return float(self.weights @ self._stranded)
-
-    def record(self, stranded: float, products: Sequence[float]) -> None:
-        """Take in a step's stranded score and its change's inner products with the last changes."""
-        self._steps += 1
-        self._stranded.appendleft(stranded)
-        size = min(self._steps, _MEMORY) if self._steps < _MAX_MIXED_STEPS else 1
+        self._passes = 0
+
+    def record(self, products: Sequence[float]) -> None:
+        """Take in the inner products of the newest change with itself and the earlier ones."""
+        self._passes += 1
+        size = min(self._passes, _MEMORY) if self._passes < _MAX_MIXED_PASSES else 1
         self._products = np.pad(self._products, (1, 0))[:size, :size]
         self._products[0] = self._products[:, 0] = products[:size]
         # Changes shrink by orders of magnitude, so the least-squares problem is scaled first.
@@ -55,22 +49,27 @@ class _Mixer:
         self.weights = np.pad(weights / weights.sum(), (0, _MEMORY - size))
 
 
-def _step(
-    state: DataFrame, flow: Flow, weights: np.ndarray, base: float, damping: float
-) -> DataFrame:
-    """The state after one step from the given mix of its scores."""
-    # Numbers inside an array stay out of the generated code, which later steps can then reuse.
-    given = state.withColumn("given", computed_once(F.lit([*weights.tolist(), base])))
-    mixed = " + ".join(f"scores[{age}] * given[{age}]" for age in range(_MEMORY))
-    start = given.withColumn("start", F.expr(mixed))
-    flows = flow(start.selectExpr("account_id", "start / outgoing AS per_weight"))
+def _step(state: DataFrame, scored: DataFrame, flow: Flow, damping: float) -> DataFrame:
+    """The state with the ``score`` that follows from the scores in ``scored``."""
+    flows = flow(scored.selectExpr("account_id", "score / outgoing AS per_weight"))
     inflows = flows.groupBy("account_id").agg(F.sum("inflow").alias("inflow"))
-    score = f"given[{_MEMORY}] + {damping}D * coalesce(inflow, 0)"
-    return start.join(inflows, "account_id", "left").selectExpr(
+    score = 1 - damping + damping * F.zeroifnull("inflow")
+    return state.join(inflows, "account_id", "left").withColumn("score", score)
+
+
+def _next_state(state: DataFrame, weights: np.ndarray, flow: Flow, damping: float) -> DataFrame:
+    # Numbers inside an array stay out of the generated code, which later passes can then reuse.
+    weighted = state.withColumn("weights", computed_once(F.lit(weights.tolist())))
+    mix = F.expr(" + ".join(f"scores[{age}] * weights[{age}]" for age in range(_MEMORY)))
+    started = weighted.withColumn("start", mix)
+    scored = started.withColumn("score", F.col("start"))
+    for _ in range(_STEPS_PER_PASS):
+        scored = _step(started, scored, flow, damping)
+    return scored.selectExpr(
         "account_id",
         "outgoing",
-        f"slice(array_prepend(scores, {score}), 1, {_MEMORY}) AS scores",
-        f"slice(array_prepend(changes, {score} - start), 1, {_MEMORY}) AS changes",
+        f"slice(array_prepend(scores, score), 1, {_MEMORY}) AS scores",
+        f"slice(array_prepend(changes, score - start), 1, {_MEMORY}) AS changes",
     )
 
 
@@ -79,28 +78,29 @@ def pagerank(
 ) -> DataFrame:
     """Each account's ``score``; scores average 1.
 
+    An account without outgoing edges shares its score among everyone. That scales all scores
+    alike, so it is left out of the steps and made up for at the end.
+
     Args:
         accounts: A stored table of every ``account_id`` on an edge, with its summed ``outgoing``
-            weight. Where that is null, the account's score is shared among everyone.
+            weight, if any.
         flow: Takes what each account passes on ``per_weight`` of its edges, and returns the parts
             of each account's ``inflow``.
-        tolerance: Iteration stops once a step changes no score by more than this part of itself.
+        tolerance: Iteration stops once a pass changes no score by more than this part of itself.
     """
-    total, with_edges = accounts.agg(F.count("*"), F.count("outgoing")).first()
     state = accounts.withColumns(
         {"scores": F.lit([1.0] * _MEMORY), "changes": F.lit([0.0] * _MEMORY)}
     )
-    sums = {
-        "stranded": F.expr("sum(if(outgoing IS NULL, scores[0], 0))"),
+    measures = {
+        "unsettled": F.expr(f"count_if(abs(changes[0]) > {tolerance}D * scores[0])"),
         "products": F.array(*[F.expr(f"sum(changes[0] * changes[{n}])") for n in range(_MEMORY)]),
-        "settled": F.expr(f"bool_and(abs(changes[0]) <= {tolerance}D * scores[0])"),
+        "mean": F.expr("avg(scores[0])"),
     }
-    mixer = _Mixer(stranded=total - with_edges)
-    while total:
-        base = 1 - damping + damping * mixer.stranded / total
-        stepped = _step(state, flow, mixer.weights, base, damping)
-        state, measured = materialize_measured(stepped, "scores", state, **sums)
-        if measured["settled"]:
+    mixer = _Mixer()
+    while True:
+        following = _next_state(state, mixer.weights, flow, damping)
+        state, measured = materialize_measured(following, "scores", state, **measures)
+        if not measured["unsettled"]:
             break
-        mixer.record(measured["stranded"], measured["products"])
-    return state.selectExpr("account_id", "scores[0] AS score")
+        mixer.record(measured["products"])
+    return state.select("account_id", (F.col("scores")[0] / measured["mean"]).alias("score"))

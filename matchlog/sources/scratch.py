@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 from weakref import WeakKeyDictionary
 
@@ -19,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
