@@ -1 +1 @@
-"""Column expressions: game rules, rounding, UTC time and strict JSON."""
+"""Column expressions for game rules, rounding, UTC time and strict JSON; matrix helpers."""

@@ -1,6 +1,32 @@
-"""Linear algebra on the small hero-by-hero matrices that Spark has aggregated."""
+"""NumPy helpers for small hero-by-hero matrices, and for applying them to batches of rows."""
+
+import sys
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Several times the game's heroes. A square matrix of this size takes 8 MB.
+MAX_MATRIX_HEROES = 1024
+
+# Tasks carry these functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def memberships(sets: pd.Series, members: np.ndarray) -> np.ndarray:
+    """A boolean matrix that says which of the sorted ``members`` each array of ``sets`` holds."""
+    listed = np.concatenate(sets.to_numpy())
+    owners = np.repeat(np.arange(len(sets)), sets.map(len))
+    known = np.isin(listed, members)
+    holds = np.zeros((len(sets), len(members)), dtype=bool)
+    holds[owners[known], members.searchsorted(listed[known])] = True
+    return holds
+
+
+def best_columns(scores: np.ndarray, barred: np.ndarray, n: int) -> list[np.ndarray]:
+    """For each row, up to ``n`` columns that are not barred, best first and ties to the left."""
+    ranking = np.argsort(np.where(barred, np.inf, -scores), axis=1, kind="stable")[:, :n]
+    return [columns[:allowed] for columns, allowed in zip(ranking, (~barred).sum(axis=1))]
 
 
 def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:

@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
-from matchlog.functions.matrices import symmetric_inverse
+from matchlog.functions.matrices import MAX_MATRIX_HEROES, symmetric_inverse
 from matchlog.graph.defeats import defeat_edges, match_outcomes
 from matchlog.sources.scratch import materialize
 
-# Up to this many heroes, the table of pairs is small enough to be solved as one matrix.
-MAX_MATRIX_HEROES = 1024
-
 _TOLERANCE = 1e-10
 _MAX_NEWTON_STEPS = 200
 
@@ -72,7 +69,10 @@ def _strengths_by_iteration(sides: DataFrame) -> DataFrame:
 
 
 def hero_strength_ratings(events: DataFrame, max_matrix: int = MAX_MATRIX_HEROES) -> DataFrame:
-    """Each hero's head-to-head ``wins`` and ``losses`` in the current events, and its strength."""
+    """Each hero's head-to-head ``wins`` and ``losses`` in the current events, and its strength.
+
+    Up to ``max_matrix`` heroes, the table of pairs is small enough to be solved as one matrix.
+    """
     outcomes = match_outcomes(events.where(has_hero()), "hero_id")
     pairs = materialize(defeat_edges(outcomes), "hero-pairs")
     sides = pairs.selectExpr(

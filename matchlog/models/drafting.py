@@ -1,10 +1,13 @@
 """Advice on the next pick, learned from results, synergies and counters."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.analytics.lineups import pair_records
 from matchlog.functions.game import NO_HERO
+from matchlog.functions.matrices import MAX_MATRIX_HEROES, best_columns, memberships
 from matchlog.operators.latest import top_per_key
 from matchlog.sources.scratch import materialize
 
@@ -16,6 +19,10 @@ PAIR_PRIOR_GAMES = 1000
 
 ALONE, WITH, AGAINST = "alone", "with", "against"
 
+# The parts of a pick's gain, each with the relation that it sums.
+_PARTS = {"strength": ALONE, "synergy": WITH, "counter": AGAINST}
+_GAIN = " + ".join(_PARTS)
+
 
 def pick_effects(sides: DataFrame) -> DataFrame:
     """What picking ``hero_id`` adds to the chance of winning, learned from stored lineups.
@@ -43,30 +50,64 @@ def pick_effects(sides: DataFrame) -> DataFrame:
     return materialize(own.unionByName(pairs.select(*own.columns)), "pick-effects")
 
 
-def advise_picks(drafts: DataFrame, effects: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` best free heroes for each draft, with the ``gain`` in win chance and its parts.
-
-    ``drafts`` has the arrays ``heroes`` and ``enemies``; its other columns identify a draft.
-    """
-    keys = [name for name in drafts.columns if name not in ("heroes", "enemies")]
+def _advice_by_join(drafts: DataFrame, keys: list[str], effects: DataFrame, n: int) -> DataFrame:
     others = f"'{ALONE}', array({NO_HERO}), '{WITH}', heroes, '{AGAINST}', enemies"
-    parts = {"strength": ALONE, "synergy": WITH, "counter": AGAINST}
+    sums = [
+        F.expr(f"sum(if(relation = '{relation}', effect, 0))").alias(part)
+        for part, relation in _PARTS.items()
+    ]
     candidates = (
         drafts.selectExpr("*", f"explode(map({others})) AS (relation, others)")
         .withColumn("other_id", F.explode("others"))
         .join(effects, ["relation", "other_id"])
         .where("NOT array_contains(heroes, hero_id) AND NOT array_contains(enemies, hero_id)")
         .groupBy(*keys, "hero_id")
-        .agg(
-            *[
-                F.expr(f"sum(if(relation = '{relation}', effect, 0))").alias(part)
-                for part, relation in parts.items()
-            ]
-        )
-        .withColumn("gain", F.expr(" + ".join(parts)))
+        .agg(*sums)
     )
-    best = top_per_key(candidates, keys, [F.desc("gain"), "hero_id"], n)
-    return best.select(*keys, "place", "hero_id", "gain", *parts)
+    return top_per_key(candidates, keys, [F.expr(_GAIN).desc(), "hero_id"], n)
+
+
+def _advice_by_matrix(drafts: DataFrame, effects: DataFrame, n: int) -> DataFrame:
+    table = effects.toArrow().to_pandas()
+    ids = np.unique(table.hero_id)
+    matrices = []
+    for relation, others in zip(_PARTS.values(), (np.array([NO_HERO]), ids, ids)):
+        rows, matrix = table[table.relation == relation], np.zeros((len(others), len(ids)))
+        matrix[others.searchsorted(rows.other_id), ids.searchsorted(rows.hero_id)] = rows.effect
+        matrices.append(matrix)
+    model = drafts.sparkSession.sparkContext.broadcast(matrices)
+    fields = ", ".join(f"{part} ARRAY<DOUBLE>" for part in _PARTS)
+
+    @F.pandas_udf(f"hero_id ARRAY<INT>, {fields}")
+    def best_picks(heroes: pd.Series, enemies: pd.Series) -> pd.DataFrame:
+        alone, together, against = model.value
+        ours, theirs = memberships(heroes, ids), memberships(enemies, ids)
+        parts = [alone.repeat(len(heroes), axis=0), ours @ together, theirs @ against]
+        best = best_columns(sum(parts), ours | theirs, n)
+        picks = {"hero_id": [ids[columns] for columns in best]}
+        for name, part in zip(_PARTS, parts):
+            picks[name] = [row[columns] for row, columns in zip(part, best)]
+        return pd.DataFrame(picks)
+
+    advised = drafts.withColumn("best", best_picks("heroes", "enemies")).select("*", "best.*")
+    picks = F.posexplode(F.arrays_zip("hero_id", *_PARTS)).alias("index", "pick")
+    return advised.select(*drafts.columns, picks).selectExpr("*", "index + 1 AS place", "pick.*")
+
+
+def advise_picks(
+    drafts: DataFrame, effects: DataFrame, n: int = 3, max_matrix: int = MAX_MATRIX_HEROES
+) -> DataFrame:
+    """The ``n`` best free heroes for each draft, with the ``gain`` in win chance and its parts.
+
+    ``drafts`` has the arrays ``heroes`` and ``enemies``; its other columns identify a draft. Up to
+    ``max_matrix`` heroes, the effects are broadcast as matrices; beyond that, they are joined.
+    """
+    keys = [name for name in drafts.columns if name not in ("heroes", "enemies")]
+    if 0 < effects.where(F.col("relation") == ALONE).count() <= max_matrix:
+        advice = _advice_by_matrix(drafts, effects, n)
+    else:
+        advice = _advice_by_join(drafts, keys, effects, n)
+    return advice.select(*keys, "place", "hero_id", F.expr(_GAIN).alias("gain"), *_PARTS)
 
 
 def draft_pick_advice(sides: DataFrame, n: int = 3) -> DataFrame:

@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
-from matchlog.functions.matrices import symmetric_inverse
+from matchlog.functions.matrices import (
+    MAX_MATRIX_HEROES,
+    best_columns,
+    memberships,
+    symmetric_inverse,
+)
 from matchlog.operators.latest import not_null
 from matchlog.sources.scratch import materialize
 
-# The model's vocabulary, several times the game's heroes. It bounds the broadcast weights at 8 MB.
-MAX_HEROES = 1024
-
 
 def _fit(pools: DataFrame, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The heroes in rising order, and the weight that playing each gives to every other."""
+    """The heroes in rising order, and the weight that playing each gives to every other.
+
+    The model's vocabulary is the most played heroes that fit a matrix, which is normally all.
+    """
     plays = pools.select("pool", F.explode("pool").alias("hero_id"))
     commonest = plays.groupBy("hero_id").count().orderBy(F.desc("count"), "hero_id")
-    heroes = np.sort([row.hero_id for row in commonest.take(MAX_HEROES)]).astype(np.int32)
-    if len(heroes) == MAX_HEROES:
+    heroes = np.sort([row.hero_id for row in commonest.take(MAX_MATRIX_HEROES)]).astype(np.int32)
+    if len(heroes) == MAX_MATRIX_HEROES:
         known = pools.select(F.array_intersect("pool", F.lit(heroes)).alias("pool"))
         plays = known.select("pool", F.explode("pool").alias("hero_id"))
     pairs = plays.withColumn("other_id", F.explode("pool")).groupBy("hero_id", "other_id").count()
@@ -44,14 +49,8 @@ def _best_unplayed(pools: DataFrame, n: int, penalty: float) -> Column:
     @F.pandas_udf("array<int>")
     def best_unplayed(pool: pd.Series) -> pd.Series:
         heroes, weights = model.value
-        picked = np.concatenate(pool.to_numpy())
-        owner = np.repeat(np.arange(len(pool)), pool.map(len))
-        known = np.isin(picked, heroes)
-        played = np.zeros((len(pool), len(heroes)), dtype=bool)
-        played[owner[known], heroes.searchsorted(picked[known])] = True
-        scores = np.where(played, -np.inf, played @ weights)
-        best = heroes[np.argsort(-scores, axis=1, kind="stable")[:, :n]]
-        return pd.Series([row[:unplayed] for row, unplayed in zip(best, (~played).sum(axis=1))])
+        played = memberships(pool, heroes)
+        return pd.Series([heroes[columns] for columns in best_columns(played @ weights, played, n)])
 
     return best_unplayed("pool")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
+from matchlog.functions.matrices import memberships
 from matchlog.operators.latest import not_null, top_per_key
 from matchlog.operators.skew import partitions_for
 from matchlog.sources.scratch import materialize_measured
@@ -37,9 +38,8 @@ def _block_search(n: int, reserves: pd.DataFrame, block_size: int) -> Callable[[
     def best_in(block: pd.DataFrame) -> pd.DataFrame:
         block = pd.concat([block, reserves]).drop_duplicates("account_id")
         accounts, sizes = block.account_id.to_numpy(), block.pool.map(len).to_numpy(np.int32)
-        heroes, columns = np.unique(np.concatenate(block.pool.to_numpy()), return_inverse=True)
-        plays = np.zeros((len(block), len(heroes)), dtype=np.float32)
-        plays[np.repeat(np.arange(len(block)), sizes), columns] = 1
+        heroes = np.unique(np.concatenate(block.pool.to_numpy()))
+        plays = memberships(block.pool, heroes).astype(np.float32)
         shared = plays @ plays.T
         # Shared heroes over the summed pool sizes ranks pairs as their similarity does.
         closeness = shared / (sizes[:, None] + sizes).astype(np.float32)

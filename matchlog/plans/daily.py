@@ -12,10 +12,10 @@ from matchlog.sources.tables import KeyedTable, Layout, Table, id_ranges
 
 _EVENTS = Layout(struct(PLAYER_EVENTS, event_date=DATE), partition_by="event_date")
 _INDEX = Layout(
-    subset(_EVENTS.schema, *EVENT_KEY, "event_date", "event_id"),
+    subset(_EVENTS.schema, *EVENT_KEY, "event_date"),
     partition_by=id_ranges("match_id"),
     keys=[*EVENT_KEY, "event_date"],
-    totals={"event_id": "max(event_id)"},
+    order=["event_date"],
 )
 
 

@@ -1,4 +1,4 @@
-"""Jobs that load, repair or shrink stored tables. Each commits at once or not at all."""
+"""Jobs that load, repair or shrink stored tables. Each table changes at once or not at all."""
 
 import logging
 from collections.abc import Mapping
@@ -57,8 +57,7 @@ def restore_hero_stats(snapshots: DataFrame, root: str) -> tuple[KeyedTable, dic
 def purge_unpicked(tables: Mapping[str, Table]) -> DataFrame:
     """Delete the rows of players who picked no hero, and report on each table.
 
-    ``remaining_picks`` counts events in an event table and sums the picks in a hero table, so
-    the two can be checked against each other.
+    ``remaining_picks`` counts events in an event table and sums the picks in a hero table.
     """
 
     def purge(name: str, table: Table) -> DataFrame:

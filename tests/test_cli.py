@@ -62,6 +62,12 @@ def test_raw_files_are_backfilled_into_a_conformed_table(run, tiny_tables, root,
     assert actions == [{"action": "inserted", "count": 1}]
 
 
+def test_daily_partitions_hold_every_current_event(spark, run, tiny_tables, root):
+    days = run("daily", "--data", tiny_tables, "--root", root)
+    current = Landing(spark, tiny_tables).current_events()
+    assert sum(day["events"] for day in days) == current.count()
+
+
 def test_a_stream_handles_what_has_arrived(run, tiny_tables, root, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

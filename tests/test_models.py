@@ -17,6 +17,7 @@ from matchlog.models.similarity import similar_players
 from matchlog.queries.predictions import HISTORY_END
 from matchlog.sources.landing import Landing
 from matchlog.sources.scratch import materialize
+from tests.compare import assert_same_table
 from tests.rows import at, history, values
 
 HELD_OUT = "match_id % 5 = 0"
@@ -162,6 +163,13 @@ def test_pick_advice_finds_a_planted_partner_and_counter(spark):
     assert values(advice, "match_id", "hero_id") == [(-2, 3), (-1, 2)]
 
 
+def test_too_many_heroes_for_a_matrix_get_the_same_advice(spark, unruly_tables):
+    sides = materialize(lineups(Landing(spark, unruly_tables).current_events()), "lineups")
+    effects = pick_effects(sides.where("NOT array_contains(heroes, 5)"))
+    by_matrix, by_join = (advise_picks(sides, effects, 8, limit).toArrow() for limit in (99, 3))
+    assert_same_table(by_matrix, by_join)
+
+
 def test_teams_that_followed_the_advice_won_more_held_out_matches(spark, large_tables):
     # One pick moves the odds by a few points, which takes thousands of picks to measure.
     events = Landing(spark, large_tables).current_rosters()
