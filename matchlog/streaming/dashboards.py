@@ -14,6 +14,14 @@ from matchlog.streaming.job import Ledger, StreamJob
 
 WINDOW_SECONDS = 15 * 60
 
+# Every state partition is committed in every micro-batch, so a few hundred rows are best kept in
+# a few of them, and in memory.
+_SMALL_STATE = {
+    "spark.sql.shuffle.partitions": 4,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    ),
+}
 _HERO_STATS = Layout(
     struct(
         subset(EVENT, *HERO_KEY),
@@ -39,10 +47,10 @@ class HeroStats(StreamJob):
     name = "hero-stats"
     inputs = (EVENT_LOG,)
     output_mode = "update"
-    state_partitions = 4
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self.settings |= _SMALL_STATE
         self._stats = KeyedTable(spark, f"{root}/cumulative_hero_stats", _HERO_STATS)
 
     def prepare(self, log: DataFrame) -> DataFrame:
@@ -107,7 +115,8 @@ class LiveDashboard(StreamJob):
         state_partitions: int | None = None,
     ):
         super().__init__(spark, root)
-        self.state_partitions = state_partitions
+        if state_partitions:
+            self.settings["spark.sql.shuffle.partitions"] = state_partitions
         self._lateness = lateness
         layout = Layout(_COUNTS, _BY_WEEK, keys=_BUCKET.names, order=["events"])
         self._counts = KeyedTable(spark, f"{root}/live_window_counts", layout)

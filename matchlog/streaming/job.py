@@ -35,18 +35,17 @@ class StreamJob(ABC):
 
     Attributes:
         inputs: The columns that the job reads from each of its streams.
-        state_partitions: How many parts Spark's own state has, if not one per shuffle partition.
-            Each is committed in every micro-batch, however little it holds.
+        settings: Spark settings for this job's query alone, such as those that size its state.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[Sequence[StructType]]
     output_mode: ClassVar[str] = "append"
-    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.settings: dict[str, str | int] = {}
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming transformation whose output is handed to ``apply``."""
@@ -71,10 +70,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        if not self.state_partitions:
-            return writer.start()
         # A query keeps a copy of the settings that it starts with.
-        with overridden(self.spark, {"spark.sql.shuffle.partitions": self.state_partitions}):
+        with overridden(self.spark, self.settings):
             return writer.start()
 
 

@@ -93,7 +93,7 @@ def test_a_running_job_keeps_small_state_in_few_partitions(spark, root, tmp_path
     finally:
         query.stop()
     assert values(job.read(), "hero_id", "total_picks") == [(1, 2), (2, 1)]
-    assert state["numShufflePartitions"] == job.state_partitions
+    assert state["numShufflePartitions"] == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
