@@ -1,11 +1,10 @@
 """The network of accounts that regularly play together: its components and its circles."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import is_radiant
+from matchlog.graph.components import connected_components
 from matchlog.graph.network import message_passing
 from matchlog.operators.encounters import repeated_encounters
 from matchlog.operators.latest import not_null
@@ -34,51 +33,6 @@ def teammate_links(events: DataFrame, min_matches: int = 3) -> DataFrame:
     return materialize(links, "links")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader: the lowest in a random order that its lowest neighbour can see.
-
-    Looking through a neighbour gives all the leaves of a hub one leader in a single pass.
-    """
-    own, other = (f"struct(xxhash64({end}, {seed}), {end} AS node)" for end in ("source", "target"))
-    choices = edges.groupBy("source").agg(
-        F.expr(f"min({other}).node").alias("neighbour"),
-        F.expr(f"min(least({own}, {other})).node").alias("lowest"),
-    )
-    choices = materialize(choices, "choices")
-    seen = choices.selectExpr("source AS neighbour", "lowest AS leader")
-    leaders = choices.join(seen, "neighbour").selectExpr("source AS node", "leader")
-    return materialize(leaders, "leaders", choices)
-
-
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        renamed = edges.join(leaders.withColumnRenamed("node", end), end)
-        edges = renamed.drop(end).withColumnRenamed("leader", end)
-    return edges.where("source != target").distinct()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a symmetric edge table with a ``leader`` that its whole component shares.
-
-    Every pass merges each node into a randomly chosen one nearby, which shrinks any graph by a
-    constant factor. Even long chains therefore take logarithmically many, ever smaller passes
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    """
-    edges, levels = edges.select("source", "target"), []
-    for seed in count():
-        levels.append(_leaders(edges, seed))
-        edges = materialize(_contracted(edges, levels[-1]), "edges", edges)
-        if edges.isEmpty():
-            break
-    components = levels.pop()
-    for level in reversed(levels):
-        above = components.selectExpr("node AS leader", "leader AS top")
-        components = level.join(above, "leader", "left").selectExpr(
-            "node", "coalesce(top, leader) AS leader"
-        )
-    return components
-
-
 def teammate_components(links: DataFrame) -> DataFrame:
     """Each linked account with its number of links and its network's lowest account and size."""
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("links"))

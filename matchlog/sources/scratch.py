@@ -49,13 +49,19 @@ def materialize(rows: DataFrame, label: str, replaces: DataFrame | None = None)
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    if replaces in _own_tables:
-        _own_folder(spark).release(_own_tables.pop(replaces))
+    release(replaces)
     table = spark.read.schema(rows.schema).parquet(path)
     _own_tables[table] = path
     return table
 
 
+def release(*tables: DataFrame | None) -> None:
+    """Remove the files of tables that ``materialize`` wrote. Anything else is left alone."""
+    for table in tables:
+        if table in _own_tables:
+            _own_folder(table.sparkSession).release(_own_tables.pop(table))
+
+
 def materialize_measured(
     rows: DataFrame, label: str, replaces: DataFrame | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
