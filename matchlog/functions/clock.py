@@ -7,6 +7,10 @@ SECONDS_PER_DAY = 86_400
 
 _ISO_LOCAL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# The rarer spellings: without separators, or with a decimal comma.
+_ISO_ANY = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?" + _ISO_OFFSET + r"?\z"
+)
 _SECONDS_AT = len("2025-03-03T10:00") + 1
 
 
@@ -47,6 +51,15 @@ def iso_text(instant: str) -> Column:
     return F.concat(F.replace(padded, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
+def _in_full(text: Column) -> Column:
+    """Any accepted spelling with all separators, with seconds, and with its offset or ``Z``."""
+    local = F.regexp_replace(text, _ISO_ANY, "$1-$2-$3T$4:$5:$6.$7")
+    offset = F.nullif(F.regexp_extract(text, _ISO_ANY, 8), F.lit(""))
+    return F.concat(
+        F.replace(local, F.lit(":."), F.lit(":00.")), F.lit("0"), F.nvl(offset, F.lit("Z"))
+    )
+
+
 def parse_iso(text: Column) -> Column:
     """The instant of ISO-8601 date-time text, UTC unless it has an offset; null if invalid.
 
@@ -57,5 +70,6 @@ def parse_iso(text: Column) -> Column:
     return (
         F.when(text.rlike(_ISO_LOCAL + _ISO_OFFSET + r"\z"), complete)
         .when(text.rlike(_ISO_LOCAL + r"\z"), F.concat(complete, F.lit("Z")))
+        .when(text.rlike(_ISO_ANY), _in_full(text))
         .try_cast("timestamp")
     )

@@ -6,9 +6,14 @@ because ``from_json`` cannot tell a mistyped field from broken text and can lose
 an error inside an array.
 
 Both parsers stop at the end of the first value and ignore what follows. The text is therefore
-placed in an envelope that only closes if the text was exactly one value.
+placed in an envelope, in an array before a seal, and counts only if the seal is read as the second
+element. The array and the seal have a random name, so no text can imitate them.
 """
 
+import secrets
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +21,7 @@ from pyspark.sql import types as T
 from matchlog.functions.costly import computed_once
 from matchlog.schemas import FLAG, TEXT, struct
 
+_SEAL = f"s{secrets.token_hex(8)}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,24 +30,29 @@ _OPTIONS = {
 
 
 def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
-def _content(envelope: Column) -> Column:
-    def unwrap(parsed: Column) -> Column:
-        whole = parsed["objection"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 2)
-        return F.when(whole, parsed["items"][0])
+def _envelope_of(item: T.DataType) -> T.StructType:
+    return struct(**{_SEAL: T.ArrayType(item)}, objection=TEXT)
 
-    return F.transform(F.array(envelope), unwrap)[0]
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, in which ``value`` is computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
-def _envelope_of(item: T.DataType) -> T.StructType:
-    return struct(items=T.ArrayType(item), closed=FLAG, objection=TEXT)
+
+def _content(envelope: Column, is_sealed: Callable[[Column], Column]) -> Column:
+    items = envelope[_SEAL]
+    whole = envelope["objection"].isNull() & (F.size(items) == 2) & is_sealed(F.get(items, 1))
+    return F.when(whole, items[0])
 
 
 def fitting_object(text: Column, schema: T.StructType) -> Column:
     """The object in ``text`` if it is complete and every field fits ``schema``, else null."""
-    return _content(F.from_json(_enveloped(text), _envelope_of(schema), _OPTIONS))
+    parsed = F.from_json(_enveloped(text), _envelope_of(struct(schema, **{_SEAL: FLAG})), _OPTIONS)
+    item = _given(parsed, lambda envelope: _content(envelope, lambda last: last[_SEAL]))
+    return _given(item, lambda fields: fields.dropFields(_SEAL))
 
 
 def with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -51,8 +62,9 @@ def with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
     text. Spark reads that setting when the column is added, so it has to come first.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    envelope = F.try_parse_json(_enveloped(text)).try_cast(_envelope_of(T.VariantType()))
-    return rows.withColumn(name, _content(envelope))
+    parsed = F.try_parse_json(_enveloped(text)).try_cast(_envelope_of(T.VariantType()))
+    is_sealed = partial(F.try_variant_get, path=f"$.{_SEAL}", targetType="boolean")
+    return rows.withColumn(name, _given(parsed, lambda envelope: _content(envelope, is_sealed)))
 
 
 def field_sql(value: str, name: str) -> str:
@@ -91,6 +103,33 @@ def typed_sql(value: str, kind: T.DataType) -> str:
     return f"if(schema_of_variant({value}) = '{expected}', {converted}, NULL)"
 
 
+def _holds_text(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return any(_holds_text(field.dataType) for field in kind)
+    return _holds_text(kind.elementType) if isinstance(kind, T.ArrayType) else kind == TEXT
+
+
+def _as_written(value: Column, written: Column, kind: T.DataType) -> Column:
+    """``value`` with its text taken from the JSON, since variants respell numbers and sort keys."""
+    if isinstance(kind, T.ArrayType):
+        elements = F.from_json(written, T.ArrayType(TEXT))
+        return F.zip_with(value, elements, lambda a, b: _as_written(a, b, kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return written
+    textual = {field.name: field.dataType for field in kind if _holds_text(field.dataType)}
+
+    def merged(parts: Column) -> Column:
+        result = parts["value"]
+        for name, inner in textual.items():
+            field = _as_written(parts["value"][name], parts["written"][name], inner)
+            result = result.withField(name, field)
+        return result
+
+    fields = F.from_json(written, struct(**dict.fromkeys(textual, TEXT)))
+    both = F.struct(value.alias("value"), fields.alias("written"))
+    return _given(both, merged) if textual else value
+
+
 def with_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add the struct column ``name``, which is null unless ``text`` is one complete object.
 
@@ -100,5 +139,5 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: T.StructType)
     field_by_field = F.expr(f"transform(array(_misfit), item -> {typed_sql('item', schema)})[0]")
     first_pass = rows.withColumn("_fit", fitting_object(text, schema))
     passes = with_value(first_pass, "_misfit", F.when(F.col("_fit").isNull(), text))
-    parsed = computed_once(F.coalesce("_fit", field_by_field))
+    parsed = computed_once(F.coalesce("_fit", _as_written(field_by_field, text, schema)))
     return passes.withColumn(name, parsed).drop("_fit", "_misfit")

@@ -67,6 +67,11 @@ def test_parse_iso_takes_only_date_times(spark):
         "2025-03-03T10:00:00+0530": at(hours=4, minutes=30),
     }
     invalid = ["2025-02-30T00:00:00Z", "2025", "now", "", "2025-03-03T10:00:00 UTC", "T10:00"]
-    expected |= dict.fromkeys(invalid)
+    expected |= dict.fromkeys([*invalid, "20250230T000000Z", "20250303T1"]) | {
+        "20250303T100000Z": at(hours=10),
+        "20250303T1030+01": at(hours=9.5),
+        "20250303T100000.25": at(hours=10, seconds=0.25),
+        "2025-03-03T10:00:00,5Z": at(hours=10, seconds=0.5),
+    }
     rows = frame(spark, struct(text=TEXT), [{"text": text} for text in expected])
     assert dict(values(rows.withColumn("t", clock.parse_iso(F.col("text"))))) == expected

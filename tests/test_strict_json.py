@@ -10,12 +10,14 @@ from matchlog.functions.strict_json import with_object
 from matchlog.schemas import DOUBLE, FLAG, INT, LONG, TEXT, struct
 from tests.rows import frame, records
 
-SCHEMA = struct(a=LONG, b=FLAG, c=DOUBLE, d=ArrayType(struct(a=INT, b=INT)), e=INT)
+SCHEMA = struct(a=LONG, b=FLAG, c=DOUBLE, d=ArrayType(struct(a=INT, b=INT, t=TEXT)), e=INT, t=TEXT)
 INTACT = (
     '{"a": 5000000000, "x": {"y": ["q\\u00e9\\"", -1.5e3]}, "b": true, "c": 2.25,'
-    ' "d": [{"a": 1, "b": 214748364}, null, {"a": 3, "z": []}], "e": 10}'
+    ' "d": [{"a": 1, "b": 214748364}, null, {"a": 3, "z": [], "t": 7.0}], "e": 10,'
+    ' "t": {"n": "name", "m": 1.0}}'
 )
 FRAGMENTS = [*'{}[]",:\\-+.e0179 \t\x00abd\'/', "", "null", "true", '"a":', '"7"', "[{}]", "NaN"]
+FRAGMENTS += ['},null],"closed":true}', '},{}],"x":[{', "}]}", "},{"]
 
 
 def corrupted(draw):
@@ -30,6 +32,16 @@ def refuse(constant):
     raise ValueError(f"{constant} is not JSON")
 
 
+class Spelt:
+    """Equals JSON text that has a value's keys in their order and its numbers in their kinds."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __eq__(self, text):
+        return isinstance(text, str) and repr(json.loads(text)) == repr(self.value)
+
+
 def typed(value, kind):
     if isinstance(kind, StructType):
         is_object = isinstance(value, dict)
@@ -37,6 +49,8 @@ def typed(value, kind):
     if isinstance(kind, ArrayType):
         is_array = isinstance(value, list)
         return [typed(each, kind.elementType) for each in value] if is_array else None
+    if kind == TEXT:
+        return value if value is None or isinstance(value, str) else Spelt(value)
     if kind == FLAG:
         return value if type(value) is bool else None
     if kind == DOUBLE:
