@@ -102,7 +102,7 @@ def hero_run_stats(events: DataFrame, order: Sequence[str] = ("event_id",)) -> D
     ranking = Window.partitionBy("run_id").orderBy(F.desc("games"), "first_seen")
     whole_run = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unrounded = {"win_rate": F.expr("wins / games * 100")} | {
-        f"avg_{x}": F.expr(f"coalesce(sum_{x}, 0) / (games * {_units(x)})") for x in RUN_FIGURES
+        f"avg_{x}": F.expr(f"coalesce(sum_{x}, 0) / {_units(x)} / games") for x in RUN_FIGURES
     }
     in_run = {"place": F.row_number().over(ranking), "timestamp": F.max("last_at").over(whole_run)}
     return (

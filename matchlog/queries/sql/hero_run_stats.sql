@@ -6,7 +6,7 @@ SELECT run_id,
        printf('%.2f', coalesce(sum(kills), 0) / total_picks)::DOUBLE AS avg_kills,
        printf('%.2f', coalesce(sum(deaths), 0) / total_picks)::DOUBLE AS avg_deaths,
        printf('%.2f', coalesce(sum(assists), 0) / total_picks)::DOUBLE AS avg_assists,
-       printf('%.2f', sum(if(isfinite(kda), round(100 * kda), 0)) / (100 * total_picks))::DOUBLE
+       printf('%.2f', sum(if(isfinite(kda), round(100 * kda), 0)) / 100 / total_picks)::DOUBLE
          AS avg_kda,
        printf('%.2f', coalesce(sum(gpm), 0) / total_picks)::DOUBLE AS avg_gpm,
        printf('%.2f', coalesce(sum(xpm), 0) / total_picks)::DOUBLE AS avg_xpm,

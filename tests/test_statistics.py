@@ -135,3 +135,9 @@ def test_one_filter_applies_to_every_panel(events):
         ("team_result", "Dire", "WIN", 1),
     ]
     assert dashboard.dashboard(events, end=at()).isEmpty()
+
+
+def test_a_run_sums_its_ratios_before_it_divides(spark):
+    # 10.11 / 6 is just below 1.685 in doubles, while 1011 / 600 is just above.
+    events = history(spark, {"kda": 10.11}, *[{"kda": 0.0}] * 5)
+    assert values(stats.hero_run_stats(events), "avg_kda") == [(1.68,)]
