@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from matchlog.functions.clock import SECONDS_PER_DAY, utc_date
 from matchlog.functions.game import DIRE, RADIANT, assign_team, has_hero, is_decided, is_win
 from matchlog.operators.quantiles import by_metric
+from matchlog.operators.rosters import is_gathered, with_match_totals
+from matchlog.operators.skew import KeySizes
 from matchlog.operators.stats import summarize_matches
+from matchlog.operators.timeline import Timeline
 from matchlog.schemas import EVENT_KEY
 
 # Start times outside this range of epoch seconds are placeholders or errors.
@@ -27,6 +30,7 @@ PERFORMANCE_FIGURES = (
 )
 
 _HOUR = 3600
+_SHARED_FIGURES = ("kills", "hero_damage", "gpm")
 
 
 def match_team_summary(events: DataFrame) -> DataFrame:
@@ -47,22 +51,31 @@ def match_team_summary(events: DataFrame) -> DataFrame:
 def player_match_contribution(events: DataFrame) -> DataFrame:
     """Each current event's share of its side's kills, damage and gold, and its rank in the side."""
     involvement = F.zeroifnull("kills").cast("long") + F.zeroifnull("assists")
-    ranking = Window.partitionBy("match_id", "side").orderBy(
-        F.desc("involvement"), "deaths", "player_slot"
+    standing = F.struct(-involvement, F.zeroifnull("deaths"), "player_slot")
+    sided = events.select(
+        *EVENT_KEY,
+        "account_id",
+        *_SHARED_FIGURES,
+        assign_team().alias("side"),
+        involvement.alias("involvement"),
+        standing.alias("standing"),
+    )
+    totals = {f"side_{figure}": F.sum(figure) for figure in _SHARED_FIGURES}
+    sizes = KeySizes(0, 0) if is_gathered(events) else None
+    ranking = Timeline.of(
+        with_match_totals(sided, ["side"], **totals), ["match_id", "side"], ["standing"], sizes
     )
-    side = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def share(part: str, whole: str) -> Column:
-        return F.try_divide(F.zeroifnull(part), F.sum(whole).over(side))
+        return F.try_divide(F.zeroifnull(part), f"side_{whole}")
 
-    sided = events.withColumns({"side": assign_team(), "involvement": involvement})
-    return sided.fillna(0, ["deaths"]).select(
+    return ranking.sum_before(ahead=F.lit(1)).rows.select(
         *EVENT_KEY,
         "account_id",
         share("involvement", "kills").alias("kill_participation"),
         share("hero_damage", "hero_damage").alias("damage_share"),
         share("gpm", "gpm").alias("gold_share"),
-        F.row_number().over(ranking).alias("side_rank"),
+        F.expr("int(ahead + 1)").alias("side_rank"),
     )
 
 

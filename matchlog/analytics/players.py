@@ -7,6 +7,7 @@ from matchlog.functions.clock import utc_week
 from matchlog.functions.game import count_wins, has_hero, is_radiant, is_win
 from matchlog.operators.encounters import repeated_encounters
 from matchlog.operators.latest import not_null, top_per_key
+from matchlog.operators.rosters import with_match_totals
 from matchlog.sources.scratch import materialize
 
 
@@ -62,8 +63,10 @@ def frequent_teammates(events: DataFrame, n: int = 5, min_together: int = 2) ->
 
     An account that holds several slots of a match plays it on the side of the lowest.
     """
-    side = Window.partitionBy("match_id", "radiant")
-    sided = events.withColumn("radiant", is_radiant()).withColumn("won", F.max(is_win()).over(side))
+    sided = events.select(
+        "match_id", "player_slot", "account_id", "result", is_radiant().alias("radiant")
+    )
+    sided = with_match_totals(sided, ["radiant"], won=F.max(is_win()))
     members = (
         not_null(sided, "account_id")
         .groupBy("match_id", "account_id")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions import game
 from matchlog.operators.latest import current_events, drop_copies, latest, not_null
+from matchlog.operators.rosters import is_gathered
 from matchlog.operators.timeline import Timeline
 from matchlog.schemas import DOUBLE, EVENT, EVENT_KEY, FLAG, INSTANT, INT, LOG_ORDER, LONG, TEXT
 from matchlog.sources.event_log import decode_events
@@ -57,14 +58,21 @@ def match_integrity_audit(events: DataFrame) -> DataFrame:
 
     A match is ``sound`` if it has ten players, one header and none of these faults.
     """
+
+    def different(value: Column | str) -> Column:
+        # A set per match needs no further shuffle, but would hold a hot match in one row.
+        return F.size(
+            F.collect_set(value)
+        ).cast("long") if is_gathered(events) else F.count_distinct(value)
+
     header = F.struct("duration", "game_mode", "radiant_score", "dire_score", "radiant_win")
     kda_fits = F.expr(f"deaths IS NOT NULL AND abs(kda - {game.kda_sql()}) <= {KDA_TOLERANCE}D")
     counts = {
         "players": F.count("*"),
         "bad_slots": F.count_if(~F.col("player_slot").isin(*game.SLOTS)),
         "unpicked": F.count_if(~game.has_hero()),
-        "repeated_accounts": F.count("account_id") - F.size(F.collect_set("account_id")),
-        "header_versions": F.size(F.collect_set(header)).cast("long"),
+        "repeated_accounts": F.count("account_id") - different("account_id"),
+        "header_versions": different(header),
         "wrong_team": F.count_if(~game.assign_team().eqNullSafe(F.col("team"))),
         "wrong_result": F.count_if(~game.match_result().eqNullSafe(F.col("result"))),
         "wrong_kda": F.count_if(~kda_fits.eqNullSafe(True)),

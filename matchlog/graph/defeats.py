@@ -7,7 +7,9 @@ accounts under one match id, so the defeats of a crowded match are left implicit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlog.functions.game import LOSS, WIN
+from matchlog.functions.game import LOSS, WIN, is_win
+from matchlog.operators.rosters import with_match_totals
+from matchlog.operators.skew import paired_in_blocks, salted_join
 from matchlog.sources.scratch import materialize
 
 
@@ -49,18 +51,16 @@ def account_records(edges: DataFrame) -> DataFrame:
 class Crowds:
     """The defeats in crowded matches, worked with exactly but without listing them."""
 
-    def __init__(self, outcomes: DataFrame):
-        sides = outcomes.selectExpr(
-            "match_id",
-            "stack(2, true, winners, size(losers), false, losers, size(winners))"
-            " AS (won, accounts, facing)",
-        )
-        members = sides.selectExpr("match_id", "won", "facing", "explode(accounts) AS account_id")
+    def __init__(self, games: DataFrame):
+        """``games`` has the crowded matches' ``match_id``, ``account_id`` and ``result``."""
+        members = games.select("match_id", "account_id", is_win().alias("won")).distinct()
         # An account can be among both the winners and the losers, but does not defeat itself.
         both = F.count("*").over(Window.partitionBy("match_id", "account_id")) - 1
-        self._members = materialize(
-            members.withColumns({"both": both, "facing": F.col("facing") - both}), "crowds"
+        sized = with_match_totals(
+            members.withColumn("both", both), roster=F.count("*"), winners=F.count_if("won")
         )
+        facing = F.expr("if(won, roster - winners, winners) - `both`")
+        self._members = materialize(sized.withColumn("facing", facing).drop("winners"), "crowds")
 
     def inflows(self, shares: DataFrame) -> DataFrame:
         """What each winner receives when every account gives ``per_weight`` for each defeat."""
@@ -87,23 +87,39 @@ class Crowds:
     def _opponents(self, edges: DataFrame) -> DataFrame:
         """Counts that add up to each account's different opponents in its wins and in its losses.
 
-        Those of its largest crowd are known by number. The others are listed, unless they are in
-        that crowd too.
+        Accounts that won, or lost, in the very same crowds form a group, and groups meet as wholes.
+        A listed opponent counts unless a crowd has set the two against each other already.
         """
-        role = ["account_id", "won"]
-        by_size = Window.partitionBy(*role).orderBy(F.desc("facing"), "match_id")
-        ranked = self._members.where("facing > 0").withColumn("rank", F.row_number().over(by_size))
-        largest, smaller = ranked.where("rank = 1"), ranked.where("rank > 1")
-        faced = self._members.selectExpr("match_id", "NOT won AS won", "account_id AS opponent")
-        listed = edges.selectExpr(
-            "stack(2, target, true, source, source, false, target) AS (account_id, won, opponent)"
+        roles = self._members.groupBy("account_id", "won").agg(
+            F.sort_array(F.collect_list(F.struct("match_id", "roster"))).alias("crowds")
+        )
+        roles = materialize(roles, "crowd-roles")
+        groups = roles.groupBy("won", "crowds").agg(F.count("*").alias("accounts"))
+        winners, losers = (
+            groups.where(F.col("won") == won).select(F.inline("crowds"), F.struct("*").alias(name))
+            for won, name in ((True, "winners"), (False, "losers"))
         )
-        elsewhere = (
-            listed.unionByName(smaller.join(faced, ["match_id", "won"]).select(*listed.columns))
-            .where("account_id != opponent")
+        faced = (
+            paired_in_blocks(winners, losers, "match_id", "roster")
+            .selectExpr("stack(2, winners, losers, losers, winners) AS (own, other)")
             .distinct()
-            .join(largest, role, "left")
-            .join(faced, ["match_id", "won", "opponent"], "anti")
+            .groupBy("own.won", "own.crowds")
+            .agg(F.sum("other.accounts").alias("opponents"))
+        )
+        in_crowds = salted_join(roles, faced, ["won", "crowds"]).drop("crowds")
+
+        won_in = roles.where("won").selectExpr("account_id AS target", "crowds AS won_in")
+        lost_in = roles.where("NOT won").selectExpr("account_id AS source", "crowds AS lost_in")
+        themselves = won_in.selectExpr("target AS source", "target")
+        counted = "int(arrays_overlap(won_in, lost_in) IS TRUE)"
+        corrections = (
+            edges.drop("weight")
+            .unionByName(themselves)
+            .join(won_in, "target", "left")
+            .join(lost_in, "source", "left")
+            .selectExpr(
+                "stack(2, target, true, source, false) AS (account_id, won)",
+                f"int(source != target) - {counted} AS opponents",
+            )
         )
-        counted = elsewhere.select(*role, F.lit(1).alias("opponents"))
-        return counted.union(largest.select(*role, "facing"))
+        return in_crowds.unionByName(corrections)

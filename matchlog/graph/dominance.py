@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlog.functions.game import LOSS, WIN
 from matchlog.graph.defeats import Crowds, account_records, defeat_edges, match_outcomes
 from matchlog.graph.network import message_passing
 from matchlog.graph.pagerank import pagerank
 from matchlog.operators.encounters import CROWD
-from matchlog.sources.scratch import materialize
+from matchlog.operators.latest import not_null
+from matchlog.operators.rosters import with_match_totals
+from matchlog.sources.scratch import materialize, materialize_measured
 
 
 def player_dominance_rank(
@@ -18,10 +21,13 @@ def player_dominance_rank(
     ``beaten`` and ``beaten_by`` count different opponents, and scores average 1. Matches with more
     than ``crowd`` accounts count in full, but are not paired up.
     """
-    outcomes = materialize(match_outcomes(events, "account_id"), "outcomes")
-    is_crowded = F.size("losers") + F.size("winners") > crowd
-    edges = materialize(defeat_edges(outcomes.where(~is_crowded)), "defeats")
-    crowds = None if outcomes.where(is_crowded).isEmpty() else Crowds(outcomes.where(is_crowded))
+    games = not_null(events, "account_id").where(F.col("result").isin(WIN, LOSS))
+    games = with_match_totals(games.select("match_id", "account_id", "result"), roster=F.count("*"))
+    is_crowded = F.col("roster") > crowd
+    games, measured = materialize_measured(games, "games", crowded=F.count_if(is_crowded))
+    outcomes = match_outcomes(games.where(~is_crowded), "account_id")
+    edges = materialize(defeat_edges(outcomes), "defeats")
+    crowds = Crowds(games.where(is_crowded)) if measured["crowded"] else None
     records = crowds.account_records(edges) if crowds else account_records(edges)
     records = materialize(records, "records")
 

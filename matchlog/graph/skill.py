@@ -1,11 +1,12 @@
 """Elo ratings of accounts from their teams' results, updated once a week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.clock import utc_week
 from matchlog.functions.game import is_radiant
 from matchlog.operators.latest import not_null
+from matchlog.operators.rosters import with_match_totals
 from matchlog.sources.scratch import materialize, scratch_path
 from matchlog.sources.tables import Layout, Table
 
@@ -16,6 +17,7 @@ RATING_SCALE = 400
 # A week with more games than this moves a rating only as far as this many would.
 FULL_WEIGHT_GAMES = 10
 
+_HEADER = ("event_id", "timestamp", "radiant_win")
 _RATINGS = "account_id BIGINT, games BIGINT, wins BIGINT, rating DOUBLE"
 
 
@@ -25,13 +27,13 @@ def _rated_games(events: DataFrame) -> DataFrame:
     ``pull`` is the row's weight in Radiant's mean rating minus Dire's. Hidden players count only
     through it, since they always stand at the starting rating.
     """
-    match, radiant = Window.partitionBy("match_id"), F.col("radiant")
-    header = {
-        "last": F.max(F.struct("event_id", "timestamp", "radiant_win")).over(match),
-        "radiants": F.count_if(radiant).over(match),
-        "dires": F.count_if(~radiant).over(match),
-    }
-    rows = events.withColumn("radiant", is_radiant()).withColumns(header)
+    sided = events.select("match_id", "account_id", *_HEADER, is_radiant().alias("radiant"))
+    rows = with_match_totals(
+        sided,
+        last=F.max(F.struct(*_HEADER)),
+        radiants=F.count_if("radiant"),
+        dires=F.count_if(~F.col("radiant")),
+    )
     rated = not_null(rows, "account_id", "last.timestamp", "last.radiant_win")
     return rated.where("radiants > 0 AND dires > 0").select(
         F.unix_date(utc_week("last.timestamp")).alias("week"),
@@ -44,9 +46,9 @@ def _rated_games(events: DataFrame) -> DataFrame:
 
 def _after_week(ratings: DataFrame, games: DataFrame) -> DataFrame:
     above_start = F.zeroifnull(F.col("rating") - START_RATING)
-    radiant_lead = F.sum(F.col("pull") * above_start).over(Window.partitionBy("match_id"))
-    expected = 1 / (1 + F.pow(10.0, -F.signum("pull") * radiant_lead / RATING_SCALE))
-    results = games.join(ratings.select("account_id", "rating"), "account_id", "left").select(
+    rated = games.join(ratings.select("account_id", "rating"), "account_id", "left")
+    expected = 1 / (1 + F.pow(10.0, -F.signum("pull") * F.col("radiant_lead") / RATING_SCALE))
+    results = with_match_totals(rated, radiant_lead=F.sum(F.col("pull") * above_start)).select(
         "account_id",
         F.lit(1).alias("games"),
         F.col("won").alias("wins"),

@@ -3,12 +3,15 @@
 A match has ten players and so at most 45 pairs. Bad data can put any number of accounts under
 one match id, though, and pairing them all would take quadratic time for pairs that nearly all
 meet only once. Such crowded matches are searched just for pairs known from elsewhere, which
-loses none that meet repeatedly.
+loses none that meet repeatedly. Where a crowd itself repeats, its pairs are wanted, and are
+listed in blocks of bounded size.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlog.operators.rosters import with_match_totals
+from matchlog.operators.skew import paired_in_blocks
 from matchlog.sources.scratch import materialize_measured
 
 CROWD = 32
@@ -16,12 +19,7 @@ CROWD = 32
 
 def _sides(members: DataFrame, name: str) -> DataFrame:
     fields = [column for column in members.columns if column not in ("match_id", "roster")]
-    return members.select("match_id", F.struct(*fields).alias(name))
-
-
-def _pairs(members: DataFrame) -> DataFrame:
-    paired = _sides(members, "a").join(_sides(members, "b"), "match_id")
-    return paired.where("a.account_id < b.account_id")
+    return members.select("match_id", "roster", F.struct(*fields).alias(name))
 
 
 def repeated_encounters(members: DataFrame, min_matches: int, crowd: int = CROWD) -> DataFrame:
@@ -35,11 +33,15 @@ def repeated_encounters(members: DataFrame, min_matches: int, crowd: int = CROWD
         ``match_id`` and the two members as structs ``a`` and ``b``, the lower account first.
         Meetings of accounts that share fewer matches may or may not be included.
     """
-    sized = members.withColumn("roster", F.count("*").over(Window.partitionBy("match_id")))
     sized, measured = materialize_measured(
-        sized, "members", crowded=F.count_if(F.col("roster") > crowd)
+        with_match_totals(members, roster=F.count("*")),
+        "members",
+        crowded=F.count_if(F.col("roster") > crowd),
     )
-    regular = _pairs(sized.where(F.col("roster") <= crowd))
+    usual, ascending = sized.where(F.col("roster") <= crowd), "a.account_id < b.account_id"
+    regular = _sides(usual, "a").join(
+        _sides(usual, "b"), "match_id"
+    ).where(ascending).drop("roster")
     if not measured["crowded"]:
         return regular
 
@@ -49,7 +51,8 @@ def repeated_encounters(members: DataFrame, min_matches: int, crowd: int = CROWD
     largest_first = Window.partitionBy("account_id").orderBy(F.desc("roster"), "match_id")
     ranked = crowded.withColumn("rank", F.row_number().over(largest_first))
     smaller = ranked.where(F.col("rank") >= min_matches).drop("rank")
-    known = regular.unionByName(_pairs(smaller))
+    repeating = paired_in_blocks(_sides(smaller, "a"), _sides(smaller, "b"), "match_id", "roster")
+    known = regular.unionByName(repeating.where(ascending))
     candidates = known.selectExpr("a.account_id AS low", "b.account_id AS high").distinct()
     lows = _sides(crowded, "a").withColumn("low", F.col("a.account_id"))
     highs = _sides(crowded, "b").withColumn("high", F.col("b.account_id"))

@@ -1,19 +1,45 @@
-"""Current events gathered by match, for work that looks at whole matches."""
+"""Work that looks at whole matches, even if bad data puts much of the table under one match id."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 
 from matchlog.operators.latest import current_events
-from matchlog.operators.skew import even_share, key_sizes
+from matchlog.operators.skew import hot_key_limit, key_sizes, salted_join
+from matchlog.sources.scratch import materialize
+
+# Marks the ``match_id`` column of rows whose matches were measured to fit one task each.
+_GATHERED = "gathered"
 
 
 def current_rosters(history: DataFrame) -> DataFrame:
-    """The same rows as ``current_events``, partitioned by match.
+    """The same rows as ``current_events``, gathered by match unless one is hot.
 
-    Usually one shuffle both gathers a match and brings the versions of its events together. That
-    would send every replay of a hot match to one task, so if a scan of the match ids finds one,
-    replays are dropped first, in a shuffle of their own.
+    Usually one shuffle both gathers a match and brings the versions of its events together. If a
+    scan of the match ids finds a hot one, its rows stay spread by slot instead.
     """
     total, largest = key_sizes(history, ["match_id"])
-    if largest > even_share(history.sparkSession, total):
-        return current_events(history).repartition("match_id")
-    return current_events(history.repartition("match_id"))
+    if largest > hot_key_limit(history.sparkSession, total):
+        return current_events(history)
+    return current_events(history.repartition("match_id")).withMetadata(
+        "match_id", {_GATHERED: True}
+    )
+
+
+def is_gathered(rows: DataFrame) -> bool:
+    """Whether the rows come from ``current_rosters``, and it found no hot match."""
+    return _GATHERED in rows.schema["match_id"].metadata
+
+
+def with_match_totals(rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's match, or over its part that shares the non-null ``by``.
+
+    Gathered matches use a window. Others are aggregated in parts and joined back with salt.
+    """
+    keys = ["match_id", *by]
+    if is_gathered(rows):
+        match = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(match) for name, total in aggregates.items()})
+    rows = materialize(rows, "rosters")
+    totals = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in aggregates.items()])
+    return salted_join(rows, totals, keys)

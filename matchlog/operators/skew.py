@@ -14,6 +14,8 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 # No table is thought of as more pieces than this, which bounds the number of hot keys.
 MAX_PIECES = 1 << 14
 
+_BLOCK_ROWS = 128
+
 
 class KeySizes(NamedTuple):
     """The number of rows, and the number held by the largest key."""
@@ -48,3 +50,30 @@ def hot_key_limit(spark: SparkSession, total: int) -> int:
     """The number of rows, out of ``total``, above which splitting a key is worth its cost."""
     least = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     return max(least, even_share(spark, total), 1)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join stored rows to the rows of ``table`` for their keys, however many of them share a key.
+
+    A key is looked up once for each salt that it occurs with, so rare keys are not copied.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_PIECES)))
+    answers = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(answers, [*keys, "_salt"]).drop("_salt")
+
+
+def paired_in_blocks(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
+    """Join two tables on a key that many rows of both may share, one square block per task.
+
+    Both have the column ``size``, which bounds the rows of their key on either side.
+    """
+    blocks = F.ceil(F.col(size) / _BLOCK_ROWS)
+    grid, tasks = [key, "_row", "_column"], shuffle_partitions(left.sparkSession)
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks))
+        copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), blocks - 1)))
+        return copied.drop(size).repartition(tasks, *grid)
+
+    paired = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), grid)
+    return paired.drop("_row", "_column")

@@ -7,11 +7,18 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from matchlog.graph.defeats import Crowds, account_records, defeat_edges, match_outcomes
 from matchlog.operators.batches import batches_in_order
 from matchlog.operators.encounters import repeated_encounters
+from matchlog.operators.rosters import is_gathered
+from matchlog.operators.skew import HOT_KEY_SETTING, paired_in_blocks
 from matchlog.operators.timeline import Timeline
+from matchlog.queries import all_queries
 from matchlog.schemas import INSTANT, LONG, struct
+from matchlog.sources.landing import Landing
+from tests.compare import assert_as_defined
 from tests.rows import at, frame, values
+from tests.unruly import write_tables
 
 
 def test_a_sliced_timeline_equals_a_plain_scan(spark, hot_keys):
@@ -69,3 +76,52 @@ def test_batches_hold_every_row_once_and_in_order(spark, days):
     rows = frame(spark, struct(time=INSTANT), [{"time": at(days=day)} for day in days])
     batches = batches_in_order(rows, "time")
     assert [row for batch in batches for row in values(batch)] == values(rows)
+
+
+def test_the_pairs_of_one_crowd_are_listed_by_many_tasks(spark):
+    crowd = spark.range(600).selectExpr("1 AS match_id", "600 AS roster", "id")
+    pairs = paired_in_blocks(crowd, crowd.withColumnRenamed("id", "other"), "match_id", "roster")
+    by_task = [count for _, count in values(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == pairs.distinct().count() == 600**2 and max(by_task) < sum(by_task) / 3
+
+
+@pytest.fixture(scope="module")
+def crowded_tables(tmp_path_factory):
+    """One match with thousands of slots, and three crowded ones with nearly the same accounts."""
+    draw, rows = random.Random(1), []
+    rosters = [range(1000, 4000), range(200), range(200), range(5, 205)]
+    for match, roster in enumerate(rosters + [draw.sample(range(300), 10) for _ in range(30)]):
+        for slot, account in enumerate(draw.sample(roster, len(roster)), 128 - len(roster) // 2):
+            row = {"event_id": len(rows), "run_id": 1, "match_id": match, "player_slot": slot}
+            row |= {"account_id": account, "timestamp": at(days=match), "radiant_win": True}
+            rows.append(
+                row | {"result": "WIN" if slot < 128 else "LOSS", "kills": draw.randrange(9)}
+            )
+    folder = tmp_path_factory.mktemp("crowded")
+    write_tables(folder, {"player_events": rows})
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query", [
+        "frequent_teammates",
+        "teammate_components",
+        "player_match_contribution",
+        "match_integrity_audit",
+    ]
+)
+def test_huge_and_repeated_crowds_give_exact_results(spark, crowded_tables, query):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "500")
+    assert not is_gathered(Landing(session, crowded_tables).current_rosters())
+    assert_as_defined(all_queries()[query](session, crowded_tables), query, crowded_tables)
+
+
+def test_crowds_count_opponents_by_groups_as_listing_them_would(spark, crowded_tables):
+    games = Landing(spark, crowded_tables).current_events()
+    edges = defeat_edges(match_outcomes(games.where("match_id > 3"), "account_id"))
+    listed = account_records(
+        defeat_edges(match_outcomes(games.where("match_id > 0"), "account_id"))
+    )
+    crowds = Crowds(games.where("match_id BETWEEN 1 AND 3"))
+    assert values(crowds.account_records(edges)) == values(listed)
