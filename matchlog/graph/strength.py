@@ -3,85 +3,115 @@
 A hero of strength ``s`` beats one of strength ``t`` with probability ``s / (s + t)``. Every hero
 is also given one win and one loss against an opponent of strength 1, which fixes the scale and
 keeps an unbeaten hero finite.
+
+The log strengths are found by Newton's method with conjugate gradients. The pairs of heroes stay
+distributed, and each pass over them returns a few numbers per hero.
 """
 
+import logging
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
-from matchlog.functions.matrices import MAX_MATRIX_HEROES, symmetric_inverse
 from matchlog.graph.defeats import defeat_edges, match_outcomes
 from matchlog.sources.scratch import materialize
 
-_TOLERANCE = 1e-10
+logger = logging.getLogger(__name__)
+
+_TOLERANCE = 1e-7
 _MAX_NEWTON_STEPS = 200
+# Conjugate gradients stop once they have shrunk the squared residual by this factor.
+_INNER_TOLERANCE = 1e-6
+
+
+class _Likelihood:
+    """The slopes of the log-likelihood of stored ``pairs`` by the sorted heroes' log strengths."""
 
+    def __init__(self, pairs: DataFrame, heroes: np.ndarray):
+        self._pairs, self._heroes, self.passes = pairs, heroes, 0
+
+    def slopes(self, logs: np.ndarray, direction: np.ndarray) -> list[np.ndarray]:
+        """The gradient, the negative Hessian's diagonal, and its product with ``direction``."""
+        heroes, names = self._heroes, ["gradient", "diagonal", "product"]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(names), len(heroes)))
+            for batch in batches:
+                loser, winner = (heroes.searchsorted(batch[end]) for end in ("source", "target"))
+                upset = 1 / (1 + np.exp(logs[winner] - logs[loser]))
+                surprise = batch["weight"].to_numpy() * upset
+                coupling = surprise * (1 - upset)
+                pull = coupling * (direction[winner] - direction[loser])
+                for total, part, sign in zip(sums, (surprise, coupling, pull), (-1, 1, -1)):
+                    np.add.at(total, winner, part)
+                    np.add.at(total, loser, sign * part)
+            yield pa.record_batch([heroes, *sums], ["hero_id", *names])
+
+        schema = "hero_id INT, " + ", ".join(f"{name} DOUBLE" for name in names)
+        summed = self._pairs.mapInArrow(add_up, schema).groupBy("hero_id").sum(*names).toArrow()
+        gradient, diagonal, product = (
+            each.to_numpy() for each in summed.sort_by("hero_id").columns[1:]
+        )
+        self.passes += 1
+        against_one = 1 / (1 + np.exp(-logs))
+        anchor = 2 * against_one * (1 - against_one)
+        return [gradient + 1 - 2 * against_one, diagonal + anchor, product + anchor * direction]
 
-def _solve_matrix(wins: np.ndarray) -> np.ndarray:
-    """Newton's method on the log strengths, where ``wins[i, j]`` counts i's wins over j."""
-    games = wins + wins.T
-    log_strength = np.zeros(len(wins))
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive definite matrix with the given diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    while error > _INNER_TOLERANCE * first_error:
+        product = times(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return solution
+
+
+def _centred(logs: np.ndarray) -> np.ndarray:
+    """Shifted to the common scale, which only the games against strength 1 decide."""
+    low, high = -logs.max(initial=0), -logs.min(initial=0)
+    for _ in range(60):
+        shift = (low + high) / 2
+        low, high = (low, shift) if np.tanh((logs + shift) / 2).sum() > 0 else (shift, high)
+    return logs + shift
+
+
+def fit_strengths(pairs: DataFrame, heroes: np.ndarray) -> tuple[np.ndarray, int]:
+    """The strengths of the sorted heroes of stored ``defeat_edges``, and the passes they took."""
+    likelihood, logs = _Likelihood(pairs, heroes), np.zeros(len(heroes))
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(log_strength - log_strength[:, None]))
-        against_one = 1 / (1 + np.exp(-log_strength))
-        surprise = wins * chance.T
-        gradient = (surprise - surprise.T).sum(axis=1) + 1 - 2 * against_one
-        coupling = games * chance * chance.T
-        curvature = np.diag(coupling.sum(axis=1) + 2 * against_one * (1 - against_one)) - coupling
-        step = symmetric_inverse(curvature) @ gradient
+        gradient, diagonal, _ = likelihood.slopes(logs, logs)
+        step = _conjugate_gradients(lambda way: likelihood.slopes(logs, way)[2], gradient, diagonal)
         size = np.abs(step).max(initial=0)
-        log_strength += step / max(size, 1)
+        logs = _centred(logs + step / max(size / 2, 1))
         if size < _TOLERANCE:
-            break
-    return np.exp(log_strength)
-
-
-def _strengths_by_matrix(pairs: DataFrame) -> DataFrame:
-    counts = pairs.toArrow().to_pandas()
-    heroes = np.union1d(counts.source, counts.target)
-    wins = np.zeros((len(heroes), len(heroes)))
-    wins[heroes.searchsorted(counts.target), heroes.searchsorted(counts.source)] = counts.weight
-    solved = pa.table({"hero_id": heroes, "strength": _solve_matrix(wins)})
-    return pairs.sparkSession.createDataFrame(solved)
-
-
-def _strengths_by_iteration(sides: DataFrame) -> DataFrame:
-    """The same fixed point by repeated joins (Newman, 2023), for any number of heroes."""
-    strengths = sides.select("hero_id").distinct().withColumn("strength", F.lit(1.0))
-    earned = "1 / (strength + 1) + sum(wins * rival / (strength + rival))"
-    conceded = "1 / (strength + 1) + sum(losses / (strength + rival))"
-    change = 1.0
-    while change > _TOLERANCE:
-        rivals = strengths.selectExpr("hero_id AS rival_id", "strength AS rival")
-        # Going half the way, on a log scale, keeps two heroes from overshooting each other.
-        updated = (
-            sides.join(rivals, "rival_id")
-            .join(strengths, "hero_id")
-            .groupBy("hero_id", "strength")
-            .agg(F.expr(f"sqrt(strength * ({earned}) / ({conceded}))").alias("updated"))
-            .selectExpr("hero_id", "updated AS strength", "abs(updated / strength - 1) AS change")
-        )
-        strengths = materialize(updated, "strengths", strengths)
-        change = strengths.agg(F.max("change")).first()[0]
-    return strengths.drop("change")
+            return np.exp(logs), likelihood.passes
+    raise ArithmeticError(f"the strengths did not settle in {_MAX_NEWTON_STEPS} steps")
 
 
-def hero_strength_ratings(events: DataFrame, max_matrix: int = MAX_MATRIX_HEROES) -> DataFrame:
-    """Each hero's head-to-head ``wins`` and ``losses`` in the current events, and its strength.
-
-    Up to ``max_matrix`` heroes, the table of pairs is small enough to be solved as one matrix.
-    """
+def hero_strength_ratings(events: DataFrame) -> DataFrame:
+    """Each hero's head-to-head ``wins`` and ``losses`` in the current events, and its strength."""
     outcomes = match_outcomes(events.where(has_hero()), "hero_id")
     pairs = materialize(defeat_edges(outcomes), "hero-pairs")
     sides = pairs.selectExpr(
-        "stack(2, target, source, weight, 0L, source, target, 0L, weight)"
-        " AS (hero_id, rival_id, wins, losses)"
+        "stack(2, target, weight, 0L, source, 0L, weight) AS (hero_id, wins, losses)"
     )
     records = sides.groupBy("hero_id").agg(
         F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
     )
-    fits = records.count() <= max_matrix
-    strengths = _strengths_by_matrix(pairs) if fits else _strengths_by_iteration(sides)
-    return records.join(strengths, "hero_id")
+    records = records.toArrow().sort_by("hero_id")
+    strengths, passes = fit_strengths(pairs, records["hero_id"].to_numpy())
+    logger.info("rated %d heroes in %d passes", len(records), passes)
+    return events.sparkSession.createDataFrame(
+        records.append_column("strength", pa.array(strengths))
+    )

@@ -4,14 +4,18 @@ from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from matchlog.graph import strength
 from matchlog.graph.dominance import player_dominance_rank
 from matchlog.graph.skill import player_skill_ratings
-from matchlog.graph.strength import hero_strength_ratings
+from matchlog.graph.strength import fit_strengths, hero_strength_ratings
 from matchlog.graph.teammates import teammate_communities, teammate_components
 from matchlog.schemas import LONG, struct
 from matchlog.sources.landing import Landing
+from matchlog.sources.scratch import materialize
 from tests.rows import frame, history, records, values
 
 
@@ -107,13 +111,27 @@ def test_hero_strengths_solve_the_model(spark, unruly_tables):
         assert expected == pytest.approx(row.wins + 1, rel=1e-10)
 
 
-def test_too_many_heroes_for_a_matrix_get_the_same_strengths(spark):
-    events = duels(spark, "hero_id", [(1, 2), (1, 2), (2, 1), (3, 4)])
-    by_matrix, by_joins = (
-        dict(values(hero_strength_ratings(events, max_matrix), "hero_id", "strength"))
-        for max_matrix in (4, 3)
+def test_over_a_thousand_heroes_are_rated_in_tens_of_passes(spark):
+    draw, heroes = np.random.default_rng(1), np.arange(1100, dtype=np.int32)
+    true, popularity = np.exp(draw.normal(0, 0.5, len(heroes))), 1 / (heroes + 5.0)
+    counts = draw.poisson(2e5 * np.outer(popularity, popularity) * true / np.add.outer(true, true))
+    np.fill_diagonal(counts, 0)
+    loser, winner = np.nonzero(counts)
+    pairs = pa.table(
+        {"source": heroes[loser], "target": heroes[winner], "weight": counts[counts > 0]}
     )
-    assert by_joins == pytest.approx(by_matrix, rel=1e-8)
+    found, passes = fit_strengths(materialize(spark.createDataFrame(pairs), "pairs"), heroes)
+    expected = 2 * found / (found + 1) + found * (
+        (counts + counts.T) / np.add.outer(found, found)
+    ).sum(0)
+    assert expected == pytest.approx(counts.sum(axis=0) + 1, rel=1e-9)
+    assert passes < 40
+
+
+def test_strengths_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(strength, "_MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        hero_strength_ratings(duels(spark, "hero_id", [(1, 2)] * 9))
 
 
 def test_skill_ratings_equal_a_week_by_week_replay(spark, unruly_tables):
