@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators.dashboard import dashboard
 from matchlog.operators.listings import BATCH_SIZE
-from matchlog.plans import batch, collector, incremental, layers, maintenance, warehouse
+from matchlog.plans import batch, collector, incremental, layers, maintenance, retention, warehouse
 from matchlog.plans.daily import DailyEvents
 from matchlog.plans.stores import Stores
 from matchlog.queries import all_queries
@@ -20,7 +20,8 @@ from matchlog.session import build_session
 from matchlog.sources.documents import read_raw_matches
 from matchlog.sources.event_log import KAFKA_SCHEME, KafkaTopic, read_event_log
 from matchlog.sources.landing import Landing
-from matchlog.sources.serving import table_counts
+from matchlog.sources.outputs import Sink
+from matchlog.sources.serving import publish_stats, table_counts
 from matchlog.sources.snapshots import read_snapshot_files
 from matchlog.sources.tables import KeyedTable
 from matchlog.streaming import dashboards, ingest, monitors, players
@@ -73,6 +74,21 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.standard_reports(spark, args.database)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Deliver the warehouse's hero or player statistics, one row per id, in any format."""
+    stats = spark.read.parquet(f"{Stores(args.root).warehouse}/{args.target}")
+    published, _ = publish_stats(
+        stats, Sink(args.to, args.format, dict(args.option), args.key_option)
+    )
+    return published
+
+
+def _retention(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that replaced versions and failed writes have left behind."""
+    folders = retention.superseded_folders(spark, args.root)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder STRING")
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the dashboard's panels from the keyed event table."""
     terms = defaultdict(list)
@@ -145,6 +161,10 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         if not args.heroes:
             raise ValueError(f"the {args.job} job needs --heroes")
         settings["heroes"] = Landing(spark, args.heroes).heroes()
+    if args.lateness:
+        if kind is not dashboards.LiveDashboard:
+            raise ValueError(f"the {args.job} job has no --lateness")
+        settings["lateness"] = args.lateness
     streams = [
         KafkaTopic.from_address(source).read(spark, streaming=True)
         if source.startswith(KAFKA_SCHEME)
@@ -152,7 +172,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         for source, schema in zip(args.input, kind.inputs, strict=True)
     ]
     job = kind(spark, args.root, **settings)
-    job.start(*streams, interval=args.interval).awaitTermination()
+    job.start(*streams, interval=args.interval, clear_every=args.clear_every).awaitTermination()
     return job.read()
 
 
@@ -174,14 +194,15 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-def _term(text: str) -> tuple[str, str]:
-    column, value = text.split("=", 1)
-    return column, value
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"choices": sorted(STREAM_JOBS)},
+    "target": {"choices": ["hero_stats", "player_performance"]},
     "--data": {"required": True, "help": "folder of landed tables"},
     "--root": {"required": True, "help": "folder under which the jobs keep their stores"},
     "--log": {"help": "log folder or kafka://SERVERS/TOPIC; by default the log under --root"},
@@ -192,12 +213,18 @@ _ARGUMENTS = {
     "--statement": {"help": "Spark SQL to run instead of the standard reports"},
     "--start": {"type": _instant, "help": "first instant included, ISO-8601"},
     "--end": {"type": _instant, "help": "first instant left out, ISO-8601"},
-    "--term": {"type": _term, "action": "append", "default": [], "metavar": "COLUMN=VALUE"},
+    "--term": {"type": _pair, "action": "append", "default": [], "metavar": "COLUMN=VALUE"},
     "--raw": {"help": "folder with one JSON file per match, read instead of landed documents"},
     "--snapshots": {"help": "folder of snapshot files; by default the one under --root"},
     "--input": {"nargs": "+", "required": True, "help": "folders or kafka:// addresses to read"},
     "--heroes": {"help": "folder with the landed hero lists, for jobs that read documents"},
     "--interval": {"help": "keep running, with micro-batches this far apart: '30 seconds'"},
+    "--lateness": {"help": "how far behind the live dashboard defers an event: '1 hour'"},
+    "--clear-every": {"type": int, "help": "micro-batches after which replaced versions go"},
+    "--to": {"help": "folder to replace; a connector's destination is named by its options"},
+    "--format": {"default": "parquet", "help": "any format or connector that Spark can write"},
+    "--option": {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "--key-option": {"default": "key", "help": "the connector's option for the key column"},
     "--save": {"help": "new Parquet folder for the result; by default its first rows are shown"},
 }
 
@@ -206,6 +233,8 @@ _COMMANDS = {
     "batch": (_batch, "--root", "--log", "--dedupe"),
     "layers": (_layers, "--data", "--root", "--database"),
     "sql": (_sql, "--root", "--database", "--statement"),
+    "publish": (_publish, "target", "--root", "--to", "--format", "--option", "--key-option"),
+    "retention": (_retention, "--root"),
     "dashboard": (_dashboard, "--root", "--start", "--end", "--term"),
     "counts": (_counts, "--root"),
     "restore": (_restore, "--root", "--snapshots"),
@@ -216,7 +245,9 @@ _COMMANDS = {
     "daily": (_daily, "--data", "--root"),
     "compact-log": (_compact_log, "--root", "--log"),
     "player-totals": (_player_totals, "--root", "--log"),
-    "stream": (_stream, "job", "--input", "--root", "--heroes", "--interval"),
+    "stream": (
+        _stream, "job", "--input", "--root", "--heroes", "--interval", "--lateness", "--clear-every"
+    ),
     "query": (_query, "name", "--data"),
 }
 

@@ -46,6 +46,15 @@ def keyed_events(history: DataFrame) -> DataFrame:
     return latest(history, EVENT_KEY, ["event_id"])
 
 
+def still_current(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """Those of some events from the history that no later version has replaced, each once.
+
+    The candidates can be filtered at the scan, and only three columns of the rest are read.
+    """
+    last_versions = history.groupBy(*EVENT_KEY).agg(F.max("event_id").alias("event_id"))
+    return drop_copies(candidates, "event_id").join(last_versions, "event_id", "semi")
+
+
 def current_events(history: DataFrame) -> DataFrame:
     """The last version of every event whose match and slot are known.
 

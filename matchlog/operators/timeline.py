@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.costly import computed_once
 from matchlog.operators.latest import not_null, top_per_key
-from matchlog.operators.skew import MAX_PIECES, KeySizes, hot_key_limit, key_sizes
+from matchlog.operators.skew import (
+    MAX_PIECES,
+    KeySizes,
+    hot_key_limit,
+    key_sizes,
+    shuffle_partitions,
+)
 from matchlog.sources.scratch import materialize, materialize_measured
 
 # A hot key's slices are this many times smaller than the limit, so that they spread evenly.
@@ -24,9 +30,29 @@ _SAMPLES_PER_SLICE = 8
 # Twice what a draw should yield at most. It bounds the cut points, which are broadcast.
 _MAX_SAMPLES = 2 * MAX_PIECES * _SLICES_PER_LIMIT * _SAMPLES_PER_SLICE
 
+_MAX_RANGES = 256
+
 _SLICE = "_slice"
 
 
+def running_totals(rows: DataFrame, order: str, **totals: str) -> DataFrame:
+    """Add the sums of integer columns up to and including each row of a stored table.
+
+    The unique integer ``order`` is cut into ranges that are summed side by side, each starting
+    from the total of those before it.
+    """
+    ranges = min(shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+    fractions = [(step + 1) / ranges for step in range(ranges)]
+    borders = rows.agg(F.percentile_approx(order, fractions)).first()[0] or [0]
+    sliced = rows.withColumn(_SLICE, F.size(F.filter(F.lit(borders), lambda at: at < F.col(order))))
+    sums = sliced.groupBy(_SLICE).agg(*[F.sum(part).alias(name) for name, part in totals.items()])
+    sums, within = sums.collect(), Window.partitionBy(_SLICE).orderBy(order)
+    for name, part in totals.items():
+        before = [sum(row[name] for row in sums if row[_SLICE] < at) for at in range(ranges + 1)]
+        sliced = sliced.withColumn(name, F.get(F.lit(before), _SLICE) + F.sum(part).over(within))
+    return sliced.drop(_SLICE)
+
+
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
 ) -> DataFrame:

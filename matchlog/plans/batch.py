@@ -11,8 +11,8 @@ from matchlog.plans.stores import Stores
 from matchlog.schemas import EVENT_KEY, LOG_ORDER
 from matchlog.session import run_together
 from matchlog.sources.event_log import decode_events
+from matchlog.sources.outputs import Sink, write_table
 from matchlog.sources.serving import publish_stats
-from matchlog.sources.tables import write_table
 
 # The warehouse's tables, each with the column of the summary that counts its rows.
 WAREHOUSE_TABLES = {
@@ -25,14 +25,19 @@ WAREHOUSE_TABLES = {
 def build_warehouse(
     events: DataFrame, root: str, as_of: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the stored events and the statistics on them; return the tables as read back."""
+    """Replace the stored events and the statistics on them; return the tables as read back.
+
+    Each is a plain Parquet folder at a fixed path. This session's registered tables show the new
+    build at once; other Spark sessions do after ``REFRESH TABLE``, as with any external table.
+    """
     warehouse = Stores(root).warehouse
-    stored = write_table(events, warehouse, "match_events").read()
+    stored = write_table(events, warehouse, "match_events")
     heroes, players = run_together(
         events.sparkSession,
-        lambda: write_table(hero_stats(stored, as_of), warehouse, "hero_stats").read(),
-        lambda: write_table(player_performance(stored), warehouse, "player_performance").read(),
+        lambda: write_table(hero_stats(stored, as_of), warehouse, "hero_stats"),
+        lambda: write_table(player_performance(stored), warehouse, "player_performance"),
     )
+    events.sparkSession._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
     return {"match_events": stored, "hero_stats": heroes, "player_performance": players}
 
 
@@ -56,8 +61,8 @@ def run_batch(
     trends = match_trends(tables["match_events"], LOG_ORDER)
     stored_trends, _ = run_together(
         log.sparkSession,
-        lambda: write_table(trends, stores.warehouse, "match_trends").read(),
-        lambda: publish_stats(tables["hero_stats"], stores.published, "hero_stats"),
+        lambda: write_table(trends, stores.warehouse, "match_trends"),
+        lambda: publish_stats(tables["hero_stats"], Sink(f"{stores.published}/hero_stats")),
     )
     totals = [row_count(tables[name]).alias(total) for name, total in WAREHOUSE_TABLES.items()]
     return stored_trends.select(*totals, "*")

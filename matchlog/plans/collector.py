@@ -1,7 +1,9 @@
 """The collector: from listings and raw responses to the archive, the log and the serving tables.
 
-All new runs are handled together rather than one after another. That gives the same stores,
-because every write is ordered by run and by position in the run.
+Progress is kept per listed entry, as the response that it was last judged by. A *pass* takes on
+every entry that is new or has a newer response, so runs and responses may land in any order. All
+its runs are handled together, which gives the same stores as one after another, because every
+write is ordered by run and by position in the run.
 """
 
 import logging
@@ -12,24 +14,47 @@ from pyspark.sql import functions as F
 
 from matchlog.operators.flatten import flatten_matches
 from matchlog.operators.listings import BATCH_SIZE, resolve_match_details, select_match_batch
-from matchlog.operators.skew import key_sizes
 from matchlog.operators.stats import hero_run_stats
-from matchlog.operators.timeline import Timeline
+from matchlog.operators.timeline import running_totals
 from matchlog.plans.stores import Stores
-from matchlog.schemas import LONG, struct
+from matchlog.schemas import EVENT, EVENT_KEY, FLAG, INT, LONG, struct, subset
 from matchlog.session import run_together
 from matchlog.sources.archive import Archive
-from matchlog.sources.event_log import append_events_after
+from matchlog.sources.event_log import append_events
 from matchlog.sources.scratch import materialize
 from matchlog.sources.serving import upsert_events, upsert_hero_stats
 from matchlog.sources.snapshots import export_hero_stats
-from matchlog.sources.tables import Batch, KeyedTable, Layout, Table
+from matchlog.sources.tables import Batch, KeyedTable, Layout, id_ranges
 
 logger = logging.getLogger(__name__)
 
+WRITER = "collect"
+
 _WRITE_ORDER = ["run_id", "pos", "player_pos"]
+_JUDGED_BY = ["run_id", "pos", "response_id"]
+# ``fresh`` says whether the entry itself changed in its pass, rather than another of its run.
+_ENTRIES = Layout(
+    struct(run_id=LONG, pos=INT, match_id=LONG, response_id=LONG, pass_no=LONG, fresh=FLAG),
+    partition_by=id_ranges("run_id", width=1 << 14),
+    keys=["run_id", "pos"],
+    order=["pass_no"],
+)
+# The first run that wrote each key of the serving tables: a match and slot, or else a hero.
+_SERVED_KEY = [*EVENT_KEY, "hero_id"]
+_FIRST_RUNS = Layout(
+    struct(subset(EVENT, *_SERVED_KEY), run_id=LONG),
+    partition_by=id_ranges("match_id"),
+    keys=_SERVED_KEY,
+    totals={"run_id": "min(run_id)"},
+)
+_COUNTS = ["listed", "collected", "failed", "events", "heroes"]
+_RUN_TOTALS = {name: f"max_by({name}, pass_no)" for name in _COUNTS} | {
+    "pass_no": "max(pass_no)",
+    "new_events": "sum(new_events)",
+    "new_heroes": "sum(new_heroes)",
+}
 _RUNS = Layout(
-    struct(run_id=LONG, listed=LONG, collected=LONG, failed=LONG, events=LONG, heroes=LONG)
+    struct(run_id=LONG, **dict.fromkeys(_RUN_TOTALS, LONG)), keys=["run_id"], totals=_RUN_TOTALS
 )
 
 
@@ -41,54 +66,121 @@ def run_ingest(
     batch_size: int = BATCH_SIZE,
     forward: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Apply the runs that the stores under ``root`` have not seen, and report on every run.
+    """Apply whatever the stores under ``root`` have not seen, and report on every run.
+
+    A pass records its entries first and is marked as done only after all its writes, each of which
+    can safely be repeated. So calling this again after a stop neither loses nor doubles an event.
+    Events that were delivered stay, should a later response to their entry fail.
 
-    A run is recorded as done only after all its writes, each of which can safely be repeated, so
-    calling this again after a stop neither loses nor doubles a run. The report gives each run's
-    listed, collected and failed matches, its events and heroes, and the size of both serving
-    tables after it. ``forward``, such as ``KafkaTopic.send``, gets every event at least once.
+    The report gives each run's listed, collected and failed matches, its events and heroes, and
+    how many of both the collector had stored after it. ``forward``, such as ``KafkaTopic.send``,
+    gets every event at least once.
     """
-    runs = Table(listings.sparkSession, f"{root}/runs", _RUNS)
-    if "run_id" in runs.progress:
-        is_new = F.col("run_id") > runs.progress["run_id"]
-        listings, responses = listings.where(is_new), responses.where(is_new)
-    last_run = listings.agg(F.max("run_id")).first()[0]
-    if last_run is not None:
-        entries = resolve_match_details(select_match_batch(listings, batch_size), responses)
-        entries = materialize(entries, "entries")
-        documents = entries.where("document IS NOT NULL").selectExpr("*", "document.*")
-        events = flatten_matches(documents, heroes, F.col("fetched_at"), keep=_WRITE_ORDER)
+    spark = listings.sparkSession
+    entries = KeyedTable(spark, f"{root}/collector/entries", _ENTRIES)
+    runs = KeyedTable(spark, f"{root}/collector/runs", _RUNS)
+    first_runs = KeyedTable(spark, f"{root}/collector/first_runs", _FIRST_RUNS)
+
+    def finish_pass() -> None:
+        current = Batch(WRITER, entries.version)
+        if not entries.version or first_runs.has_applied(current):
+            return
+        judged = _judged(entries.read().where(F.col("pass_no") == current.number), responses)
+        documents = judged.where("document IS NOT NULL").selectExpr("*", "document.*")
+        events = flatten_matches(documents, heroes, F.col("fetched_at"), [*_WRITE_ORDER, "fresh"])
         events = materialize(events, "events")
-        stats = _store(documents, events, Stores(root), last_run)
+
+        def store_figures() -> None:
+            stats = materialize(hero_run_stats(events, order=_WRITE_ORDER[1:]), "hero-stats")
+            counts = _run_counts(judged, stats, _new_keys(events, first_runs))
+            run_together(
+                spark,
+                lambda: upsert_hero_stats(stats, Stores(root).hero_stats, ["run_id"], WRITER),
+                lambda: _export_last_run(judged, stats, Stores(root).snapshots),
+                lambda: runs.upsert(counts, current),
+            )
+
+        run_together(spark, store_figures, lambda: _store(documents, events, Stores(root), current))
         if forward:
-            forward(events)
-        runs.append(_run_counts(entries, stats), Batch("run_id", last_run))
-    return _report(runs, Stores(root))
+            forward(events.where("fresh").drop("fresh"))
+        first_runs.upsert(_served_keys(events), current)
+
+    finish_pass()
+    _open_pass(entries, select_match_batch(listings, batch_size), responses)
+    finish_pass()
+    stored = {"stored_events": "new_events", "stored_heroes": "new_heroes"}
+    return running_totals(runs.read(), "run_id", **stored).select("run_id", *_COUNTS, *stored)
+
+
+def _open_pass(entries: KeyedTable, listed: DataFrame, responses: DataFrame) -> None:
+    """Record all entries of the runs in which any has changed. No response's body is read."""
+    requests = responses.groupBy("run_id", F.col("requested_id").alias("match_id"))
+    last_responses = requests.agg(F.max("response_id").alias("response_id"))
+    seen = entries.read().select(F.struct(*_JUDGED_BY).alias("seen"))
+    changed = (
+        listed.join(last_responses, ["run_id", "match_id"], "left")
+        .join(seen, F.struct(*_JUDGED_BY) == F.col("seen"), "left")
+        .withColumns({"fresh": F.col("seen").isNull(), "pass_no": F.lit(entries.version + 1)})
+        .withColumn("wanted", F.expr("max(fresh) OVER (PARTITION BY run_id)"))
+    )
+    changed = materialize(changed.where("wanted").drop("seen", "wanted"), "changed-entries")
+    if not changed.isEmpty():
+        entries.upsert(changed)
 
 
-def _store(documents: DataFrame, events: DataFrame, stores: Stores, last_run: int) -> DataFrame:
-    """Write to every store at once, and return the hero statistics of the runs."""
-    spark = events.sparkSession
+def _judged(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """The entries with the documents of their recorded responses, whatever has landed since."""
+    recorded = responses.join(
+        entries.select("run_id", "response_id"), ["run_id", "response_id"], "semi"
+    )
+    return materialize(resolve_match_details(entries.drop("response_id"), recorded), "entries")
 
-    def store_hero_stats() -> DataFrame:
-        stats = materialize(hero_run_stats(events, order=_WRITE_ORDER[1:]), "hero-stats")
-        upsert_hero_stats(stats, stores.hero_stats)
-        export_hero_stats(stats, last_run, stores.snapshots)
-        return stats
 
-    stats, served, *_ = run_together(
+def _store(documents: DataFrame, events: DataFrame, stores: Stores, current: Batch) -> None:
+    """Write the fresh entries to the event table, the log and the archive at once."""
+    spark, fresh = events.sparkSession, events.where("fresh")
+    served, written, *_ = run_together(
         spark,
-        store_hero_stats,
-        lambda: upsert_events(events, stores.events, _WRITE_ORDER),
-        lambda: append_events_after(events, stores.log, _WRITE_ORDER, last_run),
-        lambda: Archive(spark, stores.archive).file(documents),
+        lambda: upsert_events(fresh, stores.events, _WRITE_ORDER, WRITER, current),
+        fresh.count,
+        lambda: append_events(fresh, stores.log, _WRITE_ORDER, current),
+        lambda: Archive(spark, stores.archive).file(documents.where("fresh")),
+    )
+    rejected = served.progress["rejected_rows"]
+    logger.info("collected events: %s", {"accepted": written - rejected, "rejected": rejected})
+
+
+def _export_last_run(judged: DataFrame, stats: DataFrame, folder: str) -> None:
+    export_hero_stats(stats, judged.agg(F.max("run_id")).first()[0], folder)
+
+
+def _served_keys(events: DataFrame) -> DataFrame:
+    either = "stack(2, match_id, player_slot, NULL, NULL, NULL, hero_id)"
+    return events.selectExpr("run_id", f"{either} AS (match_id, player_slot, hero_id)")
+
+
+def _new_keys(events: DataFrame, first_runs: KeyedTable) -> DataFrame:
+    """Changes to how many keys each run was first to write; a late run takes some over."""
+    keys, key = _served_keys(events), F.struct(*_SERVED_KEY).alias("key")
+    touched = first_runs.partition_counts(keys) if first_runs.version else []
+    known = first_runs.read(touched).select(key, F.col("run_id").alias("former"))
+    return (
+        keys.groupBy(key)
+        .agg(F.min("run_id").alias("first"))
+        .join(known, "key", "left")
+        .where("former IS NULL OR first < former")
+        .selectExpr("key.hero_id", "stack(2, first, 1L, former, -1L) AS (run_id, change)")
+        .where("run_id IS NOT NULL")
+        .selectExpr(
+            "run_id",
+            "nvl2(hero_id, 0, change) AS new_events",
+            "nvl2(hero_id, change, 0) AS new_heroes",
+        )
     )
-    logger.info("runs up to %d: %d events rejected", last_run, served.progress["rejected_rows"])
-    return stats
 
 
-def _run_counts(entries: DataFrame, stats: DataFrame) -> DataFrame:
-    matches = entries.groupBy("run_id").agg(
+def _run_counts(judged: DataFrame, stats: DataFrame, new_keys: DataFrame) -> DataFrame:
+    matches = judged.groupBy("run_id", "pass_no").agg(
         F.count("*").alias("listed"),
         F.count("document").alias("collected"),
         F.count_if(F.col("document").isNull()).alias("failed"),
@@ -96,22 +188,5 @@ def _run_counts(entries: DataFrame, stats: DataFrame) -> DataFrame:
     picks = stats.groupBy("run_id").agg(
         F.sum("total_picks").alias("events"), F.count("*").alias("heroes")
     )
-    return matches.join(picks, "run_id", "left").fillna(0)
-
-
-def _report(runs: Table, stores: Stores) -> DataFrame:
-    """Add the serving tables' sizes after each run, from the run that first wrote each key."""
-    tables = {"stored_events": stores.events, "stored_heroes": stores.hero_stats}
-    report = runs.read()
-    if not runs.version:
-        return report.withColumns(dict.fromkeys(tables, F.lit(0).cast("long")))
-    report = report.withColumn("collector", F.lit(0))
-    sizes = key_sizes(report, ["collector"])
-    for name, path in tables.items():
-        first_runs = KeyedTable(runs.spark, path).read().selectExpr("first_run_id AS run_id")
-        new_keys = first_runs.groupBy("run_id").agg(F.count("*").alias(f"new_{name}"))
-        report = report.join(new_keys, "run_id", "left")
-    added = {name: F.zeroifnull(f"new_{name}") for name in tables}
-    before = Timeline.of(report, ["collector"], ["run_id"], sizes).sum_before(**added).rows
-    after = [(F.col(name) + added[name]).alias(name) for name in tables]
-    return before.select(*_RUNS.schema.names, *after)
+    counts = matches.join(picks, "run_id", "left")
+    return counts.unionByName(new_keys, allowMissingColumns=True).fillna(0)

@@ -13,8 +13,8 @@ from matchlog.session import run_together
 from matchlog.sources.event_log import append_events_after, decode_events, open_log
 from matchlog.sources.landing import spread
 from matchlog.sources.scratch import materialize
-from matchlog.sources.serving import event_layout, upsert_events
-from matchlog.sources.tables import KeyedTable
+from matchlog.sources.serving import EVENTS, upsert_events
+from matchlog.sources.tables import Batch, KeyedTable
 
 
 def ingest_documents(documents: DataFrame, heroes: DataFrame, root: str) -> None:
@@ -24,7 +24,7 @@ def ingest_documents(documents: DataFrame, heroes: DataFrame, root: str) -> None
     """
     spark, stores = documents.sparkSession, Stores(root)
     log = open_log(spark, stores.log, FETCH_ORDER)
-    served = KeyedTable(spark, stores.events, event_layout(FETCH_ORDER))
+    served = KeyedTable(spark, stores.events, EVENTS)
     done = [table.progress.get("fetch_id") for table in (log, served)]
     if None not in done:
         documents = documents.where(F.col("fetch_id") > min(done))
@@ -35,7 +35,9 @@ def ingest_documents(documents: DataFrame, heroes: DataFrame, root: str) -> None
     run_together(
         spark,
         lambda: append_events_after(events, stores.log, FETCH_ORDER.names, last),
-        lambda: upsert_events(events, stores.events, FETCH_ORDER.names, fetch_id=last),
+        lambda: upsert_events(
+            events, stores.events, FETCH_ORDER.names, "ingest", Batch("fetch_id", last)
+        ),
     )
 
 
@@ -57,7 +59,7 @@ def run_both_layers(
         "hero_id", "hero_name", "total_picks", "total_wins", "win_rate"
     )
     served = (
-        KeyedTable(spark, stores.events, event_layout(FETCH_ORDER))
+        KeyedTable(spark, stores.events, EVENTS)
         .read()
         .groupBy("hero_id")
         .agg(F.count("*").alias("served_picks"), count_wins().alias("served_wins"))

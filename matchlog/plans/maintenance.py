@@ -12,16 +12,18 @@ from matchlog.operators.conform import ACCEPTED, MALFORMED, REJECTED, conform_ev
 from matchlog.operators.flatten import FETCH_ORDER, flatten_fetches
 from matchlog.operators.latest import latest, not_null
 from matchlog.plans.stores import Stores
-from matchlog.schemas import EVENT_COLUMNS, EVENT_KEY, LOG_ORDER
-from matchlog.session import run_together
+from matchlog.schemas import EVENT_COLUMNS, EVENT_KEY, INSTANT, INT, LOG_ORDER, LONG, struct
 from matchlog.sources.event_log import with_events
+from matchlog.sources.outputs import write_table
 from matchlog.sources.scratch import materialize, materialize_measured
 from matchlog.sources.serving import delete_where, document_ids, upsert_events, upsert_hero_stats
 from matchlog.sources.snapshots import snapshot_elements
-from matchlog.sources.tables import KeyedTable, Table, write_table
+from matchlog.sources.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
+SNAPSHOT_ORDER = struct(saved_at=INSTANT, snapshot_id=LONG, position=INT)
+
 _LOG_POSITION = ["log_partition", "log_offset"]
 
 
@@ -36,7 +38,8 @@ def load_conformed(log: DataFrame, root: str) -> tuple[DataFrame, dict[str, int]
     Returns the verdict on every record, and how many were accepted, rejected and malformed.
     """
     verdicts, counts = _judged(conform_events(log), ACCEPTED, REJECTED, MALFORMED)
-    upsert_events(verdicts.where(F.col("verdict") == ACCEPTED), Stores(root).events, LOG_ORDER)
+    accepted = verdicts.where(F.col("verdict") == ACCEPTED)
+    upsert_events(accepted, Stores(root).events, LOG_ORDER, "conform")
     logger.info("conformed events: %s", counts)
     return verdicts, counts
 
@@ -44,11 +47,14 @@ def load_conformed(log: DataFrame, root: str) -> tuple[DataFrame, dict[str, int]
 def restore_hero_stats(snapshots: DataFrame, root: str) -> tuple[KeyedTable, dict[str, int]]:
     """Load snapshots into the keyed hero table, so each hero shows its last saved figures.
 
-    Returns the table, and counts of accepted and rejected elements, of unreadable snapshots and
-    of the rows now stored.
+    These replace the live ones even if they are older. Returns the table, and counts of accepted
+    and rejected elements, of unreadable snapshots and of the rows now stored.
     """
     elements, counts = _judged(snapshot_elements(snapshots), ACCEPTED, REJECTED, "unreadable")
-    table = upsert_hero_stats(elements.where(F.col("verdict") == ACCEPTED), Stores(root).hero_stats)
+    accepted = elements.where(F.col("verdict") == ACCEPTED)
+    table = upsert_hero_stats(
+        accepted, Stores(root).hero_stats, SNAPSHOT_ORDER.names, "restore", force=True
+    )
     counts["stored"] = table.read().count()
     logger.info("restored hero statistics: %s", counts)
     return table, counts
@@ -146,9 +152,6 @@ def compact_event_log(log: DataFrame, root: str) -> DataFrame:
         )
     )
     keyless = records.where("match_id IS NULL OR player_slot IS NULL")
-    compacted, _ = run_together(
-        log.sparkSession,
-        lambda: write_table(log.join(kept, _LOG_POSITION), root, "compacted/log"),
-        lambda: write_table(log.join(keyless, _LOG_POSITION, "semi"), root, "compacted/quarantine"),
-    )
-    return compacted.read()
+    # The copy is replaced last, since it may itself be the log that is being read.
+    write_table(log.join(keyless, _LOG_POSITION, "semi"), root, "compacted/quarantine")
+    return write_table(log.join(kept, _LOG_POSITION), root, "compacted/log")

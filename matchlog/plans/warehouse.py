@@ -1,16 +1,24 @@
 """SQL access to the batch layer's tables, and the standard reports on them."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlog.functions.game import WIN
 from matchlog.plans.batch import WAREHOUSE_TABLES
 from matchlog.plans.stores import Stores
 from matchlog.sources.files import Folder
-from matchlog.sources.tables import Table
 
 DEFAULT_DATABASE = "matchlog"
 
+# How many events and wins a row of each table stands for.
+_EVENTS_AND_WINS = {
+    "match_events": ("1", f"int(result = '{WIN}')"),
+    "hero_stats": ("total_picks", "total_wins"),
+    "player_performance": ("games_played", "wins"),
+}
+
 STANDARD_REPORTS_SQL = """
 WITH top_heroes AS (
   SELECT * FROM {database}.hero_stats
@@ -52,18 +60,44 @@ def _literal(text: str) -> str:
 def register_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
     """Expose the warehouse under ``root`` as external Parquet tables of ``database``.
 
-    The declared types are those of the files. Registering again changes nothing, unless the
-    warehouse was rebuilt, in which case the tables move on to its new files.
+    The declared types are those of the files. Registering again changes nothing, and a table of
+    that name which lies elsewhere is pointed here. Before the first build there is nothing to do.
     """
-    warehouse, database = Folder(spark, Stores(root).warehouse).path, _identifier(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(warehouse + '.db')}")
-    for name in WAREHOUSE_TABLES:
-        table, qualified = Table(spark, f"{warehouse}/{name}"), f"{database}.{name}"
-        (location,) = table.folders()
+    warehouse, database = Folder(spark, Stores(root).warehouse), _identifier(database)
+    home = _literal(f"{warehouse.path}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+    for name in filter(warehouse.has, WAREHOUSE_TABLES):
+        location, qualified = f"{warehouse.path}/{name}", f"{database}.{name}"
         if spark.catalog.tableExists(qualified):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
         else:
-            spark.catalog.createTable(qualified, location, "parquet", table.layout.schema)
+            spark.catalog.createTable(qualified, location, "parquet")
+
+
+def audit_warehouse(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Each table's rows, events and wins, as a ``reader`` of its path and one of its name see them.
+
+    They agree throughout unless a build stopped midway. A table that was never written has zeros.
+    """
+    warehouse, parts = Folder(spark, Stores(root).warehouse), []
+    for name, (events, wins) in _EVENTS_AND_WINS.items():
+        qualified = f"{_identifier(database)}.{name}"
+        readers = {
+            "path": warehouse.has(name) and spark.read.parquet(f"{warehouse.path}/{name}"),
+            "sql": spark.catalog.tableExists(qualified) and spark.table(qualified),
+        }
+        for reader, table in readers.items():
+            rows = table.selectExpr(events, wins) if table else spark.range(0).select("id", "id")
+            parts.append(
+                rows.toDF("events", "wins").selectExpr(
+                    f"'{name}' AS table_name",
+                    f"'{reader}' AS reader",
+                    "count(*) AS row_count",
+                    "zeroifnull(sum(events)) AS events",
+                    "zeroifnull(sum(wins)) AS wins",
+                )
+            )
+    return reduce(DataFrame.union, parts)
 
 
 def standard_reports(

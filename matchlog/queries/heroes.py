@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlog.analytics import heroes, lineups, sketches
+from matchlog.analytics import drafts, heroes, lineups, sketches
 from matchlog.graph import strength
 from matchlog.sources.landing import Landing, spread
+from matchlog.sources.outputs import write_table
 from matchlog.sources.scratch import scratch_path
-from matchlog.sources.tables import write_table
 
 
 def hero_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,13 @@ def frequent_hero_combos(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.frequent_hero_combos(Landing(spark, data_dir).current_rosters())
 
 
+def hero_draft_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which heroes the drafts of each game mode are fought over, by picks and bans."""
+    return drafts.hero_draft_priority(
+        drafts.current_drafts(Landing(spark, data_dir).match_drafts())
+    )
+
+
 def hero_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's daily pick share and seven-day win rate."""
     return heroes.hero_daily_trend(Landing(spark, data_dir).current_events())
@@ -68,7 +75,7 @@ def approx_hero_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated accounts per hero, by week and overall, from stored weekly sketches."""
     weekly = sketches.hero_audience_sketches(Landing(spark, data_dir).player_events())
     stored = write_table(weekly, scratch_path(spark, "stores"), "hero_audience")
-    return sketches.hero_audience(stored.read())
+    return sketches.hero_audience(stored)
 
 
 def snapshot_hero_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from matchlog.operators.latest import drop_copies
 from matchlog.schemas import EVENT_COLUMNS
 from matchlog.sources import documents, event_log
 from matchlog.sources.landing import Landing, spread
-from matchlog.sources.scratch import scratch_path
+from matchlog.sources.scratch import materialize, scratch_path
 
 
 def select_match_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every event to a new log, and show the stored records as text."""
     events = drop_copies(Landing(spark, data_dir).player_events(), "event_id")
-    log = event_log.append_events(events, scratch_path(spark, "log"), ["event_id"])
+    log = event_log.append_events(
+        materialize(events, "events"), scratch_path(spark, "log"), ["event_id"]
+    )
     return log.read().selectExpr(
         "event_id", "log_partition", "string(key) AS key", "string(value) AS value"
     )

@@ -1,6 +1,7 @@
 """Queries that run a batch job into fresh stores and report from what it stored."""
 
 import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,29 @@ from pyspark.sql import functions as F
 from matchlog.operators import stats
 from matchlog.operators.batches import batches_in_order
 from matchlog.operators.latest import not_null
-from matchlog.plans import batch, collector, incremental, layers, maintenance, warehouse
+from matchlog.plans import batch, collector, incremental, layers, maintenance, retention, warehouse
 from matchlog.plans.daily import DailyEvents
 from matchlog.plans.stores import Stores
-from matchlog.schemas import EVENT_KEY, HERO_RUN_STATS
+from matchlog.queries.statistics import REPORT_TIME
+from matchlog.schemas import EVENT_COLUMNS, EVENT_KEY, EVENT_LOG, HERO_RUN_STATS, LONG, struct
 from matchlog.session import run_together
 from matchlog.sources import archive, serving
 from matchlog.sources.landing import Landing, spread
-from matchlog.sources.scratch import scratch_path
-from matchlog.sources.tables import write_table
+from matchlog.sources.outputs import Sink
+from matchlog.sources.scratch import materialize, scratch_path
+from matchlog.sources.tables import Layout, Table
+from matchlog.streaming.ingest import EventUpsert
+from matchlog.streaming.replay import Feed, replay
+
+# The formats in which outside systems take the statistics, each with its writer's options.
+FILE_SINKS = {"json": {"compression": "gzip"}, "csv": {"header": "true", "sep": "|"}}
+
+# Each published table's id, name, games and wins, and what the reports call them.
+_PUBLISHED = {
+    "hero_stats": (*stats.HERO_KEY, "total_picks", "total_wins"),
+    "player_performance": (*stats.PLAYER_KEY, "games_played", "wins"),
+}
+_ENTITY = ("entity_id", "entity_name", "games", "wins")
 
 
 def _fresh_stores(spark: SparkSession) -> Stores:
@@ -56,11 +71,50 @@ def warehouse_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.standard_reports(spark, database)
 
 
+def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one warehouse from the whole log, its compacted copy and an empty log in turn.
+
+    The tables are registered once. After each build they are read by path and by name.
+    """
+    root, database = _fresh_stores(spark).root, _fresh_database()
+    log = spread(Landing(spark, data_dir).event_log())
+    compacted = maintenance.compact_event_log(log, root).select(*EVENT_LOG.names)
+    audits = []
+    for build, records in enumerate([log, compacted, log.limit(0)], start=1):
+        batch.run_batch(records, root)
+        if build == 1:
+            warehouse.register_tables(spark, root, database)
+        audit = warehouse.audit_warehouse(spark, root, database)
+        audits.append(materialize(audit.select(F.lit(build).alias("build"), "*"), "audit"))
+    retention.clear_superseded(spark, root)
+    return reduce(DataFrame.union, audits)
+
+
 def restore_hero_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the keyed hero table from the saved snapshots."""
     snapshots = spread(Landing(spark, data_dir).hero_snapshots())
     table, _ = maintenance.restore_hero_stats(snapshots, _fresh_stores(spark).root)
-    return table.read().select("doc_id", "snapshot_id", *HERO_RUN_STATS.names)
+    restored = serving.named_versions(table.read(), maintenance.SNAPSHOT_ORDER)
+    return restored.select("doc_id", "snapshot_id", *HERO_RUN_STATS.names)
+
+
+def shared_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let four writers in turn fill the same two serving tables; each row with its last writer."""
+    landing, stores = Landing(spark, data_dir), _fresh_stores(spark)
+    listings, responses = landing.match_listings(), landing.match_responses()
+    log = spread(landing.event_log())
+    collector.run_ingest(listings, responses, landing.heroes(), stores.root)
+    replay(partial(EventUpsert, spark, stores.root), Feed(log, "appended_at"))
+    maintenance.load_conformed(log, stores.root)
+    heroes, _ = maintenance.restore_hero_stats(spread(landing.hero_snapshots()), stores.root)
+
+    def shown(name: str, table: Table, *figures: str) -> DataFrame:
+        table_name = F.lit(name).alias("table_name")
+        return table.read().select(table_name, "doc_id", "writer", *stats.HERO_KEY, *figures)
+
+    events = shown("events", Table(spark, stores.events), "result", "kills", "gpm")
+    figures = shown("hero_stats", heroes, "total_picks", "total_wins")
+    return events.unionByName(figures, allowMissingColumns=True)
 
 
 def purge_unpicked_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +122,8 @@ def purge_unpicked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = _fresh_stores(spark)
     events = serving.upsert_events(Landing(spark, data_dir).player_events(), stores.events)
     picks = events.read().groupBy("hero_id").agg(F.count("*").alias("total_picks"))
-    heroes = write_table(picks, stores.published, "hero_picks")
+    heroes = Table(spark, f"{stores.published}/hero_picks", Layout(picks.schema))
+    heroes.append(picks)
     return maintenance.purge_unpicked({"events": events, "hero_stats": heroes})
 
 
@@ -93,7 +148,8 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _fresh_stores(spark).events
     for events in batches_in_order(Landing(spark, data_dir).player_events(), "event_id"):
         table = serving.upsert_events(events, path)
-    return table.read()
+    stored = serving.named_versions(table.read(), struct(event_id=LONG))
+    return stored.select("doc_id", "event_id", *EVENT_COLUMNS)
 
 
 def upsert_hero_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +157,7 @@ def upsert_hero_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _fresh_stores(spark).hero_stats
     for runs in batches_in_order(Landing(spark, data_dir).player_events(), "run_id", 2):
         table = serving.upsert_hero_stats(stats.hero_run_stats(runs), path)
-    return table.read().select(
+    return serving.named_versions(table.read(), struct(run_id=LONG)).select(
         "doc_id", *stats.HERO_KEY, "run_id", "total_picks", "total_wins", "win_rate"
     )
 
@@ -117,23 +173,43 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.table_counts(spark, stores.serving)
 
 
+def _statistics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    history = Landing(spark, data_dir).player_events()
+    both = stats.hero_stats(history, REPORT_TIME), stats.player_performance(history)
+    stored = run_together(spark, *(partial(materialize, rows, "statistics") for rows in both))
+    return dict(zip(_PUBLISHED, stored))
+
+
+def _delivered(target: str, rows: DataFrame, sink: Sink) -> DataFrame:
+    published, _ = serving.publish_stats(rows, sink)
+    return published.withColumnsRenamed(dict(zip(_PUBLISHED[target], _ENTITY))).select(
+        F.lit(sink.format).alias("sink"),
+        F.lit(target).alias("target"),
+        *_ENTITY,
+        "win_rate",
+        "avg_kda",
+        "superseded",
+    )
+
+
+def _published(spark: SparkSession, data_dir: str, formats: dict[str, dict[str, str]]) -> DataFrame:
+    root = _fresh_stores(spark).published
+    deliveries = [
+        partial(_delivered, target, rows, Sink(f"{root}/{kind}/{target}", kind, options))
+        for target, rows in _statistics(spark, data_dir).items()
+        for kind, options in formats.items()
+    ]
+    return reduce(DataFrame.union, run_together(spark, *deliveries))
+
+
 def publish_keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hero and player statistics by id; the rows of both copies."""
-    root, history = _fresh_stores(spark).published, Landing(spark, data_dir).player_events()
-    by_hero, by_player = stats.hero_stats(history), stats.player_performance(history)
-    (heroes, _), (players, _) = run_together(
-        spark,
-        lambda: serving.publish_stats(by_hero, root, "hero_stats"),
-        lambda: serving.publish_stats(by_player, root, "player_performance"),
-    )
-    hero_rows = heroes.read().select(
-        F.lit("hero_stats"), *stats.HERO_KEY, "total_picks", "total_wins", "superseded"
-    )
-    player_rows = players.read().select(
-        F.lit("player_performance"), *stats.PLAYER_KEY, "games_played", "wins", "superseded"
-    )
-    names = ["target", "entity_id", "entity_name", "games", "wins", "superseded"]
-    return hero_rows.union(player_rows).toDF(*names)
+    return _published(spark, data_dir, {"parquet": {}}).select("target", *_ENTITY, "superseded")
+
+
+def publish_to_sinks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver hero and player statistics as compressed JSON and as CSV; what the files hold."""
+    return _published(spark, data_dir, FILE_SINKS).drop("superseded")
 
 
 def merge_documents_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +239,9 @@ def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def relabel_hero_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the hero names of the keyed event table; the rows and runs changed per old name."""
     landing, path = Landing(spark, data_dir), _fresh_stores(spark).events
-    table = serving.upsert_events(landing.player_events(), path, ["event_id", "run_id"])
-    changed = maintenance.relabel_hero_names(table, landing.heroes())
+    order = struct(event_id=LONG, run_id=LONG)
+    table = serving.upsert_events(landing.player_events(), path, order.names)
+    changed = serving.named_versions(maintenance.relabel_hero_names(table, landing.heroes()), order)
     return changed.groupBy("hero_id", "old_name", "new_name").agg(
         F.count("*").alias("changed_rows"), F.count_distinct("run_id").alias("runs")
     )

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlog.analytics import histories, players, sketches
 from matchlog.graph import dominance, skill, teammates
 from matchlog.sources.landing import Landing
+from matchlog.sources.outputs import write_table
 from matchlog.sources.scratch import scratch_path
-from matchlog.sources.tables import write_table
 
 
 def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's names with their periods, stored as a dimension table."""
     names = histories.player_name_history(Landing(spark, data_dir).player_events())
-    return write_table(names, scratch_path(spark, "stores"), "player_names").read()
+    return write_table(names, scratch_path(spark, "stores"), "player_names")
 
 
 def player_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

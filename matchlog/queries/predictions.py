@@ -53,4 +53,4 @@ def draft_pick_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alternate_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts look like a strong player's second or borrowed one."""
-    return alternates.alternate_account_detection(Landing(spark, data_dir).current_events())
+    return alternates.alternate_account_detection(Landing(spark, data_dir).current_rosters())

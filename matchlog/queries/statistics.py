@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators import dashboard, rankings, stats
-from matchlog.operators.latest import current_matches, keyed_events
+from matchlog.operators.latest import current_matches, keyed_events, still_current
 from matchlog.sources.landing import Landing
 from matchlog.sources.scratch import materialize, scratch_path
 from matchlog.sources.snapshots import hero_snapshots
@@ -88,9 +88,9 @@ def hero_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill-down into the keyed events by time range and exact terms."""
-    served = _served(spark, data_dir)
-    found = dashboard.filter_events(served, SEARCH_START, SEARCH_END, **SEARCH_TERMS)
-    return found.select(*SEARCH_COLUMNS)
+    history = _history(spark, data_dir)
+    matching = dashboard.filter_events(history, SEARCH_START, SEARCH_END, **SEARCH_TERMS)
+    return still_current(matching, history).select(*SEARCH_COLUMNS)
 
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,8 @@ def stream_dashboard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hero picks and team results per quarter hour, from watermarked state."""
-    return _replay(
-        dashboards.LiveDashboard,
-        _events(spark, data_dir),
-        lateness=COLLECTOR_LATENESS,
-        state_partitions=spark.sparkContext.defaultParallelism,
-    )
+    """Hero picks and team results per quarter hour, with stragglers on a side path."""
+    return _replay(dashboards.LiveDashboard, _events(spark, data_dir), lateness=COLLECTOR_LATENESS)
 
 
 def stream_match_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,13 @@ MATCH_LISTINGS = struct(run_id=LONG, pos=INT, listed_at=INSTANT, match_id=LONG)
 MATCH_RESPONSES = struct(
     response_id=LONG, run_id=LONG, requested_id=LONG, fetched_at=INSTANT, http_status=INT, body=TEXT
 )
+MATCH_DRAFTS = struct(
+    draft_id=LONG,
+    match_id=LONG,
+    game_mode=INT,
+    radiant_win=FLAG,
+    actions=T.ArrayType(struct(is_pick=FLAG, radiant=FLAG, hero_id=INT)),
+)
 HERO_SNAPSHOTS = struct(snapshot_id=LONG, saved_at=INSTANT, body=TEXT)
 HERO_LIST = struct(pos=LONG, id=INT, localized_name=TEXT)
 

@@ -1,9 +1,12 @@
 """The archive of raw match documents, which keeps the fields that no schema knows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlog.schemas import INSTANT, LONG, TEXT, struct
+from matchlog.session import run_together
 from matchlog.sources.documents import MATCH_ID_ONLY, with_document
 from matchlog.sources.scratch import materialize
 from matchlog.sources.tables import KeyedTable, Layout, id_ranges
@@ -40,8 +43,8 @@ class Archive:
         """Merge in rows of ``match_id``, ``response_id``, ``fetched_at`` and ``body``."""
         key = F.coalesce(F.col("match_id").cast("string"), F.lit(UNKNOWN_MATCH))
         keyed = documents.withColumn("archive_key", key)
-        self._receipts.upsert(keyed)
-        self._documents.upsert(keyed)
+        tables = (self._receipts, self._documents)
+        run_together(keyed.sparkSession, *(partial(table.upsert, keyed) for table in tables))
 
     def read(self) -> DataFrame:
         """One row per match with its latest document and the number of its ``fetches``."""

@@ -11,8 +11,7 @@ from matchlog.functions.clock import iso_text, parse_iso
 from matchlog.functions.game import spelled
 from matchlog.functions.rounding import is_finite
 from matchlog.functions.strict_json import with_object
-from matchlog.operators.skew import KeySizes
-from matchlog.operators.timeline import Timeline
+from matchlog.operators.skew import partitions_for
 from matchlog.schemas import EVENT, EVENT_COLUMNS, EVENT_LOG, TEXT, struct, subset
 from matchlog.sources.tables import Batch, Layout, Table
 
@@ -22,6 +21,9 @@ KAFKA_SCHEME = "kafka://"
 # An event as its message spells it.
 WIRE_EVENT = struct(EVENT, timestamp=TEXT)
 
+_LEAST_RECORDS_PER_TASK = 2000
+_ROW_IDS_PER_TASK = 1 << 33
+
 
 def message_text() -> Column:
     """A record's value as text; null if it is not UTF-8."""
@@ -74,26 +76,26 @@ def append_events(
 ) -> Table:
     """Append events to the stored log at ``path``, once per ``batch``, and return the log.
 
-    As a broker would, this gives the records of each partition consecutive offsets. They follow
-    the ``order`` columns, which identify an event and are stored beside its record. The events
-    are read several times, so pass a stored or cached DataFrame.
+    Offsets rise with the ``order`` columns, which identify an event and are stored beside its
+    record. Every task numbers its records within a range of its own, so there are gaps. The events
+    are counted and sampled before they are sorted, so pass a stored or cached DataFrame.
     """
-    log = open_log(events.sparkSession, path, subset(events.schema, *order))
-    if batch and log.has_applied(batch):
+    spark = events.sparkSession
+    log = open_log(spark, path, subset(events.schema, *order))
+    if log.has_applied(batch):
         return log
-    starts = log.progress.get("next_offsets", [0] * partitions)
-    placed = events.withColumn("log_partition", F.pmod(F.hash(spelled("match_id")), len(starts)))
-    counts = dict(placed.groupBy("log_partition").count().collect())
-    sizes = KeySizes(sum(counts.values()), max(counts.values(), default=0))
-    timeline = Timeline.of(placed, ["log_partition"], order, sizes, stored=True)
-    records = timeline.sum_before(earlier=F.lit(1)).rows.withColumns(
-        {
-            "log_offset": F.get(F.lit(starts), "log_partition") + F.col("earlier"),
-            "appended_at": F.current_timestamp(),
-        }
-    )
-    ends = [start + counts.get(partition, 0) for partition, start in enumerate(starts)]
-    log.append(encode_events(records), batch, next_offsets=ends)
+    count, start = events.count(), log.progress.get("next_offset", 0)
+    tasks = partitions_for(spark, count, _LEAST_RECORDS_PER_TASK)
+    partitions = log.progress.get("partitions", partitions)
+    in_task = f"monotonically_increasing_id() % {_ROW_IDS_PER_TASK}"
+    position = {
+        "log_partition": F.pmod(F.hash(spelled("match_id")), partitions),
+        "log_offset": F.expr(f"{start}L + {count}L * spark_partition_id() + {in_task}"),
+        "appended_at": F.current_timestamp(),
+    }
+    in_order = events.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    records = encode_events(in_order.withColumns(position))
+    log.append(records, batch, next_offset=start + count * tasks, partitions=partitions)
     return log
 
 

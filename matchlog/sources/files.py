@@ -5,6 +5,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_THIS_RUN = uuid.uuid4().hex
+
+
+def own_name() -> str:
+    """An unused name by which ``Folder.remove_own`` knows that this process made a folder."""
+    return _THIS_RUN + uuid.uuid4().hex[:16]
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store."""
@@ -26,28 +33,49 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
-    def size(self, subfolder: str) -> int:
-        """The number of bytes in and below a subfolder."""
-        return self._fs.getContentSummary(self._at(subfolder)).getLength()
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders directly within."""
+        return [
+            name for name in self.names() if self._fs.getFileStatus(self._at(name)).isDirectory()
+        ]
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+        """The content of a small UTF-8 file; empty if it does not exist."""
+        if not self.has(name):
+            return ""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all; fail if it already exists."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Give a small file new content. A reader may meanwhile find it incomplete."""
+        stream = self._fs.create(self._at(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._at(name)) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all; fail if it already exists."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Move a file or folder to a name that must be free."""
+        if self.has(new) or not self._fs.rename(self._at(old), self._at(new)):
+            raise FileExistsError(f"{self.path}/{new} was written by someone else")
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder within, if this process wrote it under an ``own_name``; say whether."""
+        within = path.removeprefix(f"{self.path}/")
+        return within != path and _THIS_RUN in within and self._fs.delete(self._at(within), True)
 
 
 class TemporaryFolder(Folder):

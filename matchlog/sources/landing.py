@@ -49,6 +49,10 @@ class Landing:
         """The raw answer to every request for a match."""
         return self._read("match_responses", schemas.MATCH_RESPONSES)
 
+    def match_drafts(self) -> DataFrame:
+        """The picks and bans of matches, in the order taken: one row per fetch."""
+        return self._read("match_drafts", schemas.MATCH_DRAFTS)
+
     def hero_snapshots(self) -> DataFrame:
         """Saved hero statistics: one JSON array per row."""
         return self._read("hero_snapshots", schemas.HERO_SNAPSHOTS)

@@ -1,4 +1,9 @@
-"""The keyed tables that dashboards read: events, per-run hero figures, published statistics."""
+"""The keyed tables that dashboards read: events, per-run hero figures, published statistics.
+
+All jobs share the event table and the hero table. Each row names its last ``writer`` and holds
+that writer's ``version`` of it. A write replaces whatever another writer stored. Among one writer's
+own rows the greatest version stays, so its replays and late batches do no harm.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -6,36 +11,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from matchlog.functions.game import spelled
 from matchlog.operators.conform import conform_to_schema
 from matchlog.operators.latest import not_null
-from matchlog.schemas import (
-    EVENT,
-    EVENT_KEY,
-    HERO_RUN_STATS,
-    INSTANT,
-    INT,
-    LONG,
-    TEXT,
-    struct,
-    subset,
-)
+from matchlog.schemas import EVENT, EVENT_KEY, HERO_RUN_STATS, INSTANT, LONG, TEXT, struct
 from matchlog.session import run_together
-from matchlog.sources.tables import KeyedTable, Layout, Table, id_ranges, open_table, write_table
+from matchlog.sources.outputs import Sink
+from matchlog.sources.tables import Batch, KeyedTable, Layout, Table, id_ranges
 
 logger = logging.getLogger(__name__)
 
-_FIRST_RUN = {"first_run_id": "min(first_run_id)"}
-# Restored rows have no run, so figures that a collector run wrote always outrank them.
-_HERO_VERSION = struct(run_id=LONG, place=INT, saved_at=INSTANT, snapshot_id=LONG, position=INT)
-_HERO_STATS = Layout(
-    struct(struct(doc_id=TEXT), _HERO_VERSION, HERO_RUN_STATS, first_run_id=LONG),
-    keys=["doc_id"],
-    order=_HERO_VERSION.names,
-    totals=_FIRST_RUN,
-)
+_PROVENANCE = struct(doc_id=TEXT, writer=TEXT, version=ArrayType(LONG))
+EVENTS = Layout(struct(_PROVENANCE, EVENT), id_ranges("match_id"), EVENT_KEY, ["version"])
+HERO_STATS = Layout(struct(_PROVENANCE, HERO_RUN_STATS), keys=["doc_id"], order=["version"])
 
 
 def document_ids(rows: DataFrame) -> DataFrame:
@@ -53,50 +43,69 @@ def document_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", doc_id)
 
 
-def event_layout(version: StructType) -> Layout:
-    """Events by match and slot; ``version`` holds the columns that tell which write is later.
-
-    If these include ``run_id``, the first run that wrote each key is kept as ``first_run_id``.
-    """
-    totals = _FIRST_RUN if "run_id" in version.names else {}
-    schema = struct(struct(doc_id=TEXT), version, EVENT, **dict.fromkeys(totals, LONG))
-    return Layout(schema, id_ranges("match_id"), EVENT_KEY, version.names, totals)
+def named_versions(rows: DataFrame, order: StructType) -> DataFrame:
+    """Stored rows with their version split into the columns that their writer made it from."""
+    parts = {}
+    for place, field in enumerate(order):
+        part, kind = F.get("version", place), field.dataType
+        parts[field.name] = F.timestamp_micros(part) if kind == INSTANT else part.cast(kind)
+    return rows.withColumns(parts)
 
 
-def _upsert(rows: DataFrame, path: str, layout: Layout, **progress: int) -> KeyedTable:
-    table = KeyedTable(rows.sparkSession, path, layout)
-    if "first_run_id" in layout.totals:
-        rows = rows.withColumn("first_run_id", F.col("run_id"))
-    fitting, misfits = conform_to_schema(document_ids(rows), layout.schema)
+def _upsert(
+    rows: DataFrame,
+    table: KeyedTable,
+    order: Sequence[str],
+    writer: str,
+    batch: Batch | None = None,
+    force: bool = False,
+) -> KeyedTable:
+    parts = [
+        F.unix_micros(name) if rows.schema[name].dataType == INSTANT else F.col(name).cast(LONG)
+        for name in order
+    ]
+    fitting, misfits = conform_to_schema(rows, table.layout.schema[len(_PROVENANCE) :])
     rejected = 0 if misfits is None else misfits.count()
     if rejected:
-        logger.warning("%d rows do not fit the types of %s", rejected, path)
-    table.upsert(fitting, rejected_rows=rejected, **progress)
+        logger.warning("%s: %d rows do not fit the types of %s", writer, rejected, table.path)
+    signed = document_ids(fitting).withColumns(
+        {"writer": F.lit(writer), "version": F.array(*parts)}
+    )
+    table.upsert(signed, batch, (F.col("writer") != writer) | force, rejected_rows=rejected)
     return table
 
 
 def upsert_events(
-    events: DataFrame, path: str, order: Sequence[str] = ("event_id",), **progress: int
+    events: DataFrame,
+    path: str,
+    order: Sequence[str] = ("event_id",),
+    writer: str = "history",
+    batch: Batch | None = None,
 ) -> KeyedTable:
     """Insert or replace whole events in the table at ``path``, which is created if missing.
 
-    The version greatest in the ``order`` columns wins, so replays and late batches do no harm.
-    Rows that do not fit the table's types are counted in its progress as ``rejected_rows``.
+    The integer or instant ``order`` columns make up the version. Rows that do not fit the table's
+    types are counted in its progress as ``rejected_rows``.
     """
-    return _upsert(events, path, event_layout(subset(events.schema, *order)), **progress)
+    return _upsert(events, KeyedTable(events.sparkSession, path, EVENTS), order, writer, batch)
 
 
-def upsert_hero_stats(stats: DataFrame, path: str) -> KeyedTable:
-    """Replace heroes' figures in the table at ``path`` with those of later runs or snapshots.
+def upsert_hero_stats(
+    stats: DataFrame,
+    path: str,
+    order: Sequence[str] = ("run_id", "place"),
+    writer: str = "history",
+    force: bool = False,
+) -> KeyedTable:
+    """Replace heroes' figures in the table at ``path``; with ``force``, even by lower versions.
 
     Nothing adds up, and heroes that are not in ``stats`` keep their rows.
     """
-    given = set(stats.columns)
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in _HERO_VERSION if f.name not in given}
-    return _upsert(stats.withColumns(absent), path, _HERO_STATS)
+    table = KeyedTable(stats.sparkSession, path, HERO_STATS)
+    return _upsert(stats, table, order, writer, force=force)
 
 
-def publish_stats(stats: DataFrame, root: str, name: str) -> tuple[Table, int]:
+def publish_stats(stats: DataFrame, sink: Sink) -> tuple[DataFrame, int]:
     """Replace a keyed copy of hero or player statistics; return it and the rows rejected.
 
     The copy has one row per id, so rows without an id are rejected. Of several rows with one
@@ -113,13 +122,13 @@ def publish_stats(stats: DataFrame, root: str, name: str) -> tuple[Table, int]:
         .agg(F.min_by(F.struct(*stats.columns), ranking).alias("best"), F.count("*").alias("n"))
         .selectExpr("best.*", "n - 1 AS superseded")
     )
-    table, rejected = run_together(
+    _, rejected = run_together(
         stats.sparkSession,
-        lambda: write_table(published, root, name),
+        lambda: sink.replace(published, key),
         stats.where(F.col(key).isNull()).count,
     )
-    logger.info("published %s; rejected %d rows without %s", table.path, rejected, key)
-    return table, rejected
+    logger.info("published as %s; rejected %d rows without %s", sink.format, rejected, key)
+    return sink.read(stats.sparkSession, published.schema), rejected
 
 
 def delete_where(table: Table, predicate: Column) -> int:
@@ -138,7 +147,7 @@ def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     def count(name: str, path: str) -> DataFrame:
         try:
-            rows = open_table(spark, path).read()
+            rows = Table(spark, path).read()
         except FileNotFoundError:
             rows = spark.range(0)
         return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

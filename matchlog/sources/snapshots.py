@@ -1,5 +1,7 @@
 """Hero snapshots: one run's hero statistics saved as a JSON array, and read back."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,14 @@ def hero_snapshots(run_stats: DataFrame) -> DataFrame:
 
 
 def export_hero_stats(run_stats: DataFrame, run_id: int, folder: str) -> None:
-    """Save one run's snapshot as ``hero_stats-RUN.json``, unless that file already exists."""
+    """Save one run's snapshot as ``hero_stats-RUN.json``. An outdated one is set aside."""
     target, name = Folder(run_stats.sparkSession, folder), f"hero_stats-{run_id}.json"
-    if name not in target.names():
-        snapshot = hero_snapshots(run_stats.where(F.col("run_id") == run_id)).first()
-        target.publish_text(name, snapshot.body if snapshot else "[]")
+    snapshot = hero_snapshots(run_stats.where(F.col("run_id") == run_id)).first()
+    body = snapshot.body if snapshot else "[]"
+    if target.read_text(name) != body:
+        if target.has(name):
+            target.rename(name, f"{name}.{uuid.uuid4().hex}.outdated")
+        target.publish_text(name, body)
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

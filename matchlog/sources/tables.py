@@ -1,15 +1,12 @@
 """Parquet tables that change atomically.
 
-A write adds a new folder of Parquet files, a *layer*, and then publishes a small JSON commit
-that lists the layers making up each partition. Files are never changed or removed, so a job that
-stops midway leaves the table as it was and running readers are not disturbed. A commit also
-holds the writer's progress, which is how a repeated batch is recognised.
-
-A table has one writer at a time.
+A write adds a new folder of Parquet files and then publishes a small JSON commit that lists each
+partition's folders. So a job that stops midway leaves the table as it was, running readers are not
+disturbed, and a read is a plain Parquet scan. A commit also holds the writer's progress, which is
+how a repeated batch is recognised. A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -20,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlog.operators.latest import latest
-from matchlog.sources.files import Folder
-
-MAX_LAYERS = 8
+from matchlog.sources.files import Folder, own_name
 
 _PART = "table_part"
 _UNPARTITIONED = "all"
+# Rows for up to this many partitions are written from where they are, without another shuffle.
+_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -38,7 +35,7 @@ class Layout:
             table it must depend on the key alone.
         keys: The columns that identify a row of a keyed table; null is a key value.
         order: Of two rows with one key, the greater in these columns survives.
-        totals: Columns that are combined over the rows of a key, each with its SQL aggregate.
+        totals: Instead of an order, the SQL aggregate that combines each other column.
     """
 
     schema: StructType
@@ -55,6 +52,10 @@ class Batch(NamedTuple):
     number: int
 
 
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 class Table:
     """A table that rows are appended to, or whose partitions are replaced."""
 
@@ -63,39 +64,36 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        if commits:
-            state = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
+        # The pointer is written after its commit, so it may lag behind but never run ahead.
+        self.version = int(self._folder.read_text("latest") or 0)
+        while self._folder.has(_commit_name(self.version + 1)):
+            self.version += 1
+        if self.version:
+            state = json.loads(self._folder.read_text(_commit_name(self.version)))
             self.layout = Layout(StructType.fromJson(state["schema"]), **state["layout"])
             if layout and layout.schema.simpleString() != self.layout.schema.simpleString():
                 raise ValueError(f"{path} holds other columns: {self.layout.schema.simpleString()}")
         elif layout:
-            state = {"version": 0, "layers": {}, "progress": {}}
-            self.layout = layout
+            state, self.layout = {"parts": {}, "progress": {}}, layout
         else:
             raise FileNotFoundError(f"there is no table at {path}")
-        self.version: int = state["version"]
         self.progress: dict[str, Any] = state["progress"]
-        self._layers: dict[str, list[str]] = state["layers"]
+        self._parts: dict[str, list[str]] = state["parts"]
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the table now, or only the given partitions."""
-        return [
-            f"{self.path}/{layer}"
-            for partition in (self._layers if partitions is None else partitions)
-            for layer in self._layers.get(partition, ())
-        ]
+        wanted = self._parts if partitions is None else partitions
+        return [f"{self.path}/{name}" for part in wanted for name in self._parts.get(part, ())]
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced versions and failed writes, for a retention policy to clear."""
-        written = [f"data/{name}" for name in self._folder.names("data")]
-        if self.layout.partition_by:
-            written = [f"{each}/{part}" for each in written for part in self._partitions_in(each)]
-        return sorted({f"{self.path}/{layer}" for layer in written} - set(self.folders()))
+        """The folders left by replaced versions and failed writes."""
+        written = (self._parts_in(f"data/{name}") for name in self._folder.names("data"))
+        paths = {f"{self.path}/{name}" for parts in written for (name,) in parts.values()}
+        return sorted(paths - set(self.folders()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions. Later writes do not alter them."""
-        return self._scan(self.folders(partitions))
+        return self.spark.read.schema(self.layout.schema).parquet(*self.folders(partitions))
 
     def partition_counts(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong to, each with its number of those rows."""
@@ -111,147 +109,105 @@ class Table:
         ).first()
         return partitions, F.col(column).isNull() | F.col(column).between(low, high)
 
-    def has_applied(self, batch: Batch) -> bool:
+    def has_applied(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of the same writer, was committed."""
-        return batch.writer in self.progress and self.progress[batch.writer] >= batch.number
+        last = self.progress.get(batch.writer) if batch else None
+        return last is not None and last >= batch.number
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> set[str]:
         """Add rows unless ``batch`` was applied before, and return the partitions that grew.
 
         ``progress`` is saved in the same commit.
         """
-        if batch:
-            if self.has_applied(batch):
-                return set()
-            progress[batch.writer] = batch.number
-        written = self._write(rows)
-        grown = {part: self._layers.get(part, []) + layers for part, layers in written.items()}
-        self._commit(self._layers | grown, progress)
-        return set(written)
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Replace the whole table, or only the given partitions, with ``rows``."""
-        written = self._write(rows)
-        if partitions is not None:
-            if strays := written.keys() - set(partitions):
-                raise ValueError(f"rows belong to partitions not being replaced: {sorted(strays)}")
-            written |= {part: self._layers[part] for part in self._layers.keys() - set(partitions)}
-        self._commit(written, {})
-
-    def compact(self, max_layers: int = 1) -> None:
-        """Merge the newest layers of every partition that has more than ``max_layers``."""
-        spared = {part: self._spared(part, max_layers) for part in self._deeper_than(max_layers)}
-        if not spared:
-            return
-        folders = [folder for part, n in spared.items() for folder in self.folders([part])[n:]]
-        written = self._write(self.resolve(self._scan(folders)))
-        merged = {part: self._layers[part][:n] + written[part] for part, n in spared.items()}
-        self._commit(self._layers | merged, {})
-
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """What the rows of several layers amount to; without keys, all of them."""
-        return rows
-
-    def _spared(self, partition: str, max_layers: int) -> int:
-        """How many of the oldest layers to leave: each that outweighs all the newer ones.
-
-        A large table is thus rewritten only when it has doubled, not after every few batches.
-        """
-        sizes = [self._folder.size(layer) for layer in self._layers[partition]]
-        spared = 0
-        while spared < max_layers - 1 and sizes[spared] > sum(sizes[spared + 1 :]):
-            spared += 1
-        return spared
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
-
-    def _deeper_than(self, layers: int) -> set[str]:
-        return {partition for partition, own in self._layers.items() if len(own) > layers}
+        if self.has_applied(batch):
+            return set()
+        grown = {part: self._parts.get(part, []) + new for part, new in self._write(rows).items()}
+        self._commit(self._parts | grown, batch, progress)
+        return set(grown)
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        batch: Batch | None = None,
+        **progress: Any,
+    ) -> None:
+        """Replace the given partitions with ``rows``."""
+        written = self._write(rows, rebalance=len(partitions) > _FEW_PARTITIONS)
+        if strays := written.keys() - set(partitions):
+            raise ValueError(f"rows belong to partitions not being replaced: {sorted(strays)}")
+        kept = {part: self._parts[part] for part in self._parts.keys() - set(partitions)}
+        self._commit(kept | written, batch, progress)
+
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders``."""
+        if scattered := [part for part, names in self._parts.items() if len(names) > max_folders]:
+            self.overwrite(self.read(scattered), scattered)
 
     def _partition(self) -> Column:
         if not self.layout.partition_by:
             return F.lit(_UNPARTITIONED)
         return F.expr(f"coalesce(string({self.layout.partition_by}), 'null')")
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        layer = f"data/{self.version + 1}-{uuid.uuid4().hex}"
-        typed = rows.to(self.layout.schema.toNullable())
-        if not self.layout.partition_by:
-            typed.write.parquet(f"{self.path}/{layer}")
-            return {_UNPARTITIONED: [layer]}
-        # Rebalancing gives each partition few files, and splits a large one over several tasks.
-        placed = typed.withColumn(_PART, self._partition()).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/{layer}")
-        return {
-            unquote(name.removeprefix(f"{_PART}=")): [f"{layer}/{name}"]
-            for name in self._partitions_in(layer)
-        }
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
+        folder = f"data/{self.version + 1}-{own_name()}"
+        rows, by = rows.to(self.layout.schema.toNullable()), []
+        if self.layout.partition_by:
+            rows, by = rows.withColumn(_PART, self._partition()), [_PART]
+            # This gives each partition few files, and splits a large one over several tasks.
+            rows = rows.hint("rebalance", _PART) if rebalance else rows
+        rows.write.partitionBy(*by).parquet(f"{self.path}/{folder}")
+        return self._parts_in(folder)
 
-    def _partitions_in(self, layer: str) -> list[str]:
-        return [name for name in self._folder.names(layer) if name.startswith(f"{_PART}=")]
+    def _parts_in(self, folder: str) -> dict[str, list[str]]:
+        if not self.layout.partition_by:
+            return {_UNPARTITIONED: [folder]}
+        names = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
+        return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
 
-    def _commit(self, layers: dict[str, list[str]], progress: Mapping[str, Any]) -> None:
+    def _commit(self, parts: dict[str, list[str]], batch: Batch | None, progress: dict) -> None:
+        progress = self.progress | progress | dict([batch] if batch else [])
         state = {
-            "version": self.version + 1,
             "schema": self.layout.schema.jsonValue(),
             "layout": {name: part for name, part in vars(self.layout).items() if name != "schema"},
-            "layers": layers,
-            "progress": {**self.progress, **progress},
+            "parts": parts,
+            "progress": progress,
         }
-        self._folder.publish_text(f"commits/{state['version']:012d}.json", json.dumps(state))
-        self.version, self._layers, self.progress = state["version"], layers, state["progress"]
+        self._folder.publish_text(_commit_name(self.version + 1), json.dumps(state))
+        self.version, self._parts, self.progress = self.version + 1, parts, progress
+        self._folder.write_text("latest", str(self.version))
 
 
 class KeyedTable(Table):
-    """A table with one row per key.
-
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Reading
-    resolves the keys of partitions that have several layers, and a partition's layers are merged
-    when it has more than ``MAX_LAYERS`` or when ``compact`` is called.
-    """
-
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to one per key. The result must not depend on how they were batched."""
+    """A table with one row per key. An upsert rewrites only the partitions that it touches."""
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        outranked: Column | None = None,
+        **progress: Any,
+    ) -> set[str]:
+        """Merge rows in by key unless ``batch`` was applied before; return their partitions.
+
+        A new row wins a tie, and beats any stored row for which ``outranked`` is true. For a
+        partitioned table ``rows`` is read twice, so cache it if it is costly.
+        """
+        if self.has_applied(batch):
+            return set()
         layout = self.layout
-        if not layout.totals:
-            return latest(rows, layout.keys, layout.order)
-        totals = [F.expr(aggregate).alias(name) for name, aggregate in layout.totals.items()]
-        rest = [name for name in layout.schema.names if name not in {*layout.keys, *layout.totals}]
-        if not rest:
-            return rows.groupBy(*layout.keys).agg(*totals)
-        newest = F.max_by(F.struct(*rest), F.struct(*layout.order)).alias("newest")
-        grouped = rows.groupBy(*layout.keys).agg(newest, *totals)
-        return grouped.select(*layout.keys, "newest.*", *layout.totals)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """One row per key of the table, or of the given partitions."""
-        wanted = set(self._layers if partitions is None else partitions)
-        layered = wanted & self._deeper_than(1)
-        if not layered:
-            return super().read(wanted)
-        resolved = self.resolve(super().read(layered)).select(*self.layout.schema.names)
-        merged = (wanted & self._layers.keys()) - layered
-        return resolved.unionByName(super().read(merged)) if merged else resolved
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> set[str]:
-        """Like ``append``, but merging the rows into the table by key."""
-        grown = self.append(self.resolve(rows.select(*self.layout.schema.names)), batch, **progress)
-        self.compact(MAX_LAYERS)
-        return grown
-
-
-def write_table(rows: DataFrame, root: str, name: str) -> Table:
-    """Replace the content of the unpartitioned table ``root/name``, creating it if missing."""
-    table = Table(rows.sparkSession, f"{root}/{name}", Layout(rows.schema))
-    table.overwrite(rows)
-    return table
-
-
-def open_table(spark: SparkSession, path: str) -> Table:
-    """Open an existing table as the kind that its layout describes."""
-    table = Table(spark, path)
-    return KeyedTable(spark, path) if table.layout.keys else table
+        touched = set(self.partition_counts(rows) if layout.partition_by else [_UNPARTITIONED])
+        contends = F.lit(True) if outranked is None else ~outranked
+        stored = self.read(touched).withColumns({"_contends": contends, "_new": F.lit(False)})
+        new = rows.select(*layout.schema.names).selectExpr("*", "true AS _contends", "true AS _new")
+        both = new.unionByName(stored) if self.folders(touched) else new
+        if layout.totals:
+            totals = [F.expr(aggregate).alias(name) for name, aggregate in layout.totals.items()]
+            merged = both.groupBy(*layout.keys).agg(*totals)
+        else:
+            merged = latest(both, layout.keys, ["_contends", *layout.order, "_new"])
+        self.overwrite(merged, touched, batch, **progress)
+        return touched
 
 
 def id_ranges(column: str, width: int = 1 << 20, partitions: int = 1024) -> str:

@@ -1,6 +1,6 @@
 """Streams that keep hero statistics and dashboard counts current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlog.functions.clock import epoch_day_sql, period_start
@@ -9,7 +9,7 @@ from matchlog.operators.latest import not_null, top_per_key
 from matchlog.operators.stats import HERO_FIGURES, HERO_KEY, hero_stats
 from matchlog.schemas import DOUBLE, EVENT, EVENT_LOG, INSTANT, LONG, TEXT, struct, subset
 from matchlog.sources.event_log import decode_events
-from matchlog.sources.tables import Batch, KeyedTable, Layout, id_ranges
+from matchlog.sources.tables import Batch, KeyedTable, Layout, Table, id_ranges
 from matchlog.streaming.job import Ledger, StreamJob
 
 WINDOW_SECONDS = 15 * 60
@@ -73,6 +73,11 @@ def _shown(counts: DataFrame) -> DataFrame:
     return ranked.select(*_COUNTS.names)
 
 
+def _buckets(events: DataFrame) -> DataFrame:
+    counted = {"window_start": period_start("timestamp", WINDOW_SECONDS), "events": F.lit(1)}
+    return panel_buckets(events, "hero", "team_result").withColumns(counted).select(*_COUNTS.names)
+
+
 class DashboardWindows(StreamJob):
     """Hero picks and team results per quarter hour. Each event counts once, however late."""
 
@@ -81,62 +86,54 @@ class DashboardWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._sent = Ledger(spark, f"{root}/window_events", _SENT_EVENT)
+        self._sent = Ledger(spark, f"{root}/{self.name}/events", _SENT_EVENT)
         layout = Layout(_COUNTS, _BY_WEEK, keys=_BUCKET.names, totals={"events": "sum(events)"})
-        self._counts = KeyedTable(spark, f"{root}/window_counts", layout)
+        self._counts = KeyedTable(spark, f"{root}/{self.name}/counts", layout)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return not_null(events, "timestamp").select(*_SENT_EVENT.names)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        buckets = panel_buckets(self._sent.admit(rows, batch), "hero", "team_result")
-        counted = {"window_start": period_start("timestamp", WINDOW_SECONDS), "events": F.lit(1)}
-        self._counts.upsert(buckets.withColumns(counted), batch)
+        self._counts.upsert(_buckets(self._sent.admit(rows, batch)), batch)
 
     def read(self) -> DataFrame:
         return _shown(self._counts.read())
 
 
-class LiveDashboard(StreamJob):
-    """The counts of ``DashboardWindows`` from Spark's own state, for the lowest latency.
+class LiveDashboard(DashboardWindows):
+    """The same counts from micro-batches that stay short, because they leave old windows alone.
 
-    The watermark bounds that state, at the price of ignoring events later than ``lateness``.
+    An event further than ``lateness`` from its batch's median time, which a bad clock cannot move,
+    waits in a side table. Reading counts it all the same, and every ``catch_up``-th batch merges
+    the side table in. So neither setting changes any count.
     """
 
     name = "live-dashboard"
-    inputs = (_SENT_EVENT,)
-    output_mode = "update"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        lateness: str = "1 hour",
-        state_partitions: int | None = None,
+        self, spark: SparkSession, root: str, lateness: str = "1 hour", catch_up: int = 30
     ):
         super().__init__(spark, root)
-        if state_partitions:
-            self.settings["spark.sql.shuffle.partitions"] = state_partitions
-        self._lateness = lateness
-        layout = Layout(_COUNTS, _BY_WEEK, keys=_BUCKET.names, order=["events"])
-        self._counts = KeyedTable(spark, f"{root}/live_window_counts", layout)
-
-    def prepare(self, events: DataFrame) -> DataFrame:
-        once = (
-            not_null(events, "timestamp")
-            .select(*_SENT_EVENT.names)
-            .withWatermark("timestamp", self._lateness)
-            .dropDuplicatesWithinWatermark()
-        )
-        return (
-            panel_buckets(once, "hero", "team_result")
-            .groupBy(F.window("timestamp", f"{WINDOW_SECONDS} seconds"), "panel", "parent", "term")
-            .agg(F.count("*").alias("events"))
-            .withColumn("window_start", F.col("window.start"))
-        )
+        self._lateness, self._catch_up = F.lit(lateness).cast("interval"), catch_up
+        self._waiting = Table(spark, f"{root}/{self.name}/waiting", Layout(_SENT_EVENT))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._counts.upsert(rows)
+        if (batch.number + 1) % self._catch_up == 0:
+            waiting = self._waiting.read()
+            super().apply(rows.unionByName(waiting), batch)
+            if filled := self._waiting.partition_counts(waiting):
+                self._waiting.overwrite(waiting.limit(0), filled)
+            return
+        # The median is saved with the side table, so that a repeated batch is split as before.
+        if not self._waiting.has_applied(batch):
+            (median,) = rows.agg(F.percentile_approx(F.unix_seconds("timestamp"), 0.5)).first()
+            self._waiting.append(rows.where(~self._is_near(median)), batch, median=median)
+        super().apply(rows.where(self._is_near(self._waiting.progress["median"])), batch)
+
+    def _is_near(self, second: int | None) -> Column:
+        now = F.timestamp_seconds(F.lit(second or 0))
+        return F.col("timestamp").between(now - self._lateness, now + self._lateness)
 
     def read(self) -> DataFrame:
-        return _shown(self._counts.read())
+        counts = self._counts.read().unionByName(_buckets(self._sent.unseen(self._waiting.read())))
+        return _shown(counts.groupBy(*_BUCKET.names).agg(F.sum("events").alias("events")))

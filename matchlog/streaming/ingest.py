@@ -1,5 +1,7 @@
 """Streams that bring documents and log messages into the stores."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from matchlog.plans.stores import Stores
 from matchlog.schemas import EVENT, EVENT_LOG, LOG_ORDER, MATCH_DOCUMENTS, struct, subset
 from matchlog.session import cached, run_together
 from matchlog.sources.event_log import append_events, open_log, with_events
-from matchlog.sources.serving import event_layout, upsert_events
+from matchlog.sources.serving import EVENTS, named_versions, upsert_events
 from matchlog.sources.tables import Batch, KeyedTable, Layout, Table, id_ranges
 from matchlog.streaming.job import Ledger, StreamJob
 
+logger = logging.getLogger(__name__)
+
 _ARCHIVE = Layout(MATCH_DOCUMENTS, id_ranges("match_id"), keys=["match_id"], order=["fetch_id"])
 _HISTORY = Layout(
     struct(FETCH_ORDER, EVENT), id_ranges("fetch_id"), keys=FETCH_ORDER.names, order=["fetch_id"]
@@ -69,7 +73,9 @@ class DocumentIngest(StreamJob):
             run_together(
                 self.spark,
                 lambda: append_events(events, self._stores.log, FETCH_ORDER.names, batch),
-                lambda: upsert_events(events, self._stores.events, FETCH_ORDER.names),
+                lambda: upsert_events(
+                    events, self._stores.events, FETCH_ORDER.names, "ingest", batch
+                ),
             )
 
     def read(self) -> DataFrame:
@@ -77,7 +83,7 @@ class DocumentIngest(StreamJob):
         archived = self._archive.read().select("match_id", "fetch_id")
         log = open_log(self.spark, self._stores.log, FETCH_ORDER).read()
         logged = log.selectExpr("try_cast(string(key) AS BIGINT) AS match_id", "log_offset")
-        table = KeyedTable(self.spark, self._stores.events, event_layout(FETCH_ORDER))
+        table = KeyedTable(self.spark, self._stores.events, EVENTS)
         listed = self._heroes.select("hero_id", F.lit(True).alias("listed"))
         stored = table.read().join(listed, "hero_id", "left")
         stored = stored.select("match_id", "doc_id", "kills", "result", "listed")
@@ -106,12 +112,18 @@ class EventUpsert(StreamJob):
         stores = Stores(self.root)
         quarantine = Table(self.spark, stores.quarantine, Layout(EVENT_LOG))
         with cached(with_events(rows)) as records:
+            counts = records.selectExpr(
+                "count_if(NOT malformed) AS accepted", "count_if(malformed) AS malformed"
+            ).first()
+            readable = records.where("NOT malformed")
             run_together(
                 self.spark,
-                lambda: upsert_events(records.where("NOT malformed"), stores.events, LOG_ORDER),
+                lambda: upsert_events(readable, stores.events, LOG_ORDER, "stream", batch),
                 lambda: quarantine.append(records.where("malformed"), batch),
             )
+        logger.info("streamed events of batch %d: %s", batch.number, counts.asDict())
 
     def read(self) -> DataFrame:
-        layout = event_layout(subset(EVENT_LOG, *LOG_ORDER))
-        return KeyedTable(self.spark, Stores(self.root).events, layout).read()
+        """The events that this job wrote last, with their places in the log."""
+        events = KeyedTable(self.spark, Stores(self.root).events, EVENTS).read()
+        return named_versions(events.where("writer = 'stream'"), subset(EVENT_LOG, *LOG_ORDER))

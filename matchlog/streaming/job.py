@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from matchlog.plans.retention import clear_superseded
 from matchlog.schemas import LONG, struct
 from matchlog.session import overridden
-from matchlog.sources.tables import MAX_LAYERS, Batch, Layout, Table, id_ranges
+from matchlog.sources.tables import Batch, Layout, Table, id_ranges
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -60,13 +61,25 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, from its tables."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a micro-batch every ``interval``, or else handle what has arrived and stop."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, clear_every: int | None = None
+    ) -> StreamingQuery:
+        """Run a micro-batch every ``interval``, or else handle what has arrived and stop.
+
+        With ``clear_every``, the versions that this process has replaced under the root are removed
+        after so many micro-batches. It must then run no other job on that root.
+        """
+
+        def handle(rows: DataFrame, number: int) -> None:
+            self.apply(rows, Batch(self.name, number))
+            if clear_every and (number + 1) % clear_every == 0:
+                clear_superseded(self.spark, self.root)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))
+            .foreachBatch(handle)
             .option("checkpointLocation", f"{self.root}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
@@ -86,14 +99,24 @@ class Ledger:
         layout = Layout(struct(identity, batch=LONG), id_ranges("match_id"))
         self._table = Table(spark, path, layout)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows' distinct identities that are not recorded."""
+        partitions, nearby = self._table.locate(rows, "match_id")
+        return self._besides(rows, self._table.read(partitions).where(nearby))
+
+    def _besides(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        identities = rows.select(self._identity).distinct()
+        return identities.join(
+            known.select(self._identity), "identity", "anti"
+        ).select("identity.*")
+
     def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record the rows' identities and return the distinct ones that are new with this batch.
 
         Null equals null. Repeating the batch returns the same rows again.
         """
         partitions, nearby = self._table.locate(rows, "match_id")
-        known = self._table.read(partitions).where(nearby).select(self._identity)
-        new = rows.select(self._identity).distinct().join(known, "identity", "anti")
-        self._table.append(new.select("identity.*", F.lit(batch.number).alias("batch")), batch)
-        self._table.compact(MAX_LAYERS)
+        new = self._besides(rows, self._table.read(partitions).where(nearby))
+        self._table.append(new.withColumn("batch", F.lit(batch.number)), batch)
+        self._table.compact()
         return self._table.read(partitions).where(F.col("batch") == batch.number).drop("batch")

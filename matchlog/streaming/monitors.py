@@ -19,9 +19,10 @@ from matchlog.schemas import (
     struct,
     subset,
 )
+from matchlog.session import cached
 from matchlog.sources.documents import is_answered
 from matchlog.sources.event_log import decode_events
-from matchlog.sources.tables import MAX_LAYERS, Batch, KeyedTable, Layout, Table, id_ranges
+from matchlog.sources.tables import Batch, KeyedTable, Layout, Table, id_ranges
 from matchlog.streaming.job import StreamJob
 
 FETCH_DEADLINE = timedelta(minutes=5)
@@ -74,7 +75,8 @@ class MatchAssembly(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._fetches.upsert(rows, batch)
+        with cached(rows):
+            self._fetches.upsert(rows, batch)
 
     def read(self) -> DataFrame:
         """One row per fetch: the slots still missing, or when the last of the ten arrived."""
@@ -116,7 +118,7 @@ class FetchDeadlines(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._arrivals.append(rows, batch)
-        self._arrivals.compact(MAX_LAYERS)
+        self._arrivals.compact()
         partitions, nearby = self._arrivals.locate(rows, "run_id")
         known = self._arrivals.read(partitions).where(nearby)
         entries = not_null(known, "pos").select(*MATCH_LISTINGS.names).join(rows, _REQUEST, "semi")
@@ -134,7 +136,8 @@ class FetchDeadlines(StreamJob):
                 F.min(F.when(is_answered(), F.col("fetched_at"))).alias("answered_at"),
             )
         )
-        self._answers.upsert(answers, batch)
+        with cached(answers):
+            self._answers.upsert(answers, batch)
 
     def read(self) -> DataFrame:
         """Each entry's ``outcome`` within the deadline: ``answered``, ``failed`` or ``silent``."""

@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 
 from matchlog.sources.files import Folder
+from matchlog.sources.outputs import COPIES
 
 
 @contextmanager
@@ -15,7 +16,8 @@ def stopped_at_commit(table: str, after: int = 0) -> Iterator[None]:
     publish, attempts = Folder.publish_text, count()
 
     def failing(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(table) and next(attempts) >= after:
+        target = folder.path.endswith(table) or f"{table}{COPIES}" in f"{folder.path}/{name}"
+        if target and next(attempts) >= after:
             raise OSError("stopped for the test")
         publish(folder, name, text)
 

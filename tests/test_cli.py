@@ -37,6 +37,9 @@ def test_from_collection_to_reports(spark, run, tiny_tables, root):
     statement = "SELECT sum(total_picks) AS picks FROM matchlog.hero_stats"
     assert run("sql", *stores, "--statement", statement) == [{"picks": logged}]
     assert sum(row["games_played"] for row in run("player-totals", *stores)) == logged
+    sink = ("--to", f"{root}/outside", "--format", "csv", "--option", "header=true")
+    assert sum(row["total_picks"] for row in run("publish", "hero_stats", *stores, *sink)) == logged
+    assert any("player_totals/data" in row["folder"] for row in run("retention", *stores))
     matchless = KeyedTable(spark, Stores(root).events).read().where("match_id IS NULL").count()
     assert run("compact-log", *stores)[0]["kept"] == stored - matchless
 
@@ -75,3 +78,12 @@ def test_a_stream_handles_what_has_arrived(run, tiny_tables, root, tmp_path):
     settings = ("--input", str(inbox), "--root", root, "--heroes", tiny_tables)
     streamed = run("stream", "flatten", *settings)
     assert len(streamed) == len(run("query", "flatten_matches", "--data", tiny_tables))
+
+
+def test_the_live_dashboard_takes_its_lateness(run, tiny_tables, root, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{tiny_tables}/player_events.parquet", inbox)
+    settings = ("--input", str(inbox), "--root", root)
+    live = run("stream", "live-dashboard", *settings, "--lateness", "9 days")
+    assert sorted(live, key=str) == sorted(run("stream", "windows", *settings), key=str)

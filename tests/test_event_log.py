@@ -36,6 +36,8 @@ NOT_ONE_OBJECT = [
     '{"kills": 1}}',
     '{"kills": 1}]}',
     '{"kills": 1},null]}',
+    '{"kills":1},null],"closed":true}',
+    '{"kills": 1},{}],"other":[1',
     '{"kills": 1}, {"kills": 2}',
     '{"kills": 1}\n{"kills": 2}',
     "{'kills': 1}",
@@ -68,6 +70,9 @@ def test_a_bad_field_leaves_the_others_intact(spark):
         '{"kills": 1, "kills": 2}': {"kills": 2},
         '{"kills": 1, "kills": "x", "deaths": [], "deaths": 4}': {"deaths": 4},
         '{"team": [1, {"a": null}], "result": true}': {"team": '[1,{"a":null}]', "result": "true"},
+        '{"player_name": 1.0}': {"player_name": "1.0"},
+        '{"player_name": 1.0, "kills": "x"}': {"player_name": "1.0"},
+        '{"kills": "x", "player_name": {"b": 1, "a": 2}}': {"player_name": '{"b":1,"a":2}'},
         '{"team": " \\u00e9\\"\\ud83d\\ude00", "level": ""}': {"team": ' é"\U0001f600'},
     }
     decoded = records(decode_events(log(spark, *expected)).orderBy("log_offset"))
@@ -118,15 +123,15 @@ def test_encoded_records_give_back_their_events(spark, unruly_tables):
     assert set(dict(placements).values()) == {0, 1, 2}
 
 
-def test_offsets_are_consecutive_and_a_batch_is_appended_once(spark, root, hot_keys):
-    events = history(spark, *[{"match_id": number % 7} for number in range(90)])
+def test_offsets_rise_across_tasks_and_a_batch_is_appended_once(spark, root):
+    events = history(spark, *[{"match_id": number % 7} for number in range(20_000)])
     append_events(events.where("event_id <= 40"), root, ["event_id"], Batch("event_id", 40))
     append_events(events.where("event_id <= 40"), root, ["event_id"], Batch("event_id", 40))
-    stored = append_events_after(events, root, ["event_id"], 90).read()
-    assert read_event_log(spark, root).count() == 90
-    for partition in range(3):
-        own = values(stored.where(F.col("log_partition") == partition), "event_id", "log_offset")
-        assert [offset for _, offset in own] == list(range(len(own)))
+    stored = append_events_after(events, root, ["event_id"], 20_000).read()
+    assert read_event_log(spark, root).count() == 20_000
+    offsets = [offset for _, offset in values(stored, "event_id", "log_offset")]
+    assert offsets == sorted(set(offsets))
+    assert len(stored.inputFiles()) == 1 + 8
 
 
 def test_a_topic_is_read_from_its_start_as_log_records(spark):

@@ -3,16 +3,20 @@
 import json
 import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from matchlog import schemas
 from matchlog.plans import batch, collector, incremental, layers, maintenance, warehouse
 from matchlog.plans.daily import DailyEvents
 from matchlog.plans.stores import Stores
+from matchlog.sources.archive import Archive
 from matchlog.sources.event_log import read_event_log
 from matchlog.sources.landing import Landing
 from matchlog.sources.serving import upsert_events
 from matchlog.sources.tables import Table
+from matchlog.streaming.ingest import EventUpsert
+from matchlog.streaming.replay import Feed, replay
 from tests.compare import assert_as_defined
 from tests.faults import stopped_at_commit
 from tests.rows import at, frame, heroes, history, log, values
@@ -41,6 +45,56 @@ def test_the_collector_resumes_without_losing_or_doubling_a_run(spark, unruly_ta
     assert (sum(picks), picks) == (runs[-1].events, sorted(picks, reverse=True))
 
 
+def test_late_responses_and_late_runs_give_the_stores_of_one_pass(spark, unruly_tables, root):
+    landing = Landing(spark, unruly_tables)
+    listings, responses = landing.match_listings(), landing.match_responses()
+    dimension = landing.heroes()
+
+    def stores_after(folder, *landed):
+        for runs, answers in landed:
+            report = collector.run_ingest(
+                listings.where(runs), responses.where(answers), dimension, folder
+            )
+        stores = Stores(folder)
+        served = [Table(spark, path).read() for path in stores.serving.values()]
+        logged = read_event_log(spark, stores.log).select("log_partition", "key", "value")
+        snapshot = Path(stores.snapshots, f"hero_stats-{2**40}.json").read_text()
+        return [
+            *map(values, [report, *served, logged, Archive(spark, stores.archive).read()]), snapshot
+        ]
+
+    early = [("run_id > 2", "false"), ("run_id > 0", "requested_id % 2 = 0")]
+    at_once = stores_after(f"{root}/once", ("true", "true"))
+    assert stores_after(f"{root}/late", *early, ("true", "true")) == at_once
+
+
+def test_all_writers_share_the_serving_tables_and_the_last_wins(spark, root):
+    stores, event = Stores(root), {"match_id": 5, "player_slot": 0, "hero_id": 1}
+    body = json.dumps({"match_id": 5, "players": [event | {"kills": 1}]})
+    snapshot = {
+        "snapshot_id": 1, "saved_at": at(days=-9), "body": '[{"hero_id": 1, "total_picks": 777}]'
+    }
+
+    def collect(run_id):
+        listed = frame(spark, schemas.MATCH_LISTINGS, [{"run_id": run_id, "pos": 0, "match_id": 5}])
+        answer = {"response_id": run_id, "run_id": run_id, "requested_id": 5, "http_status": 200}
+        answers = frame(spark, schemas.MATCH_RESPONSES, [answer | {"body": body}])
+        collector.run_ingest(listed, answers, heroes(spark), root)
+
+    def served():
+        events, figures = (Table(spark, path).read() for path in stores.serving.values())
+        return values(events, "writer", "kills") + values(figures, "writer", "total_picks")
+
+    collect(1)
+    maintenance.load_conformed(log(spark, event | {"kills": "2"}), root)
+    assert served() == [("conform", 2), ("collect", 1)]
+    replay(partial(EventUpsert, spark, root), Feed(log(spark, event | {"kills": 3}), "log_offset"))
+    maintenance.restore_hero_stats(frame(spark, schemas.HERO_SNAPSHOTS, [snapshot]), root)
+    assert served() == [("stream", 3), ("restore", 777)]
+    collect(2)
+    assert served() == [("collect", 1), ("collect", 1)]
+
+
 def test_a_stop_between_the_layers_does_not_append_the_log_twice(spark, unruly_tables, root):
     landing = Landing(spark, unruly_tables)
     documents, dimension = landing.match_documents(), landing.heroes()
@@ -65,7 +119,8 @@ def test_a_failed_batch_raises_and_a_rerun_replaces_the_tables(spark, root):
         assert spark.table("rerun.match_events").count() == 3
     summary = batch.run_batch(messages, root, dedupe=True)
     assert values(summary, "total_events", "unique_heroes", "total_matches") == [(2, 2, 2)]
-    warehouse.register_tables(spark, root, "rerun")
+    assert spark.table("rerun.match_events").count() == 2
+    assert spark.read.parquet(f"{root}/warehouse/match_events").count() == 2
     assert values(spark.table("rerun.hero_stats"), "hero_id", "total_picks") == [(None, 1), (1, 1)]
 
 
@@ -115,7 +170,7 @@ def test_relabelling_changes_only_names_and_only_once(spark, root):
     version = table.version
     assert maintenance.relabel_hero_names(table, heroes(spark)).isEmpty()
     assert (values(table.read().drop("hero_name")), table.version) == (others, version)
-    names = [name for _, name in values(table.read(), "event_id", "hero_name")]
+    names = [name for _, name in values(table.read(), "version", "hero_name")]
     assert names == ["Alpha", "Alpha", "Beta", "Unlisted", "Nobody"]
 
 
@@ -132,12 +187,12 @@ def test_backfilling_again_changes_no_stored_value(spark, unruly_tables, root):
 def test_compaction_accounts_for_every_record_and_is_final(spark, unruly_tables, root):
     records = Landing(spark, unruly_tables).event_log()
     kept = maintenance.compact_event_log(records, root)
-    set_aside = Table(spark, f"{root}/compacted/quarantine").read().count()
+    set_aside = spark.read.parquet(f"{root}/compacted/quarantine").count()
     accounted = kept.selectExpr("sum(1 + retries + older_versions)").first()[0]
     assert accounted + set_aside == records.count()
     compacted = read_event_log(spark, f"{root}/compacted/log")
     assert set(values(compacted)) <= set(values(records))
-    assert maintenance.compact_event_log(compacted, root).count() == kept.count()
+    assert kept.count() == maintenance.compact_event_log(compacted, root).count()
 
 
 def test_restoring_counts_what_it_skips_and_can_be_repeated(spark, root):

@@ -4,11 +4,15 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from matchlog.operators.dashboard import filter_events
+from matchlog.operators.rosters import with_match_totals
 from matchlog.queries import heroes, ingestion, matches, statistics
 from matchlog.sources.event_log import decode_events
 from matchlog.sources.landing import Landing
-from tests.rows import at
+from matchlog.sources.serving import upsert_events
+from tests.rows import at, history, values
 
 
 def plan_of(rows):
@@ -33,10 +37,17 @@ def test_replays_are_dropped_before_the_shuffle(spark, tiny_tables):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_whole_matches_take_one_shuffle_unless_one_is_hot(spark, sample_tables, unruly_tables):
-    assert operators(matches.match_team_summary(spark, sample_tables)).count("Exchange") == 1
-    steps = operators(matches.match_team_summary(spark, unruly_tables))
+def test_whole_matches_take_one_shuffle(spark, sample_tables):
+    for query in (matches.match_team_summary, matches.player_match_contribution):
+        assert operators(query(spark, sample_tables)).count("Exchange") == 1
+
+
+def test_a_hot_match_loses_its_replays_first_and_is_never_gathered(spark, unruly_tables, hot_keys):
+    rosters = Landing(spark, unruly_tables).current_rosters()
+    steps = operators(rosters)
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert not re.search(r"hashpartitioning\(match_id#\w+, \d", plan_of(rosters))
+    assert "Window" not in operators(with_match_totals(rosters, players=F.count("*")))
 
 
 def test_reports_of_several_parts_scan_once(spark, tiny_tables):
@@ -48,14 +59,24 @@ def test_hero_names_are_looked_up_without_a_shuffle(spark, tiny_tables):
     assert "BroadcastHashJoin" in operators(ingestion.flatten_matches(spark, tiny_tables))
 
 
-def test_dashboard_filters_reach_the_scan(spark, tiny_tables):
-    found = filter_events(Landing(spark, tiny_tables).player_events(), at(), game_mode=[1, 7])
-    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(found))
-    assert "GreaterThanOrEqual(timestamp" in pushed and "In(game_mode" in pushed
+def test_a_drill_down_filters_at_the_scan_and_reads_little_else(spark, tiny_tables):
+    plan = plan_of(statistics.filter_events(spark, tiny_tables))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*In\(game_mode", plan)
+    assert "ReadSchema: struct<event_id:bigint,match_id:bigint,player_slot:int>" in plan
+
+
+def test_the_serving_table_is_a_plain_scan_after_any_upserts(spark, root):
+    events = history(spark, {"timestamp": at(days=2)}, {"timestamp": at(days=2)}, {"match_id": 1})
+    for batch in ("event_id < 3", "event_id = 3"):
+        table = upsert_events(events.where(batch), root)
+    found = filter_events(table.read(), at(days=1))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan_of(found))
+    assert "Exchange" not in operators(found) and values(found, "match_id") == [(2,)]
 
 
 def test_filtering_decoded_events_parses_each_message_once(spark, tiny_tables):
     events = decode_events(Landing(spark, tiny_tables).event_log())
     plan = plan_of(events.where("kills > 3 AND NOT malformed AND log_offset > 5"))
-    assert plan.count("from_json(") == 1
+    # One call reads every message, and the other only those that the first objects to.
+    assert plan.count("from_json(") == 2 and re.search(r"coalesce\(_fit#\d+, .*from_json\(", plan)
     assert "GreaterThan(log_offset,5)" in plan

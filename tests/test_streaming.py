@@ -1,10 +1,12 @@
 """Streaming jobs give the batch answer whatever the order of arrival and wherever they stop."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchlog.plans.retention import superseded_folders
 from matchlog.plans.stores import Stores
 from matchlog.sources.event_log import decode_events
 from matchlog.sources.landing import Landing
@@ -97,15 +99,29 @@ def test_a_running_job_keeps_small_state_in_few_partitions(spark, root, tmp_path
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
-def test_the_live_dashboard_is_exact_within_its_lateness(spark, unruly_tables, root):
-    feed = Feed(Landing(spark, unruly_tables).player_events(), "event_id")
-    counts = replay(partial(dashboards.LiveDashboard, spark, root, "60 days"), feed, deliveries=2)
+@pytest.mark.parametrize("catch_up", [2, 30])
+def test_the_live_dashboard_counts_every_straggler(spark, unruly_tables, root, tmp_path, catch_up):
+    open_job = partial(dashboards.LiveDashboard, spark, root, "3 days", catch_up)
+    events = Landing(spark, unruly_tables).player_events()
+    counts = run_with_a_stop(open_job, [events], "counts", tmp_path)
     assert_as_defined(counts, "stream_dashboard_windows", unruly_tables)
+    assert Table(spark, f"{root}/live-dashboard/waiting").read().isEmpty() == (catch_up == 2)
 
 
-def test_the_live_dashboard_ignores_what_comes_later(spark, root):
-    times = [at(hours=5), at(hours=5), at(hours=4.5), at(hours=1)]
+def test_a_bad_clock_changes_no_other_window(spark, root):
+    times = [at(days=400), at(hours=5), at(hours=5), at(hours=4.5), at(hours=5), at(hours=1)]
     events = history(spark, *[{"timestamp": time, "hero_name": "Alpha"} for time in times])
     feed = Feed(events, "event_id")
     counts = replay(partial(dashboards.LiveDashboard, spark, root, "1 hour"), feed, deliveries=2)
-    assert values(counts, "window_start", "events") == [(at(hours=4.5), 1), (at(hours=5), 2)]
+    assert values(counts, "window_start", "events") == sorted(Counter(times).items())
+
+
+def test_a_running_job_can_clear_the_versions_that_it_replaced(spark, root, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    log(
+        spark, {"hero_id": 1}, {"hero_id": 1}
+    ).repartitionByRange(2, "log_offset").write.parquet(inbox)
+    job = dashboards.HeroStats(spark, root)
+    job.start(file_stream(spark, inbox, *job.inputs, max_files=1), clear_every=1).awaitTermination()
+    assert values(job.read(), "total_picks") == [(2,)]
+    assert superseded_folders(spark, root) == []

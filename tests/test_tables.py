@@ -5,8 +5,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from matchlog.plans.retention import clear_superseded, superseded_folders
+from matchlog.queries.jobs import FILE_SINKS
 from matchlog.schemas import LONG, TEXT, struct
-from matchlog.sources import serving, tables
+from matchlog.sources import files, serving
+from matchlog.sources.files import Folder
+from matchlog.sources.outputs import Sink, write_table
 from matchlog.sources.tables import Batch, KeyedTable, Layout, Table
 from tests.rows import frame, history, values
 
@@ -44,31 +48,48 @@ def test_the_greatest_version_replaces_the_whole_row(spark, root, table, rows):
     assert values(KeyedTable(spark, root).read()) == expected
 
 
-def test_deep_partitions_are_merged_and_others_left_alone(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
-    untouched = table.folders(["1", "null"])
-    table.upsert(rows((2, 1, "new")))
-    superseded = table.folders(["0"])
-    assert (len(superseded), table.unused_folders()) == (2, [])
-    table.upsert(rows((1, 3, "third")))
-    assert len(table.folders(["0"])) == 1
-    assert table.folders(["1", "null"]) == untouched
-    assert len(table.unused_folders()) == 3 and set(superseded) < set(table.unused_folders())
-    assert values(table.read(["0"])) == [(1, 3, "third"), (2, 1, "new")]
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, rows):
+    untouched, superseded = table.folders(["1", "null"]), table.folders(["0"])
+    assert table.upsert(rows((2, 1, "new"), (1, 2, "a tie"))) == {"0"}
+    assert (table.folders(["1", "null"]), table.unused_folders()) == (untouched, superseded)
+    assert values(table.read(["0"])) == [(1, 2, "a tie"), (2, 1, "new")]
 
 
-def test_small_batches_are_merged_without_rewriting_a_large_table(spark, root, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
-    layout = Layout(struct(id=LONG, version=LONG), keys=["id"], totals={"version": "sum(version)"})
-    table = KeyedTable(spark, root, layout)
-    table.upsert(spark.range(5000).withColumn("version", F.lit(1)))
-    bulk = table.folders()
-    for _ in range(3):
-        table.upsert(rows((7, 1)))
-    assert table.folders()[:-1] == bulk
-    assert values(table.read().where("version > 1")) == [(7, 4)]
-    table.compact()
-    assert (len(table.folders()), table.read().count()) == (1, 5000)
+def test_compacting_gathers_scattered_appends(spark, root, rows):
+    table = Table(spark, root, LAYOUT)
+    for batch in (rows((1, 1, "a"), (11, 1, "b")), rows((2, 1, "c"))):
+        table.append(batch)
+    before, untouched = values(table.read()), table.folders(["1"])
+    table.compact(max_folders=1)
+    assert (len(table.folders(["0"])), table.folders(["1"])) == (1, untouched)
+    assert values(table.read()) == before
+
+
+def test_opening_lists_no_commits_and_outruns_a_stale_pointer(
+    spark, root, table, rows, monkeypatch
+):
+    table.upsert(rows((2, 1, "last")))
+    Folder(spark, root).write_text("latest", "1")
+    monkeypatch.delattr(Folder, "names")
+    assert Table(spark, root).version == 2
+
+
+def test_only_superseded_folders_of_this_run_are_cleared(spark, root, rows, monkeypatch):
+    def write(number):
+        KeyedTable(spark, f"{root}/a/keyed", LAYOUT).upsert(rows((1, number, "keyed")))
+        return write_table(rows((1, number, "plain")), f"{root}/b", "plain")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "_THIS_RUN", "earlier")
+        write(1)
+    write(2)
+    plain = write(3)
+    assert len(superseded_folders(spark, root)) == 4
+    left = clear_superseded(spark, root)
+    assert ["earlier" in path for path in left] == [True, True]
+    assert superseded_folders(spark, root) == left
+    stored = Table(spark, f"{root}/a/keyed").read()
+    assert values(stored.union(plain)) == [(1, 3, "keyed"), (1, 3, "plain")]
 
 
 def test_a_repeated_batch_is_not_added_twice(spark, root, rows):
@@ -82,7 +103,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root, table):
     before = values(table.read())
     failing = table.read().withColumn("note", F.expr("if(id = 11, raise_error('stop'), 'new')"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.overwrite(failing)
+        table.upsert(failing)
     assert values(KeyedTable(spark, root).read()) == before
 
 
@@ -123,11 +144,37 @@ def test_events_that_do_not_fit_are_counted_and_the_rest_stored(spark, root):
     assert values(counts) == [("absent", 0), ("events", 1)]
 
 
+def test_another_writer_replaces_a_row_whatever_its_version(spark, root):
+    def write(writer, event_id):
+        events = history(spark, {"event_id": event_id, "kills": event_id})
+        return values(serving.upsert_events(events, root, writer=writer).read(), "writer", "kills")
+
+    assert write("one", 9) == write("one", 5) == [("one", 9)]
+    assert (write("two", 3), write("one", 1)) == ([("two", 3)], [("one", 1)])
+
+
+def publish(spark, sink, *rows):
+    stats = spark.createDataFrame(rows, "hero_id INT, hero_name STRING, total_picks BIGINT")
+    return serving.publish_stats(stats, sink)
+
+
 def test_publishing_replaces_everything_published_before(spark, root):
-    def publish(*rows):
-        stats = spark.createDataFrame(rows, "hero_id INT, hero_name STRING, total_picks BIGINT")
-        return serving.publish_stats(stats, root, "heroes")
+    publish(spark, Sink(root), (9, "Gone", 1))
+    rows = [(1, None, 5), (1, "B", 5), (1, "A", 2), (None, "C", 8)]
+    published, rejected = publish(spark, Sink(root), *rows)
+    assert (values(published), rejected) == ([(1, "B", 5, 2)], 1)
+
 
-    publish((9, "Gone", 1))
-    table, rejected = publish((1, None, 5), (1, "B", 5), (1, "A", 2), (None, "C", 8))
-    assert (values(table.read()), rejected) == ([(1, "B", 5, 2)], 1)
+@pytest.mark.parametrize("kind", FILE_SINKS)
+def test_names_survive_any_file_sink(spark, root, kind):
+    names = [None, "", " ", "null", '""', ' a|"b"\\ ', "\\N", "#x", "one\r\ntwo\n", "é\U0001f600\t"]
+    sink = Sink(root, kind, FILE_SINKS[kind])
+    published, _ = publish(spark, sink, *[(hero, name, 1) for hero, name in enumerate(names)])
+    assert values(published, "hero_id", "hero_name") == list(enumerate(names))
+
+
+def test_a_failed_delivery_raises_and_leaves_the_earlier_one(spark, root):
+    publish(spark, Sink(root), (1, "Kept", 1))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        publish(spark, Sink(root, options={"compression": "unheard-of"}), (2, "Lost", 1))
+    assert values(spark.read.parquet(root), "hero_name") == [("Kept",)]

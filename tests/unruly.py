@@ -21,6 +21,7 @@ SCHEMAS = {
     "match_documents": schemas.MATCH_DOCUMENTS,
     "match_listings": schemas.MATCH_LISTINGS,
     "match_responses": schemas.MATCH_RESPONSES,
+    "match_drafts": schemas.MATCH_DRAFTS,
     "hero_snapshots": schemas.HERO_SNAPSHOTS,
     "hero_catalog": schemas.HERO_LIST,
     "hero_fallback": schemas.HERO_LIST,
@@ -159,6 +160,19 @@ class _Tables:
         status = self.either(200, [404, 500, None], 0.15)
         return {"http_status": status, "body": self.either(body, BROKEN, 0.15)}
 
+    def match_drafts(self) -> list[dict]:
+        def action() -> dict | None:
+            flags = {name: self.random.random() < 0.5 for name in ("is_pick", "radiant")}
+            return self.either(
+                self.gappy(flags | {"hero_id": self.random.randrange(-1, 25)}), [None]
+            )
+
+        return [
+            self.gappy(self.header() | {"actions": [action() for _ in range(number % 19)]})
+            | {"draft_id": number}
+            for number in range(120)
+        ]
+
     def hero_snapshots(self) -> list[dict]:
         def element() -> object:
             row = {name: self.random.randrange(900) / 4 for name in schemas.HERO_RUN_STATS.names}
@@ -184,6 +198,7 @@ def write_unruly_tables(folder: Path, seed: int = 1) -> None:
         "match_listings": listings,
         "match_responses": responses,
         "hero_snapshots": tables.hero_snapshots(),
+        "match_drafts": tables.match_drafts(),
         "hero_catalog": [
             {"pos": pos, "id": hero, "localized_name": name}
             for pos, (hero, name) in enumerate(listed)
