@@ -10,16 +10,17 @@ from datetime import timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.analytics.players import peer_scores
 from matchlog.functions.game import has_hero, is_radiant, is_win
 from matchlog.operators.latest import not_null, top_per_key
-from matchlog.sources.scratch import materialize, materialize_measured
+from matchlog.operators.rosters import with_match_totals
+from matchlog.sources.scratch import materialize
 
 SKILL_FIGURES = ["gpm", "xpm", "last_hits", "kills"]
-NEW, BORROWED, ORDINARY = "strong_newcomer", "borrowed", "ordinary"
+NEW, BORROWED, ORDINARY, UNPROVEN = "strong_newcomer", "borrowed", "ordinary", "too_little_history"
 # An account that first shows up this long after the history begins was probably created then.
 SETTLING_IN = timedelta(days=14)
 
@@ -55,11 +56,11 @@ def _careers(games: DataFrame) -> DataFrame:
 
 def _recent_form(games: DataFrame, careers: DataFrame, recent: int) -> DataFrame:
     """Per account, the means over its last games, with the log of its teammates' game counts."""
-    side, experience = Window.partitionBy("match_id", "radiant"), F.log("games")
-    teammates = F.try_divide(F.sum(experience).over(side) - experience, F.count("*").over(side) - 1)
-    in_company = games.join(careers.select("account_id", "games"), "account_id").withColumn(
-        "teammates", teammates
+    experienced = games.join(
+        careers.select("account_id", F.log("games").alias("own")), "account_id"
     )
+    in_company = with_match_totals(experienced, ["radiant"], side=F.sum("own"), size=F.count("*"))
+    in_company = in_company.withColumn("teammates", F.expr("try_divide(side - own, size - 1)"))
     return (
         top_per_key(in_company, ["account_id"], [F.desc("timestamp"), F.desc("event_id")], recent)
         .groupBy("account_id")
@@ -79,7 +80,9 @@ def _profiles(events: DataFrame, recent: int) -> DataFrame:
     careers = materialize(_careers(games), "careers")
     only_lately = "filter(heroes, hero -> picks[hero] = size(filter(heroes, pick -> pick = hero)))"
     earlier_skill = f"(career_skill - {recent} * recent_skill) / (games - {recent})"
+    (beginning,) = careers.agg(F.zeroifnull(F.min("since"))).first()
     derived = {
+        "is_new": F.col("since") > beginning + SETTLING_IN.total_seconds(),
         "hero_variety": F.size(F.array_distinct("heroes")) / recent,
         "new_hero_share": F.size(F.expr(only_lately)) / recent,
         "earlier_skill": F.when(F.col("games") >= 2 * recent, F.expr(earlier_skill)),
@@ -89,19 +92,20 @@ def _profiles(events: DataFrame, recent: int) -> DataFrame:
     return profiles.withColumns(derived).drop("picks", "heroes")
 
 
-def _with_apparent_skill(profiles: DataFrame, established: int) -> tuple[DataFrame, float]:
+def _with_apparent_skill(profiles: DataFrame) -> tuple[DataFrame, float | None]:
     """Add the skill that recent games point to, and return its typical error.
 
-    With too few established accounts to learn from, recent skill is taken at face value.
+    Without any established account there is nothing to learn from, and both are null.
     """
-    if established <= 2 * len(_FEATURES):
-        return profiles.withColumn("apparent_skill", F.col("recent_skill")), 1.0
+    established = not_null(profiles, "earlier_skill")
+    if established.isEmpty():
+        return profiles.withColumn("apparent_skill", F.lit(None).cast("double")), None
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     learner = LinearRegression(
         labelCol="earlier_skill", predictionCol="apparent_skill", regParam=0.01
     )
-    model = Pipeline(stages=[assembler, learner]).fit(not_null(profiles, "earlier_skill"))
-    return model.transform(profiles), model.stages[-1].summary.rootMeanSquaredError or 1.0
+    model = Pipeline(stages=[assembler, learner]).fit(established)
+    return model.transform(profiles), model.stages[-1].summary.rootMeanSquaredError
 
 
 def alternate_account_detection(
@@ -113,29 +117,26 @@ def alternate_account_detection(
     ``apparent_skill`` is what the model reads from the recent games' figures, results, heroes
     and teammates, and ``suspicion`` its excess over the expected skill in units of the model's
     error. Above ``threshold``, the ``verdict`` is ``strong_newcomer`` for an account that appeared
-    late or has no record yet, and ``borrowed`` for an old one that also took up new heroes.
+    late, and ``borrowed`` for an old one that also took up new heroes.
+
+    Nothing can be expected of an old account with too few earlier games. Its suspicion is null and
+    its verdict ``too_little_history``, as are all if the model has nothing to learn from.
     """
-    profiles, measured = materialize_measured(
-        _profiles(events, recent),
-        "profiles",
-        established=F.count("earlier_skill"),
-        beginning=F.zeroifnull(F.min("since")),
-    )
-    judged, error = _with_apparent_skill(profiles, measured["established"])
-    appeared_late = F.col("since") > measured["beginning"] + SETTLING_IN.total_seconds()
-    is_new = appeared_late | F.col("earlier_skill").isNull()
-    expected = F.when(is_new, 0.0).otherwise(F.col("earlier_skill"))
-    suspicion = (F.col("apparent_skill") - expected) / error
+    profiles = materialize(_profiles(events, recent), "profiles")
+    judged, error = _with_apparent_skill(profiles)
+    expected = F.when(F.col("is_new"), 0.0).otherwise(F.col("earlier_skill"))
+    suspicion = F.try_divide(F.col("apparent_skill") - expected, F.lit(error))
     verdict = (
-        F.when(suspicion <= threshold, ORDINARY)
-        .when(is_new, NEW)
+        F.when(suspicion.isNull(), UNPROVEN)
+        .when(suspicion <= threshold, ORDINARY)
+        .when(F.col("is_new"), NEW)
         .when(F.col("new_hero_share") > 0.5, BORROWED)
         .otherwise(ORDINARY)
     )
     return judged.select(
         "account_id",
         "games",
-        is_new.alias("is_new"),
+        "is_new",
         "apparent_skill",
         "earlier_skill",
         "new_hero_share",

@@ -1,67 +1,48 @@
 """Heroes to try next, learned from what accounts with similar pools pick.
 
-The model predicts whether an account plays each hero from the other heroes that it plays, by
-ridge regressions that share one closed-form solution (EASE; Steck, 2019). All it needs of the
-data is how many accounts play each two heroes.
+A hero's score for an account is its popularity, raised by the lift that it has from each hero that
+the account plays: how much more often than by chance accounts play both. The lifts are a sparse
+table, so there may be any number of heroes.
 """
 
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.game import has_hero
-from matchlog.functions.matrices import (
-    MAX_MATRIX_HEROES,
-    best_columns,
-    memberships,
-    symmetric_inverse,
-)
-from matchlog.operators.latest import not_null
-from matchlog.sources.scratch import materialize
+from matchlog.operators.latest import not_null, top_overall, top_per_key
+from matchlog.sources.scratch import materialize, materialize_measured
 
 
-def _fit(pools: DataFrame, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The heroes in rising order, and the weight that playing each gives to every other.
+def _lifts(pools: DataFrame, audiences: DataFrame, prior: float) -> DataFrame:
+    """The positive log ``lift`` that each ``played`` hero gives to another ``hero_id``.
 
-    The model's vocabulary is the most played heroes that fit a matrix, which is normally all.
+    Chance allows for pool sizes: a hero meets as many others as its players' pools hold.
     """
-    plays = pools.select("pool", F.explode("pool").alias("hero_id"))
-    commonest = plays.groupBy("hero_id").count().orderBy(F.desc("count"), "hero_id")
-    heroes = np.sort([row.hero_id for row in commonest.take(MAX_MATRIX_HEROES)]).astype(np.int32)
-    if len(heroes) == MAX_MATRIX_HEROES:
-        known = pools.select(F.array_intersect("pool", F.lit(heroes)).alias("pool"))
-        plays = known.select("pool", F.explode("pool").alias("hero_id"))
-    pairs = plays.withColumn("other_id", F.explode("pool")).groupBy("hero_id", "other_id").count()
-    counts = pairs.toArrow().to_pandas()
-    gram = penalty * np.eye(len(heroes))
-    cells = heroes.searchsorted(counts.hero_id), heroes.searchsorted(counts.other_id)
-    gram[cells] += counts["count"]
-    precision = symmetric_inverse(gram)
-    return heroes, -precision / np.diag(precision)
-
-
-def _best_unplayed(pools: DataFrame, n: int, penalty: float) -> Column:
-    model = pools.sparkSession.sparkContext.broadcast(_fit(pools, penalty))
-
-    @F.pandas_udf("array<int>")
-    def best_unplayed(pool: pd.Series) -> pd.Series:
-        heroes, weights = model.value
-        played = memberships(pool, heroes)
-        return pd.Series([heroes[columns] for columns in best_columns(played @ weights, played, n)])
-
-    return best_unplayed("pool")
+    plays = pools.select("pool", F.explode("pool").alias("played"))
+    pairs = plays.withColumn("hero_id", F.explode("pool")).groupBy("played", "hero_id").count()
+    (meetings,) = audiences.agg(F.sum("company")).first()
+    by_chance = F.col("company") * (F.col("own_company") / (meetings or 1))
+    return (
+        pairs.where("played != hero_id")
+        .join(audiences, "hero_id")
+        .join(audiences.selectExpr("hero_id AS played", "company AS own_company"), "played")
+        .select(
+            "played", "hero_id", F.log((F.col("count") + prior) / (by_chance + prior)).alias("lift")
+        )
+        .where("lift > 0")
+    )
 
 
 def hero_recommendations(
-    events: DataFrame, cutoff: datetime, n: int = 5, min_games: int = 5, penalty: float = 100.0
+    events: DataFrame, cutoff: datetime, n: int = 5, min_games: int = 5, prior: float = 5.0
 ) -> DataFrame:
     """``n`` unplayed heroes for each account with ``min_games`` current events before ``cutoff``.
 
-    Only those earlier events feed the model. ``hit`` says whether the account went on to play
-    the hero, which measures the advice.
+    Only those earlier events feed the model, whose lifts are estimated as if ``prior`` further
+    accounts had shown none. ``hit`` says whether the account went on to play the hero, which
+    measures the advice.
     """
     in_history = F.col("timestamp") < cutoff
     accounts = (
@@ -74,16 +55,32 @@ def hero_recommendations(
             F.collect_set(F.when(~in_history, F.col("hero_id"))).alias("later"),
         )
     )
-    accounts = materialize(accounts.where("history_games > 0"), "pools")
-    advice = F.posexplode(_best_unplayed(accounts, n, penalty)).alias("index", "hero_id")
-    return (
-        accounts.where(F.col("history_games") >= min_games)
-        .select("*", advice)
-        .selectExpr(
-            "account_id",
-            "index + 1 AS place",
-            "history_games",
-            "hero_id",
-            "array_contains(later, hero_id) AS hit",
-        )
+    accounts, measured = materialize_measured(
+        accounts.where("history_games > 0"), "pools", widest=F.zeroifnull(F.max(F.size("pool")))
+    )
+    audiences = accounts.withColumn("hero_id", F.explode("pool")).groupBy("hero_id")
+    audiences = audiences.agg(
+        F.count("*").alias("players"), F.sum(F.size("pool") - 1).alias("company")
+    )
+    audiences = materialize(audiences, "audiences")
+
+    # A hero without any lift scores its popularity, so only the most popular of those can place.
+    advised, own = accounts.where(F.col("history_games") >= min_games), [
+        "account_id", "history_games"
+    ]
+    charts = top_overall(audiences, [F.desc("players"), "hero_id"], measured["widest"] + n)
+    popular = advised.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("pool") + n)))
+    popular = popular.join(charts.select("place", "hero_id", F.lit(0.0).alias("lift")), "place")
+    lifts = materialize(_lifts(accounts, audiences, prior), "lifts")
+    lifted = advised.withColumn("played", F.explode("pool")).join(lifts, "played")
+    candidates = (
+        lifted.drop("played")
+        .unionByName(popular.drop("place"))
+        .where("NOT array_contains(pool, hero_id)")
+        .groupBy(*own, "hero_id", F.expr("array_contains(later, hero_id)").alias("hit"))
+        .agg(F.expr("sum(bigint(1e9 * lift)) / 1e9").alias("lift"))
+        .join(audiences, "hero_id")
     )
+    score = F.log("players") + F.col("lift")
+    best = top_per_key(candidates, ["account_id"], [score.desc(), "hero_id"], n)
+    return best.select("account_id", "place", "history_games", "hero_id", "hit")

@@ -2,18 +2,22 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from matchlog.analytics.drafts import current_drafts, drafted_lineups
 from matchlog.analytics.lineups import lineups
 from matchlog.models import alternates, matches
 from matchlog.models.drafting import advise_picks, draft_pick_advice, pick_effects
 from matchlog.models.playstyles import STYLE_FIGURES, playstyle_clusters
 from matchlog.models.recommendations import hero_recommendations
 from matchlog.models.similarity import similar_players
+from matchlog.operators.rosters import current_rosters
 from matchlog.queries.predictions import HISTORY_END
 from matchlog.sources.landing import Landing
 from matchlog.sources.scratch import materialize
@@ -78,6 +82,9 @@ def test_winners_are_inferred_from_figures_alone(events):
     assert ((test.p_radiant >= 0.5) == test.radiant_win).mean() > 0.85
     assert trained.predictions.where("filled_win IS NULL OR filled_win != radiant_win").isEmpty()
 
+    flipped = events.withColumn("radiant_win", F.expr(f"radiant_win != ({HELD_OUT})"))
+    assert_same_predictions(trained, matches.infer_unknown_winners(flipped), "p_radiant")
+
 
 @pytest.mark.parametrize(
     "model", [matches.draft_win_model, matches.match_duration_model, matches.infer_unknown_winners]
@@ -128,6 +135,13 @@ def test_only_unplayed_heroes_of_the_history_are_recommended(spark):
     assert values(advice) == [(1, 1, 1, 20, True)]
 
 
+def test_every_hero_can_be_recommended_however_many_there_are(spark):
+    games = [(1, hero) for hero in range(1, 1025)] + [(hero + 1, hero) for hero in range(1, 1031)]
+    rows = [{"account_id": account, "hero_id": hero, "timestamp": at()} for account, hero in games]
+    advice = hero_recommendations(history(spark, *rows), at(days=1))
+    assert values(advice, "account_id", "hero_id") == [(1, hero) for hero in range(1025, 1030)]
+
+
 def test_similar_players_are_nearly_the_best_even_from_tiny_blocks(events):
     pools = {account: set(picks) for account, picks in picks_by_account(events).items()}
     pools = {account: pool for account, pool in pools.items() if len(pool) >= 10}
@@ -170,38 +184,95 @@ def test_too_many_heroes_for_a_matrix_get_the_same_advice(spark, unruly_tables):
     assert_same_table(by_matrix, by_join)
 
 
-def test_teams_that_followed_the_advice_won_more_held_out_matches(spark, large_tables):
+def test_following_the_top_three_beats_picking_by_win_rate(spark, large_tables):
     # One pick moves the odds by a few points, which takes thousands of picks to measure.
-    events = Landing(spark, large_tables).current_rosters()
-    sides = materialize(lineups(events).where("size(heroes) = 5"), "lineups")
-    picks = sides.where(HELD_OUT).withColumn("picked", F.explode("heroes"))
+    sides = drafted_lineups(current_drafts(Landing(spark, large_tables).match_drafts()))
+    sides = materialize(sides.where("size(heroes) = 5"), "lineups")
+    picks = sides.where("match_id % 2 = 0").withColumn("picked", F.explode("heroes"))
     drafts = picks.withColumn("heroes", F.array_remove("heroes", F.col("picked")))
-    advice = advise_picks(drafts, pick_effects(sides.where(f"NOT {HELD_OUT}")), n=20)
-    followed = [won for (won,) in values(advice.where("hero_id = picked"), "won")]
-    assert len(followed) > 3000
-    assert np.mean(followed) > 0.55
 
+    def win_share(effects):
+        followed = values(advise_picks(drafts, effects).where("hero_id = picked"), "won")
+        assert len(followed) > 1000
+        return np.mean(followed)
+
+    effects = pick_effects(sides.where("match_id % 2 = 1"))
+    advised, by_win_rate = win_share(effects), win_share(effects.where("relation = 'alone'"))
+    assert advised > by_win_rate + 0.02 > 0.52
 
-def test_planted_alternate_accounts_are_spotted(spark):
-    draw = random.Random(1)
 
-    def games(account, days, skill, hero):
-        return [
-            {"account_id": account, "timestamp": at(days=day), "hero_id": hero}
-            | {figure: round(draw.gauss(skill, 30)) for figure in alternates.SKILL_FIGURES}
-            for day in days
-        ]
+def games_of(draw, account, days, skill, hero=1, **columns):
+    return [
+        {"account_id": account, "timestamp": at(days=day), "hero_id": hero}
+        | {figure: round(draw.gauss(skill, 30)) for figure in alternates.SKILL_FIGURES}
+        | columns
+        for day in days
+    ]
+
 
-    rows = games(101, range(5), 700, 1)
+def test_planted_alternate_accounts_are_spotted_and_old_ones_are_not_called_new(spark):
+    draw = random.Random(1)
+    games = partial(games_of, draw)
+    rows = games(101, range(5), 700)
     for account in range(100):
         rows += games(account, range(15), draw.uniform(450, 550), account % 2 + 1)
-    rows += games(102, range(10), 450, 1) + games(102, range(10, 15), 700, 2)
-    rows += games(103, range(15), 700, 1) + games(104, range(5), 510, 1)
-    rows += games(105, range(20, 32), 700, 1)
+    rows += games(102, range(10), 450) + games(102, range(10, 15), 700, hero=2)
+    rows += games(103, range(15), 700) + games(104, range(20, 25), 510)
+    rows += games(105, range(20, 32), 700) + games(106, range(20, 25), 700)
+    rows += games(107, range(10), 450) + games(107, range(10, 15), 700)
     judged = alternates.alternate_account_detection(history(spark, *rows))
     flagged = judged.where(F.col("verdict") != alternates.ORDINARY)
     assert values(flagged, "account_id", "verdict") == [
-        (101, alternates.NEW),
+        (101, alternates.UNPROVEN),
         (102, alternates.BORROWED),
         (105, alternates.NEW),
+        (106, alternates.NEW),
     ]
+
+
+def test_teammates_and_hero_pools_count_where_they_go_with_skill(spark):
+    draw, rows = random.Random(1), []
+
+    def career(account, days, skills, with_veteran, specialist):
+        for day, skill in zip(days, skills):
+            match, hero = {"match_id": -len(rows)}, 1 + (account if specialist else day) % 5
+            rows.extend(games_of(draw, account, [day], skill, hero, **match))
+            mate = 10**6 if with_veteran else 10**6 + 1 + len(rows)
+            rows.extend(games_of(draw, mate, [day], 500, hero, player_slot=1, **match))
+
+    # Recent figures say nothing of skill here, so only company and pool can explain it.
+    traits = list(product([False, True], repeat=2))
+    for account in range(80):
+        own = traits[account % 4]
+        career(account, range(10), [400 + 100 * sum(own)] * 5 + [500] * 5, *own)
+    for account, own in enumerate(traits, start=100):
+        career(account, range(20, 25), [500] * 5, *own)
+    judged = alternates.alternate_account_detection(history(spark, *rows)).where("is_new")
+    neither, pool, company, both = (
+        skill for _, skill in values(judged, "account_id", "apparent_skill")
+    )
+    assert neither + 1 < min(pool, company) and max(pool, company) + 1 < both
+
+
+@pytest.mark.parametrize("days", [5, 10])
+def test_suspicion_is_learned_from_any_established_accounts_or_else_null(spark, days):
+    draw = random.Random(1)
+    rows = [
+        row for account in range(4) for row in games_of(draw, account, range(days), 90 * account)
+    ]
+    judged = alternates.alternate_account_detection(history(spark, *rows))
+    assert [value is None for (value,) in values(judged, "suspicion")] == [days == 5] * 4
+
+
+def test_suspicion_agrees_with_the_moderators(spark, large_tables):
+    seasons = [
+        spark.read.parquet(f"{large_tables}/{name}_events.parquet") for name in ("player", "recent")
+    ]
+    judged = alternates.alternate_account_detection(current_rosters(seasons[0].union(seasons[1])))
+    reviews = spark.read.parquet(f"{large_tables}/account_reviews.parquet")
+    reviewed = reviews.join(judged.select("account_id", "suspicion").dropna(), "account_id")
+    guilty, cleared = (
+        np.ravel(values(reviewed.where(F.col("verdict").isin(verdicts)), "suspicion"))
+        for verdicts in (["alternate", "borrowed"], ["cleared"])
+    )
+    assert np.greater.outer(guilty, cleared).mean() > 0.7
