@@ -1,4 +1,4 @@
-"""The Spark side that the corpus operators share: columns, Arrow kernels and skew-safe steps."""
+"""The Spark side that the corpus operators share: columns, Arrow kernels and stored steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
@@ -18,7 +18,6 @@ from matchlog.sources.scratch import materialize
 
 Columns = Mapping[str, Any]
 
-_SALTS = 1 << 14
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -52,16 +51,6 @@ def staged(rows: DataFrame, label: str, replaces: DataFrame | None = None) -> Da
         return materialize(rows, label, replaces)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join stored rows that have a ``key`` to a table, however many of them share a value.
-
-    Each value is looked up once per salt that it occurs with, so rare values are not copied.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(_SALTS)))
-    answers = salted.select(on, "salt").distinct().join(table, on)
-    return salted.join(answers, [on, "salt"], how).drop("salt")
-
-
 def _batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function that turns named arrays into an Arrow batch with the types of a SQL schema."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))

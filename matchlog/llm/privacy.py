@@ -30,18 +30,10 @@ from matchlog.llm.arrays import (
     structs,
     tally,
 )
-from matchlog.llm.frames import (
-    Columns,
-    keyed,
-    map_chunks,
-    per_text,
-    row_key,
-    salted_join,
-    staged,
-    whole_text,
-)
+from matchlog.llm.frames import Columns, keyed, map_chunks, per_text, row_key, staged, whole_text
 from matchlog.llm.identifiers import find_identifiers
 from matchlog.llm.text import Words, hash_ranges, split_terms
+from matchlog.operators.skew import salted_join
 from matchlog.sources.scratch import release
 
 TERM = "term"
@@ -203,7 +195,7 @@ def _personal_spans(documents: DataFrame, rule: Disclosure) -> DataFrame:
     )
     vague = F.col("telling").isNull() & (F.col("end") - F.col("start") > _KEPT_LETTERS + 1)
     span = F.struct(F.lit(TERM).alias("kind"), "start", "end", vague.alias("generalised"))
-    terms = salted_join(suspects.drop("general"), verdicts, "term")
+    terms = salted_join(suspects.drop("general"), verdicts, ["term"])
     terms = terms.groupBy("key").agg(F.collect_set(span).alias("terms"))
     identifiers = F.transform(
         "identifiers", lambda span: span.withField("generalised", F.lit(True))

@@ -23,19 +23,10 @@ from xxhash import xxh64_intdigest
 
 from matchlog.graph.components import connected_components
 from matchlog.llm.arrays import bounds_of, lists, owners, packed, ranges, run_bounds, unpacked
-from matchlog.llm.frames import (
-    Columns,
-    keyed,
-    map_batches,
-    map_rows,
-    per_text,
-    row_key,
-    salted_join,
-    staged,
-)
+from matchlog.llm.frames import Columns, keyed, map_batches, map_rows, per_text, row_key, staged
 from matchlog.llm.gray_index import spanning_links
 from matchlog.llm.text import split_words
-from matchlog.operators.skew import shuffle_partitions
+from matchlog.operators.skew import salted_join, shuffle_partitions
 from matchlog.sources.scratch import release
 
 SHINGLE_WORDS = 4
@@ -175,9 +166,9 @@ def _grouped(documents: DataFrame, width: int, distance: int) -> tuple[DataFrame
     distinct = staged(rows.groupBy("fingerprint").agg(earliest), "fingerprints")
     leaders = connected_components(link_fingerprints(distinct, distance))
     members = distinct.join(leaders.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    members = staged(members.withColumnRenamed("fingerprint", "key"), "near-copies")
+    members = staged(members, "near-copies")
     firsts = members.groupBy("leader").agg(F.min("earliest")["key"].alias("keeper"))
-    linked = salted_join(members, firsts, "leader").selectExpr("key AS fingerprint", "keeper")
+    linked = salted_join(members, firsts, ["leader"]).select("fingerprint", "keeper")
     keepers = distinct.join(linked, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(keeper, earliest.key) AS keeper"
     )
@@ -195,7 +186,7 @@ def near_duplicate_groups(
     linked like any others. A group in which no row has an id gets a null ``component_id``.
     """
     rows, keepers = _grouped(documents, width, distance)
-    return salted_join(rows, keepers, "fingerprint").selectExpr(
+    return salted_join(rows, keepers, ["fingerprint"]).selectExpr(
         "key.doc_id", "fingerprint", "keeper.doc_id AS component_id"
     )
 
