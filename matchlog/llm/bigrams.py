@@ -2,34 +2,44 @@
 
 A *batch* is a run of documents with its own vocabulary. A *cell* holds the bigrams whose two tokens
 hash to one row and column of a square grid, as in blocked matrix factorisation. So a frequent token
-is spread over a row and a column of cells, and a frequent bigram is added up before it moves.
-Blocks keep their arrays in binary columns, and tokens are known by 64-bit hashes.
+is spread over a row and a column of cells, and a frequent bigram is added up before it moves. A
+*shard* holds the tokens that hash to it. Tokens are known by 64-bit hashes.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.llm.arrays import bounds_of, lists, numbered, packed, run_bounds, unpacked
+from matchlog.llm.blocks import PARCELS, column, expanded, parcels, records, squeezed
 from matchlog.llm.frames import Columns, map_chunks, map_groups, map_rows, staged, type_of
 from matchlog.llm.text import split_words, text_chunks
 
 # The token that ends a text. It is also the context of a text's first token.
 END = 0
 
-_CELL = """cell long, batches binary, asked binary, answers binary, tokens binary, counts binary,
-    followers binary, leaders binary, contexts binary, dishes binary, customers binary"""
+# A repeated bigram. Its tokens are places among the sorted tokens of all such in its cell.
+BIGRAM = np.dtype([("context", "i4"), ("dish", "i4"), ("count", "i8")])
+# A learned token, with the numbers of different tokens that follow and that precede it.
+TOKEN = np.dtype([("token", "i8"), ("count", "i8"), ("followers", "i8"), ("leaders", "i8")])
+# A token, by its place in its shard, and a cell that has it in a repeated bigram.
+USE = np.dtype([("place", "i4"), ("cell", "i4")])
 
+# The grid is counted in this many parts, one after another, which divides the space for shuffling.
+_GRID_PARTS = 2
 
-def column(rows: pa.RecordBatch | pa.Table, name: str, dtype: DTypeLike = np.int64) -> np.ndarray:
-    """The arrays in a binary column of some blocks, end to end."""
-    return unpacked(rows[name], dtype)[0]
+
+class Grid(NamedTuple):
+    """The number of rows and of columns of cells, and the number of shards."""
+
+    side: int
+    shards: int
 
 
 class BatchBigrams(NamedTuple):
@@ -41,16 +51,14 @@ class BatchBigrams(NamedTuple):
     of_token: np.ndarray
 
 
-def batch_bigrams(batch: pa.RecordBatch, side: int) -> BatchBigrams:
-    """The bigrams of one batch on a grid of ``side`` rows and columns."""
-    tokens = column(batch, "tokens", np.int32).astype(np.int64)
-    pairs, of_token = numbered(np.roll(tokens, 1) << 32 | tokens)
+def batch_bigrams(contexts: np.ndarray, tokens: np.ndarray, lines: np.ndarray) -> BatchBigrams:
+    """Arrange tokens and their contexts, given the line of the grid that each hashes to."""
+    pairs, of_token = np.unique(contexts.astype(np.int64) << 32 | tokens, return_inverse=True)
     contexts, dishes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-    lines = column(batch, "vocabulary") % side
-    cells = lines[contexts] * side + lines[dishes]
-    order = np.argsort(cells << 32 | contexts, kind="stable")
+    cells = lines[contexts] << 16 | lines[dishes]
+    order = np.argsort(cells, kind="stable")
     places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
+    places[order] = np.arange(len(order), dtype=np.int32)
     return BatchBigrams(cells[order], contexts[order], dishes[order], places[of_token])
 
 
@@ -66,19 +74,23 @@ def _encoded(rows: pa.RecordBatch) -> Columns:
         "learned": packed(rows["learned"].to_numpy(zero_copy_only=False)),
         "lengths": packed(np.concatenate(lengths)),
         "vocabulary": packed(vocabulary),
-        "tokens": packed(tokens),
+        "tokens": squeezed(tokens),
         "size": [len(tokens)],
+        "variety": [len(vocabulary)],
     }
 
 
-def _questions(batch: pa.RecordBatch, side: int) -> Columns:
+def _questions(batch: pa.RecordBatch, grid: Grid, part: int) -> Columns:
     """For each cell, the batch's bigrams in it and how often its learned documents have them."""
-    bigrams, vocabulary = batch_bigrams(batch, side), column(batch, "vocabulary")
-    learned = np.repeat(column(batch, "learned", bool), column(batch, "lengths"))
+    vocabulary, tokens = column(batch, "vocabulary"), expanded(batch, "tokens", np.int32)
+    lines, contexts = (vocabulary % grid.side).astype(np.int32), np.roll(tokens, 1)
+    wanted = (lines % _GRID_PARTS == part)[contexts]
+    bigrams = batch_bigrams(contexts[wanted], tokens[wanted], lines)
+    learned = np.repeat(column(batch, "learned", bool), column(batch, "lengths"))[wanted]
     counts = np.bincount(bigrams.of_token[learned], minlength=len(bigrams.cells))
     bounds = run_bounds(bigrams.cells)
     return {
-        "cell": bigrams.cells[bounds[:-1]],
+        "block": bigrams.cells[bounds[:-1]],
         "batch": pa.repeat(batch["batch"][0], len(bounds) - 1),
         "contexts": packed(vocabulary[bigrams.contexts], bounds),
         "dishes": packed(vocabulary[bigrams.dishes], bounds),
@@ -86,60 +98,87 @@ def _questions(batch: pa.RecordBatch, side: int) -> Columns:
     }
 
 
-def _counted(questions: pa.Table) -> Columns:
-    counts, asked = unpacked(questions["counts"], np.int32)
+def _counted(questions: pa.Table, grid: Grid) -> Columns:
+    partial_counts, asked = unpacked(questions["counts"], np.int32)
     tokens, places = numbered(np.append(column(questions, "contexts"), column(questions, "dishes")))
-    pairs, of_question = numbered(
-        places[: len(counts)].astype(np.int64) << 32 | places[len(counts) :]
-    )
+    contexts, dishes = places.reshape(2, -1)
+    pairs, of_question = np.unique(contexts.astype(np.int64) << 32 | dishes, return_inverse=True)
     contexts, dishes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-    customers = np.bincount(of_question, counts).astype(np.int64)
-    seen, repeated = customers > 0, customers > 1
-    answers = np.where(repeated, 2 + bounds_of(repeated)[:-1], customers).astype(np.int32)
+    counts = np.bincount(of_question, partial_counts)
+    seen, repeated = counts > 0, counts > 1
+    answers = np.where(repeated, 2 + bounds_of(repeated)[:-1], counts).astype(np.int32)
+
+    per_token = partial(np.bincount, minlength=len(tokens))
+    census = records(
+        TOKEN, tokens, per_token(dishes, counts), per_token(contexts[seen]), per_token(dishes[seen])
+    )
+    census = census[census["followers"] + census["leaders"] > 0]
+    used, places = np.unique(tokens[[contexts[repeated], dishes[repeated]]], return_inverse=True)
     return {
-        "cell": questions["cell"][:1].to_pylist(),
+        "block": questions["block"][:1].to_pylist(),
         "batches": packed(questions["batch"].to_numpy()),
         "asked": packed(asked),
-        "answers": packed(answers[of_question]),
-        "tokens": packed(tokens),
-        "counts": packed(np.bincount(dishes, customers, len(tokens)).astype(np.int64)),
-        "followers": packed(np.bincount(contexts[seen], minlength=len(tokens))),
-        "leaders": packed(np.bincount(dishes[seen], minlength=len(tokens))),
-        "contexts": packed(contexts[repeated]),
-        "dishes": packed(dishes[repeated]),
-        "customers": packed(customers[repeated]),
+        "answers": squeezed(answers[of_question]),
+        "bigrams": squeezed(records(BIGRAM, *places.reshape(2, -1), counts[repeated])),
+        "census": parcels(census, census["token"] % grid.shards),
+        "used": parcels(used, used % grid.shards),
     }
 
 
-@dataclass(frozen=True)
-class BlockedCorpus:
-    """Two stored tables, and the side of their grid.
+def _collated(census: pa.Table, uses: pa.Table) -> Columns:
+    counted, (used, bounds) = column(census, "parcel", TOKEN), unpacked(uses["parcel"], np.int64)
+    tokens, places = np.unique(counted["token"], return_inverse=True)
+    totals = [np.bincount(places, counted[name]) for name in TOKEN.names[1:]]
+    cells = np.repeat(uses["cell"].to_numpy(), np.diff(bounds))
+    return {
+        "block": census["block"][:1].to_pylist(),
+        "tokens": squeezed(records(TOKEN, tokens, *totals)),
+        "uses": squeezed(records(USE, np.searchsorted(tokens, used), cells)),
+    }
 
-    ``batches`` has the ``doc_ids``, their ``lengths``, whether each is ``learned``, and all their
-    ``tokens`` as places in the ``vocabulary``.
 
-    ``cells`` has the ``tokens`` that occur in it, with their training ``counts`` and their numbers
-    of distinct ``followers`` and ``leaders`` there. It lists the ``contexts``, ``dishes`` and
-    ``customers`` only of repeated bigrams. For each bigram that its ``batches`` have ``asked``
-    about, ``answers`` is 0 if unseen, 1 if seen once, and else 2 more than its place in that list.
+@dataclass(frozen=True)
+class BlockedCorpus:
+    """Three stored tables. Cells and shards are numbered in the column ``block``.
+
+    Attributes:
+        batches: The ``doc_ids``, their ``lengths``, whether each is ``learned``, and all their
+            ``tokens`` as places in the ``vocabulary``.
+        parts: The cells, in a few tables, with their repeated ``bigrams``. For each bigram that its
+            ``batches`` have ``asked`` a cell about, ``answers`` is 0 if it is unseen, 1 if seen
+            once, and else 2 more than its place among the repeated.
+        shards: The sorted ``tokens`` that were learned, and their ``uses``.
     """
 
     batches: DataFrame
-    cells: DataFrame
-    side: int
+    parts: list[DataFrame]
+    shards: DataFrame
+    grid: Grid
+
+    @property
+    def cells(self) -> DataFrame:
+        """All cells."""
+        return reduce(DataFrame.union, self.parts)
 
 
-def count_bigrams(texts: DataFrame, batch_bytes: int, cell_tokens: int) -> BlockedCorpus:
+def count_bigrams(texts: DataFrame, batch_bytes: int, block_tokens: int) -> BlockedCorpus:
     """Lay out rows of ``doc_id`` and ``text``, counting those that are ``learned``."""
     schema = f"""doc_ids array<{type_of(texts, "doc_id")}>, learned binary, lengths binary,
-        vocabulary binary, tokens binary, size long"""
+        vocabulary binary, tokens binary, size long, variety long"""
     batches = map_chunks(texts, _encoded, schema, batch_bytes)
     batches = staged(batches.withColumn("batch", F.monotonically_increasing_id()), "batches")
-    (tokens,) = batches.agg(F.sum("size")).first()
-    side = math.ceil(math.sqrt((tokens or 1) / cell_tokens))
-
-    schema = "cell long, batch long, contexts binary, dishes binary, counts binary"
-    questions = map_rows(batches.drop("doc_ids"), lambda batch: _questions(batch, side), schema)
-    return BlockedCorpus(
-        batches, staged(map_groups("cell", _counted, _CELL, questions), "cells"), side
-    )
+    size, variety = (each or 1 for each in batches.agg(F.sum("size"), F.sum("variety")).first())
+    grid = Grid(math.ceil(math.sqrt(size / block_tokens)), math.ceil(2 * variety / block_tokens))
+
+    def count_part(part: int) -> DataFrame:
+        schema = "block int, batch long, contexts binary, dishes binary, counts binary"
+        questions = map_rows(batches, partial(_questions, grid=grid, part=part), schema)
+        schema = f"""block int, batches binary, asked binary, answers binary, bigrams binary,
+            census {PARCELS}, used {PARCELS}"""
+        return staged(map_groups("block", partial(_counted, grid=grid), schema, questions), "cells")
+
+    parts = [count_part(part) for part in range(min(_GRID_PARTS, grid.side))]
+    cells = reduce(DataFrame.union, parts).withColumnRenamed("block", "cell")
+    sent = cells.select(F.inline("census")), cells.select("cell", F.inline("used"))
+    shards = map_groups("block", _collated, "block int, tokens binary, uses binary", *sent)
+    return BlockedCorpus(batches, parts, staged(shards, "shards"), grid)

@@ -12,7 +12,6 @@ good. Predictive probabilities are averaged over the sampled seatings.
 The model is never gathered or broadcast: cells and batches are sent just the tokens that they have.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,20 +21,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.llm.arrays import bounds_of, lists, mix, packed, structs
-from matchlog.llm.bigrams import batch_bigrams, column, count_bigrams
-from matchlog.llm.frames import (
-    Columns,
-    map_batches,
-    map_groups,
-    map_rows,
-    staged,
-    type_of,
-    whole_text,
+from matchlog.llm.arrays import bounds_of, find, mix, packed, unpacked
+from matchlog.llm.bigrams import (
+    BIGRAM,
+    TOKEN,
+    USE,
+    BlockedCorpus,
+    Grid,
+    batch_bigrams,
+    count_bigrams,
 )
+from matchlog.llm.blocks import PARCELS, column, expanded, parcels, records, squeezed
+from matchlog.llm.frames import Columns, map_groups, map_rows, staged, type_of, whole_text
 from matchlog.llm.seating import draw_gamma, draw_tables, stream
 from matchlog.sources.scratch import release
 
+# What cells are told of a token: its weight in the root, and its restaurant's gamma variable.
+_OFFER = np.dtype([("token", "i8"), ("weight", "f4"), ("pull", "f4")])
+# What they report back: tables beyond one per bigram in the token's restaurant, and serving it.
+_EXTRA = np.dtype([("token", "i8"), ("tables", "i8"), ("customers", "i8")])
+# The tables in a token's restaurant, and its discounted customers in the root.
+_STATE = np.dtype([("tables", "i8"), ("root_mass", "f8")])
+
 
 @dataclass(frozen=True)
 class PitmanYor:
@@ -56,232 +63,211 @@ class PitmanYor:
 
 
 class _Root(NamedTuple):
-    """The training tokens, and the root's totals. Its ``menu`` includes the unknown token."""
+    """The training tokens, how many differ, and the root's totals. ``weight`` is in thousandths."""
 
     tokens: int
-    menu: int
+    known: int
     customers: int
     tables: int
-    weight: float
+    weight: int
+
+    def fresh_mass(self, model: PitmanYor) -> float:
+        """The weight that each token, the unknown one too, gets from new tables in the root."""
+        return (model.root_strength + model.root_discount * self.tables) / (self.known + 1)
 
 
 class _Sample(NamedTuple):
-    """One seating: the tables of the repeated bigrams, each token's totals, and the root's."""
+    """One seating: the cells' ``tables``, the shards' ``state``, and the root's totals."""
 
-    seating: DataFrame
-    lexicon: DataFrame
+    cells: DataFrame
+    shards: DataFrame
     root: _Root
 
 
-def _vocabulary(cells: DataFrame) -> DataFrame:
-    """Each learned token when every bigram has one table, and the cells in which that can change.
-
-    ``tables`` are those of its own restaurant, and ``customers`` those of its dish in the root.
-    """
-
-    def tokens_of(cell: pa.RecordBatch) -> Columns:
-        values = {name: column(cell, name) for name in ("tokens", "counts", "followers", "leaders")}
-        settled = np.ones(len(values["tokens"]), dtype=bool)
-        settled[column(cell, "contexts", np.int32)] = settled[
-            column(cell, "dishes", np.int32)
-        ] = False
-        learned = values["followers"] + values["leaders"] > 0
-        here = pa.array(np.full(learned.sum(), cell["cell"][0].as_py()), mask=settled[learned])
-        return {name: each[learned] for name, each in values.items()} | {"cell": here}
-
-    schema = "cell long, tokens long, counts long, followers long, leaders long"
-    tokens = map_rows(cells.drop("answers", "customers"), tokens_of, schema)
-    vocabulary = tokens.groupBy(F.col("tokens").alias("token")).agg(
-        F.sum("counts").alias("count"),
-        F.sum("followers").alias("tables"),
-        F.sum("leaders").alias("customers"),
-        F.collect_list("cell").alias("cells"),
-    )
-    return staged(vocabulary, "vocabulary")
-
-
-def _totals(lexicon: DataFrame, tables: Column, weight: Column) -> _Root:
-    sums = [F.col("count"), F.lit(1), F.col("customers"), tables, weight.cast("decimal(18, 3)")]
-    tokens, known, customers, seated, mass = (
-        each or 0 for each in lexicon.agg(*map(F.sum, sums)).first()
-    )
-    return _Root(tokens, known + 1, customers, seated, float(mass))
-
-
-def _fresh_mass(model: PitmanYor, root: _Root) -> float:
-    """The weight that each token, seen or not, gets from new tables in the root."""
-    return (model.root_strength + model.root_discount * root.tables) / root.menu
+def _seated(tokens: np.ndarray, reports: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
+    """The tables in each token's restaurant, and the customers that it has in the root."""
+    tables, customers = tokens["followers"].copy(), tokens["leaders"].copy()
+    if reports:
+        extra = column(reports, "parcel", _EXTRA)
+        places = np.searchsorted(tokens["token"], extra["token"])
+        np.add.at(tables, places, extra["tables"])
+        np.add.at(customers, places, extra["customers"])
+    return tables, customers
 
 
 def _reseat_root(
-    tokens: DataFrame, before: _Root, model: PitmanYor, sweep: int
+    shards: DataFrame, extras: DataFrame | None, before: _Root, model: PitmanYor, sweep: int
 ) -> tuple[DataFrame, _Root]:
-    """Draw each token's ``root_tables`` and root ``weight``, and its restaurant's ``pull``."""
+    """Draw each token's tables and weight in the root, and its own restaurant's gamma variable."""
+    discount, fresh = model.root_discount, before.fresh_mass(model)
     random = np.random.default_rng([model.seed, sweep])
-    pull = random.gamma(model.root_strength / model.root_discount + before.tables)
-    rate, fresh = model.root_discount * pull / before.menu, _fresh_mass(model, before)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            keys = stream(batch["token"].to_numpy().view(np.uint64), model.seed, sweep)
-            customers, tables = batch["customers"].to_numpy(), batch["tables"].to_numpy()
-            seated = draw_tables(customers, np.full(len(keys), rate), model.root_discount, keys)
-            yield dict(zip(batch.column_names, batch.columns)) | {
-                "root_tables": seated,
-                "weight": draw_gamma(
-                    customers - model.root_discount * seated + fresh, stream(keys, 1)
-                ),
-                "pull": draw_gamma(model.strength / model.discount + tables, stream(keys, 2)),
-            }
-
-    schema = """token long, count long, tables long, customers long, cells array<long>,
-        root_tables long, weight float, pull float"""
-    lexicon = staged(map_batches(tokens, draw, schema), "lexicon")
-    return lexicon, _totals(lexicon, F.col("root_tables"), F.col("weight"))
+    root_pull = random.gamma(model.root_strength / discount + before.tables)
+    rate = discount * root_pull / (before.known + 1)
+
+    def draw(shard: pa.Table, reports: pa.Table | None = None) -> Columns:
+        tokens, uses = expanded(shard, "tokens", TOKEN), expanded(shard, "uses", USE)
+        tables, customers = _seated(tokens, reports)
+        keys = stream(tokens["token"].view(np.uint64), model.seed, sweep)
+        root_tables = draw_tables(customers, np.full(len(keys), rate), discount, keys)
+        root_mass = customers - discount * root_tables
+        weight = draw_gamma(root_mass + fresh, stream(keys, 1))
+        pull = draw_gamma(model.strength / model.discount + tables, stream(keys, 2))
+        offers = records(_OFFER, tokens["token"], weight, pull).take(uses["place"])
+        # Whole numbers add up to the same totals however the tokens are sharded.
+        summed = [tokens["count"], len(keys), customers, root_tables, np.rint(1000 * weight)]
+        return {name: [int(np.sum(each))] for name, each in zip(_Root._fields, summed)} | {
+            "block": shard["block"].to_pylist(),
+            "state": squeezed(records(_STATE, tables, root_mass)),
+            "offers": parcels(offers, uses["cell"]),
+        }
+
+    totals = ", ".join(f"{name} long" for name in _Root._fields)
+    schema = f"block int, state binary, offers {PARCELS}, {totals}"
+    drawn = staged(map_groups("block", draw, schema, shards, extras), "root-seating")
+    return drawn, _Root(*(each or 0 for each in drawn.agg(*map(F.sum, _Root._fields)).first()))
 
 
 def _reseat_contexts(
-    cells: DataFrame, lexicon: DataFrame, root: _Root, model: PitmanYor, sweep: int
+    cells: DataFrame, offers: DataFrame, root: _Root, model: PitmanYor, sweep: int
 ) -> DataFrame:
-    """Draw the ``tables`` of each cell's repeated bigrams, and add up the extra ones by token."""
-    scale = model.discount / (root.weight + _fresh_mass(model, root))
-
-    def draw(cell: pa.Table, drawn: pa.Table) -> Columns:
-        drawn, tokens = drawn.sort_by("token"), column(cell, "tokens")
-        known, weight, pull = (drawn[name].to_numpy() for name in ("token", "weight", "pull"))
-        places = np.searchsorted(known, tokens)
-        context, dish = (places[column(cell, name, np.int32)] for name in ("contexts", "dishes"))
-        hashes = known.view(np.uint64)
+    """Draw the ``tables`` of each cell's repeated bigrams, and add up the ``extras`` by token."""
+    scale = model.discount / (root.weight / 1000 + root.fresh_mass(model))
+
+    def draw(cell: pa.Table, offered: pa.Table) -> Columns:
+        bigrams, tokens = expanded(cell, "bigrams", BIGRAM), column(offered, "parcel", _OFFER)
+        tokens = tokens.take(np.argsort(tokens["token"]))
+        context, dish, hashes = bigrams["context"], bigrams["dish"], tokens["token"].view(np.uint64)
         keys = stream(mix(hashes)[context] + hashes[dish], model.seed, sweep, 0)
-        rates = scale * pull[context].astype(float) * weight[dish]
-        tables = draw_tables(column(cell, "customers"), rates, model.discount, keys)
-        extra = structs(
-            token=known,
-            tables=np.bincount(context, tables - 1, len(known)).astype(np.int64),
-            customers=np.bincount(dish, tables - 1, len(known)).astype(np.int64),
-        )
-        extra = extra.filter(
-            extra.field("tables").to_numpy() + extra.field("customers").to_numpy() > 0
-        )
+        rates = scale * tokens["pull"][context].astype(float) * tokens["weight"][dish]
+        tables = draw_tables(bigrams["count"], rates, model.discount, keys)
+        sums = [np.bincount(role, tables - 1, len(tokens)) for role in (context, dish)]
+        extra = records(_EXTRA, tokens["token"], *sums)[sum(sums) > 0]
         return {
-            "cell": cell["cell"].to_pylist(),
-            "tables": packed(tables),
-            "extra": lists(extra, [0, len(extra)]),
+            "block": cell["block"].to_pylist(),
+            "tables": squeezed(tables),
+            "extras": parcels(extra, extra["token"] % cell["shards"][0].as_py()),
         }
 
-    schema = """cell long, tables binary,
-        extra array<struct<token: long, tables: long, customers: long>>"""
-    bigrams = cells.select("cell", "tokens", "contexts", "dishes", "customers")
-    drawn = lexicon.select(F.explode("cells").alias("cell"), "token", "weight", "pull")
-    return staged(map_groups("cell", draw, schema, bigrams, drawn), "seating")
-
-
-def _seated(vocabulary: DataFrame, seating: DataFrame) -> DataFrame:
-    extra = seating.select(F.inline("extra")).groupBy("token")
-    extra = extra.agg(
-        F.sum("tables").alias("more_tables"), F.sum("customers").alias("more_customers")
-    )
-    return vocabulary.join(extra, "token", "left").selectExpr(
-        "token",
-        "count",
-        "tables + coalesce(more_tables, 0) AS tables",
-        "customers + coalesce(more_customers, 0) AS customers",
-        "cells",
-    )
+    schema = f"block int, tables binary, extras {PARCELS}"
+    return staged(map_groups("block", draw, schema, cells, offers), "context-seating")
 
 
-def _sample_seatings(cells: DataFrame, model: PitmanYor) -> list[_Sample]:
-    """Run the chain from one table per dish, which is interpolated Kneser-Ney."""
-    vocabulary = _vocabulary(cells)
-    lexicon, root = _reseat_root(vocabulary, _totals(vocabulary, F.lit(1), F.lit(0)), model, 0)
+def _sample_seatings(corpus: BlockedCorpus, model: PitmanYor) -> list[_Sample]:
+    """Run the chain from one table per bigram, which is interpolated Kneser-Ney."""
+    bigrams = corpus.cells.select("block", "bigrams", F.lit(corpus.grid.shards).alias("shards"))
+    shards, root = _reseat_root(corpus.shards, None, _Root(0, 0, 0, 0, 0), model, 0)
     samples = []
     for sweep in range(1, model.burn_in + model.samples + 1):
-        seating = _reseat_contexts(cells, lexicon, root, model, sweep)
+        cells = _reseat_contexts(bigrams, shards.select(F.inline("offers")), root, model, sweep)
         if not samples:
-            release(lexicon)
-        lexicon, root = _reseat_root(_seated(vocabulary, seating), root, model, sweep)
+            release(shards)
+        extras = cells.select(F.inline("extras"))
+        shards, root = _reseat_root(corpus.shards, extras, root, model, sweep)
         if sweep > model.burn_in:
-            samples.append(_Sample(seating, lexicon, root))
+            samples.append(_Sample(cells, shards, root))
         else:
-            release(seating)
-    release(vocabulary)
+            release(cells)
     return samples
 
 
-def _bigram_facts(cells: DataFrame, samples: list[_Sample], discount: float) -> DataFrame:
-    """For each batch, cell by cell, its bigrams' customers less their mean discounts."""
+def _by_batch(answers: DataFrame, name: str, dtype: np.dtype) -> DataFrame:
+    """Each batch's parcels as one array, in the order of the blocks that sent them."""
+
+    def join(rows: pa.Table) -> Columns:
+        values = column(rows.sort_by("block"), "parcel", dtype)
+        return {"batch": rows["batch"][:1].to_pylist(), name: squeezed(values)}
+
+    return staged(map_groups("batch", join, f"batch long, {name} binary", answers), name)
+
+
+def _bigram_masses(cells: DataFrame, samples: list[_Sample], discount: float) -> DataFrame:
+    """For each batch, the ``masses`` of its bigrams: their customers less their mean discounts."""
 
     def answer(cell: pa.Table, seatings: pa.Table) -> Columns:
-        customers, batches = column(cell, "customers"), column(cell, "batches")
-        tables = column(seatings, "tables").reshape(len(seatings), len(customers)).mean(axis=0)
-        masses = np.append([0, 1 - discount], customers - discount * tables).astype(np.float32)
+        counts, batches = expanded(cell, "bigrams", BIGRAM)["count"], column(cell, "batches")
+        tables = expanded(seatings, "tables", np.int64).reshape(len(seatings), -1).mean(axis=0)
+        masses = np.append([0, 1 - discount], counts - discount * tables).astype(np.float32)
         return {
             "batch": batches,
-            "cell": pa.repeat(cell["cell"][0], len(batches)),
-            "masses": packed(masses[column(cell, "answers", np.int32)], column(cell, "asked")),
+            "block": pa.repeat(cell["block"][0], len(batches)),
+            "parcel": packed(masses[expanded(cell, "answers", np.int32)], column(cell, "asked")),
         }
 
-    seatings = reduce(DataFrame.union, [each.seating.select("cell", "tables") for each in samples])
-    questions = cells.select("cell", "batches", "asked", "answers", "customers")
-    answers = map_groups(
-        "cell", answer, "batch long, cell long, masses binary", questions, seatings
-    )
-    in_order = F.expr("listagg(masses) WITHIN GROUP (ORDER BY cell)").alias("masses")
-    return staged(answers.groupBy("batch").agg(in_order), "bigram-facts")
+    seatings = reduce(DataFrame.union, [each.cells.select("block", "tables") for each in samples])
+    schema = "batch long, block int, parcel binary"
+    answers = map_groups("block", answer, schema, cells.drop("census", "used"), seatings)
+    return _by_batch(answers, "masses", np.dtype(np.float32))
 
 
-def _token_facts(batches: DataFrame, samples: list[_Sample]) -> DataFrame:
-    """For each batch, a matrix over its sorted vocabulary.
+def _facts_type(model: PitmanYor) -> np.dtype:
+    """A token's count, and by sample its restaurant's mass for new tables and its root chance."""
+    return np.dtype(
+        [("count", "i8"), *((name, "f4", (model.samples,)) for name in ("open", "root"))]
+    )
 
-    A row has the token's count, and for each sample its tables, root customers and root tables.
-    """
-    facts = samples[0].lexicon.select("token", "count")
-    for number, sample in enumerate(samples):
-        named = [
-            F.col(name).alias(f"{name}_{number}") for name in ("tables", "customers", "root_tables")
-        ]
-        facts = facts.join(sample.lexicon.select("token", *named), "token")
 
-    def pack(rows: pa.Table) -> Columns:
-        values = rows.sort_by("token").drop_columns(["batch", "token"]).columns
-        matrix = np.column_stack([each.fill_null(0).to_numpy() for each in values])
-        return {"batch": rows["batch"][:1].to_pylist(), "facts": packed(matrix)}
+def _token_facts(corpus: BlockedCorpus, samples: list[_Sample], model: PitmanYor) -> DataFrame:
+    """For each batch, the ``facts`` about its vocabulary, shard by shard."""
+    count, kind = corpus.grid.shards, _facts_type(model)
+    fresh = np.array([sample.root.fresh_mass(model) for sample in samples])
+    in_root = np.array([model.root_strength + sample.root.customers for sample in samples])
 
-    def tokens_of(batch: pa.RecordBatch) -> Columns:
+    def ask(batch: pa.RecordBatch) -> Columns:
         tokens = column(batch, "vocabulary")
-        return {"batch": pa.repeat(batch["batch"][0], len(tokens)), "token": tokens}
-
-    wanted = map_rows(batches.select("batch", "vocabulary"), tokens_of, "batch long, token long")
-    answered = wanted.join(facts, "token", "left")
-    return staged(map_groups("batch", pack, "batch long, facts binary", answered), "token-facts")
+        return {"batch": batch["batch"], "wanted": parcels(tokens, tokens % count)}
+
+    def answer(questions: pa.Table, shard: pa.Table) -> Columns:
+        wanted, bounds = unpacked(questions["parcel"], np.int64)
+        facts = records(kind, np.zeros(len(wanted)), model.strength, fresh / in_root)
+        if shard:
+            tokens = expanded(shard, "tokens", TOKEN)
+            states = np.column_stack(
+                [expanded(shard, f"state_{n}", _STATE) for n in range(len(fresh))]
+            )
+            opening = model.strength + model.discount * states["tables"]
+            known = records(kind, tokens["count"], opening, (states["root_mass"] + fresh) / in_root)
+            found, places = find(tokens["token"].copy(), wanted)
+            facts[found] = known.take(places)
+        return questions.select(["batch", "block"]).to_pydict() | {"parcel": packed(facts, bounds)}
+
+    shards = corpus.shards.drop("uses")
+    for number, sample in enumerate(samples):
+        shards = shards.join(sample.shards.selectExpr("block", f"state AS state_{number}"), "block")
+    questions = map_rows(
+        corpus.batches.select("batch", "vocabulary"), ask, f"batch long, wanted {PARCELS}"
+    )
+    schema = "batch long, block int, parcel binary"
+    answers = map_groups(
+        "block", answer, schema, questions.select("batch", F.inline("wanted")), shards
+    )
+    return _by_batch(answers, "facts", kind)
 
 
 def _scored(
-    batch: pa.RecordBatch, side: int, roots: list[_Root], model: PitmanYor, smoothing: float
+    batch: pa.RecordBatch, grid: Grid, root: _Root, model: PitmanYor, smoothing: float
 ) -> Columns:
-    bigrams, vocabulary = batch_bigrams(batch, side), column(batch, "vocabulary")
-    facts = np.empty((len(vocabulary), 1 + 3 * len(roots)), np.int64)
-    facts[np.argsort(vocabulary)] = column(batch, "facts").reshape(facts.shape)
-    counts, by_sample = facts[:, 0], facts[:, 1:].T.reshape(len(roots), 3, -1)
-
-    masses = column(batch, "masses", np.float32).astype(float)
-    for root, (tables, customers, root_tables) in zip(roots, by_sample):
-        in_root = customers - model.root_discount * root_tables + _fresh_mass(model, root)
-        in_root /= (model.root_strength + root.customers) * len(roots)
-        masses += (model.strength + model.discount * tables)[bigrams.contexts] * in_root[
-            bigrams.dishes
-        ]
+    vocabulary, tokens = column(batch, "vocabulary"), expanded(batch, "tokens", np.int32)
+    bigrams = batch_bigrams(np.roll(tokens, 1), tokens, (vocabulary % grid.side).astype(np.int32))
+    facts = np.empty(len(vocabulary), _facts_type(model))
+    facts[np.argsort(vocabulary % grid.shards, kind="stable")] = expanded(
+        batch, "facts", facts.dtype
+    )
+    counts = facts["count"].copy()
+
+    masses = expanded(batch, "masses", np.float32).astype(float)
+    for opening, in_root in zip(facts["open"].T.astype(float), facts["root"].T):
+        masses += opening[bigrams.contexts] * in_root[bigrams.dishes] / model.samples
     logs = np.log10(masses / (model.strength + counts[bigrams.contexts]))
-    unigram_logs = np.log10((counts + smoothing) / (roots[0].tokens + smoothing * roots[0].menu))
+    unigram_logs = np.log10((counts + smoothing) / (root.tokens + smoothing * (root.known + 1)))
 
-    tokens, lengths = column(batch, "tokens", np.int32), column(batch, "lengths")
+    lengths = column(batch, "lengths")
     starts = bounds_of(lengths)[:-1]
     return {
         "doc_id": batch["doc_ids"].flatten(),
         "learned": column(batch, "learned", bool),
         "n_tokens": lengths,
         "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
-        "train_tokens": np.full(len(lengths), roots[0].tokens),
+        "train_tokens": np.full(len(lengths), root.tokens),
         "unigram_score": np.add.reduceat(unigram_logs[tokens], starts),
         "score": np.add.reduceat(logs[bigrams.of_token], starts),
     }
@@ -292,33 +278,34 @@ def score_documents(
     learn_from: Column,
     model: PitmanYor = PitmanYor(),
     smoothing: float = 0.1,
-    batch_bytes: int = 12 << 20,
-    cell_tokens: int = 1 << 21,
+    batch_bytes: int = 8 << 20,
+    block_tokens: int = 1 << 20,
 ) -> DataFrame:
     """Train on the documents where ``learn_from`` is true, repeated rows each time, and score all.
 
-    Tokens are the words between ASCII white space with A-Z lower-cased, and then one end, so an
-    empty text has one. Each ``doc_id`` gets whether it was ``learned``, its ``n_tokens``, how many
-    of them are ``n_known`` among the ``train_tokens``, its log10 probability ``score`` and its
-    ``perplexity``. For comparison, ``unigram_score`` is that under add-``smoothing`` token counts.
-    With nothing to learn from, every token is the unknown one and has probability 1.
+    Tokens are the words between ASCII white space with A-Z lower-cased, and then one end, so a
+    null or empty text has one. Each ``doc_id`` gets whether it was ``learned``, its ``n_tokens``,
+    how many of them are ``n_known`` among the ``train_tokens``, its log10 probability ``score`` and
+    its ``perplexity``. For comparison, ``unigram_score`` is that under add-``smoothing`` counts.
+    With nothing to learn from, every token is the unknown one and has probability 1. An empty
+    table gives no rows.
 
-    ``batch_bytes`` and ``cell_tokens`` size the blocks. They and the partitioning change no result.
+    ``batch_bytes`` and ``block_tokens`` size the blocks. Like partitioning, they change no result.
     """
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     texts = documents.select("doc_id", learned, whole_text().alias("text"))
-    corpus = count_bigrams(texts, batch_bytes, cell_tokens)
-    samples = _sample_seatings(corpus.cells, model)
-    bigram_facts = _bigram_facts(corpus.cells, samples, model.discount)
-    release(corpus.cells, *(sample.seating for sample in samples))
-    token_facts = _token_facts(corpus.batches, samples)
-    release(*(sample.lexicon for sample in samples))
-
-    roots = [sample.root for sample in samples]
-    score = partial(_scored, side=corpus.side, roots=roots, model=model, smoothing=smoothing)
+    corpus = count_bigrams(texts, batch_bytes, block_tokens)
+    samples = _sample_seatings(corpus, model)
+    masses = _bigram_masses(corpus.cells, samples, model.discount)
+    release(*corpus.parts, *(sample.cells for sample in samples))
+    facts = _token_facts(corpus, samples, model)
+    release(corpus.shards, *(sample.shards for sample in samples))
+
+    score = partial(
+        _scored, grid=corpus.grid, root=samples[0].root, model=model, smoothing=smoothing
+    )
     schema = f"""doc_id {type_of(texts, "doc_id")}, learned boolean, n_tokens long, n_known long,
         train_tokens long, unigram_score double, score double"""
-    informed = corpus.batches.join(bigram_facts, "batch").join(token_facts, "batch")
-    return map_rows(informed, score, schema).withColumn(
-        "perplexity", F.expr("pow(10, -score / n_tokens)")
-    )
+    informed = corpus.batches.join(masses, "batch").join(facts, "batch")
+    scores = map_rows(informed, score, schema)
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

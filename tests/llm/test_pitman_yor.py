@@ -142,7 +142,7 @@ def test_odd_rows_count_exactly_and_blocks_change_nothing(spark):
     whole = score_documents(documents, learn_from, BRIEF)
     expected = plain_counts(rows, lambda doc_id: doc_id is not None and doc_id % 5)
     assert_counts(whole.drop("learned", "score", "perplexity"), expected)
-    blocked = score_documents(documents, learn_from, BRIEF, batch_bytes=3000, cell_tokens=3000)
+    blocked = score_documents(documents, learn_from, BRIEF, batch_bytes=3000, block_tokens=3000)
     assert_counts(
         blocked.select("doc_id", "n_tokens", "score"), whole.select("doc_id", "n_tokens", "score")
     )
