@@ -39,9 +39,8 @@ def repeated_encounters(members: DataFrame, min_matches: int, crowd: int = CROWD
         crowded=F.count_if(F.col("roster") > crowd),
     )
     usual, ascending = sized.where(F.col("roster") <= crowd), "a.account_id < b.account_id"
-    regular = _sides(usual, "a").join(
-        _sides(usual, "b"), "match_id"
-    ).where(ascending).drop("roster")
+    paired = _sides(usual, "a").join(_sides(usual, "b"), "match_id")
+    regular = paired.where(ascending).drop("roster")
     if not measured["crowded"]:
         return regular
 

@@ -21,9 +21,8 @@ def current_rosters(history: DataFrame) -> DataFrame:
     total, largest = key_sizes(history, ["match_id"])
     if largest > hot_key_limit(history.sparkSession, total):
         return current_events(history)
-    return current_events(history.repartition("match_id")).withMetadata(
-        "match_id", {_GATHERED: True}
-    )
+    gathered = current_events(history.repartition("match_id"))
+    return gathered.withMetadata("match_id", {_GATHERED: True})
 
 
 def is_gathered(rows: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from matchlog.schemas import EVENT, EVENT_KEY, FLAG, INT, LONG, struct, subset
 from matchlog.session import run_together
 from matchlog.sources.archive import Archive
 from matchlog.sources.event_log import append_events
-from matchlog.sources.scratch import materialize
+from matchlog.sources.scratch import materialize, materialize_measured
 from matchlog.sources.serving import upsert_events, upsert_hero_stats
 from matchlog.sources.snapshots import export_hero_stats
 from matchlog.sources.tables import Batch, KeyedTable, Layout, id_ranges
@@ -96,7 +96,7 @@ def run_ingest(
             run_together(
                 spark,
                 lambda: upsert_hero_stats(stats, Stores(root).hero_stats, ["run_id"], WRITER),
-                lambda: _export_last_run(judged, stats, Stores(root).snapshots),
+                lambda: _export_newest_run(entries, stats, Stores(root).snapshots),
                 lambda: runs.upsert(counts, current),
             )
 
@@ -123,9 +123,12 @@ def _open_pass(entries: KeyedTable, listed: DataFrame, responses: DataFrame) ->
         .withColumns({"fresh": F.col("seen").isNull(), "pass_no": F.lit(entries.version + 1)})
         .withColumn("wanted", F.expr("max(fresh) OVER (PARTITION BY run_id)"))
     )
-    changed = materialize(changed.where("wanted").drop("seen", "wanted"), "changed-entries")
-    if not changed.isEmpty():
-        entries.upsert(changed)
+    changed, measured = materialize_measured(
+        changed.where("wanted").drop("seen", "wanted"), "changed-entries", last=F.max("run_id")
+    )
+    if (last := measured["last"]) is not None:
+        newest = max(last, entries.progress.get("newest_run", last))
+        entries.upsert(changed, newest_run=newest, newest_changed=last == newest)
 
 
 def _judged(entries: DataFrame, responses: DataFrame) -> DataFrame:
@@ -150,8 +153,9 @@ def _store(documents: DataFrame, events: DataFrame, stores: Stores, current: Bat
     logger.info("collected events: %s", {"accepted": written - rejected, "rejected": rejected})
 
 
-def _export_last_run(judged: DataFrame, stats: DataFrame, folder: str) -> None:
-    export_hero_stats(stats, judged.agg(F.max("run_id")).first()[0], folder)
+def _export_newest_run(entries: KeyedTable, stats: DataFrame, folder: str) -> None:
+    if entries.progress["newest_changed"]:
+        export_hero_stats(stats, entries.progress["newest_run"], folder)
 
 
 def _served_keys(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,6 +57,14 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:012d}.json"
 
 
+def _pointed_version(folder: Folder) -> int:
+    """The pointer is written after its commit, so it may lag or be torn, but never runs ahead."""
+    try:
+        return int(folder.read_text("latest") or 0)
+    except Py4JJavaError:
+        return 0
+
+
 class Table:
     """A table that rows are appended to, or whose partitions are replaced."""
 
@@ -64,8 +73,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        # The pointer is written after its commit, so it may lag behind but never run ahead.
-        self.version = int(self._folder.read_text("latest") or 0)
+        self.version = _pointed_version(self._folder)
         while self._folder.has(_commit_name(self.version + 1)):
             self.version += 1
         if self.version:

@@ -58,7 +58,7 @@ def test_late_responses_and_late_runs_give_the_stores_of_one_pass(spark, unruly_
         stores = Stores(folder)
         served = [Table(spark, path).read() for path in stores.serving.values()]
         logged = read_event_log(spark, stores.log).select("log_partition", "key", "value")
-        snapshot = Path(stores.snapshots, f"hero_stats-{2**40}.json").read_text()
+        snapshot = [file.read_text() for file in Path(stores.snapshots).glob("*.json")]
         return [
             *map(values, [report, *served, logged, Archive(spark, stores.archive).read()]), snapshot
         ]

@@ -1,5 +1,7 @@
 """Stored tables: atomic commits, upserts, deletes and what they leave untouched."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -72,6 +74,9 @@ def test_opening_lists_no_commits_and_outruns_a_stale_pointer(
     Folder(spark, root).write_text("latest", "1")
     monkeypatch.delattr(Folder, "names")
     assert Table(spark, root).version == 2
+    # Deliberately at odds with its checksum.
+    Path(root, "latest").write_text("0")
+    assert Table(spark, root).version == 2
 
 
 def test_only_superseded_folders_of_this_run_are_cleared(spark, root, rows, monkeypatch):
