@@ -36,7 +36,7 @@ def _lifts(pools: DataFrame, audiences: DataFrame, prior: float) -> DataFrame:
 
 
 def hero_recommendations(
-    events: DataFrame, cutoff: datetime, n: int = 5, min_games: int = 5, prior: float = 5.0
+    events: DataFrame, cutoff: datetime, n: int = 5, min_games: int = 5, prior: float = 20.0
 ) -> DataFrame:
     """``n`` unplayed heroes for each account with ``min_games`` current events before ``cutoff``.
 
