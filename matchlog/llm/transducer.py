@@ -11,6 +11,7 @@ each two neighbours are the BPE of theirs (Berglund et al., 2024; Cognetta and O
 there the state remembers the last piece, and an arc costs 0 if it may follow and else infinity.
 """
 
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -60,7 +61,7 @@ class MergeFilter:
                 return steps
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
-    def allows(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    def _replay(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Replay both pieces' merges by rank: they may meet unless one across them comes first."""
         allowed, open_pairs = np.ones(len(before), dtype=bool), np.arange(len(before))
         a, b = self.first_step[before], self.first_step[after]
@@ -77,23 +78,21 @@ class MergeFilter:
             )[going], (b + (in_a > in_b))[going]
         return allowed
 
-
-class _Remembered:
-    """A filter's recent answers in a table of fixed size, since the same pairs keep coming."""
-
-    def __init__(self, rule: MergeFilter, size: int):
-        self.rule, self.bits = rule, min(_MEMO_BITS, size.bit_length() + 1)
-        self.entries = np.full(1 << self.bits, -1)
+    @cached_property
+    def _recent(self) -> np.ndarray:
+        """A table of fixed size with recent pairs and their answers; the same ones keep coming."""
+        return np.full(1 << _MEMO_BITS, -1)
 
     def allows(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether each piece may be followed by the one beside it."""
         pairs = before.astype(np.int64) << 32 | after
-        slots = pairs.view(np.uint64) * GOLDEN >> 64 - self.bits
-        entries = self.entries[slots]
+        slots = (pairs.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
+        entries = self._recent[slots]
         new = np.flatnonzero(entries >> 1 != pairs)
         if len(new):
             distinct, places = np.unique(pairs[new], return_inverse=True)
-            answers = distinct << 1 | self.rule.allows(distinct >> 32, distinct & 0xFFFFFFFF)
-            entries[new] = self.entries[slots[new]] = answers[places]
+            answers = distinct << 1 | self._replay(distinct >> 32, distinct & 0xFFFFFFFF)
+            entries[new] = self._recent[slots[new]] = answers[places]
         return (entries & 1).astype(bool)
 
 
@@ -135,7 +134,6 @@ class Transducer:
         data = np.insert(data, bounds[:-1], 0)
         sources, sizes = bounds[:-1] + np.arange(len(segments)), np.diff(bounds)
         distance, piece, origin = np.zeros(len(data)), self.byte_ids[data], np.arange(len(data)) - 1
-        neighbours = self.neighbours and _Remembered(self.neighbours, len(data))
 
         nodes, ends = sources, sources + sizes
         start = node = state = np.empty(0, np.int64)
@@ -151,8 +149,8 @@ class Transducer:
             distance[nodes] = distance[nodes - 1] + self.byte_costs[data[nodes]]
             output = self.outputs[state]
             final = np.flatnonzero(output >= 0)
-            if neighbours:
-                final = final[neighbours.allows(piece[start[final]], output[final])]
+            if self.neighbours:
+                final = final[self.neighbours.allows(piece[start[final]], output[final])]
             through = distance[start[final]] + self.costs[output[final]]
             np.minimum.at(distance, node[final], through)
             best = final[through == distance[node[final]]][::-1]
@@ -186,5 +184,8 @@ class Transducer:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = packed(data, cuts).dictionary_encode()
-        paths = self._shortest_paths(segments.dictionary).take(segments.indices)
+        # In sorted order, neighbouring segments walk the same arcs, which are then still cached.
+        order = pc.sort_indices(segments.dictionary).cast(pa.int32())
+        paths = self._shortest_paths(segments.dictionary.take(order))
+        paths = paths.take(pc.inverse_permutation(order).take(segments.indices))
         return lists(paths.flatten(), list_bounds(paths)[np.searchsorted(cuts, text_bounds)])
