@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.llm.frames import staged, type_of, whole_text
@@ -49,19 +49,17 @@ def sample_texts(documents: DataFrame, examples: DataFrame, sample_bytes: int) -
     if len(totals) > MAX_CLASSES:
         raise ValueError(f"a classifier can have at most {MAX_CLASSES} classes")
 
-    # Thin each class to about twice its share first, so that the running total has few rows.
-    share = sample_bytes // max(len(totals), 1)
-    rates = documents.sparkSession.createDataFrame(
+    # Spark thins each class to about twice its share, and the exact cut is made among those.
+    spark, share = documents.sparkSession, sample_bytes // max(len(totals), 1)
+    rates = spark.createDataFrame(
         [(total.label, index, 2 * share / total.size) for index, total in enumerate(totals)],
         f"label {type_of(examples, 'label')}, index int, rate double",
     )
-    chosen = (
-        examples.join(F.broadcast(rates), "label")
-        .where((F.col("digest") / 2.0**64 + 0.5 <= F.col("rate")) & (F.col("size") <= share))
-        .withColumn("taken", F.sum("size").over(Window.partitionBy("index").orderBy("digest")))
-        .where(F.col("taken") <= share)
-        .select("digest", "index")
-    )
+    drawn = (F.col("digest") / 2.0**64 + 0.5 <= F.col("rate")) & (F.col("size") <= share)
+    thinned = examples.join(F.broadcast(rates), "label").where(drawn).drop("label", "rate")
+    thinned = thinned.toArrow().sort_by("digest")
+    taken = thinned.to_pandas().groupby("index")["size"].cumsum().to_numpy()
+    chosen = spark.createDataFrame(thinned.filter(taken <= share)).drop("size")
     texts = described(documents, whole_text().alias("text")).join(F.broadcast(chosen), "digest")
     table = texts.distinct().toArrow().sort_by([("digest", "ascending"), ("index", "ascending")])
     release(examples)
