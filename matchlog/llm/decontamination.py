@@ -165,7 +165,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``, and its repeated rows count once. Case and
     punctuation are ignored. An item without terms is found nowhere, and one that is shorter than a
-    shingle only in documents that say nothing else.
+    shingle only in documents that say nothing else. Null and empty documents contain nothing, a
+    repeated one is reported each time, and if either table is empty there are no rows.
     """
     found = [documents.select("doc_id", F.inline(leaks)) for leaks in _searches(benchmark, rule)]
     return reduce(DataFrame.unionByName, found)
@@ -174,7 +175,7 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing."""
+    """The rows in which ``find_leaks`` finds nothing, with all their columns and repeats."""
     for block, leaks in enumerate(_searches(benchmark, rule)):
         # What is left is stored between blocks, so that a task never holds more than one.
         remaining = staged(documents, "uncontaminated") if block else documents

@@ -92,5 +92,5 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``fingerprint`` of its text."""
+    """Each ``doc_id`` with the ``fingerprint`` of its text, once per row; no rows give none."""
     return documents.select("doc_id", fingerprint("text").alias("fingerprint"))

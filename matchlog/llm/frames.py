@@ -77,9 +77,11 @@ def map_rows(
 
 
 def map_groups(
-    key: str, kernel: Callable[
-        ..., Columns
-    ], schema: str, rows: DataFrame, more: DataFrame | None = None
+    key: str,
+    kernel: Callable[..., Columns],
+    schema: str,
+    rows: DataFrame,
+    more: DataFrame | None = None,
 ) -> DataFrame:
     """Turn each group of bounded size, with any group of ``more`` rows, into any number of rows."""
     build = _batch_builder(schema)

@@ -190,7 +190,9 @@ def train_language_id(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Each ``doc_id`` with its ``language`` and that language's calibrated probability, ``score``.
 
-    A text without a letter is ``und`` with score 0, and so is any text if nothing was learned.
+    A null text or one without a letter is ``und`` with score 0, and so is any text if nothing was
+    learned. A tie goes to the first language in order. A repeated row is judged each time, and an
+    empty table gives no rows.
     """
     result = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     if model.languages:

@@ -127,10 +127,8 @@ def disclosures(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     texts = documents.select(whole_text().alias("text"))
     kind = "array<struct<entity: long, context: long, terms: array<long>>>"
     found = per_text("text", lambda chunk: _mentions(chunk, rule.reach), kind)
-    mentions = texts.select(found.alias("found")).select(
-        "found", F.monotonically_increasing_id().alias("row")
-    )
-    mentions = staged(mentions.select("row", F.inline("found")), "mentions")
+    rows = texts.select(found.alias("found")).withColumn("row", F.monotonically_increasing_id())
+    mentions = staged(rows.select("row", F.inline("found")), "mentions")
 
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     pairs = (
@@ -146,7 +144,7 @@ def disclosures(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     information = F.log2(documents.count() / F.col("with_entity"))
     left = F.log2(F.col("with_term") / F.col("with_both"))
     risky = (
-        pairs.join(_document_counts(texts, pairs), "term")
+        salted_join(pairs, _document_counts(texts, pairs), ["term"])
         .where(left <= rule.bits_left)
         .join(entities, "entity")
         .select(
@@ -190,9 +188,8 @@ def _personal_spans(documents: DataFrame, rule: Disclosure) -> DataFrame:
 
     suspects = rows.select("key", F.inline("suspects"))
     telling = risky.selectExpr("term AS general", "true AS telling")
-    verdicts = suspects.select("term", "general").distinct().join(risky, "term").join(
-        telling, "general", "left"
-    )
+    forms = suspects.select("term", "general").distinct()
+    verdicts = forms.join(risky, "term").join(telling, "general", "left")
     vague = F.col("telling").isNull() & (F.col("end") - F.col("start") > _KEPT_LETTERS + 1)
     span = F.struct(F.lit(TERM).alias("kind"), "start", "end", vague.alias("generalised"))
     terms = salted_join(suspects.drop("general"), verdicts, ["term"])
@@ -208,7 +205,8 @@ def find_personal_data(documents: DataFrame, rule: Disclosure = Disclosure()) ->
     """Each ``doc_id`` with its ``spans``: the identifiers, and then the terms that disclose any.
 
     A span has its ``kind``, its code points from ``start`` to before ``end``, and whether it can
-    be ``generalised`` rather than removed. A text without personal data has an empty list.
+    be ``generalised`` rather than removed. A null, empty or harmless text has an empty list. A
+    repeated row counts and is reported each time, and an empty table gives no rows.
     """
     return _personal_spans(documents, rule).select("key.doc_id", "spans")
 
@@ -243,7 +241,7 @@ def sanitise(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame
 
     An identifier becomes its kind, such as ``[EMAIL]``, and overlapping ones the first's. A term
     that discloses one becomes its first two letters and a star, or ``[REMOVED]``. Rows without
-    either are unchanged, null texts included.
+    either are unchanged, null texts included. Repeated rows and all other columns stay.
     """
     found = _personal_spans(documents, rule).where("size(spans) > 0").dropDuplicates(["key"])
     rows = keyed(documents).join(found, "key", "left")

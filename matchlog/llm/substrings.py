@@ -107,11 +107,9 @@ def _shared_anchors(texts: DataFrame, rule: Repeats) -> DataFrame:
     # One row per anchor and chunk, so an anchor that is everywhere has few rows.
     anchors = map_chunks(texts.drop("key"), anchors_of, "anchor long, routes array<long>")
     anchors = staged(anchors, "anchors")
-    counts = anchors.groupBy("anchor").agg(
-        F.sum(F.size("routes")).alias("count")
-    ).where("count > 1")
+    counts = anchors.groupBy("anchor").agg(F.sum(F.size("routes")).alias("count"))
     lanes = F.ceil(F.col("count") / rule.lane_size).cast("int").alias("lanes")
-    shared = staged(counts.select("anchor", lanes), "shared-anchors")
+    shared = staged(counts.where("count > 1").select("anchor", lanes), "shared-anchors")
     by_text = (
         anchors.join(shared, "anchor")
         .select(F.explode(F.array_distinct("routes")).alias("route"), "anchor", "lanes")
@@ -237,7 +235,8 @@ def remove_repeated_passages(documents: DataFrame, rule: Repeats = Repeats()) ->
     repeat both id and text are one document; different texts under one id are ordered by a hash.
 
     Each ``doc_id`` gets its ``n_words``, ``n_removed``, the removed ``spans`` of words from
-    ``start`` to before ``end``, and its ``text`` without these and the white space after them.
+    ``start`` to before ``end``, and its ``text`` without these and the white space after them. A
+    null text is empty, a repeated row is reported each time, and an empty table gives no rows.
     """
     texts = documents.select(row_key(), whole_text().alias("text"))
     spans = _duplicate_spans(texts.withColumn("route", F.xxhash64("key")), rule)

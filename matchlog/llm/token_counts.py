@@ -61,9 +61,8 @@ def _carried(summaries: DataFrame, tile_tokens: int) -> DataFrame:
     """
 
     def before(rows: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
+        in_order = Window.partitionBy(*group).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         ended = F.coalesce(F.sum("ended").over(earlier), F.lit(0)).alias("ended")
         carry = F.struct(ended, F.max("last_end").over(earlier).alias("last_end"))
         return rows.select(*group, order, carry.alias(name))
@@ -72,9 +71,8 @@ def _carried(summaries: DataFrame, tile_tokens: int) -> DataFrame:
     tiles = blocks.groupBy("path", "tile").agg(
         F.sum("ended").alias("ended"), F.max("last_end").alias("last_end")
     )
-    near, far = before(blocks, ["path", "tile"], "start", "near"), before(
-        tiles, ["path"], "tile", "far"
-    )
+    near = before(blocks, ["path", "tile"], "start", "near")
+    far = before(tiles, ["path"], "tile", "far")
     return near.join(far, ["path", "tile"]).selectExpr(
         "path",
         "start",

@@ -179,7 +179,7 @@ def train_toxicity(
     model's size. ``penalty`` is the L1 cost of a unit of weight. Null labels are ignored, and a
     text with both labels counts for both. Without toxic examples nothing is found toxic.
     """
-    flags = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).distinct()
+    flags = labels.select("doc_id", F.col("toxic").try_cast("boolean").alias("label")).distinct()
     examples = described(documents, "doc_id").distinct().join(flags, "doc_id")
     return _fit(sample_texts(documents, examples, sample_bytes), penalty, steps)
 
@@ -194,12 +194,13 @@ def score_toxicity(
     """Each ``doc_id`` with ``score``, its chance of being toxic, and its offending ``sentences``.
 
     A sentence is given by its code points from ``start`` to before ``end`` and its own ``score``.
-    A text without terms has no sentences, and the low score of any text without evidence.
+    A null, empty or wordless text has no sentences, and the low score of any text without evidence,
+    however long. A repeated row is scored each time, and an empty table gives no rows.
     """
     assessed = documents.select("doc_id", _assessment(model, sentence_threshold).alias("result"))
     return assessed.select("doc_id", "result.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose score is below the threshold."""
+    """The rows that score below the threshold, with all their columns and repeats."""
     return documents.where(_assessment(model, sentence_threshold=1.0)["score"] < threshold)
