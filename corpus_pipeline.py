@@ -4,6 +4,10 @@ Toxic documents, near duplicates and documents that leak a benchmark are dropped
 sanitised in the rest, which is then encoded. Every stage takes the session, the documents that the
 stage before it kept and the folder of landed tables.
 
+Null and empty texts are harmless, and near duplicates of each other, so one of them stays and gets
+no tokens. Of repeated rows one stays. Texts of any length are judged whole, all stages but the last
+pass other columns through, and an empty table stays empty.
+
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py TABLES OUTPUT
 """
 
