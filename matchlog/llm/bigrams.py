@@ -1,9 +1,8 @@
 """A corpus and its bigram counts, laid out in blocks of bounded size.
 
-A *batch* is a run of documents with its own vocabulary. A *cell* holds the bigrams whose two tokens
-hash to one row and column of a square grid, as in blocked matrix factorisation. So a frequent token
-is spread over a row and a column of cells, and a frequent bigram is added up before it moves. A
-*shard* holds the tokens that hash to it. Tokens are known by 64-bit hashes.
+A *batch* is a run of documents with its own vocabulary. A *cell* holds the bigrams that hash to it,
+and a *shard* the tokens that do. So the bigrams of a frequent token are spread over all cells, and
+a frequent bigram is added up in each batch before it moves. Tokens are known by 64-bit hashes.
 """
 
 import math
@@ -16,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.llm.arrays import bounds_of, lists, numbered, packed, run_bounds, unpacked
+from matchlog.llm.arrays import bounds_of, lists, mix, numbered, packed, run_bounds, unpacked
 from matchlog.llm.blocks import PARCELS, column, expanded, parcels, records, squeezed
 from matchlog.llm.frames import Columns, map_chunks, map_groups, map_rows, staged, type_of
 from matchlog.llm.text import split_words, text_chunks
+from matchlog.sources.scratch import release
 
 # The token that ends a text. It is also the context of a text's first token.
 END = 0
@@ -31,35 +31,50 @@ TOKEN = np.dtype([("token", "i8"), ("count", "i8"), ("followers", "i8"), ("leade
 # A token, by its place in its shard, and a cell that has it in a repeated bigram.
 USE = np.dtype([("place", "i4"), ("cell", "i4")])
 
-# The grid is counted in this many parts, one after another, which divides the space for shuffling.
-_GRID_PARTS = 2
+# The largest shuffles are done in this many parts, one after another, to need less space.
+PARTS = 3
 
 
-class Grid(NamedTuple):
-    """The number of rows and of columns of cells, and the number of shards."""
+class BlockCounts(NamedTuple):
+    """How many cells and shards there are."""
 
-    side: int
+    cells: int
     shards: int
 
 
 class BatchBigrams(NamedTuple):
-    """A batch's distinct bigrams in the order of their cells, as places in its vocabulary."""
+    """A batch's distinct bigrams in the order of their cells, as places in its vocabulary.
+
+    ``of_token`` says which of them ends at each of the ``chosen`` tokens.
+    """
 
     cells: np.ndarray
     contexts: np.ndarray
     dishes: np.ndarray
+    chosen: np.ndarray | slice
     of_token: np.ndarray
 
 
-def batch_bigrams(contexts: np.ndarray, tokens: np.ndarray, lines: np.ndarray) -> BatchBigrams:
-    """Arrange tokens and their contexts, given the line of the grid that each hashes to."""
-    pairs, of_token = np.unique(contexts.astype(np.int64) << 32 | tokens, return_inverse=True)
+def batch_bigrams(
+    tokens: np.ndarray, vocabulary: np.ndarray, blocks: BlockCounts, part: int | None = None
+) -> BatchBigrams:
+    """The bigrams that end at each of a batch's tokens, or only those in one part of the cells."""
+    hashes = vocabulary.view(np.uint64)
+    as_context, as_dish = (
+        (each % blocks.cells).astype(np.uint32) for each in (mix(hashes), hashes)
+    )
+    contexts = np.roll(tokens, 1)
+    cells = (as_context[contexts] + as_dish[tokens]) % blocks.cells
+    chosen = slice(None) if part is None else cells % PARTS == part
+
+    pairs = contexts[chosen].astype(np.int64) << 32 | tokens[chosen]
+    pairs, of_token = np.unique(pairs, return_inverse=True)
     contexts, dishes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-    cells = lines[contexts] << 16 | lines[dishes]
-    order = np.argsort(cells, kind="stable")
+    cells = (as_context[contexts] + as_dish[dishes]) % blocks.cells
+    order = np.argsort(cells.astype(np.min_scalar_type(blocks.cells)), kind="stable")
     places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order), dtype=np.int32)
-    return BatchBigrams(cells[order], contexts[order], dishes[order], places[of_token])
+    return BatchBigrams(cells[order], contexts[order], dishes[order], chosen, places[of_token])
 
 
 def _encoded(rows: pa.RecordBatch) -> Columns:
@@ -80,13 +95,11 @@ def _encoded(rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _questions(batch: pa.RecordBatch, grid: Grid, part: int) -> Columns:
+def _questions(batch: pa.RecordBatch, blocks: BlockCounts, part: int) -> Columns:
     """For each cell, the batch's bigrams in it and how often its learned documents have them."""
     vocabulary, tokens = column(batch, "vocabulary"), expanded(batch, "tokens", np.int32)
-    lines, contexts = (vocabulary % grid.side).astype(np.int32), np.roll(tokens, 1)
-    wanted = (lines % _GRID_PARTS == part)[contexts]
-    bigrams = batch_bigrams(contexts[wanted], tokens[wanted], lines)
-    learned = np.repeat(column(batch, "learned", bool), column(batch, "lengths"))[wanted]
+    bigrams = batch_bigrams(tokens, vocabulary, blocks, part)
+    learned = np.repeat(column(batch, "learned", bool), column(batch, "lengths"))[bigrams.chosen]
     counts = np.bincount(bigrams.of_token[learned], minlength=len(bigrams.cells))
     bounds = run_bounds(bigrams.cells)
     return {
@@ -98,7 +111,7 @@ def _questions(batch: pa.RecordBatch, grid: Grid, part: int) -> Columns:
     }
 
 
-def _counted(questions: pa.Table, grid: Grid) -> Columns:
+def _counted(questions: pa.Table, blocks: BlockCounts) -> Columns:
     partial_counts, asked = unpacked(questions["counts"], np.int32)
     tokens, places = numbered(np.append(column(questions, "contexts"), column(questions, "dishes")))
     contexts, dishes = places.reshape(2, -1)
@@ -120,8 +133,8 @@ def _counted(questions: pa.Table, grid: Grid) -> Columns:
         "asked": packed(asked),
         "answers": squeezed(answers[of_question]),
         "bigrams": squeezed(records(BIGRAM, *places.reshape(2, -1), counts[repeated])),
-        "census": parcels(census, census["token"] % grid.shards),
-        "used": parcels(used, used % grid.shards),
+        "census": parcels(census, census["token"] % blocks.shards),
+        "used": parcels(used, used % blocks.shards),
     }
 
 
@@ -144,21 +157,16 @@ class BlockedCorpus:
     Attributes:
         batches: The ``doc_ids``, their ``lengths``, whether each is ``learned``, and all their
             ``tokens`` as places in the ``vocabulary``.
-        parts: The cells, in a few tables, with their repeated ``bigrams``. For each bigram that its
-            ``batches`` have ``asked`` a cell about, ``answers`` is 0 if it is unseen, 1 if seen
-            once, and else 2 more than its place among the repeated.
+        cells: The repeated ``bigrams``. For each bigram that its ``batches`` have ``asked`` a cell
+            about, ``answers`` is 0 if it is unseen, 1 if seen once, and else 2 more than its place
+            among the repeated.
         shards: The sorted ``tokens`` that were learned, and their ``uses``.
     """
 
     batches: DataFrame
-    parts: list[DataFrame]
+    cells: DataFrame
     shards: DataFrame
-    grid: Grid
-
-    @property
-    def cells(self) -> DataFrame:
-        """All cells."""
-        return reduce(DataFrame.union, self.parts)
+    blocks: BlockCounts
 
 
 def count_bigrams(texts: DataFrame, batch_bytes: int, block_tokens: int) -> BlockedCorpus:
@@ -168,17 +176,22 @@ def count_bigrams(texts: DataFrame, batch_bytes: int, block_tokens: int) -> Bloc
     batches = map_chunks(texts, _encoded, schema, batch_bytes)
     batches = staged(batches.withColumn("batch", F.monotonically_increasing_id()), "batches")
     size, variety = (each or 1 for each in batches.agg(F.sum("size"), F.sum("variety")).first())
-    grid = Grid(math.ceil(math.sqrt(size / block_tokens)), math.ceil(2 * variety / block_tokens))
+    blocks = BlockCounts(math.ceil(size / block_tokens), math.ceil(3 * variety / block_tokens))
 
     def count_part(part: int) -> DataFrame:
         schema = "block int, batch long, contexts binary, dishes binary, counts binary"
-        questions = map_rows(batches, partial(_questions, grid=grid, part=part), schema)
+        questions = map_rows(batches, partial(_questions, blocks=blocks, part=part), schema)
         schema = f"""block int, batches binary, asked binary, answers binary, bigrams binary,
             census {PARCELS}, used {PARCELS}"""
-        return staged(map_groups("block", partial(_counted, grid=grid), schema, questions), "cells")
-
-    parts = [count_part(part) for part in range(min(_GRID_PARTS, grid.side))]
-    cells = reduce(DataFrame.union, parts).withColumnRenamed("block", "cell")
-    sent = cells.select(F.inline("census")), cells.select("cell", F.inline("used"))
-    shards = map_groups("block", _collated, "block int, tokens binary, uses binary", *sent)
-    return BlockedCorpus(batches, parts, staged(shards, "shards"), grid)
+        return staged(
+            map_groups("block", partial(_counted, blocks=blocks), schema, questions), "cells"
+        )
+
+    parts = [count_part(part) for part in range(min(PARTS, blocks.cells))]
+    counted = reduce(DataFrame.union, parts)
+    census = counted.select(F.inline("census"))
+    uses = counted.select(F.col("block").alias("cell"), F.inline("used"))
+    shards = map_groups("block", _collated, "block int, tokens binary, uses binary", census, uses)
+    shards, cells = staged(shards, "shards"), staged(counted.drop("census", "used"), "cells")
+    release(*parts)
+    return BlockedCorpus(batches, cells, shards, blocks)

@@ -12,6 +12,7 @@ good. Predictive probabilities are averaged over the sampled seatings.
 The model is never gathered or broadcast: cells and batches are sent just the tokens that they have.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from matchlog.llm.arrays import bounds_of, find, mix, packed, unpacked
 from matchlog.llm.bigrams import (
     BIGRAM,
+    PARTS,
     TOKEN,
     USE,
+    BlockCounts,
     BlockedCorpus,
-    Grid,
     batch_bigrams,
     count_bigrams,
 )
@@ -36,6 +38,8 @@ from matchlog.llm.frames import Columns, map_groups, map_rows, staged, type_of,
 from matchlog.llm.seating import draw_gamma, draw_tables, stream
 from matchlog.sources.scratch import release
 
+logger = logging.getLogger(__name__)
+
 # What cells are told of a token: its weight in the root, and its restaurant's gamma variable.
 _OFFER = np.dtype([("token", "i8"), ("weight", "f4"), ("pull", "f4")])
 # What they report back: tables beyond one per bigram in the token's restaurant, and serving it.
@@ -65,7 +69,7 @@ class PitmanYor:
 class _Root(NamedTuple):
     """The training tokens, how many differ, and the root's totals. ``weight`` is in thousandths."""
 
-    tokens: int
+    learned: int
     known: int
     customers: int
     tables: int
@@ -76,12 +80,12 @@ class _Root(NamedTuple):
         return (model.root_strength + model.root_discount * self.tables) / (self.known + 1)
 
 
-class _Sample(NamedTuple):
-    """One seating: the cells' ``tables``, the shards' ``state``, and the root's totals."""
+class _Chain(NamedTuple):
+    """The sampled seatings: the cells' ``table_sums``, the shards' ``states``, and the roots."""
 
     cells: DataFrame
     shards: DataFrame
-    root: _Root
+    roots: list[_Root]
 
 
 def _seated(tokens: np.ndarray, reports: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
@@ -115,22 +119,26 @@ def _reseat_root(
         offers = records(_OFFER, tokens["token"], weight, pull).take(uses["place"])
         # Whole numbers add up to the same totals however the tokens are sharded.
         summed = [tokens["count"], len(keys), customers, root_tables, np.rint(1000 * weight)]
-        return {name: [int(np.sum(each))] for name, each in zip(_Root._fields, summed)} | {
-            "block": shard["block"].to_pylist(),
-            "state": squeezed(records(_STATE, tables, root_mass)),
+        sample = squeezed(records(_STATE, tables, root_mass)) if sweep > model.burn_in else []
+        return {
+            **shard.select(["block", "tokens", "uses"]).to_pydict(),
+            **{name: [int(np.sum(each))] for name, each in zip(_Root._fields, summed)},
+            "states": [shard["states"][0].as_py() + sample],
             "offers": parcels(offers, uses["cell"]),
         }
 
     totals = ", ".join(f"{name} long" for name in _Root._fields)
-    schema = f"block int, state binary, offers {PARCELS}, {totals}"
-    drawn = staged(map_groups("block", draw, schema, shards, extras), "root-seating")
+    schema = f"""block int, tokens binary, uses binary, states array<binary>, offers {PARCELS},
+        {totals}"""
+    drawn = map_groups("block", draw, schema, shards.drop("offers"), extras)
+    drawn = staged(drawn, "root-seating", replaces=shards)
     return drawn, _Root(*(each or 0 for each in drawn.agg(*map(F.sum, _Root._fields)).first()))
 
 
 def _reseat_contexts(
-    cells: DataFrame, offers: DataFrame, root: _Root, model: PitmanYor, sweep: int
+    cells: DataFrame, offers: DataFrame, root: _Root, model: PitmanYor, sweep: int, shards: int
 ) -> DataFrame:
-    """Draw the ``tables`` of each cell's repeated bigrams, and add up the ``extras`` by token."""
+    """Draw the tables of each cell's repeated bigrams, and add up the ``extras`` by token."""
     scale = model.discount / (root.weight / 1000 + root.fresh_mass(model))
 
     def draw(cell: pa.Table, offered: pa.Table) -> Columns:
@@ -142,32 +150,30 @@ def _reseat_contexts(
         tables = draw_tables(bigrams["count"], rates, model.discount, keys)
         sums = [np.bincount(role, tables - 1, len(tokens)) for role in (context, dish)]
         extra = records(_EXTRA, tokens["token"], *sums)[sum(sums) > 0]
+        sampled_before = expanded(cell, "table_sums", np.int64) if sweep > model.burn_in + 1 else 0
         return {
-            "block": cell["block"].to_pylist(),
-            "tables": squeezed(tables),
-            "extras": parcels(extra, extra["token"] % cell["shards"][0].as_py()),
+            **cell.select(["block", "bigrams"]).to_pydict(),
+            "table_sums": squeezed(sampled_before + tables),
+            "extras": parcels(extra, extra["token"] % shards),
         }
 
-    schema = f"block int, tables binary, extras {PARCELS}"
-    return staged(map_groups("block", draw, schema, cells, offers), "context-seating")
+    schema = f"block int, bigrams binary, table_sums binary, extras {PARCELS}"
+    drawn = map_groups("block", draw, schema, cells.drop("extras"), offers)
+    return staged(drawn, "context-seating", replaces=cells)
 
 
-def _sample_seatings(corpus: BlockedCorpus, model: PitmanYor) -> list[_Sample]:
+def _sample_seatings(corpus: BlockedCorpus, model: PitmanYor) -> _Chain:
     """Run the chain from one table per bigram, which is interpolated Kneser-Ney."""
-    bigrams = corpus.cells.select("block", "bigrams", F.lit(corpus.grid.shards).alias("shards"))
-    shards, root = _reseat_root(corpus.shards, None, _Root(0, 0, 0, 0, 0), model, 0)
-    samples = []
+    cells, roots = corpus.cells.select("block", "bigrams"), []
+    shards = corpus.shards.withColumn("states", F.array().cast("array<binary>"))
+    shards, root = _reseat_root(shards, None, _Root(0, 0, 0, 0, 0), model, 0)
     for sweep in range(1, model.burn_in + model.samples + 1):
-        cells = _reseat_contexts(bigrams, shards.select(F.inline("offers")), root, model, sweep)
-        if not samples:
-            release(shards)
-        extras = cells.select(F.inline("extras"))
-        shards, root = _reseat_root(corpus.shards, extras, root, model, sweep)
-        if sweep > model.burn_in:
-            samples.append(_Sample(cells, shards, root))
-        else:
-            release(cells)
-    return samples
+        offers = shards.select(F.inline("offers"))
+        cells = _reseat_contexts(cells, offers, root, model, sweep, corpus.blocks.shards)
+        shards, root = _reseat_root(shards, cells.select(F.inline("extras")), root, model, sweep)
+        logger.info("sweep %d: %d tables, and %d in the root", sweep, root.customers, root.tables)
+        roots.append(root)
+    return _Chain(cells, shards, roots[model.burn_in :])
 
 
 def _by_batch(answers: DataFrame, name: str, dtype: np.dtype) -> DataFrame:
@@ -180,22 +186,21 @@ def _by_batch(answers: DataFrame, name: str, dtype: np.dtype) -> DataFrame:
     return staged(map_groups("batch", join, f"batch long, {name} binary", answers), name)
 
 
-def _bigram_masses(cells: DataFrame, samples: list[_Sample], discount: float) -> DataFrame:
+def _bigram_masses(cells: DataFrame, chain: _Chain, model: PitmanYor) -> DataFrame:
     """For each batch, the ``masses`` of its bigrams: their customers less their mean discounts."""
 
-    def answer(cell: pa.Table, seatings: pa.Table) -> Columns:
-        counts, batches = expanded(cell, "bigrams", BIGRAM)["count"], column(cell, "batches")
-        tables = expanded(seatings, "tables", np.int64).reshape(len(seatings), -1).mean(axis=0)
-        masses = np.append([0, 1 - discount], counts - discount * tables).astype(np.float32)
+    def answer(cell: pa.Table, seating: pa.Table) -> Columns:
+        counts, batches = expanded(seating, "bigrams", BIGRAM)["count"], column(cell, "batches")
+        discounts = model.discount * expanded(seating, "table_sums", np.int64) / model.samples
+        masses = np.append([0, 1 - model.discount], counts - discounts).astype(np.float32)
         return {
             "batch": batches,
             "block": pa.repeat(cell["block"][0], len(batches)),
             "parcel": packed(masses[expanded(cell, "answers", np.int32)], column(cell, "asked")),
         }
 
-    seatings = reduce(DataFrame.union, [each.cells.select("block", "tables") for each in samples])
     schema = "batch long, block int, parcel binary"
-    answers = map_groups("block", answer, schema, cells.drop("census", "used"), seatings)
+    answers = map_groups("block", answer, schema, cells.drop("bigrams"), chain.cells.drop("extras"))
     return _by_batch(answers, "masses", np.dtype(np.float32))
 
 
@@ -206,11 +211,11 @@ def _facts_type(model: PitmanYor) -> np.dtype:
     )
 
 
-def _token_facts(corpus: BlockedCorpus, samples: list[_Sample], model: PitmanYor) -> DataFrame:
+def _token_facts(corpus: BlockedCorpus, chain: _Chain, model: PitmanYor) -> DataFrame:
     """For each batch, the ``facts`` about its vocabulary, shard by shard."""
-    count, kind = corpus.grid.shards, _facts_type(model)
-    fresh = np.array([sample.root.fresh_mass(model) for sample in samples])
-    in_root = np.array([model.root_strength + sample.root.customers for sample in samples])
+    count, kind = corpus.blocks.shards, _facts_type(model)
+    fresh = np.array([root.fresh_mass(model) for root in chain.roots])
+    in_root = np.array([model.root_strength + root.customers for root in chain.roots])
 
     def ask(batch: pa.RecordBatch) -> Columns:
         tokens = column(batch, "vocabulary")
@@ -221,18 +226,15 @@ def _token_facts(corpus: BlockedCorpus, samples: list[_Sample], model: PitmanYor
         facts = records(kind, np.zeros(len(wanted)), model.strength, fresh / in_root)
         if shard:
             tokens = expanded(shard, "tokens", TOKEN)
-            states = np.column_stack(
-                [expanded(shard, f"state_{n}", _STATE) for n in range(len(fresh))]
-            )
+            sampled = pa.table({"state": shard["states"][0].values})
+            states = expanded(sampled, "state", _STATE).reshape(model.samples, -1).T
             opening = model.strength + model.discount * states["tables"]
             known = records(kind, tokens["count"], opening, (states["root_mass"] + fresh) / in_root)
             found, places = find(tokens["token"].copy(), wanted)
             facts[found] = known.take(places)
         return questions.select(["batch", "block"]).to_pydict() | {"parcel": packed(facts, bounds)}
 
-    shards = corpus.shards.drop("uses")
-    for number, sample in enumerate(samples):
-        shards = shards.join(sample.shards.selectExpr("block", f"state AS state_{number}"), "block")
+    shards = chain.shards.select("block", "tokens", "states")
     questions = map_rows(
         corpus.batches.select("batch", "vocabulary"), ask, f"batch long, wanted {PARCELS}"
     )
@@ -244,12 +246,12 @@ def _token_facts(corpus: BlockedCorpus, samples: list[_Sample], model: PitmanYor
 
 
 def _scored(
-    batch: pa.RecordBatch, grid: Grid, root: _Root, model: PitmanYor, smoothing: float
+    batch: pa.RecordBatch, blocks: BlockCounts, root: _Root, model: PitmanYor, smoothing: float
 ) -> Columns:
     vocabulary, tokens = column(batch, "vocabulary"), expanded(batch, "tokens", np.int32)
-    bigrams = batch_bigrams(np.roll(tokens, 1), tokens, (vocabulary % grid.side).astype(np.int32))
+    bigrams = batch_bigrams(tokens, vocabulary, blocks)
     facts = np.empty(len(vocabulary), _facts_type(model))
-    facts[np.argsort(vocabulary % grid.shards, kind="stable")] = expanded(
+    facts[np.argsort(vocabulary % blocks.shards, kind="stable")] = expanded(
         batch, "facts", facts.dtype
     )
     counts = facts["count"].copy()
@@ -258,7 +260,7 @@ def _scored(
     for opening, in_root in zip(facts["open"].T.astype(float), facts["root"].T):
         masses += opening[bigrams.contexts] * in_root[bigrams.dishes] / model.samples
     logs = np.log10(masses / (model.strength + counts[bigrams.contexts]))
-    unigram_logs = np.log10((counts + smoothing) / (root.tokens + smoothing * (root.known + 1)))
+    unigram_logs = np.log10((counts + smoothing) / (root.learned + smoothing * (root.known + 1)))
 
     lengths = column(batch, "lengths")
     starts = bounds_of(lengths)[:-1]
@@ -267,7 +269,7 @@ def _scored(
         "learned": column(batch, "learned", bool),
         "n_tokens": lengths,
         "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
-        "train_tokens": np.full(len(lengths), root.tokens),
+        "train_tokens": np.full(len(lengths), root.learned),
         "unigram_score": np.add.reduceat(unigram_logs[tokens], starts),
         "score": np.add.reduceat(logs[bigrams.of_token], starts),
     }
@@ -279,7 +281,7 @@ def score_documents(
     model: PitmanYor = PitmanYor(),
     smoothing: float = 0.1,
     batch_bytes: int = 8 << 20,
-    block_tokens: int = 1 << 20,
+    block_tokens: int = 1_500_000,
 ) -> DataFrame:
     """Train on the documents where ``learn_from`` is true, repeated rows each time, and score all.
 
@@ -295,17 +297,25 @@ def score_documents(
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     texts = documents.select("doc_id", learned, whole_text().alias("text"))
     corpus = count_bigrams(texts, batch_bytes, block_tokens)
-    samples = _sample_seatings(corpus, model)
-    masses = _bigram_masses(corpus.cells, samples, model.discount)
-    release(*corpus.parts, *(sample.cells for sample in samples))
-    facts = _token_facts(corpus, samples, model)
-    release(corpus.shards, *(sample.shards for sample in samples))
+    chain = _sample_seatings(corpus, model)
+    masses = _bigram_masses(corpus.cells, chain, model)
+    release(corpus.cells, corpus.shards, chain.cells)
+    facts = _token_facts(corpus, chain, model)
+    release(chain.shards)
 
     score = partial(
-        _scored, grid=corpus.grid, root=samples[0].root, model=model, smoothing=smoothing
+        _scored, blocks=corpus.blocks, root=chain.roots[0], model=model, smoothing=smoothing
     )
     schema = f"""doc_id {type_of(texts, "doc_id")}, learned boolean, n_tokens long, n_known long,
         train_tokens long, unigram_score double, score double"""
-    informed = corpus.batches.join(masses, "batch").join(facts, "batch")
-    scores = map_rows(informed, score, schema)
+    parts = []
+    for part in range(PARTS):
+        tables = [
+            each.where(f"pmod(hash(batch), {PARTS}) = {part}")
+            for each in (corpus.batches, masses, facts)
+        ]
+        informed = reduce(partial(DataFrame.join, on="batch"), tables)
+        parts.append(staged(map_rows(informed, score, schema), "scores"))
+    release(corpus.batches, masses, facts)
+    scores = reduce(DataFrame.union, parts)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
