@@ -1,7 +1,7 @@
 """Recognising e-mail addresses, IP addresses, card numbers and phone numbers by their form."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +40,22 @@ _FORMS: dict[str, tuple[str, Callable[[re.Match], bool]]] = {
 KINDS = tuple(_FORMS)
 
 
-def find_identifiers(texts: pa.Array) -> pa.ListArray:
+def find_identifiers(texts: pa.Array, names: Collection[str] = ()) -> pa.ListArray:
     """Each text's spans of code points, by kind as in ``KINDS`` and then by start.
 
     Matches of one kind are leftmost and do not overlap, and one that fails its check is dropped
-    without a retry. Spans of different kinds may overlap.
+    without a retry. Spans of different kinds may overlap. Any ``names`` are found as whole words in
+    any case, and come last as the kind ``name``.
     """
+    forms, sign = dict(_FORMS), "[0-9@]"
+    if spelt := "|".join(map(re.escape, sorted(filter(None, names), key=len, reverse=True))):
+        forms["name"], sign = (rf"(?i)(?<!\w)(?:{spelt})(?!\w)", bool), "."
     found = [[] for _ in range(len(texts))]
-    for row in np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]")):
+    for row in np.flatnonzero(pc.match_substring_regex(texts, sign)):
         text = texts[row].as_py()
         found[row] = [
             (kind, *match.span())
-            for kind, (pattern, passes) in _FORMS.items()
+            for kind, (pattern, passes) in forms.items()
             for match in re.finditer(pattern, text)
             if passes(match)
         ]

@@ -1,10 +1,11 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
 The protected entities are the corpus's e-mail addresses, IP addresses, card numbers and phone
-numbers. Hiding one is not enough if another term, such as its owner's name, gives it away. Over
-all documents, an entity carries -log2 p(entity) bits, and a term discloses its pointwise mutual
-information with the entity. A term that discloses nearly all is sanitised wherever it occurs: it
-is generalised to its first letters, or removed if even these disclose too much.
+numbers, and any names that are given. Hiding one is not enough if another term, such as its owner's
+name, gives it away. Over all documents, an entity carries -log2 p(entity) bits, and a term
+discloses its pointwise mutual information with the entity. A term that discloses nearly all is
+sanitised wherever it occurs: it is generalised to its first letters, or removed if even these
+disclose too much.
 
 Counts stay in tables. Tasks get only a bit set of fixed size, which spares the exact joins nearly
 all harmless terms.
@@ -51,12 +52,14 @@ class Disclosure:
     They co-occur in a document if at most ``reach`` terms apart. The term must disclose at least
     ``least_bits``, leave at most ``bits_left`` of the entity's information undisclosed, and have
     been seen with it in ``least_contexts`` different surroundings, so copies alone prove nothing.
+    ``names`` are words or phrases to protect besides the identifiers.
     """
 
     reach: int = 10
     bits_left: float = 0.15
     least_bits: float = 1.0
     least_contexts: int = 3
+    names: tuple[str, ...] = ()
 
 
 def _forms(terms: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +76,14 @@ def _located(spans: pa.ListArray, terms: Words) -> tuple[np.ndarray, np.ndarray,
     return text, np.searchsorted(terms.ends, starts, "right"), np.searchsorted(terms.starts, ends)
 
 
-def _mentions(texts: pa.Array, reach: int) -> pa.ListArray:
+def _mentions(texts: pa.Array, rule: Disclosure) -> pa.ListArray:
     """Each text's entities with a hash of their surroundings and the forms of the terms there."""
-    spans = find_identifiers(texts)
+    spans = find_identifiers(texts, rule.names)
     mentioning = np.diff(list_bounds(spans)) > 0
     terms = split_terms(texts.filter(mentioning))
     text, first, after = _located(spans.filter(mentioning), terms)
-    low = np.maximum(first - reach, terms.bounds[text])
-    high = np.minimum(after + reach, terms.bounds[text + 1])
+    low = np.maximum(first - rule.reach, terms.bounds[text])
+    high = np.minimum(after + rule.reach, terms.bounds[text + 1])
     exact, general = _forms(terms)
     nearby = np.column_stack([exact, general])[ranges(low, high - low)].ravel()
     mentions = structs(
@@ -126,7 +129,7 @@ def disclosures(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     """
     texts = documents.select(whole_text().alias("text"))
     kind = "array<struct<entity: long, context: long, terms: array<long>>>"
-    found = per_text("text", lambda chunk: _mentions(chunk, rule.reach), kind)
+    found = per_text("text", lambda chunk: _mentions(chunk, rule), kind)
     rows = texts.select(found.alias("found")).withColumn("row", F.monotonically_increasing_id())
     mentions = staged(rows.select("row", F.inline("found")), "mentions")
 
@@ -160,9 +163,9 @@ def disclosures(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     return risky
 
 
-def _sightings(texts: pa.Array, sieve: np.ndarray) -> pa.StructArray:
+def _sightings(texts: pa.Array, rule: Disclosure, sieve: np.ndarray) -> pa.StructArray:
     """Each text's identifiers, and the terms outside these that pass the sieve."""
-    spans, terms = find_identifiers(texts), split_terms(texts)
+    spans, terms = find_identifiers(texts, rule.names), split_terms(texts)
     _, first, after = _located(spans, terms)
     exact, general = _forms(terms)
     chosen = np.flatnonzero(_passes(sieve, exact) & ~covered(first, after, len(terms)))
@@ -182,7 +185,7 @@ def _personal_spans(documents: DataFrame, rule: Disclosure) -> DataFrame:
     sieve = _sieve(risky)
     kind = f"""struct<identifiers: {_SPANS},
         suspects: array<struct<start: int, end: int, term: long, general: long>>>"""
-    sighted = per_text("text", lambda texts: _sightings(texts, sieve), kind)
+    sighted = per_text("text", lambda texts: _sightings(texts, rule, sieve), kind)
     rows = documents.select(row_key(), sighted.alias("found")).select("key", "found.*")
     rows = staged(rows, "sightings")
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchlog.llm.identifiers import find_identifiers
-from matchlog.llm.privacy import disclosures, find_personal_data, sanitise
+from matchlog.llm.privacy import Disclosure, disclosures, find_personal_data, sanitise
 from matchlog.llm.queries import personal_data
 from tests.llm.corpora import frame, in_order, odd_rows, prose, read_rows
 
@@ -97,6 +97,14 @@ def test_telling_terms_are_sanitised_even_without_the_entity(spark):
     )
 
 
+def test_a_given_name_is_protected_like_an_identifier(spark):
+    rows = [(n, f"{prose(n, 3, vocabulary=5)} blue fever, on zyxatol") for n in range(20)]
+    rows += [(n, f"{prose(n, 3, vocabulary=5)} on blue, no fever") for n in range(20, 80)]
+    documents = frame(spark, [*rows, (-1, "Zyxatol for BLUE FEVER"), (-2, "took zyxatol")])
+    clean = sanitise(documents, Disclosure(names=("blue fever",))).where("doc_id < 0")
+    assert in_order(clean.select("text")) == [("[REMOVED] for [NAME]",), ("took [REMOVED]",)]
+
+
 def test_spans_are_in_code_points_and_odd_rows_have_none(spark):
     found = find_personal_data(frame(spark, revealing_corpus() + odd_rows())).collect()
     assert dict(found)[400] == [("term", 8, 15, True), ("term", 21, 24, False)]
