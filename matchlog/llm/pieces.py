@@ -152,7 +152,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Each ``doc_id`` with its ``token_ids`` and their number, ``n_tokens``.
 
     A null or empty text has none. A repeated row is encoded each time, and an empty table gives no
-    rows. A run of any length without a break between pieces is exact too, but slow.
+    rows. Texts and unbroken runs of any length are encoded exactly.
     """
     encoded = documents.select("doc_id", encode("text", model).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

@@ -11,7 +11,7 @@ each two neighbours are the BPE of theirs (Berglund et al., 2024; Cognetta and O
 there the state remembers the last piece, and an arc costs 0 if it may follow and else infinity.
 """
 
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ from matchlog.llm.arrays import GOLDEN, bounds_of, list_bounds, lists, packed, u
 
 _NEVER = np.inf
 _MEMO_BITS = 21
+# A step over arrays costs as much as this many over single values, which tells in long segments.
+_FEW_SEGMENTS, _LONG_SEGMENT = 10, 256
 
 
 class MergeFilter:
@@ -170,6 +172,49 @@ class Transducer:
             nodes, firsts = origin[nodes[unfinished]], firsts[unfinished]
         return lists(piece[on_path], bounds_of(on_path)[np.append(sources, len(data))])
 
+    def _shortest_path(self, segment: bytes) -> list[int]:
+        """The same search through one segment, with single values."""
+
+        @cache
+        def allows(before: int, after: int) -> bool:
+            return not self.neighbours or self.neighbours.allows(*np.array([[before], [after]]))[0]
+
+        arcs, outputs, costs, fallbacks = self._plain
+        nodes, paths = [(0.0, 0, fallbacks[0][1])], []
+        for place, byte in enumerate(segment):
+            stepped = (
+                (start, arcs.get(state << 8 | byte)) for start, state in [*paths, (place, 0)]
+            )
+            paths = [(start, state) for start, state in stepped if state]
+            options = [
+                (nodes[start][0] + costs[piece], start, piece)
+                for start, state in paths
+                if (piece := outputs[state]) >= 0 and allows(nodes[start][2], piece)
+            ]
+            cost, byte_id = fallbacks[byte]
+            nodes.append(min([*options, (nodes[place][0] + cost, place, byte_id)]))
+        pieces, place = [], len(segment)
+        while place:
+            _, place, piece = nodes[place]
+            pieces.append(piece)
+        return pieces[::-1]
+
+    @cached_property
+    def _plain(self) -> tuple:
+        """The transducer as Python objects, which are quicker to read one at a time."""
+        arcs = {arc: state for state, arc in enumerate(self.arcs.tolist(), start=1)}
+        fallbacks = list(zip(self.byte_costs.tolist(), self.byte_ids.tolist()))
+        return arcs, self.outputs.tolist(), self.costs.tolist(), fallbacks
+
+    def _solved(self, segments: pa.Array) -> pa.ListArray:
+        """Each segment's pieces. The few longest go alone, the rest together in sorted order."""
+        sizes, order = pc.binary_length(segments).to_numpy(), pc.sort_indices(segments).to_numpy()
+        usual = np.sort(sizes)[:-_FEW_SEGMENTS].max(initial=_LONG_SEGMENT)
+        together, alone = order[sizes[order] <= usual], order[sizes[order] > usual]
+        paths = self._shortest_paths(segments.take(together))
+        more = pa.array(map(self._shortest_path, segments.take(alone).to_pylist()), paths.type)
+        return pa.concat_arrays([paths, more]).take(np.argsort(np.append(together, alone)))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's piece ids.
 
@@ -184,8 +229,5 @@ class Transducer:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = packed(data, cuts).dictionary_encode()
-        # In sorted order, neighbouring segments walk the same arcs, which are then still cached.
-        order = pc.sort_indices(segments.dictionary).cast(pa.int32())
-        paths = self._shortest_paths(segments.dictionary.take(order))
-        paths = paths.take(pc.inverse_permutation(order).take(segments.indices))
+        paths = self._solved(segments.dictionary).take(segments.indices)
         return lists(paths.flatten(), list_bounds(paths)[np.searchsorted(cuts, text_bounds)])

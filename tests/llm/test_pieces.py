@@ -60,6 +60,15 @@ def test_shortest_paths_are_the_standard_encodings(variant, texts):
     assert encoded.to_pylist() == [processor.encode(text) for text in texts]
 
 
+def test_long_unbroken_runs_are_exact_alone_and_together(variant):
+    model, processor = variant
+    random = np.random.default_rng(0)
+    texts = ["".join(random.choice(list("acgté"), 300 * size)) for size in range(1, 15)]
+    texts += ["a" * 5001, "ha" * 900, "x" + " " * 777 + "y"]
+    ids = model.encoder.encode(pa.array(texts)).to_pylist()
+    assert ids == [processor.encode(text) for text in texts]
+
+
 def test_odd_rows_are_encoded_and_restored(spark, standard):
     model, processor = standard
     rows = [(doc_id, text or "") for doc_id, text in odd_rows()]
