@@ -182,8 +182,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``fingerprint`` and ``component_id``, the least id that it reaches.
 
-    Fingerprints are linked if they differ in at most ``distance`` bits. Texts without words are
-    linked like any others. A group in which no row has an id gets a null ``component_id``.
+    Fingerprints are linked if they differ in at most ``distance`` bits. Null and wordless texts
+    have fingerprint zero and are linked like any others. A group in which no row has an id gets a
+    null ``component_id``. A repeated row is reported each time, and an empty table gives no rows.
     """
     rows, keepers = _grouped(documents, width, distance)
     return salted_join(rows, keepers, ["fingerprint"]).selectExpr(
@@ -194,7 +195,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of near duplicates: that with the least id, once even if repeated."""
+    """One row of each group of near duplicates: that with the least id, once even if repeated.
+
+    Null and wordless texts are one group. A null id comes last, a tie is broken by a hash of the
+    text, and all columns stay.
+    """
     _, keepers = _grouped(documents, width, distance)
-    kept = keepers.selectExpr("keeper AS key").distinct()
-    return keyed(documents).join(kept, "key", "semi").dropDuplicates(["key"]).select("document.*")
+    kept = keyed(documents).join(keepers.select("keeper").distinct(), F.expr("key = keeper"))
+    return kept.dropDuplicates(["keeper"]).select("document.*")

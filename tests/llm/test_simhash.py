@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from matchlog.llm.gray_index import GrayIndex
 from matchlog.llm.queries import simhash_groups
 from matchlog.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from matchlog.session import overridden
 from tests.llm.corpora import frame, in_order, odd_rows, prose, read_rows
 
 
@@ -96,6 +97,13 @@ def test_odd_rows_and_a_crowd_of_copies(spark):
     assert in_order(survivors.select("doc_id", "text")) == kept
 
 
+def test_filtering_shuffles_the_texts_once(spark):
+    survivors = drop_near_duplicates(frame(spark, [(1, "a"), (2, "A")]))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = survivors._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == len(["documents", "keepers"])
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
     assert drop_near_duplicates(frame(spark, [])).isEmpty()
