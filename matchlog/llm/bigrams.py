@@ -111,11 +111,17 @@ def _questions(batch: pa.RecordBatch, blocks: BlockCounts, part: int) -> Columns
     }
 
 
+def _as_places(contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and each bigram as the places of its two among them."""
+    tokens, places = np.unique([contexts, dishes], return_inverse=True)
+    contexts, dishes = places.reshape(2, -1)
+    return tokens, contexts << 32 | dishes
+
+
 def _counted(questions: pa.Table, blocks: BlockCounts) -> Columns:
     partial_counts, asked = unpacked(questions["counts"], np.int32)
-    tokens, places = numbered(np.append(column(questions, "contexts"), column(questions, "dishes")))
-    contexts, dishes = places.reshape(2, -1)
-    pairs, of_question = np.unique(contexts.astype(np.int64) << 32 | dishes, return_inverse=True)
+    tokens, pairs = _as_places(column(questions, "contexts"), column(questions, "dishes"))
+    pairs, of_question = np.unique(pairs, return_inverse=True)
     contexts, dishes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
     counts = np.bincount(of_question, partial_counts)
     seen, repeated = counts > 0, counts > 1

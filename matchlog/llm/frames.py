@@ -65,13 +65,21 @@ def map_batches(
     return rows.mapInArrow(lambda batches: map(build, kernel(batches)), schema)
 
 
+def _on_block(kernel: Callable[..., Columns], *blocks: pa.RecordBatch | pa.Table) -> Columns:
+    """Run a kernel, having handed back the memory that the worker's last block left behind."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return kernel(*blocks)
+
+
 def map_rows(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each row, which holds a whole block of data, into any number of rows."""
 
     def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (kernel(batch[row : row + 1]) for batch in batches for row in range(len(batch)))
+        for batch in batches:
+            yield from (_on_block(kernel, batch[row : row + 1]) for row in range(len(batch)))
 
     return map_batches(rows, row_by_row, schema)
 
@@ -85,10 +93,14 @@ def map_groups(
 ) -> DataFrame:
     """Turn each group of bounded size, with any group of ``more`` rows, into any number of rows."""
     build = _batch_builder(schema)
+
+    def apply(*groups: pa.Table) -> pa.Table:
+        return pa.table(build(_on_block(kernel, *groups)))
+
     if more is None:
-        return rows.groupBy(key).applyInArrow(lambda group: pa.table(build(kernel(group))), schema)
-    groups = rows.groupBy(key).cogroup(more.groupBy(key))
-    return groups.applyInArrow(lambda left, right: pa.table(build(kernel(left, right))), schema)
+        return rows.groupBy(key).applyInArrow(lambda group: apply(group), schema)
+    both = rows.groupBy(key).cogroup(more.groupBy(key))
+    return both.applyInArrow(lambda left, right: apply(left, right), schema)
 
 
 def row_chunks(

@@ -251,9 +251,8 @@ def _scored(
     vocabulary, tokens = column(batch, "vocabulary"), expanded(batch, "tokens", np.int32)
     bigrams = batch_bigrams(tokens, vocabulary, blocks)
     facts = np.empty(len(vocabulary), _facts_type(model))
-    facts[np.argsort(vocabulary % blocks.shards, kind="stable")] = expanded(
-        batch, "facts", facts.dtype
-    )
+    by_shard = np.argsort(vocabulary % blocks.shards, kind="stable")
+    facts[by_shard] = expanded(batch, "facts", facts.dtype)
     counts = facts["count"].copy()
 
     masses = expanded(batch, "masses", np.float32).astype(float)
@@ -281,7 +280,7 @@ def score_documents(
     model: PitmanYor = PitmanYor(),
     smoothing: float = 0.1,
     batch_bytes: int = 8 << 20,
-    block_tokens: int = 1_500_000,
+    block_tokens: int = 1 << 20,
 ) -> DataFrame:
     """Train on the documents where ``learn_from`` is true, repeated rows each time, and score all.
 
