@@ -39,7 +39,7 @@ def test_from_collection_to_reports(spark, run, tiny_tables, root):
     assert sum(row["games_played"] for row in run("player-totals", *stores)) == logged
     sink = ("--to", f"{root}/outside", "--format", "csv", "--option", "header=true")
     assert sum(row["total_picks"] for row in run("publish", "hero_stats", *stores, *sink)) == logged
-    assert any("player_totals/data" in row["folder"] for row in run("retention", *stores))
+    assert run("retention", *stores) == []
     matchless = KeyedTable(spark, Stores(root).events).read().where("match_id IS NULL").count()
     assert run("compact-log", *stores)[0]["kept"] == stored - matchless
 
@@ -48,6 +48,7 @@ def test_from_collection_to_reports(spark, run, tiny_tables, root):
     assert sum(row["events"] for row in panels if row["panel"] == "team") == stored
 
     assert len(run("restore", *stores)) == heroes
+    assert ["serving/hero_stats/" in row["folder"] for row in run("retention", *stores)] == [True]
     assert run("relabel", *data, *stores) == []
     assert {row["deleted"] for row in run("purge", *stores)} == {0}
     actions = {row["action"]: row["count"] for row in run("backfill", *data, *stores)}
