@@ -13,20 +13,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from matchlog.llm.arrays import list_bounds, lists
 from matchlog.llm.frames import per_text
+from matchlog.llm.normaliser import SPACE, Normaliser
 from matchlog.llm.transducer import MergeFilter, Transducer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# How SentencePiece spells a space, and by how much an unknown character scores below every piece.
-_SPACE = "▁"
+# In a unigram model an unknown character scores this far below every piece, and a user-defined
+# symbol scores this much for each byte after its first.
 _UNKNOWN_PENALTY = 10
+_SYMBOL_BONUS = 0.1
 _CHUNK_BYTES = 4 << 20
 _ROWS_AT_ONCE = 512
 _Kind = ModelProto.SentencePiece
+_SPELT = (_Kind.NORMAL, _Kind.USER_DEFINED)
 
 
 @dataclass(frozen=True)
@@ -58,46 +61,51 @@ class PieceModel:
     decoder: Speller
 
 
-def _normaliser(spec: NormalizerSpec) -> list[tuple[str, str]]:
-    """The model's treatment of spaces, as a cascade of regular rewrite rules."""
-    squeeze = [("  +", " "), (rf"(?s)\A ?(.*?)[ {_SPACE}]*\z", r"\1")]
-    prefix = [(r"(?s)\A.+", r" \0")]
-    return squeeze * spec.remove_extra_whitespaces + prefix * spec.add_dummy_prefix + [
-        (_SPACE, " ")
-    ]
+def _ids(model: ModelProto, kind: int, space: str = " ") -> dict[str, int]:
+    pieces = enumerate(model.pieces)
+    return {each.piece.replace(SPACE, space): at for at, each in pieces if each.type == kind}
+
+
+def _normaliser(model: ModelProto) -> Normaliser:
+    spec, symbols = model.normalizer_spec, _ids(model, _Kind.USER_DEFINED, SPACE)
+    return Normaliser(
+        spec.precompiled_charsmap, spec.remove_extra_whitespaces, spec.add_dummy_prefix, symbols
+    )
 
 
 def _encoder(model: ModelProto) -> Transducer:
-    named = {each.piece: number for number, each in enumerate(model.pieces)}
-    byte_ids = np.array([named[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
-    ids = {
-        each.piece.replace(_SPACE, " "): number
-        for number, each in enumerate(model.pieces)
-        if each.type == _Kind.NORMAL
-    }
+    ids, symbols = _ids(model, _Kind.NORMAL), _ids(model, _Kind.USER_DEFINED)
     if not set(" " + "".join(ids)) <= ids.keys():
         raise ValueError("the space and every character of a piece must be pieces themselves")
-    costs = -np.array([each.score for each in model.pieces])
-    rules = _normaliser(model.normalizer_spec)
+    (unknown,), named = _ids(model, _Kind.UNKNOWN).values(), _ids(model, _Kind.BYTE)
+    byte_ids = np.array([named.get(f"<0x{byte:02X}>", unknown) for byte in range(256)], np.int32)
+    normaliser, costs = _normaliser(model), -np.array([each.score for each in model.pieces])
+    symbol_sizes = np.array([len(symbol.encode()) for symbol in symbols])
     if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
-        return Transducer(rules, ids, costs, byte_ids, costs.max() + _UNKNOWN_PENALTY)
+        fallback_cost = costs[list(ids.values())].max() + _UNKNOWN_PENALTY
+        costs[list(symbols.values())] = -_SYMBOL_BONUS * (symbol_sizes - 1)
+        return Transducer(normaliser, ids | symbols, costs, byte_ids, unknown, fallback_cost)
+
     neighbours = MergeFilter(ids, costs)
     ids = {piece: number for piece, number in ids.items() if neighbours.reachable[number]}
-    return Transducer(rules, ids, np.zeros(len(costs)), byte_ids, 1, neighbours)
+    # Squares make a whole symbol cheaper than any shorter ones that spell it too.
+    costs = np.zeros(len(costs))
+    costs[list(symbols.values())] = -(symbol_sizes**2)
+    return Transducer(normaliser, ids | symbols, costs, byte_ids, unknown, 1, neighbours, symbols)
 
 
 def _decoder(model: ModelProto) -> Speller:
     spec, within, opening = model.normalizer_spec, [], []
     added = b" " if spec.add_dummy_prefix or spec.remove_extra_whitespaces else b""
     for each in model.pieces:
-        if each.type == _Kind.NORMAL:
-            surface = each.piece.replace(_SPACE, " ").encode()
+        if each.type in _SPELT:
+            surface = each.piece.replace(SPACE, " ").encode()
         elif each.type == _Kind.BYTE:
             surface = bytes.fromhex(each.piece[3:5])
         else:
             surface = model.trainer_spec.unk_surface.encode() * (each.type == _Kind.UNKNOWN)
         within.append(surface)
-        opening.append(surface.removeprefix(added) if each.type == _Kind.NORMAL else surface)
+        opening.append(surface.removeprefix(added) if each.type in _SPELT else surface)
     kinds = [each.type for each in model.pieces]
     silent = np.equal(kinds, _Kind.CONTROL)
     return Speller(pa.array(within + opening), silent, kinds.index(_Kind.UNKNOWN))
@@ -106,22 +114,19 @@ def _decoder(model: ModelProto) -> Speller:
 def compile_model(path: str | Path | None = None) -> PieceModel:
     """Compile a model file, by default the standard one in the folder ``TOKENIZER_DIR``.
 
-    It must be a BPE or unigram model with byte fallback, whose normaliser changes only spaces and
-    which has no user-defined or unused pieces. Any other is refused rather than misread.
+    It may be a BPE or unigram model, with any character map and user-defined symbols. Without byte
+    fallback, a run of unknown characters is one unknown id. A model with settings beyond these is
+    refused rather than misread.
     """
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     model = ModelProto.FromString(path.read_bytes())
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     obstacles = {
         "is neither BPE nor unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
-        "has no byte fallback": not trainer.byte_fallback,
-        "maps characters": normaliser.precompiled_charsmap,
         "maps characters back": model.denormalizer_spec.precompiled_charsmap,
         "puts spaces last": trainer.treat_whitespace_as_suffix,
         "leaves spaces unmarked": not normaliser.escape_whitespaces,
-        "has special pieces": any(
-            each.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for each in model.pieces
-        ),
+        "has unused pieces": _ids(model, _Kind.UNUSED),
     }
     if found := [obstacle for obstacle, present in obstacles.items() if present]:
         raise ValueError(f"{path.name} {' and '.join(found)}")
@@ -134,7 +139,7 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of piece ids, which undoes ``encode`` except that "▁" comes back as a space.
+    """The text of piece ids, which undoes ``encode`` up to normalising; "▁" becomes a space.
 
     Control ids give nothing, null and invalid ids the unknown sign, and bytes that form no
     character U+FFFD. A null list is empty.

@@ -11,6 +11,7 @@ each two neighbours are the BPE of theirs (Berglund et al., 2024; Cognetta and O
 there the state remembers the last piece, and an arc costs 0 if it may follow and else infinity.
 """
 
+from collections.abc import Collection
 from functools import cache, cached_property
 from itertools import pairwise
 
@@ -18,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matchlog.llm.arrays import GOLDEN, bounds_of, list_bounds, lists, packed, unpacked
+from matchlog.llm.arrays import GOLDEN, bounds_of, list_bounds, lists, packed, ranges, unpacked
+from matchlog.llm.normaliser import Normaliser
+from matchlog.llm.tries import ByteTrie
 
 _NEVER = np.inf
 _MEMO_BITS = 21
@@ -75,9 +78,8 @@ class MergeFilter:
             merged = (across < in_a) & (across <= in_b)
             allowed[open_pairs[merged]] = False
             going = ~merged & (np.minimum(in_a, in_b) < _NEVER)
-            open_pairs, a, b = open_pairs[going], (
-                a + (in_a <= in_b)
-            )[going], (b + (in_a > in_b))[going]
+            a, b = a + (in_a <= in_b), b + (in_a > in_b)
+            open_pairs, a, b = open_pairs[going], a[going], b[going]
         return allowed
 
     @cached_property
@@ -99,32 +101,33 @@ class MergeFilter:
 
 
 class Transducer:
-    """The compiled cascade. Pieces are spelt with plain spaces, as the rules leave a text."""
+    """The compiled cascade. Pieces are spelt with plain spaces, as the normaliser leaves a text.
+
+    ``byte_ids`` are what the fallback arcs write; a run of them that is ``unknown`` is written
+    once. Every path passes through both ends of a ``frozen`` piece wherever a text spells one.
+    """
 
     def __init__(
         self,
-        rules: list[tuple[str, str]],
+        normaliser: Normaliser,
         ids: dict[str, int],
         costs: np.ndarray,
         byte_ids: np.ndarray,
+        unknown: int,
         fallback_cost: float,
         neighbours: MergeFilter | None = None,
+        frozen: Collection[str] = (),
     ):
-        self.rules, self.costs, self.neighbours = rules, costs, neighbours
-        self.byte_ids = byte_ids
+        self.normaliser, self.costs, self.neighbours = normaliser, costs, neighbours
+        self.byte_ids, self.unknown = byte_ids, unknown
         continuation = np.arange(256) >> 6 == 0b10
         self.byte_costs = np.where(continuation, 0, fallback_cost)
 
-        # States are the pieces' prefixes in breadth-first order, so arc i leads to state i + 1.
         pieces = {piece.encode(): number for piece, number in ids.items()}
-        prefixes = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
-        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        states = {prefix: state for state, prefix in enumerate(prefixes)}
-        arcs = [states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]]
-        self.arcs = np.array([*arcs, 1 << 62])
-        self.outputs = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
+        self.pieces = ByteTrie(pieces)
+        self.frozen = ByteTrie({piece.encode(): ids[piece] for piece in frozen}) if frozen else None
         self.bridged = np.tile(continuation, 256)
-        self.bridged[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = True
+        self.bridged[[a << 8 | b for piece in pieces for a, b in pairwise(piece)]] = True
 
     def _shortest_paths(self, segments: pa.Array) -> pa.ListArray:
         """Compose with all segments at once, a byte at a time, and trace the best paths back.
@@ -142,14 +145,13 @@ class Transducer:
         while len(nodes):
             # Paths within a piece read on, and a new one sets out from every node.
             start, node = np.concatenate([start, nodes]), np.concatenate([node, nodes]) + 1
-            arc = np.concatenate([state, np.zeros_like(nodes)]) << 8 | data[node]
-            state = np.searchsorted(self.arcs, arc)
-            alive = np.flatnonzero(self.arcs[state] == arc)
-            start, node, state = start[alive], node[alive], state[alive] + 1
+            state = np.concatenate([state, np.zeros_like(nodes)])
+            alive, state = self.pieces.step(state, data[node])
+            start, node = start[alive], node[alive]
 
             nodes = nodes + 1
             distance[nodes] = distance[nodes - 1] + self.byte_costs[data[nodes]]
-            output = self.outputs[state]
+            output = self.pieces.outputs[state]
             final = np.flatnonzero(output >= 0)
             if self.neighbours:
                 final = final[self.neighbours.allows(piece[start[final]], output[final])]
@@ -202,9 +204,9 @@ class Transducer:
     @cached_property
     def _plain(self) -> tuple:
         """The transducer as Python objects, which are quicker to read one at a time."""
-        arcs = {arc: state for state, arc in enumerate(self.arcs.tolist(), start=1)}
+        arcs = {arc: state for state, arc in enumerate(self.pieces.arcs.tolist(), start=1)}
         fallbacks = list(zip(self.byte_costs.tolist(), self.byte_ids.tolist()))
-        return arcs, self.outputs.tolist(), self.costs.tolist(), fallbacks
+        return arcs, self.pieces.outputs.tolist(), self.costs.tolist(), fallbacks
 
     def _solved(self, segments: pa.Array) -> pa.ListArray:
         """Each segment's pieces. The few longest go alone, the rest together in sorted order."""
@@ -215,19 +217,25 @@ class Transducer:
         more = pa.array(map(self._shortest_path, segments.take(alone).to_pylist()), paths.type)
         return pa.concat_arrays([paths, more]).take(np.argsort(np.append(together, alone)))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's piece ids.
-
-        Between two bytes that no piece bridges, all paths meet. The lattice is cut there, and each
-        distinct segment is solved once.
-        """
-        for pattern, replacement in self.rules:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        data, text_bounds = unpacked(texts, np.uint8)
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The places where all paths meet, such as between two bytes that no piece bridges."""
         is_cut = np.ones(len(data) + 1, dtype=bool)
         is_cut[1:-1] = ~self.bridged[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        if self.frozen:
+            starts, ends, _ = self.frozen.matches(data, text_bounds)
+            is_cut[ranges(starts, ends - starts)] = False
+            is_cut[starts] = is_cut[ends] = True
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        return np.flatnonzero(is_cut)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's piece ids. Each distinct segment between two cuts is solved once."""
+        data, text_bounds = unpacked(self.normaliser.normalise(texts), np.uint8)
+        cuts = self._cuts(data, text_bounds)
         segments = packed(data, cuts).dictionary_encode()
         paths = self._solved(segments.dictionary).take(segments.indices)
-        return lists(paths.flatten(), list_bounds(paths)[np.searchsorted(cuts, text_bounds)])
+        ids = paths.flatten().to_numpy()
+        bounds = list_bounds(paths)[np.searchsorted(cuts, text_bounds)]
+        unknown = np.flatnonzero(ids == self.unknown)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+        return lists(np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds))

@@ -8,14 +8,29 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec
 
 from matchlog.llm.pieces import DEFAULT_MODEL, compile_model, decode_documents, encode_documents
 from matchlog.llm.queries import piece_encodings
 from tests.llm.corpora import frame, in_order, odd_rows, read_rows
 
 FRAGMENTS = [*"aab  \n\t.-=é▁日本🙂\x00я1", "the", "ing", " " * 17, "<s>", "<0x41>", "hahaha", "====="]
+# Symbols that overlap, extend one another, hold spaces, or would be changed by a character map.
+SYMBOLS = ["<sep>", "<sep><sep>", "p><", "\n", "\n\n", "▁<mask>", "hahah", "ﬁ!", "Ａ"]
+FRAGMENTS += [*"ﬁ!Ｂ㍿¨\x01\u0301\u0323\u200b\u3000", "e\u0301", "ｶﾞ", "\u1112\u1161\u11ab"]
+FRAGMENTS += [*SYMBOLS, "<mask>"]
+VARIANTS = [
+    "as given",
+    "squeezed",
+    "no prefix",
+    "unigram",
+    "mapped",
+    "symbols",
+    "no fallback",
+    "mapped, squeezed, symbols",
+    "unigram, mapped, squeezed, symbols, no fallback",
+]
 TEXTS = st.lists(
     st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=20
 )
@@ -37,19 +52,32 @@ def standard(tmp_path_factory):
     return both_ways(standard_model(), tmp_path_factory.mktemp("model"))
 
 
-@pytest.fixture(scope="module", params=["as given", "squeezed", "no prefix", "unigram"])
-def variant(request, tmp_path_factory):
+def varied_model(changes):
     proto = standard_model()
-    proto.normalizer_spec.remove_extra_whitespaces = request.param == "squeezed"
-    proto.normalizer_spec.add_dummy_prefix = request.param != "no prefix"
-    if request.param == "unigram":
+    proto.normalizer_spec.remove_extra_whitespaces = "squeezed" in changes
+    proto.normalizer_spec.add_dummy_prefix = "no prefix" not in changes
+    if "unigram" in changes:
         proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
         # Made-up scores that add up exactly in single precision.
-        for piece, score in zip(
-            proto.pieces[259:], np.random.default_rng(0).integers(64, 900, 32_000)
-        ):
+        scores = np.random.default_rng(0).integers(64, 900, 32_000)
+        for piece, score in zip(proto.pieces[259:], scores):
             piece.score = -score / 64
-    return both_ways(proto, tmp_path_factory.mktemp("model"))
+    if "mapped" in changes:
+        standard_rules = SentencePieceNormalizer(rule_name="nmt_nfkc")
+        spec = NormalizerSpec.FromString(standard_rules.serialized_normalizer_spec())
+        proto.normalizer_spec.precompiled_charsmap = spec.precompiled_charsmap
+    if "symbols" in changes:
+        for symbol in SYMBOLS:
+            proto.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    if "no fallback" in changes:
+        proto.trainer_spec.byte_fallback = False
+        del proto.pieces[3:259]
+    return proto
+
+
+@pytest.fixture(scope="module", params=VARIANTS)
+def variant(request, tmp_path_factory):
+    return both_ways(varied_model(request.param), tmp_path_factory.mktemp("model"))
 
 
 @given(texts=TEXTS)
@@ -79,6 +107,16 @@ def test_odd_rows_are_encoded_and_restored(spark, standard):
     assert in_order(decode_documents(encoded, model)) == in_order(restored)
 
 
+def test_odd_rows_pass_a_character_map_and_symbols(spark, tmp_path):
+    model, processor = both_ways(varied_model("mapped, squeezed, symbols, no fallback"), tmp_path)
+    rows = [*odd_rows(), (20, "<mask> ﬁne ﬁ! ＡＢ<sep>"), (21, "\n" * 5001), (22, "\x01")]
+    expected = [(doc_id, processor.encode(text or "")) for doc_id, text in rows]
+    encoded = encode_documents(frame(spark, rows), model)
+    assert in_order(encoded.drop("n_tokens")) == in_order(expected)
+    restored = [(doc_id, processor.decode(ids) or "") for doc_id, ids in expected]
+    assert in_order(decode_documents(encoded, model)) == in_order(restored)
+
+
 def test_any_ids_decode(spark, standard):
     model, processor = standard
     random = np.random.default_rng(0)
@@ -98,8 +136,8 @@ def test_an_empty_table_gives_an_empty_result(spark, standard):
 
 def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
     proto = standard_model()
-    proto.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="no byte fallback"):
+    proto.trainer_spec.model_type = proto.trainer_spec.WORD
+    with pytest.raises(ValueError, match="neither BPE nor unigram"):
         both_ways(proto, tmp_path)
 
 
