@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from matchlog.llm.arrays import (
     bounds_by_owner,
+    bounds_of,
     covered,
     distinct_per_owner,
+    find,
     list_bounds,
     lists,
     mix,
@@ -52,6 +54,8 @@ class Disclosure:
     They co-occur in a document if at most ``reach`` terms apart. The term must disclose at least
     ``least_bits``, leave at most ``bits_left`` of the entity's information undisclosed, and have
     been seen with it in ``least_contexts`` different surroundings, so copies alone prove nothing.
+    A term that is part of the entity, such as a mailbox's name, is not beside it by chance: one
+    surrounding is enough, provided that no document of the corpus has it without the entity.
     ``names`` are words or phrases to protect besides the identifiers.
     """
 
@@ -76,8 +80,20 @@ def _located(spans: pa.ListArray, terms: Words) -> tuple[np.ndarray, np.ndarray,
     return text, np.searchsorted(terms.ends, starts, "right"), np.searchsorted(terms.starts, ends)
 
 
+def _echoed(terms: Words, exact: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For the terms within each span, end to end, whether their text has them outside all spans."""
+    in_text = mix(exact.view(np.uint64)) + terms.owners.view(np.uint64)
+    within = in_text[ranges(first, after - first)]
+    distinct, places = np.unique(within, return_inverse=True)
+    _, echoed = find(distinct, in_text[~covered(first, after, len(terms))])
+    return np.isin(places, echoed)
+
+
 def _mentions(texts: pa.Array, rule: Disclosure) -> pa.ListArray:
-    """Each text's entities with a hash of their surroundings and the forms of the terms there."""
+    """Each text's entities with a hash of their surroundings and the forms of the terms there.
+
+    ``parts`` are the forms of an entity's own terms that hiding it would leave in the text.
+    """
     spans = find_identifiers(texts, rule.names)
     mentioning = np.diff(list_bounds(spans)) > 0
     terms = split_terms(texts.filter(mentioning))
@@ -85,11 +101,13 @@ def _mentions(texts: pa.Array, rule: Disclosure) -> pa.ListArray:
     low = np.maximum(first - rule.reach, terms.bounds[text])
     high = np.minimum(after + rule.reach, terms.bounds[text + 1])
     exact, general = _forms(terms)
-    nearby = np.column_stack([exact, general])[ranges(low, high - low)].ravel()
+    forms, echoed = np.column_stack([exact, general]), _echoed(terms, exact, first, after)
+    parts = ranges(first, after - first)[echoed]
     mentions = structs(
         entity=hash_ranges(exact, first, after).view(np.int64),
         context=hash_ranges(exact, low, high).view(np.int64),
-        terms=lists(nearby, 2 * np.append(0, np.cumsum(high - low))),
+        terms=lists(forms[ranges(low, high - low)].ravel(), 2 * bounds_of(high - low)),
+        parts=lists(forms[parts].ravel(), 2 * bounds_of(echoed)[bounds_of(after - first)]),
     )
     return lists(mentions, list_bounds(spans))
 
@@ -128,27 +146,29 @@ def disclosures(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     ``information`` is the entity's in bits, and ``disclosed`` what the term reveals of it.
     """
     texts = documents.select(whole_text().alias("text"))
-    kind = "array<struct<entity: long, context: long, terms: array<long>>>"
+    kind = "array<struct<entity: long, context: long, terms: array<long>, parts: array<long>>>"
     found = per_text("text", lambda chunk: _mentions(chunk, rule), kind)
     rows = texts.select(found.alias("found")).withColumn("row", F.monotonically_increasing_id())
     mentions = staged(rows.select("row", F.inline("found")), "mentions")
 
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    recurring = F.col("contexts") >= rule.least_contexts
     pairs = (
         mentions.withColumn("term", F.explode(F.array_distinct("terms")))
         .groupBy("entity", "term")
         .agg(
             F.count_distinct("row").alias("with_both"),
             F.count_distinct("context").alias("contexts"),
+            F.bool_or(F.array_contains("parts", F.col("term"))).alias("is_part"),
         )
-        .where(F.col("contexts") >= rule.least_contexts)
+        .where(recurring | F.col("is_part"))
     )
     pairs = staged(pairs, "co-occurrences")
     information = F.log2(documents.count() / F.col("with_entity"))
     left = F.log2(F.col("with_term") / F.col("with_both"))
     risky = (
         salted_join(pairs, _document_counts(texts, pairs), ["term"])
-        .where(left <= rule.bits_left)
+        .where(left <= F.when(recurring, rule.bits_left).otherwise(0))
         .join(entities, "entity")
         .select(
             "term",

@@ -97,6 +97,20 @@ def test_telling_terms_are_sanitised_even_without_the_entity(spark):
     )
 
 
+def test_a_part_of_an_identifier_goes_only_if_the_corpus_ties_it_to_that_identifier(spark):
+    changed = {
+        "Vexmoor wrote from ann.vexmoor@example.org": "Ve* wrote from [EMAIL]",
+        f"qz@example.org {prose(1, 50)} says QZ": f"[EMAIL] {prose(1, 50)} says [REMOVED]",
+        "Tillby is tillby@example.org, for example": "Tillby is [EMAIL], for example",
+    }
+    harmless = ["a very long road to Tillby", *(f"example {prose(n, 5)}" for n in range(100))]
+    texts = [*changed] * 20 + harmless
+    clean = sanitise(frame(spark, list(enumerate(texts))))
+    assert sorted(clean.select("doc_id", "text").collect()) == [
+        (n, changed.get(text, text)) for n, text in enumerate(texts)
+    ]
+
+
 def test_a_given_name_is_protected_like_an_identifier(spark):
     rows = [(n, f"{prose(n, 3, vocabulary=5)} blue fever, on zyxatol") for n in range(20)]
     rows += [(n, f"{prose(n, 3, vocabulary=5)} on blue, no fever") for n in range(20, 80)]
