@@ -147,15 +147,19 @@ class _ItemIndex:
         return lists(leaks, bounds_by_owner(text[leaked], len(texts)))
 
 
-def _searches(benchmark: DataFrame, rule: Containment) -> Iterator[Column]:
-    """For each block of items, at least one, a column with those that a ``text`` contains."""
+def _searches(benchmark: DataFrame, rule: Containment) -> Iterator[tuple[Column, bool]]:
+    """For each block of items, a column with those that a ``text`` contains, and if more follow.
+
+    A result is stored before the next block is built, so no plan or task holds more than one.
+    """
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     (total,) = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()
     blocks = max(1, math.ceil((total or 0) / rule.block_bytes))
     kind = f"array<struct<item_id: {type_of(items, 'item_id')}, containment: double>>"
     for block in range(blocks):
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield per_text("text", _ItemIndex(members.toArrow(), rule).search, kind)
+        index = _ItemIndex(members.toArrow(), rule)
+        yield per_text("text", index.search, kind), block + 1 < blocks
 
 
 def find_leaks(
@@ -168,7 +172,10 @@ def find_leaks(
     shingle only in documents that say nothing else. Null and empty documents contain nothing, a
     repeated one is reported each time, and if either table is empty there are no rows.
     """
-    found = [documents.select("doc_id", F.inline(leaks)) for leaks in _searches(benchmark, rule)]
+    found = []
+    for leaks, more in _searches(benchmark, rule):
+        rows = documents.select("doc_id", F.inline(leaks))
+        found.append(staged(rows, "leaks") if more else rows)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -176,8 +183,9 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns and repeats."""
-    for block, leaks in enumerate(_searches(benchmark, rule)):
-        # What is left is stored between blocks, so that a task never holds more than one.
-        remaining = staged(documents, "uncontaminated") if block else documents
-        documents = remaining.where(F.size(leaks) == 0)
+    stored = None
+    for leaks, more in _searches(benchmark, rule):
+        documents = documents.where(F.size(leaks) == 0)
+        if more:
+            documents = stored = staged(documents, "uncontaminated", replaces=stored)
     return documents

@@ -61,6 +61,14 @@ def test_every_leak_is_found_and_nothing_else(spark, rule):
     assert in_order(kept.select("doc_id", "text")) == in_order(clean)
 
 
+@pytest.mark.parametrize("search", [find_leaks, drop_contaminated])
+def test_a_plan_holds_one_block_of_items_and_searches_it_once(spark, capsys, search):
+    documents = frame(spark, [(number, prose(number, 20)) for number in range(6)])
+    benchmark = documents.selectExpr("doc_id AS item_id", "text")
+    search(documents, benchmark, Containment(block_bytes=400)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark):
     documents = frame(spark, [(1, "some words")])
     benchmark = documents.selectExpr("doc_id AS item_id", "text")
