@@ -96,6 +96,7 @@ def append_events(
     in_order = events.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     records = encode_events(in_order.withColumns(position))
     log.append(records, batch, next_offset=start + count * tasks, partitions=partitions)
+    log.compact()
     return log
 
 

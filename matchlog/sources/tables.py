@@ -22,6 +22,7 @@ from matchlog.sources.files import Folder, own_name
 
 _PART = "table_part"
 _UNPARTITIONED = "all"
+_WRITTEN, _GATHERED = "data", "gathered"
 # Rows for up to this many partitions are written from where they are, without another shuffle.
 _FEW_PARTITIONS = 8
 
@@ -95,7 +96,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders left by replaced versions and failed writes."""
-        written = (self._parts_in(f"data/{name}") for name in self._folder.names("data"))
+        written = (
+            self._parts_in(f"{area}/{name}")
+            for area in (_WRITTEN, _GATHERED)
+            for name in self._folder.names(area)
+        )
         paths = {f"{self.path}/{name}" for parts in written for (name,) in parts.values()}
         return sorted(paths - set(self.folders()))
 
@@ -148,17 +153,34 @@ class Table:
         self._commit(kept | written, batch, progress)
 
     def compact(self, max_folders: int = 32) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders``."""
-        if scattered := [part for part, names in self._parts.items() if len(names) > max_folders]:
-            self.overwrite(self.read(scattered), scattered)
+        """Gather a partition's appended folders into one, once there are over ``max_folders``.
+
+        Gathered folders stay as they are, so a row is copied once however large the table grows.
+        """
+        scattered = set()
+        for names in self._parts.values():
+            if len(loose := [name for name in names if name.startswith(_WRITTEN)]) > max_folders:
+                scattered.update(loose)
+        if not scattered:
+            return
+        paths = [f"{self.path}/{name}" for name in sorted(scattered)]
+        rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
+        gathered = self._write(rows, area=_GATHERED)
+        parts = {
+            part: [name for name in names if name not in scattered] + gathered.get(part, [])
+            for part, names in self._parts.items()
+        }
+        self._commit(parts, None, {})
 
     def _partition(self) -> Column:
         if not self.layout.partition_by:
             return F.lit(_UNPARTITIONED)
         return F.expr(f"coalesce(string({self.layout.partition_by}), 'null')")
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
-        folder = f"data/{self.version + 1}-{own_name()}"
+    def _write(
+        self, rows: DataFrame, rebalance: bool = True, area: str = _WRITTEN
+    ) -> dict[str, list[str]]:
+        folder = f"{area}/{self.version + 1}-{own_name()}"
         rows, by = rows.to(self.layout.schema.toNullable()), []
         if self.layout.partition_by:
             rows, by = rows.withColumn(_PART, self._partition()), [_PART]

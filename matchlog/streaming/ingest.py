@@ -121,6 +121,7 @@ class EventUpsert(StreamJob):
                 lambda: upsert_events(readable, stores.events, LOG_ORDER, "stream", batch),
                 lambda: quarantine.append(records.where("malformed"), batch),
             )
+        quarantine.compact()
         logger.info("streamed events of batch %d: %s", batch.number, counts.asDict())
 
     def read(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from matchlog.sources.event_log import (
     read_event_log,
 )
 from matchlog.sources.landing import Landing
-from matchlog.sources.tables import Batch
+from matchlog.sources.tables import Batch, Table
 from tests.rows import at, frame, history, log, records, values
 
 NOT_ONE_OBJECT = [
@@ -134,6 +135,16 @@ def test_offsets_rise_across_tasks_and_a_batch_is_appended_once(spark, root):
     assert len(stored.inputFiles()) == 1 + 8
 
 
+def test_the_log_gathers_its_appends_without_changing_a_record(spark, root, monkeypatch):
+    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, max_folders=2))
+    events, seen = history(spark, {"match_id": 1}, {"match_id": 2}), []
+    for number in (0, 1, 2, 2):
+        stored = append_events(events, root, ["event_id"], Batch("writer", number))
+        seen.append(values(stored.read()))
+    assert len(stored.folders()) == 1
+    assert len(seen[3]) == 6 and seen[3][:4] == seen[1]
+
+
 def test_a_topic_is_read_from_its_start_as_log_records(spark):
     topic = KafkaTopic.from_address("kafka://one:9092,two:9092/events")
     assert topic.read_options() == {

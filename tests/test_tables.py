@@ -67,6 +67,19 @@ def test_compacting_gathers_scattered_appends(spark, root, rows):
     assert values(table.read()) == before
 
 
+def test_compacting_copies_a_row_once_and_keeps_the_progress(spark, root, rows):
+    table, gathered = Table(spark, root, LAYOUT), []
+    for number in range(4):
+        table.append(rows((number, 1, "a")), Batch("writer", number))
+        table.compact(max_folders=1)
+        gathered.append(table.folders())
+    assert len(gathered[3]) == 2 and gathered[3][:1] == gathered[1]
+    assert len(table.unused_folders()) == 4 and clear_superseded(spark, root) == []
+    reopened = Table(spark, root)
+    assert reopened.has_applied(Batch("writer", 3))
+    assert values(reopened.read()) == [(number, 1, "a") for number in range(4)]
+
+
 def test_opening_lists_no_commits_and_outruns_a_stale_pointer(
     spark, root, table, rows, monkeypatch
 ):
