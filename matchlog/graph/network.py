@@ -1,9 +1,11 @@
 """Passing values along edges many times without shuffling the edges again."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlog.operators.skew import hot_key_limit, key_sizes, partitions_for
@@ -13,6 +15,21 @@ from matchlog.sources.scratch import materialize
 Send = Callable[[DataFrame], DataFrame]
 
 _LEAST_EDGES_PER_TASK = 50_000
+_MOST_EDGES_PER_TASK = 16_000_000
+_BANDS = 4
+
+
+def _grid(spark: SparkSession, edges: int) -> tuple[int, int]:
+    """How many bands of targets to make, and how many partitions of sources in each.
+
+    A task sends each of its targets one partial result, so there are no more tasks than it takes
+    to fill the cores and to keep each within bounds.
+    """
+    worthwhile = partitions_for(spark, edges, _LEAST_EDGES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(worthwhile, cores), ceil(edges / _MOST_EDGES_PER_TASK))
+    bands = min(tasks, _BANDS)
+    return bands, ceil(tasks / bands)
 
 
 @contextmanager
@@ -22,6 +39,9 @@ def message_passing(edges: DataFrame) -> Iterator[Send]:
     The function takes one row per ``account_id`` and returns every edge with the columns of its
     source's row. The edges of a hub, such as a shared account, are dealt into several lanes, and
     its row is copied to each. There are few hubs by definition, so their list is broadcast.
+
+    The targets are split into bands that all read one shuffle of the values. A target's edges
+    thus lie in few tasks, and what is grouped by target shrinks well before it is shuffled.
     """
     spark = edges.sparkSession
     sizes = key_sizes(edges, ["source"])
@@ -34,14 +54,23 @@ def message_passing(edges: DataFrame) -> Iterator[Send]:
         edges = edges.join(hubs, "source", "left").withColumn("lane", lane).drop("lanes")
         keys.append("lane")
 
-    partitions = partitions_for(spark, sizes.total, _LEAST_EDGES_PER_TASK)
-    with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
+    bands, partitions = _grid(spark, sizes.total)
+
+    def band(number: int) -> DataFrame:
+        within = edges.where(F.pmod(F.xxhash64("target"), F.lit(bands)) == number)
+        return within.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+    with ExitStack() as caches:
+        laid_out = [caches.enter_context(cached(band(number))) for number in range(bands)]
 
         def send(values: DataFrame) -> DataFrame:
             senders = values.withColumnRenamed("account_id", "source")
             if hubs is not None:
                 every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
                 senders = senders.join(hubs, "source", "left").withColumn("lane", every_lane)
-            return laid_out.join(senders, keys).drop("lane", "lanes")
+            # Left to itself, Spark would shuffle the edges to suit values in more partitions.
+            senders = senders.repartition(partitions, *keys)
+            sent = [part.join(senders, keys).drop("lane", "lanes") for part in laid_out]
+            return reduce(DataFrame.union, sent)
 
         yield send

@@ -4,8 +4,9 @@ Plain iteration takes over a hundred steps when score drifts slowly into a small
 accounts. Each pass therefore starts from the mix of the last few results whose changes cancel
 best (Anderson, 1965), which reaches the same scores far sooner.
 
-The state has one row per account, with its last results in the array ``scores`` and the changes
-that led to them in ``changes``, both newest first.
+The state has one row per account, with its last ``result``, the ``moves`` from each result to the
+next, and the ``changes`` that the passes made to their starts, both newest first. These two only
+steer the mix and shrink as the scores settle, so single precision is enough for them.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlog.functions.costly import computed_once
 from matchlog.functions.matrices import symmetric_inverse
-from matchlog.sources.scratch import materialize_measured
+from matchlog.sources.scratch import materialize, materialize_measured, release
 
 # The state is written once per pass of this many steps.
 _STEPS_PER_PASS = 2
@@ -49,27 +50,33 @@ class _Mixer:
         self.weights = np.pad(weights / weights.sum(), (0, _MEMORY - size))
 
 
-def _step(state: DataFrame, scored: DataFrame, flow: Flow, damping: float) -> DataFrame:
-    """The state with the ``score`` that follows from the scores in ``scored``."""
-    flows = flow(scored.selectExpr("account_id", "score / outgoing AS per_weight"))
-    inflows = flows.groupBy("account_id").agg(F.sum("inflow").alias("inflow"))
+def _shares(scored: DataFrame, score: str) -> DataFrame:
+    return scored.selectExpr("account_id", f"{score} / outgoing AS per_weight")
+
+
+def _step(state: DataFrame, shares: DataFrame, flow: Flow, damping: float) -> DataFrame:
+    """The state with the ``score`` that follows when accounts pass on these ``shares``."""
+    inflows = flow(shares).groupBy("account_id").agg(F.sum("inflow").alias("inflow"))
     score = 1 - damping + damping * F.zeroifnull("inflow")
     return state.join(inflows, "account_id", "left").withColumn("score", score)
 
 
-def _next_state(state: DataFrame, weights: np.ndarray, flow: Flow, damping: float) -> DataFrame:
+def _with_start(state: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add ``start``, the mix of the remembered results: the last, with its moves partly undone."""
+    undone = [float(weights[age:].sum()) for age in range(1, _MEMORY)]
     # Numbers inside an array stay out of the generated code, which later passes can then reuse.
-    weighted = state.withColumn("weights", computed_once(F.lit(weights.tolist())))
-    mix = F.expr(" + ".join(f"scores[{age}] * weights[{age}]" for age in range(_MEMORY)))
-    started = weighted.withColumn("start", mix)
-    scored = started.withColumn("score", F.col("start"))
-    for _ in range(_STEPS_PER_PASS):
-        scored = _step(started, scored, flow, damping)
+    weighted = state.withColumn("undone", computed_once(F.lit(undone)))
+    back = " + ".join(f"moves[{age}] * undone[{age}]" for age in range(_MEMORY - 1))
+    return weighted.withColumn("start", F.expr(f"result - ({back})"))
+
+
+def _next_state(scored: DataFrame) -> DataFrame:
     return scored.selectExpr(
         "account_id",
         "outgoing",
-        f"slice(array_prepend(scores, score), 1, {_MEMORY}) AS scores",
-        f"slice(array_prepend(changes, score - start), 1, {_MEMORY}) AS changes",
+        f"slice(array_prepend(moves, float(score - result)), 1, {_MEMORY - 1}) AS moves",
+        f"slice(array_prepend(changes, float(score - start)), 1, {_MEMORY}) AS changes",
+        "score AS result",
     )
 
 
@@ -88,19 +95,25 @@ def pagerank(
             of each account's ``inflow``.
         tolerance: Iteration stops once a pass changes no score by more than this part of itself.
     """
-    state = accounts.withColumns(
-        {"scores": F.lit([1.0] * _MEMORY), "changes": F.lit([0.0] * _MEMORY)}
-    )
+    zeros = F.lit([0.0] * _MEMORY).cast("array<float>")
+    state = accounts.withColumns({"result": F.lit(1.0), "moves": zeros, "changes": zeros})
+    products = [f"sum(double(changes[0]) * changes[{age}])" for age in range(_MEMORY)]
     measures = {
-        "unsettled": F.expr(f"count_if(abs(changes[0]) > {tolerance}D * scores[0])"),
-        "products": F.array(*[F.expr(f"sum(changes[0] * changes[{n}])") for n in range(_MEMORY)]),
-        "mean": F.expr("avg(scores[0])"),
+        "unsettled": F.expr(f"count_if(abs(changes[0]) > {tolerance}D * result)"),
+        "products": F.array(*map(F.expr, products)),
+        "mean": F.avg("result"),
     }
     mixer = _Mixer()
     while True:
-        following = _next_state(state, mixer.weights, flow, damping)
+        started = _with_start(state, mixer.weights)
+        shares = _shares(started, "start")
+        for _ in range(_STEPS_PER_PASS - 1):
+            scored = _step(started, shares, flow, damping)
+            shares = materialize(_shares(scored, "score"), "shares", shares)
+        following = _next_state(_step(started, shares, flow, damping))
         state, measured = materialize_measured(following, "scores", state, **measures)
+        release(shares)
         if not measured["unsettled"]:
             break
         mixer.record(measured["products"])
-    return state.select("account_id", (F.col("scores")[0] / measured["mean"]).alias("score"))
+    return state.select("account_id", (F.col("result") / measured["mean"]).alias("score"))

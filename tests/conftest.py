@@ -64,3 +64,11 @@ def hot_keys(spark):
     spark.conf.set(HOT_KEY_SETTING, "4")
     yield
     spark.conf.unset(HOT_KEY_SETTING)
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Join even small tables as huge ones are joined, without broadcasting them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
