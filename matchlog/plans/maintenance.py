@@ -11,6 +11,7 @@ from matchlog.functions.game import NO_HERO
 from matchlog.operators.conform import ACCEPTED, MALFORMED, REJECTED, conform_events
 from matchlog.operators.flatten import FETCH_ORDER, flatten_fetches
 from matchlog.operators.latest import latest, not_null
+from matchlog.operators.sieve import sift
 from matchlog.plans.stores import Stores
 from matchlog.schemas import EVENT_COLUMNS, EVENT_KEY, INSTANT, INT, LOG_ORDER, LONG, struct
 from matchlog.sources.event_log import with_events
@@ -100,12 +101,13 @@ def backfill_events(table: KeyedTable, documents: DataFrame, heroes: DataFrame)
 
     Returns the ``action`` for each key of the load: ``inserted``, ``replaced``, or ``stale`` where
     the stored event has the later timestamp. A replaced row keeps its version, so the table's
-    regular writer goes on as before.
+    regular writer goes on as before. Stored matches that the load lacks stay out of the joins.
     """
     events = flatten_fetches(not_null(documents, "match_id"), heroes)
     newest = latest(events, EVENT_KEY, ["timestamp", *FETCH_ORDER.names]).select(*EVENT_COLUMNS)
-    partitions = table.partition_counts(not_null(documents, "match_id"))
-    stored = table.read(partitions)
+    matches = not_null(documents, "match_id").select("match_id")
+    partitions = table.partition_counts(matches)
+    stored, unmoved = sift(table.read(partitions), matches)
     bookkeeping = [name for name in stored.columns if name not in EVENT_COLUMNS]
     held = stored.select(*EVENT_KEY, *bookkeeping, F.col("timestamp").alias("stored_at"))
     action = (
@@ -116,7 +118,8 @@ def backfill_events(table: KeyedTable, documents: DataFrame, heroes: DataFrame)
     decided = newest.join(held, list(EVENT_KEY), "left").withColumn("action", action)
     load = materialize(document_ids(decided), "load")
     applied = load.where("action != 'stale'").select(*stored.columns)
-    table.overwrite(stored.join(applied, "doc_id", "left_anti").unionByName(applied), partitions)
+    merged = stored.join(applied, "doc_id", "left_anti").unionByName(applied)
+    table.overwrite(merged, partitions, unmoved=unmoved)
     return load.select(*EVENT_KEY, "action")
 
 

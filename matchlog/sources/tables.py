@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlog.operators.latest import latest
+from matchlog.operators.sieve import repeated_keys, sift
 from matchlog.sources.files import Folder, own_name
 
 _PART = "table_part"
@@ -25,6 +26,10 @@ _UNPARTITIONED = "all"
 _WRITTEN, _GATHERED = "data", "gathered"
 # Rows for up to this many partitions are written from where they are, without another shuffle.
 _FEW_PARTITIONS = 8
+# Up to this many rows, shuffling them all once is quicker than finding those that need it.
+_FEW_ROWS = 250_000
+# A partition may have this many files beyond what its size calls for before they are gathered.
+_SPARE_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -143,10 +148,19 @@ class Table:
         rows: DataFrame,
         partitions: Collection[str],
         batch: Batch | None = None,
+        unmoved: DataFrame | None = None,
         **progress: Any,
     ) -> None:
-        """Replace the given partitions with ``rows``."""
-        written = self._write(rows, rebalance=len(partitions) > _FEW_PARTITIONS)
+        """Replace the given partitions with ``rows`` and ``unmoved``.
+
+        ``unmoved`` are rows read from these partitions. Being grouped already, they are copied
+        without a shuffle, unless they have come to lie in many small files.
+        """
+        rebalance = len(partitions) > _FEW_PARTITIONS
+        if unmoved is not None and self._is_fragmented(partitions):
+            rows = rows.select(*self.layout.schema.names).unionByName(unmoved)
+            rebalance, unmoved = True, None
+        written = self._write(rows, rebalance, unmoved=unmoved)
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows belong to partitions not being replaced: {sorted(strays)}")
         kept = {part: self._parts[part] for part in self._parts.keys() - set(partitions)}
@@ -177,15 +191,29 @@ class Table:
             return F.lit(_UNPARTITIONED)
         return F.expr(f"coalesce(string({self.layout.partition_by}), 'null')")
 
+    def _is_fragmented(self, partitions: Collection[str]) -> bool:
+        stored = self.read(partitions)
+        surplus = len(stored.inputFiles()) - _SPARE_FILES * len(partitions)
+        return surplus > 0 and surplus * _FEW_ROWS > stored.count()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows.to(self.layout.schema.toNullable())
+        return rows.withColumn(_PART, self._partition()) if self.layout.partition_by else rows
+
     def _write(
-        self, rows: DataFrame, rebalance: bool = True, area: str = _WRITTEN
+        self,
+        rows: DataFrame,
+        rebalance: bool = True,
+        area: str = _WRITTEN,
+        unmoved: DataFrame | None = None,
     ) -> dict[str, list[str]]:
         folder = f"{area}/{self.version + 1}-{own_name()}"
-        rows, by = rows.to(self.layout.schema.toNullable()), []
-        if self.layout.partition_by:
-            rows, by = rows.withColumn(_PART, self._partition()), [_PART]
+        rows, by = self._as_stored(rows), [_PART] if self.layout.partition_by else []
+        if by and rebalance:
             # This gives each partition few files, and splits a large one over several tasks.
-            rows = rows.hint("rebalance", _PART) if rebalance else rows
+            rows = rows.hint("rebalance", _PART)
+        if unmoved is not None:
+            rows = rows.unionByName(self._as_stored(unmoved))
         rows.write.partitionBy(*by).parquet(f"{self.path}/{folder}")
         return self._parts_in(folder)
 
@@ -221,24 +249,46 @@ class KeyedTable(Table):
         """Merge rows in by key unless ``batch`` was applied before; return their partitions.
 
         A new row wins a tie, and beats any stored row for which ``outranked`` is true. For a
-        partitioned table ``rows`` is read twice, so cache it if it is costly.
+        partitioned table ``rows`` is read several times, so cache it if it is costly.
+
+        Where the greatest row survives, a large merge compares only the rows whose key may be
+        repeated. The other new rows go straight to their partitions, and stored ones are copied.
         """
         if self.has_applied(batch):
             return set()
         layout = self.layout
-        touched = set(self.partition_counts(rows) if layout.partition_by else [_UNPARTITIONED])
-        contends = F.lit(True) if outranked is None else ~outranked
-        stored = self.read(touched).withColumns({"_contends": contends, "_new": F.lit(False)})
-        new = rows.select(*layout.schema.names).selectExpr("*", "true AS _contends", "true AS _new")
-        both = new.unionByName(stored) if self.folders(touched) else new
-        if layout.totals:
-            totals = [F.expr(aggregate).alias(name) for name, aggregate in layout.totals.items()]
-            merged = both.groupBy(*layout.keys).agg(*totals)
+        counts = self.partition_counts(rows) if layout.partition_by else {}
+        touched = set(counts if layout.partition_by else [_UNPARTITIONED])
+        new, stored = rows.select(*layout.schema.names), self.read(touched)
+        if not self.folders(touched):
+            # This lets Spark drop the stored side from the plan.
+            stored = stored.limit(0)
+        if counts and not layout.totals and _is_large(counts, stored):
+            repeated = repeated_keys(new.unionByName(stored).select(*layout.keys))
+            (new, single), (stored, unmoved) = sift(new, repeated), sift(stored, repeated)
+            merged = self._merged(new, stored, outranked).unionByName(single)
         else:
-            merged = latest(both, layout.keys, ["_contends", *layout.order, "_new"])
-        self.overwrite(merged, touched, batch, **progress)
+            merged, unmoved = self._merged(new, stored, outranked), None
+        self.overwrite(merged, touched, batch, unmoved, **progress)
         return touched
 
+    def _merged(self, new: DataFrame, stored: DataFrame, outranked: Column | None) -> DataFrame:
+        layout = self.layout
+        if layout.totals:
+            totals = [F.expr(aggregate).alias(name) for name, aggregate in layout.totals.items()]
+            return new.unionByName(stored).groupBy(*layout.keys).agg(*totals)
+        contends = F.lit(True) if outranked is None else ~outranked
+        both = new.selectExpr("*", "true AS _contends", "true AS _new").unionByName(
+            stored.withColumns({"_contends": contends, "_new": F.lit(False)})
+        )
+        winners = latest(both, layout.keys, ["_contends", *layout.order, "_new"])
+        return winners.drop("_contends", "_new")
+
+
+def _is_large(counts: Mapping[str, int], stored: DataFrame) -> bool:
+    """Whether merging so many rows per partition into ``stored`` is more than a small shuffle."""
+    return len(counts) > _FEW_PARTITIONS or sum(counts.values()) + stored.count() > _FEW_ROWS
+
 
 def id_ranges(column: str, width: int = 1 << 20, partitions: int = 1024) -> str:
     """SQL that partitions by ranges of a rising id, so a batch of recent ids touches few.
