@@ -21,6 +21,7 @@ from matchlog.schemas import EVENT, EVENT_KEY, FLAG, INT, LONG, struct, subset
 from matchlog.session import run_together
 from matchlog.sources.archive import Archive
 from matchlog.sources.event_log import append_events
+from matchlog.sources.files import DENSE_CODEC
 from matchlog.sources.scratch import materialize, materialize_measured
 from matchlog.sources.serving import upsert_events, upsert_hero_stats
 from matchlog.sources.snapshots import export_hero_stats
@@ -88,7 +89,7 @@ def run_ingest(
         judged = _judged(entries.read().where(F.col("pass_no") == current.number), responses)
         documents = judged.where("document IS NOT NULL").selectExpr("*", "document.*")
         events = flatten_matches(documents, heroes, F.col("fetched_at"), [*_WRITE_ORDER, "fresh"])
-        events = materialize(events, "events")
+        events = materialize(events, "events", codec=DENSE_CODEC)
 
         def store_figures() -> None:
             stats = materialize(hero_run_stats(events, order=_WRITE_ORDER[1:]), "hero-stats")
@@ -136,7 +137,8 @@ def _judged(entries: DataFrame, responses: DataFrame) -> DataFrame:
     recorded = responses.join(
         entries.select("run_id", "response_id"), ["run_id", "response_id"], "semi"
     )
-    return materialize(resolve_match_details(entries.drop("response_id"), recorded), "entries")
+    resolved = resolve_match_details(entries.drop("response_id"), recorded)
+    return materialize(resolved, "entries", codec=DENSE_CODEC)
 
 
 def _store(documents: DataFrame, events: DataFrame, stores: Stores, current: Batch) -> None:

@@ -5,6 +5,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# The Parquet codec of stored tables and raw JSON, which it packs far tighter than Spark's default.
+DENSE_CODEC = "zstd"
+
 _THIS_RUN = uuid.uuid4().hex
 
 

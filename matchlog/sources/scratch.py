@@ -39,16 +39,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _own_folder(spark).new_path(label)
 
 
-def materialize(rows: DataFrame, label: str, replaces: DataFrame | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, replaces: DataFrame | None = None, codec: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size of the
     result, from which it chooses between a broadcast and a shuffle. A loop passes its previous
     state as ``replaces``; if this function wrote that table, its files are then removed.
+    ``codec`` names another Parquet compression than the session's.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     release(replaces)
     table = spark.read.schema(rows.schema).parquet(path)
     _own_tables[table] = path

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from matchlog.operators.latest import latest
 from matchlog.operators.sieve import repeated_keys, sift
-from matchlog.sources.files import Folder, own_name
+from matchlog.sources.files import DENSE_CODEC, Folder, own_name
 
 _PART = "table_part"
 _UNPARTITIONED = "all"
@@ -214,7 +214,7 @@ class Table:
             rows = rows.hint("rebalance", _PART)
         if unmoved is not None:
             rows = rows.unionByName(self._as_stored(unmoved))
-        rows.write.partitionBy(*by).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*by).parquet(f"{self.path}/{folder}", compression=DENSE_CODEC)
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> dict[str, list[str]]:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from matchlog.operators.batches import DEFAULT_BATCHES, batches_in_order
+from matchlog.sources.files import DENSE_CODEC
 from matchlog.sources.scratch import scratch_path
 from matchlog.streaming.job import StreamJob, file_stream
 
@@ -32,7 +33,7 @@ def replay(
     for delivery in zip_longest(*instalments):
         for rows, (inbox, schema) in zip(delivery, inboxes, strict=True):
             if rows is not None:
-                rows.select(*schema.names).write.mode("append").parquet(inbox)
+                rows.select(*schema.names).write.parquet(inbox, "append", compression=DENSE_CODEC)
         streams = [file_stream(job.spark, inbox, schema) for inbox, schema in inboxes]
         job.start(*streams).awaitTermination()
         job = open_job()
