@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from matchlog.functions.clock import utc_date
 from matchlog.functions.game import count_wins
 from matchlog.operators.latest import keyed_events, not_null
+from matchlog.operators.sieve import repeated_keys, sift
 from matchlog.schemas import DATE, EVENT_KEY, PLAYER_EVENTS, struct, subset
-from matchlog.sources.scratch import materialize
+from matchlog.sources.scratch import materialize, release
 from matchlog.sources.tables import KeyedTable, Layout, Table, id_ranges
 
 _EVENTS = Layout(struct(PLAYER_EVENTS, event_date=DATE), partition_by="event_date")
@@ -33,22 +34,32 @@ class DailyEvents:
     def apply(self, batch: DataFrame) -> set[str]:
         """Merge in a batch of the event history; return the days that were rewritten.
 
-        The index is written first. If the job then stops, it merely names a day too many.
+        The index is written first. If the job then stops, it merely names a day too many. Only
+        rows whose key may have several versions are compared; the others go straight to their day.
         """
         rows = not_null(batch, *EVENT_KEY).withColumn("event_date", utc_date("timestamp"))
         indexed = self._index.read(self._index.upsert(rows))
-        if not self.table.version:
-            return self.table.append(keyed_events(rows))
         key = list(EVENT_KEY)
+        if not self.table.version:
+            contested, single = sift(rows, repeated_keys(rows.select(key)))
+            return self.table.append(keyed_events(contested).unionByName(single))
         seen_on = self.table.partition_counts(indexed.join(rows, key, "semi"))
         stored = self.table.read(seen_on).selectExpr(*key, "struct(event_id, event_date) AS old")
-        newer = rows.join(stored, key, "left").where("old IS NULL OR event_id > old.event_id")
+        versions = rows.select(key).union(stored.select(key))
+        repeated = materialize(repeated_keys(versions), "repeated")
+        contested, single = sift(rows, repeated)
+        newer = contested.join(stored, key, "left").where("old IS NULL OR event_id > old.event_id")
         winners = materialize(keyed_events(newer), "winners")
         old_and_new = "explode(array(event_date, nvl2(old, old.event_date, event_date)))"
-        days = set(self.table.partition_counts(winners.selectExpr(f"{old_and_new} AS event_date")))
+        changed = winners.selectExpr(f"{old_and_new} AS event_date")
+        days = set(self.table.partition_counts(changed.union(single.select("event_date"))))
         if days:
-            kept = self.table.read(days).join(not_null(winners, "old"), key, "anti")
-            self.table.overwrite(kept.unionByName(winners.drop("old")), days)
+            replaced = not_null(winners, "old").select(key)
+            doubtful, unmoved = sift(self.table.read(days), replaced)
+            kept = doubtful.join(replaced, key, "anti")
+            merged = kept.unionByName(winners.drop("old")).unionByName(single)
+            self.table.overwrite(merged, days, unmoved=unmoved)
+        release(repeated, winners)
         return days
 
     def summary(self) -> DataFrame:
